@@ -1,49 +1,84 @@
-"""Run the batch jobs from a shell or a scheduler: ``python -m claimlake <job> ...``."""
+"""Run the jobs from a shell or a scheduler: ``python -m claimlake <job> ...``."""
 
 from __future__ import annotations
 
-import argparse
 import logging
+import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.errors import DataQualityError
 from claimlake.operators.constraints import count_violations
+from claimlake.plans.database_export import write_jdbc
+from claimlake.plans.feed_load import DeliveryLoad, FeedLoad
 from claimlake.plans.file_load import load_exports, stage_exports
 from claimlake.plans.loading import LoadOptions, LoadResult, Mode
-from claimlake.plans.publishing import refresh_dashboard_datasets, run_analysis_suite
+from claimlake.plans.publishing import REPORTS, refresh_dashboard_datasets, run_analysis_suite
 from claimlake.plans.staged_load import StagedLoad
 from claimlake.plans.summary import refresh_summary
-from claimlake.schema import STAGING
+from claimlake.plans.updates import merge_policies, repair_statuses
+from claimlake.schema import CLAIMS, FEED, INCIDENTS, STAGING, Layout
 from claimlake.session import build_session
-from claimlake.sources.tables import open_book, read_table
+from claimlake.sources.catalog import save_bucketed
+from claimlake.sources.database import Database
+from claimlake.sources.tables import open_book, read_table, table_path
 from claimlake.sources.warehouse import Warehouse
+from claimlake.streaming.batches import read_arrivals
+from claimlake.streaming.feed import start_feed_load, start_quality_report
+from claimlake.streaming.kpis import start_fraud_watch, start_monthly_kpis
+from claimlake.streaming.unclaimed import start_unclaimed_watch
 
 log = logging.getLogger(__name__)
 
-Job = Callable[[SparkSession, argparse.Namespace], None]
+Job = Callable[[SparkSession, Namespace], None]
 
-_LISTED_ROWS = 100
+# The password is read from the environment, so that it shows in no list of processes.
+PASSWORD_VARIABLE = "CLAIMLAKE_JDBC_PASSWORD"
 
+_FEED_STREAMS = {"load": start_feed_load, "quality": start_quality_report}
+_CLAIM_STREAMS = {"kpis": start_monthly_kpis, "fraud-watch": start_fraud_watch}
+_SHOWN_ROWS = 100
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports into the five tables, setting bad lines aside."""
     _announce(load_exports(spark, args.csv, args.warehouse, *_load_settings(args)))
 
 
-def stage(spark: SparkSession, args: argparse.Namespace) -> None:
+def load_feed(spark: SparkSession, args: Namespace) -> None:
+    """Load a Parquet table of feed rows into the five tables, setting bad rows aside."""
+    kind = DeliveryLoad if args.whole_files else FeedLoad
+    _announce(kind(_read_feed(spark, args), args.warehouse, *_load_settings(args)).run())
+
+
+def stage(spark: SparkSession, args: Namespace) -> None:
     """Fill the warehouse's staging table from CSV exports."""
     print(f"Staged {stage_exports(spark, args.csv, args.warehouse).count()} rows")
 
 
-def load_staged(spark: SparkSession, args: argparse.Namespace) -> None:
+def load_staged(spark: SparkSession, args: Namespace) -> None:
     """Load the staging table into the five tables, setting bad rows aside."""
     staging = read_table(spark, args.warehouse, STAGING)
     _announce(StagedLoad(staging, args.warehouse, *_load_settings(args)).run())
 
 
-def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the policy terms of a Parquet table of feed rows into the stored policies."""
+    merged = merge_policies(Warehouse(spark, args.warehouse), _read_feed(spark, args))
+    _show(merged.groupBy("merge_action").count())
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Reset every claim status that disagrees with its fraud flag."""
+    warehouse = Warehouse(spark, args.warehouse)
+    claims = repair_statuses(warehouse)
+    warehouse.publish()
+    print(f"Repaired {claims.where('changed').count()} claims")
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
     """Check the stored tables against every rule and key."""
     violations = count_violations(open_book(spark, args.warehouse)).where("violations > 0")
     if broken := dict(violations.collect()):
@@ -51,20 +86,56 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     print("Every rule holds")
 
 
-def summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+def summarise(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored monthly KPI summary up to date."""
     refresh_summary(Warehouse(spark, args.warehouse))
 
 
-def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Show the first rows of one report or dashboard dataset, or write all of it."""
+    rows = REPORTS[args.name](spark, args.warehouse)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
+def analyse(spark: SparkSession, args: Namespace) -> None:
     """Repair claim statuses and write every report into the warehouse."""
-    run_analysis_suite(spark, args.warehouse, args.warehouse).show(_LISTED_ROWS, truncate=False)
+    _show(run_analysis_suite(spark, args.warehouse, args.warehouse))
 
 
-def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the datasets of all dashboard pages into the warehouse."""
-    contents = refresh_dashboard_datasets(spark, args.warehouse, args.warehouse)
-    contents.show(_LISTED_ROWS, truncate=False)
+    _show(refresh_dashboard_datasets(spark, args.warehouse, args.warehouse))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the five tables into a relational database, and reconcile what arrived."""
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    database = Database(args.url, {name: value for name, value in login.items() if value})
+    _show(write_jdbc(spark, args.warehouse, database))
+
+
+def bucket(spark: SparkSession, args: Namespace) -> None:
+    """Copy the five tables into a new catalog database, bucketed for joins without a shuffle."""
+    save_bucketed(spark, open_book(spark, args.warehouse), args.database, args.folder, args.buckets)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive under a landing folder."""
+
+    def arrivals(layout: Layout) -> DataFrame:
+        return read_arrivals(spark, table_path(args.landing, layout), layout)
+
+    if args.name in _FEED_STREAMS:
+        start, inputs = _FEED_STREAMS[args.name], [arrivals(FEED)]
+    elif args.name in _CLAIM_STREAMS:
+        incidents = read_table(spark, args.warehouse, INCIDENTS)
+        start, inputs = _CLAIM_STREAMS[args.name], [arrivals(CLAIMS), incidents]
+    else:
+        start, inputs = start_unclaimed_watch, [arrivals(INCIDENTS), arrivals(CLAIMS)]
+    start(*inputs, args.warehouse, args.every).awaitTermination()
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -73,34 +144,70 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("claimlake").setLevel(logging.INFO)
     try:
-        args.job(build_session(), args)
+        args.job(SparkSession.getActiveSession() or build_session(), args)
     except DataQualityError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="claimlake", description="Motor claims warehouse jobs")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="claimlake", description="Jobs of the motor claims warehouse")
     commands = parser.add_subparsers(required=True, metavar="job")
-    jobs: Sequence[Job] = (load, stage, load_staged, audit, summarise, analyse, dashboard)
-    for job in jobs:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        command.set_defaults(job=job)
-        if job in (load, stage):
-            command.add_argument("csv", help="a CSV file, or a folder or glob of them")
-        command.add_argument("warehouse", help="the folder of the warehouse")
-        if job in (load, load_staged):
-            command.add_argument("--truncate", action="store_true", help="empty the tables first")
-            command.add_argument("--reset", action="store_true", help="recreate the tables first")
-            command.add_argument("--strict", action="store_true", help="fail on any bad row")
-            command.add_argument("--load-id", help="a name that makes the load safe to run again")
+
+    def command(job: Job, **arguments: str) -> ArgumentParser:
+        options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
+        options.set_defaults(job=job)
+        for name, meaning in {"warehouse": "the folder of the warehouse", **arguments}.items():
+            options.add_argument(name, help=meaning)
+        return options
+
+    def load_command(job: Job, **arguments: str) -> ArgumentParser:
+        options = command(job, **arguments)
+        options.add_argument("--truncate", action="store_true", help="empty the tables first")
+        options.add_argument("--reset", action="store_true", help="recreate the tables first")
+        options.add_argument("--strict", action="store_true", help="fail on any bad row")
+        options.add_argument("--load-id", help="a name that makes the load safe to run again")
+        return options
+
+    csv, feed = "a CSV file, or a folder or glob of them", "a Parquet table of feed rows"
+    load_command(load, csv=csv)
+    load_command(load_feed, feed=feed).add_argument(
+        "--whole-files", action="store_true", help="let one bad row refuse its whole delivery"
+    )
+    command(stage, csv=csv)
+    load_command(load_staged)
+    command(upsert, feed=feed)
+    for job in (repair, audit, summarise, analyse, dashboard):
+        command(job)
+
+    options = command(report)
+    options.add_argument("name", choices=sorted(REPORTS), metavar="name", help="%(choices)s")
+    options.add_argument("--output", help="a new folder to write the rows to, as Parquet")
+
+    options = command(export, url="the JDBC URL of the database")
+    options.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
+
+    options = command(bucket, database="the database to create", folder="where it keeps its files")
+    options.add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
+
+    options = command(stream, landing="holds a <table>.parquet folder for each streamed table")
+    options.add_argument("name", choices=[*_FEED_STREAMS, *_CLAIM_STREAMS, "unclaimed"])
+    options.add_argument("--every", help="keep running, with a batch this often, e.g. '5 minutes'")
     return parser
 
 
-def _load_settings(args: argparse.Namespace) -> tuple[Mode, LoadOptions]:
+def _load_settings(args: Namespace) -> tuple[Mode, LoadOptions]:
     return Mode.from_flags(args.reset, args.truncate), LoadOptions(args.load_id, strict=args.strict)
 
 
+def _read_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(FEED.ddl).parquet(args.feed)
+
+
 def _announce(result: LoadResult) -> None:
     print(f"Loaded {result.kept_rows} rows and set {sum(result.rejected.values())} aside")
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)

@@ -2,55 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.measures import HEADLINE_KPIS
-from claimlake.operators.tallies import sum_tallies, tally_claims
+from claimlake.operators.tallies import TALLY_SUMS, sum_tallies, tally_claims
 from claimlake.sources.tables import Source, open_book
 
 # What each dimension adds to ``rolled_up`` in the rows that total over it.
 DIMENSIONS = {"claim_month": 8, "incident_state": 4, "incident_severity": 2, "policy_csl": 1}
 
-_OF_INCIDENT = ("claim_month", "incident_state", "incident_severity")
+_MONTH, _STATE, _SEVERITY, _TIER = DIMENSIONS
+_OF_INCIDENT = (_MONTH, _STATE, _SEVERITY)
+
+# Every subset of an incident's three dimensions is the beginning of one of these sort orders.
+_ORDERS = ((_MONTH, _STATE, _SEVERITY), (_STATE, _SEVERITY), (_SEVERITY, _MONTH))
 
 
 def kpi_cube(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs and exact numbers of policies for all 16 subsets of the four slicers.
 
-    A plain cube with a distinct count would shuffle 16 copies of every claim. Here each policy's
-    few cells are brought together once, and its subtotals are formed where they lie. A policy has
-    one coverage tier, so the subtotals over tiers are plain sums of the finished cells.
+    A cube with a distinct count would shuffle 16 copies of every claim. Instead the claims are
+    added up per policy and finest cell, and one cell of the policy is marked for each subtotal that
+    it appears in. Marks add up, so the cube runs on the finest cells alone. Even a master policy
+    has no more rows than the result has cells.
     """
     book = open_book(spark, source)
-    cell = ["rolled_up", *DIMENSIONS]
+    marks = _first_cell_marks()
+    names = {level: f"policies_{level}" for level in marks}
     policy_cells = (
         tally_claims(book, ["policy_number", *_OF_INCIDENT])
-        .repartition("policy_number")
-        .join(book.policies.select("policy_number", "policy_csl"), "policy_number")
-        .withColumn("rolled_up", F.lit(0))
+        .join(book.policies.select("policy_number", _TIER), "policy_number")
+        .selectExpr("*", *(f"int({mark}) AS {names[level]}" for level, mark in marks.items()))
+    )
+    mark_sums = [F.sum(name).alias(name) for name in names.values()]
+    # A policy has one tier, so totalling over tiers needs no marks of its own.
+    own_marks = " ".join(f"WHEN {level} THEN {name}" for level, name in names.items())
+    return (
+        sum_tallies(policy_cells, list(DIMENSIONS), *mark_sums)
+        .cube(*DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *map(F.expr, TALLY_SUMS), *mark_sums)
+        .selectExpr(
+            "rolled_up",
+            *DIMENSIONS,
+            f"CASE rolled_up & ~{DIMENSIONS[_TIER]} {own_marks} END AS total_policies",
+            "total_claim_amount",
+            *HEADLINE_KPIS,
+        )
     )
-    per_policy = sum_tallies(_with_subtotals(policy_cells, _OF_INCIDENT), ["policy_number", *cell])
-    per_tier = sum_tallies(per_policy, cell, F.expr("count(*) AS total_policies"))
-    return sum_tallies(
-        _with_subtotals(per_tier, ["policy_csl"]),
-        cell,
-        F.expr("sum(total_policies) AS total_policies"),
-    ).selectExpr(*cell, "total_policies", "total_claim_amount", *HEADLINE_KPIS)
-
 
-def _with_subtotals(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """One copy of each row per subset of ``dimensions``, with that subset blanked out.
 
-    Unlike ``cube``, this keeps the partitioning of the rows.
-    """
-    bits = [DIMENSIONS[name] for name in dimensions]
-    levels = [sum(subset) for size in range(len(bits) + 1) for subset in combinations(bits, size)]
-    blanked = {name: f"IF(level & {DIMENSIONS[name]} = 0, {name}, NULL)" for name in dimensions}
-    changes = {**blanked, "rolled_up": "rolled_up + level"}
-    return rows.withColumn("level", F.explode(F.lit(levels))).withColumns(
-        {name: F.expr(value) for name, value in changes.items()}
-    )
+def _first_cell_marks() -> dict[int, str]:
+    """Per level of subtotals: whether a cell is the first that its policy has in its subtotal."""
+    marks = {}
+    for order in _ORDERS:
+        window = f"OVER (PARTITION BY policy_number ORDER BY {', '.join(order)})"
+        for depth in range(len(order) + 1):
+            kept = order[:depth]
+            level = sum(DIMENSIONS[name] for name in _OF_INCIDENT if name not in kept)
+            same = [f"{name} <=> lag({name}) {window}" for name in ("policy_number", *kept)]
+            marks.setdefault(level, f"NOT ({' AND '.join(same)})")
+    return marks

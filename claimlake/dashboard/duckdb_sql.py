@@ -59,11 +59,13 @@ CLAIM_COMPONENT_TOTALS = f"""
 
 RATE_MEASURES = f"""
     SELECT incident_type, incident_severity, {CLAIMS} AS total_claims, {_CARD_RATES},
-        coalesce({quotient(f"100 * ({CLAIMS} - {APPROVALS})", CLAIMS, 5)}, 100.00) AS denial_rate_pct,
+        coalesce({quotient(f"100 * ({CLAIMS} - {APPROVALS})", CLAIMS, 5)}, 100.00)
+            AS denial_rate_pct,
         {mean("if(claim_status = 'Approved', total_claim_amount, NULL)")} AS avg_approved_claim
     FROM (
         SELECT incident_type,
-            unnest((SELECT list(DISTINCT incident_severity) FROM fact_incidents)) AS incident_severity
+            unnest((SELECT list(DISTINCT incident_severity) FROM fact_incidents))
+                AS incident_severity
         FROM (SELECT DISTINCT incident_type FROM fact_incidents)
     ) LEFT JOIN (FROM fact_claims {ITS_INCIDENT}) USING (incident_type, incident_severity)
     GROUP BY ALL"""
@@ -97,7 +99,8 @@ APPROVAL_BY_SEVERITY = f"""
 
 REGIONAL_FRAUD = " UNION ALL ".join(
     f"""
-    SELECT '{kind}' AS region_kind, {kind} AS region, {FRAUD_FIGURES}, {FRAUD_RATING} AS fraud_status
+    SELECT '{kind}' AS region_kind, {kind} AS region, {FRAUD_FIGURES},
+        {FRAUD_RATING} AS fraud_status
     FROM fact_claims {join} GROUP BY region"""
     for kind, join in (("incident_state", ITS_INCIDENT), ("policy_state", ITS_POLICY))
 )
@@ -174,7 +177,8 @@ MONTHLY_TIMELINE = f"""
         this_year AS (PARTITION BY year(claim_month) ORDER BY claim_month)"""
 
 CALENDAR_VOLUME_CHANGE = f"""
-    SELECT claim_month, total_claims, prior_month_claims, mom_change_pct FROM ({MONTHLY_TIMELINE})"""
+    SELECT claim_month, total_claims, prior_month_claims, mom_change_pct
+    FROM ({MONTHLY_TIMELINE})"""
 
 FRAUD_RATE_CHANGE = f"""
     SELECT claim_month, total_claims, fraud_rate_pct, change_pp FROM ({MONTHLY_TIMELINE})"""
@@ -238,7 +242,8 @@ UNDERWRITING_EXPOSURE = f"""
     ) USING (policy_csl, premium_quartile)"""
 
 KPI_CUBE = f"""
-    SELECT grouping(claim_month, incident_state, incident_severity, policy_csl)::INTEGER AS rolled_up,
+    SELECT
+        grouping(claim_month, incident_state, incident_severity, policy_csl)::INTEGER AS rolled_up,
         claim_month, incident_state, incident_severity, policy_csl,
         count(DISTINCT policy_number) AS total_policies, {COST} AS total_claim_amount, {HEADLINES}
     FROM (SELECT *, {MONTH} AS claim_month FROM fact_claims {ITS_INCIDENT} {ITS_POLICY})

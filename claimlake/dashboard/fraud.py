@@ -120,7 +120,8 @@ def top_fraud_claims(
     described = ["incident_date", "incident_state", "incident_severity"]
     largest_first = [F.desc("total_claim_amount"), "claim_id"]
     flagged = {**(slicers or {}), "fraud_reported": [True]}
-    top = describe_claims(book, [*shown, "incident_id"], flagged).orderBy(*largest_first).limit(limit)
+    claims = describe_claims(book, [*shown, "incident_id"], flagged)
+    top = claims.orderBy(*largest_first).limit(limit)
     # Both broadcasts hold at most ``limit`` rows, so the incidents are scanned but not shuffled.
     incidents = book.incidents.select("incident_id", *described).join(
         F.broadcast(top), "incident_id", "left_semi"

@@ -18,6 +18,7 @@ from claimlake.functions.measures import (
     rate_or,
 )
 from claimlake.functions.ratings import DEFAULT_THRESHOLDS, PALETTE, Thresholds, colour
+from claimlake.operators.counting import stack
 from claimlake.operators.slicing import Slicers
 from claimlake.operators.tallies import sum_tallies, tally_claims
 from claimlake.sources.tables import Source, open_book
@@ -81,9 +82,9 @@ def claim_component_totals(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """The injury, property and vehicle cost of the claims, and their stored total."""
-    return tally_claims(open_book(spark, source), by, slicers).select(
-        *by, "total_injury_claim", "total_property_claim", "total_vehicle_claim", "total_claim_amount"
-    )
+    components = ["total_injury_claim", "total_property_claim", "total_vehicle_claim"]
+    tallies = tally_claims(open_book(spark, source), by, slicers)
+    return tallies.select(*by, *components, "total_claim_amount")
 
 
 def rate_measures(
@@ -105,7 +106,7 @@ def rate_measures(
         .withColumn(down, F.explode(down))
         .withColumn(across, F.explode(across))
     )
-    cells = tally_claims(book, [down, across], slicers).unionByName(matrix, allowMissingColumns=True)
+    cells = stack([tally_claims(book, [down, across], slicers), matrix], fill_missing=True)
     return sum_tallies(cells, [down, across]).selectExpr(
         down,
         across,

@@ -1,4 +1,4 @@
-"""The underwriting page: how claims are spread over the book, and what they cost against premium."""
+"""The underwriting page: how claims are spread over the book, and their cost against premium."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.measures import APPROVAL_RATE, MONEY_TOTAL, SHARE_OF_CLAIMS, band, rate_or
+from claimlake.operators.counting import literal_rows
 from claimlake.operators.quantiles import exact_percentiles
 from claimlake.operators.slicing import Slicers
 from claimlake.operators.tallies import sum_tallies, tally_claims
@@ -36,11 +37,8 @@ def claim_amount_percentiles(
 ) -> DataFrame:
     """Exact, interpolated percentiles of the claim amount, which status thresholds are set from."""
     amounts = exact_percentiles(open_book(spark, source).claims, "total_claim_amount", percents)
-    pairs = [
-        F.struct(F.lit(percent).alias("percentile"), F.lit(amount).cast("double").alias("claim_amount"))
-        for percent, amount in zip(percents, amounts)
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*pairs)))
+    rows = zip(percents, amounts, strict=True)
+    return literal_rows(spark, rows, {"percentile": "int", "claim_amount": "double"})
 
 
 def underwriting_exposure(spark: SparkSession, source: Source) -> DataFrame:

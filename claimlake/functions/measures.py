@@ -45,7 +45,7 @@ HEADLINE_KPIS = (
 FRAUD_KPIS = ("total_claims", "fraud_claims", f"{FRAUD_RATE} AS fraud_rate_pct")
 
 # The exports carry no outcome of a claim, so it is assumed from the fraud flag.
-IMPLIED_STATUS = "CASE WHEN fraud_reported THEN 'Denied' WHEN NOT fraud_reported THEN 'Approved' END"
+IMPLIED_STATUS = first_label({"Denied": "fraud_reported", "Approved": "NOT fraud_reported"})
 
 # A claim belongs to the month of its incident, however late it was loaded.
 INCIDENT_MONTH = "trunc(incident_date, 'month')"

@@ -47,6 +47,8 @@ def read_value(cell: str, sql_type: str) -> str:
     return rf"IF({cell} RLIKE r'^{_SPELLINGS[sql_type]}\z', try_cast({cell} AS {sql_type}), NULL)"
 
 
-def unless_missing(cell: str) -> str:
-    """The cell, or null if it is one of the ``MISSING_TOKENS``."""
-    return f"IF({cell} IN ({texts(MISSING_TOKENS)}), NULL, {cell})"
+def read_cell(cell: str, sql_type: str) -> str:
+    """Like ``read_value``, but the ``MISSING_TOKENS`` are null in text columns too."""
+    if sql_type == "string":
+        return f"IF({cell} IN ({texts(MISSING_TOKENS)}), NULL, {cell})"
+    return read_value(cell, sql_type)

@@ -1,4 +1,4 @@
-"""Red, amber and green ratings of claim tallies, judged before any rounding."""
+"""Red, amber and green ratings of claim tallies, decided before any rounding."""
 
 from __future__ import annotations
 

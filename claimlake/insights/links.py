@@ -10,6 +10,7 @@ from claimlake.operators.joins import salted_join
 from claimlake.operators.modelling import CUSTOMER_IDENTITY
 from claimlake.operators.tallies import tally_claims
 from claimlake.schema import STAGING
+from claimlake.sources.scratch import materialize
 from claimlake.sources.tables import Source, open_book, read_table
 
 ADDRESS = ("incident_state", "incident_city", "incident_location")
@@ -23,12 +24,13 @@ def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     book = open_book(spark, folder)
     carried = ["policy_number", *CUSTOMER_IDENTITY]
     staged = read_table(spark, folder, STAGING).select(*carried).where("policy_number IS NOT NULL")
-    stored = book.policies.join(book.customers, "customer_id").select(*carried)
-    linked = connected_components(stored.unionByName(staged), "policy_number", CUSTOMER_IDENTITY)
+    stored = book.policies.join(book.customers, "customer_id", "left").select(*carried)
+    policies = materialize(stored.unionByName(staged))
+    linked = connected_components(policies, "policy_number", CUSTOMER_IDENTITY)
     holders = _with_totals(
         linked, linked, F.expr("min(policy_number) AS holder_id"), F.expr("count(*) AS policies")
     )
-    numbers = book.policies.select("policy_number").union(staged.select("policy_number")).distinct()
+    numbers = policies.select("policy_number").distinct()
     return numbers.join(holders, "policy_number", "left").selectExpr(
         "policy_number",
         "coalesce(holder_id, policy_number) AS holder_id",

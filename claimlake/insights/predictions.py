@@ -1,7 +1,7 @@
 """Learn from earlier claims, and predict the fraud risk and the cost of later ones.
 
-Both models are linear over hashed features. Hashing needs no vocabulary, so any number of
-categories, unseen ones and nulls are all handled, and a model does not grow with the data.
+Both models are linear in tokens such as ``incident_severity=Heavy``. Only the most frequent tokens
+get a weight, so a model does not grow with the data, and an unseen category simply adds nothing.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,10 @@ from claimlake.sources.tables import Source, open_book
 
 DEFAULT_CUTOFF = date(2016, 1, 1)
 
-_HASH_BUCKETS = 2**14
-_TRAINING = {"maxIter": 30, "regParam": 1e-3, "tol": 1e-4}
+# Few enough for least squares to be solved exactly, from a single pass over the claims.
+_MAX_TOKENS = 2000
+_REGULARISATION = 1e-3
+_LARGEST_AMOUNT = 1e10
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,16 @@ _COST = _Task(
 def fraud_score_model(
     spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The probability of fraud of each claim with an incident on or after ``cutoff``."""
+    """The probability of fraud of each claim with an incident on or after ``cutoff``.
+
+    It is learnt from the flags of the earlier claims alone, and tells investigators where to start.
+    """
     book = open_book(spark, source)
     holders = book.policies.join(book.customers, "customer_id", "left")
+    learner = LogisticRegression(regParam=_REGULARISATION, maxIter=30, tol=1e-3)
     score = vector_to_array(F.col("probability"))[1]
     examples = _examples(book, holders, _FRAUD, cutoff)
-    return _predict(examples, _FRAUD, LogisticRegression(**_TRAINING), score, "fraud_score")
+    return _predict(examples, _FRAUD, learner, score, "fraud_score")
 
 
 def claim_amount_model(
@@ -94,15 +100,16 @@ def claim_amount_model(
 ) -> DataFrame:
     """The typical cost of each claim with an incident on or after ``cutoff``.
 
-    It is an early estimate, and a yardstick for inflated claims. Of a policy's vehicles, the first
-    one entered is used.
+    It is learnt from the earlier claims alone, and serves as an early estimate and as a yardstick
+    for inflated claims. Of a policy's vehicles, the first one entered is used.
     """
     book = open_book(spark, source)
-    firsts = book.vehicles.groupBy("policy_number").agg(F.expr("min(vehicle_id) AS vehicle_id"))
+    firsts = book.vehicles.groupBy("policy_number").agg(F.min("vehicle_id").alias("vehicle_id"))
     vehicles = book.vehicles.join(firsts.select("vehicle_id"), "vehicle_id", "left_semi")
-    amount = F.expr("least(greatest(expm1(prediction), 0), 1e10)")
+    learner = LinearRegression(regParam=_REGULARISATION, solver="normal")
+    amount = F.expr(f"least(greatest(expm1(prediction), 0), {_LARGEST_AMOUNT}D)")
     examples = _examples(book, vehicles, _COST, cutoff)
-    return _predict(examples, _COST, LinearRegression(**_TRAINING), amount, "expected_amount")
+    return _predict(examples, _COST, learner, amount, "expected_amount")
 
 
 def _examples(book: Book, per_policy: DataFrame, task: _Task, cutoff: date) -> DataFrame:
@@ -116,29 +123,24 @@ def _examples(book: Book, per_policy: DataFrame, task: _Task, cutoff: date) -> D
     claims = book.claims.join(book.incidents.drop("policy_number"), "incident_id")
     hot = find_hot_keys(book.claims, ["policy_number"])
     rows = salted_join(narrowed(claims), narrowed(per_policy), ["policy_number"], "left", hot)
-    return materialize(
-        rows.withColumn("is_past", F.col("incident_date") < cutoff).selectExpr(
-            "claim_id",
-            "is_past",
-            task.outcome,
-            *task.categories,
-            *(f"{_log_scale(column)} AS {column}" for column in task.magnitudes),
-        )
-    )
+    dated = rows.withColumn("is_past", F.col("incident_date") < cutoff)
+    return materialize(dated.drop("policy_number", "incident_date"))
 
 
 def _predict(
     examples: DataFrame, task: _Task, learner: Estimator, prediction: Column, name: str
 ) -> DataFrame:
     """Fit on the past examples and predict the others, or predict 0 if there is no past."""
-    featured = FeatureHasher(
-        numFeatures=_HASH_BUCKETS,
-        inputCols=[*task.categories, *task.magnitudes],
-        categoricalCols=list(task.categories),
-        outputCol="features",
-    ).transform(examples)
-    past, later = featured.where("is_past"), featured.where("NOT is_past")
+    tokens = ", ".join(f"concat_ws('=', '{column}', {column})" for column in task.categories)
+    scaled = {f"log_{column}": F.expr(_log_scale(column)) for column in task.magnitudes}
+    examples = examples.withColumns({"tokens": F.expr(f"array({tokens})"), **scaled})
+    past, later = examples.where("is_past"), examples.where("NOT is_past")
     if past.isEmpty():
         return later.select("claim_id", task.outcome, F.lit(0.0).alias(name))
-    model = learner.fit(past.selectExpr("features", f"{task.label} AS label"))
+    stages = [
+        CountVectorizer(inputCol="tokens", outputCol="known_tokens", vocabSize=_MAX_TOKENS),
+        VectorAssembler(inputCols=["known_tokens", *scaled], outputCol="features"),
+        learner,
+    ]
+    model = Pipeline(stages=stages).fit(past.withColumn("label", F.expr(task.label)))
     return model.transform(later).select("claim_id", task.outcome, prediction.alias(name))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.operators import constraints, profiling
+from claimlake.operators import constraints, profiling, reconciling
 from claimlake.operators.cleaning import clean_staging
 from claimlake.operators.counting import count_where
-from claimlake.schema import FEED, FLAT_COLUMNS, STAGING, TABLES
+from claimlake.schema import FEED, FLAT_COLUMNS, STAGING
 from claimlake.sources.book import Book
 from claimlake.sources.tables import Source, open_book, read_table
 
@@ -49,7 +49,8 @@ def count_duplicate_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """How many staged rows lack each required column. A missing fraud flag is read as false."""
-    rules = constraints.missing_value_rules(name for name in FLAT_COLUMNS if name != "fraud_reported")
+    columns = [name for name in FLAT_COLUMNS if name != "fraud_reported"]
+    rules = constraints.missing_value_rules(columns)
     return count_where(read_table(spark, folder, STAGING), rules, "column_name", "violations")
 
 
@@ -77,21 +78,20 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def count_orphan_claims(spark: SparkSession, source: Source) -> DataFrame:
     """How many stored claims have no incident."""
-    return constraints.count_orphan_claims(open_book(spark, source))
+    return reconciling.count_orphan_claims(open_book(spark, source))
 
 
 def reconcile_row_counts(spark: SparkSession, source: Source, rows: int | None = None) -> DataFrame:
     """Whether each table has the given number of rows, by default one per policy."""
     book = open_book(spark, source)
-    return constraints.reconcile_row_counts(book, _expected_sizes(book, rows))
+    return reconciling.reconcile_row_counts(book, _expected_sizes(book, rows))
 
 
 def validate_load(spark: SparkSession, source: Source, rows: int | None = None) -> DataFrame:
-    """All six checks that follow a load: the five row counts and the claims without an incident."""
+    """The six checks that follow a load: five row counts, and the claims without an incident."""
     book = open_book(spark, source)
-    return constraints.reconcile(book, _expected_sizes(book, rows))
+    return reconciling.reconcile(book, _expected_sizes(book, rows))
 
 
-def _expected_sizes(book: Book, rows: int | None) -> dict[str, int]:
-    size = book.policies.count() if rows is None else rows
-    return {table.name: size for table in TABLES}
+def _expected_sizes(book: Book, rows: int | None) -> reconciling.Sizes:
+    return reconciling.same_size(book.policies.count() if rows is None else rows)

@@ -34,13 +34,16 @@ def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feed row under the strict rules. ``fails_run`` marks an unreadable date or fraud flag."""
-    feed = cleaning.mark_unreadable(read_table(spark, folder, FEED))
-    return cleaning.clean_feed(feed).select("feed_position", *FLAT_COLUMNS, "claim_status", "fails_run")
+    """Every feed row as the file load cleans it: with real dates, boolean flags and a status.
+
+    ``fails_run`` marks a row whose date or fraud flag is unreadable, which stops a strict load.
+    """
+    cleaned = cleaning.clean_feed(cleaning.mark_unreadable(read_table(spark, folder, FEED)))
+    return cleaned.select("feed_position", *FLAT_COLUMNS, "claim_status", "fails_run")
 
 
 def clean_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Every staged row under the lenient rules."""
+    """Every staged row as the staged load cleans it, where any fraud flag but Y means no fraud."""
     return cleaning.clean_staging(read_table(spark, folder, STAGING))
 
 

@@ -77,9 +77,8 @@ def readable(cell: str, sql_type: str) -> str:
         sql_type, r"-?\d+"
     )
     real = f"{cell} >= '0001'" if sql_type == "date" else "true"
-    return (
-        f"if(regexp_full_match({cell}, '{spelling}') AND {real}, try_cast({cell} AS {sql_type}), NULL)"
-    )
+    spelt = f"regexp_full_match({cell}, '{spelling}')"
+    return f"if({spelt} AND {real}, try_cast({cell} AS {sql_type}), NULL)"
 
 
 def _counts(rules: dict[str, str], rows: str, label: str, count: str = "violations") -> str:
@@ -112,7 +111,8 @@ FEED_OF_LINES = f"""(
     SELECT line_no, source_file, {_BY_HEADER}
     FROM (
         SELECT *, [if(cell IN {MISSING_TOKENS}, NULL, cell)
-            FOR cell IN [cells[list_position(names, name)] FOR name IN {list(FLAT_COLUMNS)}]] AS named
+            FOR cell IN [cells[list_position(names, name)] FOR name IN {list(FLAT_COLUMNS)}]
+        ] AS named
         FROM {PARSED_LINES} WHERE is_data AND NOT malformed
     )
 )"""
@@ -120,7 +120,8 @@ FEED_OF_LINES = f"""(
 READ_FEED = f"SELECT * EXCLUDE (line_no) FROM {FEED_OF_LINES}"
 
 FEED_FILE_SHAPES = f"""
-    SELECT source_file, len(header)::INTEGER AS column_count, count(*) FILTER (is_data) AS data_lines,
+    SELECT source_file, len(header)::INTEGER AS column_count,
+        count(*) FILTER (is_data) AS data_lines,
         count(*) FILTER (is_data AND malformed) AS malformed_lines,
         count(*) FILTER (is_data AND len(cells) < len(header)) AS short_lines,
         list_contains(header, '_c39') AS has_export_column,
@@ -133,8 +134,8 @@ HEADER_COLUMNS = f"""
         if(name IN {FLAT_COLUMNS} AND cell_no = min(cell_no) OVER (PARTITION BY source_file, name),
             name, NULL) AS column_name
     FROM (
-        SELECT source_file, generate_subscripts(header, 1) AS cell_no, unnest(header) AS header_cell,
-            unnest(names) AS name
+        SELECT source_file, generate_subscripts(header, 1) AS cell_no,
+            unnest(header) AS header_cell, unnest(names) AS name
         FROM (SELECT DISTINCT source_file, header, names FROM {PARSED_LINES})
     )"""
 
@@ -226,14 +227,6 @@ INCIDENT_LOOKUP = """
     SELECT policy_number, incident_id, total_claim_amount
     FROM staging_insurance JOIN fact_incidents USING (policy_number)"""
 
-CONFORMED_ROWS = """
-    SELECT policy_number, age::SMALLINT AS age, insured_zip, capital_gains, 0 AS capital_loss,
-        policy_annual_premium::DECIMAL(10, 2) AS policy_annual_premium, incident_city,
-        witnesses::SMALLINT AS witnesses, TIMESTAMP '2018-01-01' AS created_at
-    FROM staging_insurance
-    WHERE ({age} OR {witnesses} OR {policy_annual_premium} OR {insured_zip} OR {incident_city})
-        IS NOT TRUE""".format(**_TOO_LARGE)
-
 
 def _built(table: Table) -> str:
     columns = ", ".join(table.columns[:-1])
@@ -310,7 +303,8 @@ ORPHANS = " UNION ALL ".join(
 )
 
 ORPHAN_CLAIM_COUNT = """
-    SELECT count(*) AS orphan_claims FROM fact_claims ANTI JOIN fact_incidents USING (incident_id)"""
+    SELECT count(*) AS orphan_claims
+    FROM fact_claims ANTI JOIN fact_incidents USING (incident_id)"""
 
 _VERDICT = "if(actual = expected, 'OK', 'MISMATCH') AS status"
 

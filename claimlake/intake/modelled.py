@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.operators import modelling
-from claimlake.operators.cleaning import clean_feed, clean_staging
-from claimlake.operators.screening import screen_feed
+from claimlake.operators.cleaning import clean_feed
+from claimlake.operators.screening import check_feed, screen_feed
 from claimlake.schema import CLAIMS, CUSTOMERS, FEED, INCIDENTS, POLICIES, STAGING, VEHICLES, Table
 from claimlake.sources.book import Book
 from claimlake.sources.tables import open_book, read_table
@@ -17,18 +16,6 @@ from claimlake.sources.tables import open_book, read_table
 # Previews are stamped with a fixed time, so that two of them can be compared.
 PREVIEW_TIME = datetime(2018, 1, 1)
 
-_CONFORMED_COLUMNS = (
-    "policy_number",
-    "age",
-    "insured_zip",
-    "capital_gains",
-    "capital_loss",
-    "policy_annual_premium",
-    "incident_city",
-    "witnesses",
-    "created_at",
-)
-
 
 def keys_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free customer and incident keys for every feed row, in order of arrival."""
@@ -40,11 +27,15 @@ def keys_by_order(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys for every staged row in policy number order, after the largest stored one."""
     after = modelling.last_key(open_book(spark, folder).customers, "customer_id")
     numbers = read_table(spark, folder, STAGING).select("policy_number")
-    return modelling.keys_by_order(numbers, "customer_id", after).select("customer_id", "policy_number")
+    keyed = modelling.keys_by_order(numbers, "customer_id", after)
+    return keyed.select("customer_id", "policy_number")
 
 
 def lookup_customer_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored customers that share a staged row's age and zip, and how many of them there are."""
+    """The stored customers that share a staged row's age and zip, and how many there are.
+
+    With more than one, a load that looked its customers up this way would write a policy twice.
+    """
     shown = ["policy_number", *modelling.CUSTOMER_IDENTITY]
     staged = read_table(spark, folder, STAGING).select(*shown)
     found = modelling.lookup_customer_key(staged, open_book(spark, folder).customers)
@@ -58,18 +49,6 @@ def lookup_incident_key(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("policy_number", "incident_id", "total_claim_amount")
 
 
-def conform_table(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str] = _CONFORMED_COLUMNS,
-    omit: Sequence[str] = ("capital_loss",),
-    load_time: datetime = PREVIEW_TIME,
-) -> DataFrame:
-    """The staged rows that fit some warehouse columns, as an insert without ``omit`` stores them."""
-    rows = clean_staging(read_table(spark, folder, STAGING)).drop(*omit)
-    return modelling.conform(modelling.fitting_rows(rows, columns), columns, load_time)
-
-
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customers that loading the feed into an empty warehouse would write."""
     return _preview(spark, folder, CUSTOMERS)
@@ -96,5 +75,6 @@ def build_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _preview(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    kept = screen_feed(read_table(spark, folder, FEED), Book.empty(spark)).where("row_no IS NOT NULL")
-    return modelling.build_table(modelling.with_keys(clean_feed(kept)), table, PREVIEW_TIME)
+    screened = screen_feed(check_feed(read_table(spark, folder, FEED)), Book.empty(spark))
+    kept = clean_feed(screened.where("row_no IS NOT NULL"))
+    return modelling.build_table(modelling.with_keys(kept), table, PREVIEW_TIME)

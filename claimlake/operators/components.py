@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import salted_join
+from claimlake.operators.joins import lookup_join, salted_join
 from claimlake.sources.scratch import materialize
 
 # How many Arrow batches, of 10,000 rows by default, a task holds in memory at a time.
@@ -54,8 +54,9 @@ def _follow_leaders(memberships: DataFrame, group: Sequence[str], step: int) ->
             F.expr("min(member) < max(member) AS shared"),
         )
         .where("shared")
+        .drop("shared")
     )
-    return salted_join(memberships, leaders, group).select("member", "leader").distinct()
+    return lookup_join(memberships, leaders, group).select("member", "leader").distinct()
 
 
 def _merge_nearby_leaders(followers: DataFrame) -> DataFrame:

@@ -1,24 +1,25 @@
-"""The rules of the warehouse as Spark jobs, since Parquet enforces none of them.
+"""The rules and keys of the warehouse as Spark jobs, since Parquet enforces none of them.
 
 A set of rules maps a name to a SQL condition that is true for a row that breaks the rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.literals import first_label, text
+from claimlake.functions.literals import text
 from claimlake.operators.counting import count_where, stack
 from claimlake.operators.joins import salted_join
-from claimlake.schema import FLAT_COLUMNS, POLICIES, TABLES, WAREHOUSE_FIELDS, Table
+from claimlake.schema import POLICIES, TABLES, WAREHOUSE_FIELDS, Table
 from claimlake.sources.book import Book
 
 Rules = dict[str, str]
 
 _OPTIONAL = {column for table in TABLES for column in table.optional}
+_MONEY = {name for name, field in WAREHOUSE_FIELDS.items() if field.is_money}
 _NARROW_INTEGERS = {"smallint": 2**15, "int": 2**31}
 
 
@@ -42,28 +43,29 @@ def size_rules(columns: Iterable[str]) -> Rules:
 
 
 def value_rules(tables: Iterable[Table] = TABLES) -> Rules:
-    """For each check of the tables: it fails. Checks judge money after ``round_money``."""
+    """For each check of the tables: it fails. They apply to money after ``round_money``."""
     return {name: f"NOT ({check})" for table in tables for name, check in table.checks.items()}
 
 
-def round_money(rows: DataFrame) -> DataFrame:
-    """Round amounts to cents, halves away from zero, as the warehouse stores them."""
-    present = set(rows.columns)
-    money = [name for name, target in WAREHOUSE_FIELDS.items() if target.is_money]
-    return rows.withColumns({name: F.expr(f"round({name}, 2)") for name in money if name in present})
+def row_rules(columns: Sequence[str], tables: Iterable[Table]) -> Rules:
+    """All three kinds of rule, each named as the reason to reject a row for."""
+    return {
+        **{f"{name} is missing": rule for name, rule in missing_value_rules(columns).items()},
+        **{f"{name} does not fit": rule for name, rule in size_rules(columns).items()},
+        **{f"{name} fails its check": rule for name, rule in value_rules(tables).items()},
+    }
 
 
-def with_broken_rule(cleaned: DataFrame, name: str) -> DataFrame:
-    """Add the first rule that a cleaned flat row breaks, null for a row that can be loaded."""
-    broken = first_label(_row_rules(FLAT_COLUMNS, TABLES))
-    return round_money(cleaned).withColumn(name, F.expr(broken))
+def round_money(rows: DataFrame) -> DataFrame:
+    """Round amounts to cents, halves away from zero, as the warehouse stores them."""
+    return rows.withColumns({name: F.round(name, 2) for name in rows.columns if name in _MONEY})
 
 
 def count_violations(book: Book) -> DataFrame:
     """Audit the five tables against every rule: one row of ``rule`` and ``violations`` each."""
     row_counts = []
     for table in TABLES:
-        rules = _row_rules(table.columns, [table])
+        rules = row_rules(table.columns, [table])
         named = {f"{table.name}: {name}": condition for name, condition in rules.items()}
         row_counts.append(count_where(book[table], named, "rule", "violations"))
     return stack([*row_counts, _count_key_violations(book)])
@@ -95,7 +97,7 @@ def repeated_keys(book: Book, incoming: DataFrame) -> DataFrame:
         .unionByName(incoming.selectExpr("policy_number", "true AS staged"))
         .where("policy_number IS NOT NULL")
         .groupBy("policy_number")
-        .agg(F.expr("count(*) AS count"), F.expr("count_if(staged) AS staged_rows"))
+        .agg(F.count("*").alias("count"), F.count_if("staged").alias("staged_rows"))
         .where("count > 1")
     )
     return stack([*map(primary, TABLES), labelled(numbers, POLICIES, "policy_number")])
@@ -121,60 +123,8 @@ def orphans(book: Book) -> DataFrame:
     )
 
 
-def census(book: Book, tables: Iterable[Table] = TABLES) -> DataFrame:
-    """The number of rows and the range of keys of each table."""
-    return stack(
-        book[table].selectExpr(
-            f"{text(table.name)} AS table_name",
-            "count(*) AS row_count",
-            f"min({table.key}) AS min_key",
-            f"max({table.key}) AS max_key",
-        )
-        for table in tables
-    )
-
-
-def count_orphan_claims(book: Book) -> DataFrame:
-    """The number of claims whose incident is missing."""
-    lost = book.claims.join(book.incidents.select("incident_id"), "incident_id", "left_anti")
-    return lost.selectExpr("count(*) AS orphan_claims")
-
-
-def reconcile_row_counts(book: Book, expected: Mapping[str, int]) -> DataFrame:
-    """Compare the size of each table with the number of rows that it should have."""
-    return stack(
-        _compare(book[table], table.name, expected[table.name], "count(*)") for table in TABLES
-    )
-
-
-def reconcile(book: Book, expected: Mapping[str, int], added: Book | None = None) -> DataFrame:
-    """The checks that follow a load: the five row counts, and no claim without its incident.
-
-    With ``added``, the rows that the load wrote, only those are searched for orphans.
-    """
-    lost = _compare(count_orphan_claims(added or book), "orphan_claims", 0, "orphan_claims")
-    return reconcile_row_counts(book, expected).unionByName(lost)
-
-
-def _compare(rows: DataFrame, name: str, expected: int, actual: str) -> DataFrame:
-    return rows.selectExpr(
-        f"{text(name)} AS check_name",
-        f"{expected}L AS expected",
-        f"{actual} AS actual",
-        f"IF({actual} = {expected}, 'OK', 'MISMATCH') AS status",
-    )
-
-
-def _row_rules(columns: Iterable[str], tables: Iterable[Table]) -> Rules:
-    return {
-        **{f"{name} is missing": rule for name, rule in missing_value_rules(columns).items()},
-        **{f"{name} does not fit": rule for name, rule in size_rules(columns).items()},
-        **{f"{name} fails its check": rule for name, rule in value_rules(tables).items()},
-    }
-
-
 def _count_key_violations(book: Book) -> DataFrame:
-    """Check all unique and foreign keys in one shuffle, by counting who owns and uses each value."""
+    """Check all unique and foreign keys in one shuffle, by counting who owns and uses a value."""
 
     def mentions(table: Table) -> DataFrame:
         owned = (table.key, *table.unique)

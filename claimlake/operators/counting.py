@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlake.schema import as_ddl
 
-def count_where(rows: DataFrame, conditions: Mapping[str, str], label: str, count: str) -> DataFrame:
+
+def count_where(
+    rows: DataFrame, conditions: Mapping[str, str], label: str, count: str
+) -> DataFrame:
     """One row per named SQL condition with the number of rows that meet it, in a single pass."""
     counts = [f"count_if({condition}) AS `{name}`" for name, condition in conditions.items()]
     return rows.selectExpr(*counts).unpivot([], None, label, count)
 
 
 def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """All rows of the DataFrames, matched by column name. Missing columns can be filled with nulls."""
+    """All rows of the DataFrames, matched by column name. Missing columns can be left null."""
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
+
+
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], types: Mapping[str, str]
+) -> DataFrame:
+    """A few computed figures as a DataFrame. Unlike ``createDataFrame`` it needs no Python task."""
+    values = [F.struct(*map(F.lit, row)).cast(f"STRUCT<{as_ddl(types)}>") for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*values)))

@@ -12,7 +12,9 @@ from claimlake.schema import CLAIMS, CUSTOMERS, INCIDENTS, POLICIES, VEHICLES, T
 from claimlake.sources.book import Book
 
 
-def describe_claims(book: Book, columns: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
+def describe_claims(
+    book: Book, columns: Sequence[str], slicers: Slicers | None = None
+) -> DataFrame:
     """The ``columns`` of each sliced claim.
 
     Only the tables that a column or slicer needs are joined, and asking for ``customer_id`` needs

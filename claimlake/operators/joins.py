@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and judges
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and goes
 by input size alone. These joins also cover sides that were grouped or joined before, and keys whose
 rows multiply.
 """
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from claimlake.session import shuffle_partitions
 from claimlake.sources.scratch import materialize
 
-# A lookup table with at most this many rows is sent to every executor.
-MAX_BROADCAST_ROWS = 200_000
+# A lookup table that takes at most this much memory is sent to every executor.
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -58,22 +58,36 @@ def salted_join(
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may repeat a key. A hot key is spread on its larger side."""
+    """An inner join in which both sides may repeat a key. A hot key's larger side is spread."""
     on_left, on_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
     spread_left = {key: rows for key, rows in on_left.items() if rows >= on_right.get(key, 0)}
     spread_right = {key: rows for key, rows in on_right.items() if key not in spread_left}
     return _join(left, right, keys, "inner", spread_left, spread_right)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join to a table of short rows that is usually small, but not known to be.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a table that is usually small, but not known to be.
 
-    It is broadcast if its counted size allows, and otherwise joined with salting.
+    It is computed once and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that
+    ``rows`` are not shuffled at all; beyond that the join is salted.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return salted_join(rows, lookup, keys)
+    if _bytes_in_memory(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """The size of rows that hold numbers, text and arrays of numbers, at 8 bytes per value."""
+    sizes = [str(8 * (1 + len(rows.columns)))]
+    for name, sql_type in rows.dtypes:
+        if sql_type == "string":
+            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif sql_type.startswith("array"):
+            sizes.append(f"8 * coalesce(array_size(`{name}`), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
 def _join(

@@ -41,11 +41,11 @@ def last_key(rows: DataFrame, key: str) -> int:
     return rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]
 
 
-def fitting_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose values in those of ``columns`` that they have fit the warehouse types."""
-    present = set(rows.columns)
-    rules = size_rules(column for column in columns if column in present)
-    return rows.where(" AND ".join(["true", *(f"({rule}) IS NOT TRUE" for rule in rules.values())]))
+def conform_fitting(rows: DataFrame, columns: Sequence[str], load_time: datetime) -> DataFrame:
+    """Like ``conform``, for unchecked rows: one whose value is too long or large is left out."""
+    rules = size_rules(column for column in rows.columns if column in columns)
+    fits = " AND ".join(["true", *(f"({rule}) IS NOT TRUE" for rule in rules.values())])
+    return conform(rows.where(fits), columns, load_time)
 
 
 def conform(rows: DataFrame, columns: Sequence[str], load_time: datetime) -> DataFrame:

@@ -28,7 +28,9 @@ def year_to_date(count: str, series: Sequence[str] = ()) -> str:
     return f"sum({count}) {over_months([*series, 'year(claim_month)'])}"
 
 
-def fill_calendar(monthly: DataFrame, counts: Sequence[str], series: Sequence[str] = ()) -> DataFrame:
+def fill_calendar(
+    monthly: DataFrame, counts: Sequence[str], series: Sequence[str] = ()
+) -> DataFrame:
     """Give every series a row for each month from the first to the last of any series.
 
     The ``counts`` of an added month are 0. Each row brings the empty months that follow it, so the

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and ranks over whole tables, with no task seeing more than its share.
+"""Row numbers, running totals and ranks over whole tables, with each task seeing only its share.
 
 A window over a whole table, or over one large group, runs in a single task. Here the rows are cut
 into consecutive runs by a range shuffle, each run is worked on its own, and one summary row per run
@@ -23,7 +23,7 @@ _EARLIER_RUNS = "OVER (ORDER BY _run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PREC
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2`` and so on, without gaps. Ties fall either way."""
+    """Number the rows from ``after + 1`` on, without gaps. Ties fall either way."""
     runs = materialize(
         _cut_into_runs(rows, order)
         .sortWithinPartitions(*order)
@@ -55,48 +55,42 @@ def running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataF
 def rank_within(rows: DataFrame, group: str, score: str, name: str) -> DataFrame:
     """Rank the rows of each group by falling score. Equal scores share a rank and leave a gap.
 
-    With all rows in one order, a rank is the distance from where the row's group starts to where
-    its tie starts. Either can start in an earlier run, but only if the last row of the previous run
-    belongs to it, so that row is all that has to be carried over.
+    Each run ranks its own rows. Only its first group can have begun in an earlier run, so that
+    group's earlier rows, and the rank of a tie that crosses the cut, are all there is to carry.
     """
-    by_score = f"OVER (PARTITION BY _run ORDER BY {group}, {score} DESC)"
-    runs = materialize(
-        _one_task_per_run(rows, [group, F.desc(score)])
-        .selectExpr(
-            "*",
-            f"rank() {by_score} AS _tie_start",
-            f"IF(lead(_run) {by_score} IS NULL, row_number() {by_score}, NULL) AS _run_size",
-        )
-        .selectExpr("*", f"rank() OVER (PARTITION BY _run ORDER BY {group}) AS _group_start")
-    )
+    by_score = Window.partitionBy("_run", group).orderBy(F.desc(score))
+    in_runs = _one_task_per_run(rows, [group, F.desc(score)])
+    runs = materialize(in_runs.withColumn("_rank", F.rank().over(by_score)))
+    in_group = "OVER (PARTITION BY _group ORDER BY _run)"
     carried = (
-        runs.where("_run_size IS NOT NULL")
-        .selectExpr("*", f"coalesce(sum(_run_size) {_EARLIER_RUNS}, 0) AS _before")
-        .selectExpr(
-            "_run",
-            "_before",
-            f"{group} AS label",
-            f"{score} AS score",
-            f"min(_before + _tie_start) OVER (PARTITION BY {group}, {score}) AS tie_start",
-            f"min(_before + _group_start) OVER (PARTITION BY {group}) AS group_start",
+        runs.groupBy("_run", F.col(group).alias("_group"))
+        .agg(
+            F.count("*").alias("size"),
+            F.max("_rank").alias("last_rank"),
+            F.max_by(score, "_rank").alias("last_score"),
         )
+        .selectExpr("*", f"sum(size) {in_group} - size AS _before")
+        .selectExpr("*", "min(_before + last_rank) OVER (PARTITION BY _group, last_score) AS tie")
         .selectExpr(
             "_run",
+            "_group",
             "_before",
-            "lag(struct(label, score, tie_start, group_start)) OVER (ORDER BY _run) AS _previous",
+            f"lag(last_score) {in_group} AS _tie_score",
+            f"lag(tie) {in_group} AS _tie_rank",
         )
+        .where("_before > 0")
     )
-    same_group = f"_previous IS NOT NULL AND {group} <=> _previous.label"
-    same_tie = f"{same_group} AND {score} <=> _previous.score"
-    rank = F.expr(
-        f"1 + IF({same_tie}, _previous.tie_start, _before + _tie_start)"
-        f" - IF({same_group}, _previous.group_start, _before + _group_start)"
-    )
-    return runs.join(F.broadcast(carried), "_run").select(*rows.columns, rank.alias(name))
+    rank = F.expr(f"""
+        CASE
+            WHEN _before IS NULL OR NOT {group} <=> _group THEN _rank
+            WHEN {score} <=> _tie_score THEN _tie_rank
+            ELSE _before + _rank
+        END""")
+    return runs.join(F.broadcast(carried), "_run", "left").select(*rows.columns, rank.alias(name))
 
 
 def _cut_into_runs(rows: DataFrame, order: Order) -> DataFrame:
-    """Label each row with its ``_run``. Sorting last by origin lets a cut fall inside a large tie."""
+    """Label each row with its ``_run``. Sorting last by origin lets a cut fall inside a big tie."""
     return (
         rows.selectExpr("*", "spark_partition_id() AS _origin")
         .repartitionByRange(*order, "_origin")

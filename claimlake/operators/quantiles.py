@@ -11,9 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # A pass narrows a range 2 ** 16 times, so a 64-bit column takes four passes at most.
@@ -95,7 +95,7 @@ def in_cents(money: str) -> str:
     return f"CAST({money} * 100 AS BIGINT)"
 
 
-def exact_percentiles(rows: DataFrame, money: str, percents: Sequence[int]) -> list[float | None]:
+def exact_percentiles(rows: DataFrame, money: str, percents: Sequence[int]) -> list[Decimal | None]:
     """Percentiles (0 to 100) of an amount, interpolated between neighbours. None without rows."""
     if not all(0 <= percent <= 100 for percent in percents):
         raise ValueError(f"Percentiles must lie between 0 and 100, got {percents}")
@@ -103,12 +103,12 @@ def exact_percentiles(rows: DataFrame, money: str, percents: Sequence[int]) -> l
     amounts = OrderStatistics(cents)
     if not amounts.count:
         return [None] * len(percents)
-    ranks = [1 + Fraction(percent, 100) * (amounts.count - 1) for percent in percents]
+    ranks = [1 + Decimal(percent) * (amounts.count - 1) / 100 for percent in percents]
     found = amounts.at({*map(math.floor, ranks), *map(math.ceil, ranks)})
 
-    def interpolate(rank: Fraction) -> float:
+    def interpolate(rank: Decimal) -> Decimal:
         (below,), (above,) = found[math.floor(rank)], found[math.ceil(rank)]
-        return float((below + (above - below) * (rank % 1)) / 100)
+        return (below + (above - below) * (rank % 1)) / 100
 
     return [interpolate(rank) for rank in ranks]
 

@@ -8,16 +8,17 @@ number or customer, of which one may hold a large share of all rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.literals import first_label, text
 from claimlake.operators.cleaning import clean_feed, clean_staging
-from claimlake.operators.constraints import with_broken_rule
+from claimlake.operators.constraints import round_money, row_rules
 from claimlake.operators.modelling import CUSTOMER_IDENTITY
 from claimlake.operators.ordering import number_rows
+from claimlake.schema import FLAT_COLUMNS, TABLES
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import materialize
 
@@ -27,49 +28,53 @@ SHARED_POLICY = "policy_number is shared with another row"
 SHARED_CUSTOMER = "age and insured_zip are shared with another row"
 
 
+def check_feed(feed: DataFrame) -> DataFrame:
+    """Feed rows with the first warehouse rule that each has ``broken``, null for a valid row."""
+    return _with_broken_rule(feed, clean_feed)
+
+
 def screen_feed(
-    feed: DataFrame, stored: Book, position: Sequence[str] = ("feed_position",)
+    checked: DataFrame, stored: Book, position: Sequence[str] = ("feed_position",)
 ) -> DataFrame:
-    """Keep the first valid row of every policy that is not stored yet, in order of arrival.
+    """Of checked feed rows, keep the first valid one of every policy that is not stored yet.
 
-    The ``position`` columns give that order and together identify a row.
+    The ``position`` columns give the order of arrival and together identify a row.
     """
     place = position[0] if len(position) == 1 else f"struct({', '.join(position)})"
     unpacked = f"place AS {position[0]}" if len(position) == 1 else "place.*"
-    arrivals = with_broken_rule(clean_feed(feed), "broken").selectExpr(
-        "policy_number", "broken", f"{place} AS place"
-    )
     # Valid rows compete within their policy, while every invalid row forms a group of its own.
     verdicts = (
-        arrivals.unionByName(_stored_among(feed, stored), allowMissingColumns=True)
+        checked.selectExpr("policy_number", "broken", f"{place} AS place")
+        .unionByName(_stored_among(checked, stored), allowMissingColumns=True)
         .groupBy("policy_number", "broken", F.expr("IF(broken IS NULL, NULL, place) AS own_group"))
-        .agg(F.expr("min(place) AS place"), F.expr("bool_or(stored) AS stored"))
+        .agg(F.min("place").alias("place"), F.bool_or("stored").alias("stored"))
         .where("place IS NOT NULL")
         .selectExpr(unpacked, f"IF(stored, {text(ALREADY_STORED)}, broken) AS reject_reason")
     )
-    outrun = f"IF(row_no IS NULL, coalesce(reject_reason, {text(REPEATED)}), NULL)"
-    return feed.join(number_kept(verdicts, position), list(position), "left").withColumn(
-        "reject_reason", F.expr(outrun)
+    # A row without a verdict lost to an earlier row of its policy.
+    reason = f"IF(row_no IS NULL, coalesce(reject_reason, {text(REPEATED)}), NULL)"
+    return (
+        checked.drop("broken")
+        .join(number_kept(verdicts, position), list(position), "left")
+        .withColumn("reject_reason", F.expr(reason))
     )
 
 
-def screen_deliveries(feed: DataFrame, stored: Book) -> DataFrame:
-    """One verdict per delivered file, which loads only if every one of its rows can.
+def screen_deliveries(checked: DataFrame, stored: Book) -> DataFrame:
+    """One verdict per file of checked feed rows. A file loads only if every one of its rows can.
 
     A row is a repeat if its policy number arrived earlier in any file, loaded or not.
     """
     per_policy = materialize(
-        with_broken_rule(clean_feed(feed), "broken")
-        .groupBy("source_file", "policy_number")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count(broken) AS invalid"),
-            F.expr("min(feed_position) AS feed_position"),
+        checked.groupBy("source_file", "policy_number").agg(
+            F.count("*").alias("rows"),
+            F.count("broken").alias("invalid"),
+            F.min("feed_position").alias("feed_position"),
         )
     )
     firsts = (
         per_policy.groupBy("policy_number")
-        .agg(F.expr("min(feed_position) AS feed_position"))
+        .agg(F.min("feed_position").alias("feed_position"))
         .join(_stored_among(per_policy, stored), "policy_number", "left")
         .selectExpr("feed_position", "stored", "1 AS first")
     )
@@ -79,10 +84,10 @@ def screen_deliveries(feed: DataFrame, stored: Book) -> DataFrame:
         per_policy.join(firsts, "feed_position", "left")
         .groupBy("source_file")
         .agg(
-            F.expr("sum(rows) AS row_count"),
-            F.expr("sum(invalid) AS invalid_rows"),
+            F.sum("rows").alias("row_count"),
+            F.sum("invalid").alias("invalid_rows"),
             F.expr("sum(IF(policy_number IS NULL, 0, rows - coalesce(first, 0))) AS repeated_rows"),
-            F.expr("count_if(stored) AS stored_rows"),
+            F.count_if("stored").alias("stored_rows"),
         )
         .selectExpr("*", "invalid_rows + repeated_rows + stored_rows = 0 AS loaded")
         .selectExpr(
@@ -91,14 +96,15 @@ def screen_deliveries(feed: DataFrame, stored: Book) -> DataFrame:
     )
 
 
-def check_staging(staging: DataFrame) -> DataFrame:
-    """Staged rows with the rule that each has ``broken``, and a unique ``staged_row`` identifier."""
-    cleaned = clean_staging(staging.selectExpr("*", "struct(*) AS delivered"))
-    return materialize(
-        with_broken_rule(cleaned, "broken").selectExpr(
-            "delivered.*", "broken", "monotonically_increasing_id() AS staged_row"
-        )
-    )
+def check_staging(staging: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Staged rows with the rule that each has ``broken``, and a unique ``staged_row`` identifier.
+
+    The identifier is arbitrary, so the rows are written down to fix it. ``keep`` narrows them to
+    the columns that the caller needs.
+    """
+    identifier = F.monotonically_increasing_id().alias("staged_row")
+    checked = _with_broken_rule(staging, clean_staging)
+    return materialize(checked.select(*(keep or staging.columns), "broken", identifier))
 
 
 def find_clashes(checked: DataFrame, stored: Book) -> DataFrame:
@@ -113,7 +119,7 @@ def find_clashes(checked: DataFrame, stored: Book) -> DataFrame:
             checked.select(*keys, "staged_row")
             .unionByName(rivals.select(*keys), allowMissingColumns=True)
             .groupBy(*keys)
-            .agg(F.expr("count(*) AS rows"), F.expr("max(staged_row) AS staged_row"))
+            .agg(F.count("*").alias("rows"), F.max("staged_row").alias("staged_row"))
             .where("rows = 1 AND staged_row IS NOT NULL")
             .selectExpr("staged_row", f"true AS {flag}")
         )
@@ -144,7 +150,7 @@ def screen_staging(staging: DataFrame, stored: Book) -> DataFrame:
     numbered = number_kept(verdicts, ["policy_number"]).drop("policy_number")
     return (
         checked.join(numbered, "staged_row", "left")
-        .withColumn("reject_reason", F.expr("coalesce(broken, reject_reason)"))
+        .withColumn("reject_reason", F.coalesce("broken", "reject_reason"))
         .drop("staged_row", "broken")
     )
 
@@ -155,6 +161,16 @@ def number_kept(verdicts: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.withColumn("row_no", F.expr("IF(reject_reason IS NULL, row_no, NULL)"))
 
 
+def _with_broken_rule(rows: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Test the cleaned values of the rows, but leave them as they were delivered."""
+    names = rows.columns
+    with_copies = rows.selectExpr("*", *(f"`{name}` AS `delivered {name}`" for name in names))
+    return round_money(clean(with_copies)).selectExpr(
+        *(f"`delivered {name}` AS `{name}`" for name in names),
+        f"{first_label(row_rules(FLAT_COLUMNS, TABLES))} AS broken",
+    )
+
+
 def _stored_among(rows: DataFrame, stored: Book) -> DataFrame:
     """The stored policy numbers that the rows mention. Few rows need no shuffle of the policies."""
     mentioned = rows.select("policy_number").distinct()

@@ -42,11 +42,17 @@ def sliced(book: Book, table: Table, slicers: Slicers | None) -> DataFrame:
     rows = book[table]
     if table is INCIDENTS:
         rows = rows.selectExpr("*", f"{INCIDENT_MONTH} AS claim_month")
-    for attribute, kept in (slicers or {}).items():
+    own = {name: kept for name, kept in (slicers or {}).items() if owner_of(name) is table}
+    return apply_slicers(rows, own)
+
+
+def apply_slicers(rows: DataFrame, slicers: Slicers) -> DataFrame:
+    """The rows that pass all slicers. They must have a column for each."""
+    for attribute, kept in slicers.items():
         if isinstance(kept, str):
             raise TypeError(f"The slicer on {attribute} takes a list of values, not one string")
-        if owner_of(attribute) is table:
-            value = F.col(attribute)
-            in_range = isinstance(kept, Between)
-            rows = rows.where(value.between(kept.low, kept.high) if in_range else value.isin(*kept))
+        if isinstance(kept, Between):
+            rows = rows.where(F.col(attribute).between(kept.low, kept.high))
+        else:
+            rows = rows.where(F.col(attribute).isin(*kept))
     return rows

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.measures import COUNT_TALLIES, MONEY_TALLIES, MONEY_TOTAL
-from claimlake.operators.slicing import Slicers, owner_of, sliced
+from claimlake.operators.slicing import Slicers, apply_slicers, owner_of, sliced
 from claimlake.schema import CLAIMS, CUSTOMERS, INCIDENTS, POLICIES, VEHICLES, Table
 from claimlake.sources.book import Book
+from claimlake.sources.scratch import materialize
 
 TALLIES = {**COUNT_TALLIES, **MONEY_TALLIES}
 
@@ -25,14 +26,48 @@ def tally_claims(book: Book, by: Sequence[str] = (), slicers: Slicers | None = N
     """The tallies of the sliced claims for each combination of the ``by`` attributes.
 
     Only the tables that those attributes need are joined, and a claim is left out if its row in
-    one of them is missing. A master policy or customer can hold a large share of all claims, so
-    claims are added up per key before those two joins. Few claims share an incident, so that would
-    only slow the first join down; its sides come straight from their shuffles, where adaptive
-    execution splits a hot incident.
+    one of them is missing. If the book has a rollup over the same claims, that is read instead.
     """
-    needed = {owner_of(attribute) for attribute in (*by, *(slicers or ()))}
-    if VEHICLES in needed:
+    attributes = {*by, *(slicers or ())}
+    for grain, rollup in book.rollups.items():
+        if attributes <= grain and _tables_to_join(attributes) == _tables_to_join(grain):
+            return sum_tallies(apply_slicers(rollup, slicers or {}), by)
+    return sum_tallies(_join_tables(book, _tables_to_join(attributes), by, slicers), by)
+
+
+def with_rollups(book: Book, grains: Iterable[Sequence[str]]) -> Book:
+    """The book with its claims tallied once per grain, for many reports to share those joins."""
+    rollups = {frozenset(grain): materialize(tally_claims(book, grain)) for grain in grains}
+    return Book(book.__getitem__, rollups)
+
+
+def with_tallies(claims: DataFrame) -> DataFrame:
+    """Add what each claim contributes to every tally."""
+    shares = [f"{share} AS {name}" for name, share in TALLIES.items() if share != name]
+    return claims.selectExpr("*", *shares)
+
+
+def sum_tallies(rows: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """Roll tallies up to the grain of ``by``, along with any other aggregates."""
+    return rows.groupBy(*by).agg(*map(F.expr, TALLY_SUMS), *others)
+
+
+def _tables_to_join(attributes: Iterable[str]) -> set[Table]:
+    tables = {owner_of(attribute) for attribute in attributes} - {CLAIMS}
+    if VEHICLES in tables:
         raise ValueError("A policy can have several vehicles, so claims do not add up by vehicle")
+    return tables | {POLICIES} if CUSTOMERS in tables else tables
+
+
+def _join_tables(
+    book: Book, tables: set[Table], by: Sequence[str], slicers: Slicers | None
+) -> DataFrame:
+    """Partial tallies with the ``by`` attributes, joined so that no hot key lands in one task.
+
+    A master policy or customer can hold a large share of all claims, so claims are added up per
+    key before those two joins. Few claims share an incident, so that would only slow the first join
+    down; its sides come straight from their shuffles, where adaptive execution splits a hot key.
+    """
 
     def join(rows: DataFrame, table: Table, key: str, *onward: str) -> DataFrame:
         wanted = [attribute for attribute in by if owner_of(attribute) is table]
@@ -44,21 +79,10 @@ def tally_claims(book: Book, by: Sequence[str] = (), slicers: Slicers | None = N
         return sum_tallies(rows, [*dict.fromkeys([key, *known])])
 
     rows = with_tallies(sliced(book, CLAIMS, slicers))
-    if INCIDENTS in needed:
+    if INCIDENTS in tables:
         rows = join(rows, INCIDENTS, "incident_id")
-    if needed & {POLICIES, CUSTOMERS}:
+    if POLICIES in tables:
         rows = join(per(rows, "policy_number"), POLICIES, "policy_number", "customer_id")
-    if CUSTOMERS in needed:
+    if CUSTOMERS in tables:
         rows = join(per(rows, "customer_id"), CUSTOMERS, "customer_id")
-    return sum_tallies(rows, by)
-
-
-def with_tallies(claims: DataFrame) -> DataFrame:
-    """Add what each claim contributes to every tally."""
-    shares = [f"{share} AS {name}" for name, share in TALLIES.items() if share != name]
-    return claims.selectExpr("*", *shares)
-
-
-def sum_tallies(rows: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
-    """Roll tallies up to the grain of ``by``, along with any other aggregates."""
-    return rows.groupBy(*by).agg(*map(F.expr, TALLY_SUMS), *others)
+    return rows

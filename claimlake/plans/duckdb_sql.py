@@ -21,7 +21,8 @@ _SIZES = " UNION ALL ".join(
 )
 
 FILE_LOAD = f"""
-    SELECT * EXCLUDE (source_file, line_no) FROM {loaded_feed(FEED_OF_LINES, "source_file, line_no")}"""
+    SELECT * EXCLUDE (source_file, line_no)
+    FROM {loaded_feed(FEED_OF_LINES, "source_file, line_no")}"""
 
 _CELLS = [(f"nullif(cells[{place}], '')", column) for place, column in enumerate(STAGING.fields, 1)]
 
@@ -34,10 +35,13 @@ STAGED_FEED = f"""
 
 EMPTIED_TABLES = f"SELECT *, 0::BIGINT AS rows_after FROM ({_SIZES})"
 
+_CONTINUED_KEYS = ", ".join(f"{key} + {last} AS {key}" for key, last in _LAST_KEY.items())
+_NOT_STORED = "claims_feed ANTI JOIN dim_policies USING (policy_number)"
+
 APPENDED_POLICIES = f"""
-    SELECT policy_number, {", ".join(f"{key} + {last} AS {key}" for key, last in _LAST_KEY.items())},
+    SELECT policy_number, {_CONTINUED_KEYS},
         incident_date, total_claim_amount, fraud_reported, claim_status
-    FROM {loaded_feed("claims_feed ANTI JOIN dim_policies USING (policy_number)", "feed_position")}"""
+    FROM {loaded_feed(_NOT_STORED, "feed_position")}"""
 
 RELOADED_TABLES = f"""
     SELECT table_name, rows_before, kept AS expected_rows, kept AS actual_rows,
@@ -79,7 +83,7 @@ STAGED_LOAD = f"""
     FROM {as_stored(_UNAMBIGUOUS, "policy_number")}"""
 
 STAGED_APPEND_OUTCOME = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT {BREAKS_A_RULE} AS broken,
             count(policy_number) OVER (PARTITION BY policy_number) > 1
                 OR EXISTS (FROM dim_policies p WHERE p.policy_number = s.policy_number) AS policy,
@@ -94,7 +98,7 @@ STAGED_APPEND_OUTCOME = f"""
             count(*) FILTER (customer) AS customer_clash_rows,
             count(*) FILTER (broken OR policy OR customer) AS offending_rows,
             offending_rows = 0 AS committed
-        FROM judged
+        FROM checked
     )
     SELECT table_name, rows_before, rows_before + if(committed, staged, 0) AS rows_after,
         * EXCLUDE (table_name, rows_before, staged)
@@ -134,7 +138,8 @@ MERGED_POLICIES = f"""
     WINDOW arrival AS (ORDER BY feed_position)"""
 
 MONTHLY_KPI_SUMMARY = f"""
-    SELECT {MONTH} AS claim_month, {HEADLINES} FROM fact_claims {ITS_INCIDENT} GROUP BY claim_month"""
+    SELECT {MONTH} AS claim_month, {HEADLINES}
+    FROM fact_claims {ITS_INCIDENT} GROUP BY claim_month"""
 
 REFRESHED_KPI_SUMMARY = f"""
     SELECT {MONTH} AS claim_month, {HEADLINES},

@@ -11,8 +11,9 @@ from claimlake.operators.cleaning import clean_feed
 from claimlake.operators.joins import lookup_join
 from claimlake.operators.modelling import flatten
 from claimlake.operators.profiling import quality_report
-from claimlake.operators.screening import number_kept, screen_deliveries, screen_feed
-from claimlake.plans.loading import Load, LoadOptions, Mode, compare_sizes
+from claimlake.operators.reconciling import compare_sizes
+from claimlake.operators.screening import check_feed, number_kept, screen_deliveries, screen_feed
+from claimlake.plans.loading import Load, LoadOptions, Mode
 from claimlake.plans.summary import rated_summary, refresh_summary
 from claimlake.schema import FEED, KEY_COLUMNS, TABLES
 from claimlake.sources.book import Book
@@ -22,16 +23,17 @@ from claimlake.sources.tables import open_or_clone, read_table
 log = logging.getLogger(__name__)
 
 DELIVERY_VERDICTS = "delivery_verdicts"
+REFUSED = "delivery was refused"
 
 
 class FeedLoad(Load):
-    """Load the first valid row of each new policy, in order of arrival, and set the others aside."""
+    """Load the first valid row of each new policy, in order of arrival, and set the rest aside."""
 
     quarantine_table = "rejected_feed_rows"
 
     def screen(self, stored: Book) -> DataFrame:
         self.profile(self.rows)
-        return screen_feed(self.rows, stored)
+        return screen_feed(check_feed(self.rows), stored)
 
     def clean(self, kept: DataFrame) -> DataFrame:
         return clean_feed(kept)
@@ -43,19 +45,27 @@ class FeedLoad(Load):
 
 
 class DeliveryLoad(FeedLoad):
-    """Load each delivered file whole or refuse it whole, and record every verdict."""
+    """Load each delivered file whole or refuse it whole, and record every verdict and why."""
 
     def screen(self, stored: Book) -> DataFrame:
-        recorded = self.warehouse.append(DELIVERY_VERDICTS, screen_deliveries(self.rows, stored))
-        refusals = self.warehouse.read_files(recorded).selectExpr(
-            "source_file", "IF(loaded, NULL, 'delivery was refused') AS reject_reason"
+        verdicts = screen_deliveries(check_feed(self.rows), stored)
+        recorded = self.warehouse.read_files(self.warehouse.append(DELIVERY_VERDICTS, verdicts))
+        reason = F.when(~F.col("loaded"), REFUSED).alias("reject_reason")
+        places = lookup_join(
+            self.rows.select("feed_position", "source_file"),
+            recorded.select("source_file", reason),
+            ["source_file"],
         )
-        judged = lookup_join(self.rows, refusals, ["source_file"])
-        return number_kept(judged.select(*self.rows.columns, "reject_reason"), ["feed_position"])
+        numbered = number_kept(places.drop("source_file"), ["feed_position"])
+        return self.rows.join(numbered, "feed_position", "left")
 
 
 def append_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Append the feed to a copy of the stored tables, and list the policies that it added."""
+    """Append the feed to a copy of the stored tables, and list the policies that it added.
+
+    Each table's keys continue after its largest. Policies that are stored already are set aside,
+    so appending the same feed again adds nothing.
+    """
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark))
     result = FeedLoad(read_table(spark, folder, FEED), warehouse.root).run()
     return flatten(result.added).select(
@@ -69,7 +79,10 @@ def append_warehouse(spark: SparkSession, folder: str, target: str | None = None
 
 
 def truncate_and_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Replace the content of a copy of the stored tables with the feed, and reconcile each table."""
+    """Replace the rows of a copy of the stored tables with the feed, and reconcile each table.
+
+    The tables keep their definitions, and their keys restart at 1.
+    """
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark))
     result = FeedLoad(read_table(spark, folder, FEED), warehouse.root, Mode.TRUNCATE).run()
     return compare_sizes(warehouse.book, result.warehouse.book).selectExpr(
@@ -83,20 +96,26 @@ def truncate_and_reload(spark: SparkSession, folder: str, target: str | None = N
     )
 
 
-def load_deliveries_strict(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the flawless files of the feed into an empty warehouse, and give each file's verdict."""
+def load_deliveries_strict(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Load the flawless files of the feed into an empty warehouse, and give each file's verdict.
+
+    One invalid or repeated row refuses its whole file. A loaded file also shows the range of claim
+    keys and the amount that were written for it.
+    """
     feed = read_table(spark, folder, FEED)
     result = DeliveryLoad(feed, target or scratch_folder(spark)).run()
     # A loaded policy came with the first row that carried its number.
-    first_rows = feed.groupBy("policy_number").agg(F.expr("min(feed_position) AS feed_position"))
+    first_rows = feed.groupBy("policy_number").agg(F.min("feed_position").alias("feed_position"))
     written = (
         result.added.claims.join(first_rows, "policy_number")
         .join(feed.select("feed_position", "source_file"), "feed_position")
         .groupBy("source_file")
         .agg(
-            F.expr("min(claim_id) AS first_claim_id"),
-            F.expr("max(claim_id) AS last_claim_id"),
-            F.expr("sum(total_claim_amount) AS loaded_amount"),
+            F.min("claim_id").alias("first_claim_id"),
+            F.max("claim_id").alias("last_claim_id"),
+            F.sum("total_claim_amount").alias("loaded_amount"),
         )
     )
     verdicts = result.warehouse.read(DELIVERY_VERDICTS).drop("stored_rows", "refusal")
@@ -106,7 +125,10 @@ def load_deliveries_strict(spark: SparkSession, folder: str, target: str | None
 def resume_interrupted_load(
     spark: SparkSession, folder: str, target: str | None = None, stop_after: int = 2
 ) -> DataFrame:
-    """A recovery drill: abandon a load after some tables, then finish it from what it stored."""
+    """A recovery drill: abandon a load after some tables, then finish it from what it stored.
+
+    Returns the flattened tables, which equal those of a load that was never interrupted.
+    """
     feed, target = read_table(spark, folder, FEED), target or scratch_folder(spark)
     options = LoadOptions(load_id="recovery-drill")
     abandoned = FeedLoad(feed, target, options=options)
@@ -125,7 +147,9 @@ def resume_interrupted_load(
     )
 
 
-def feed_to_executive_kpis(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def feed_to_executive_kpis(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """From feed to report: load a fresh warehouse, store its monthly KPIs and rate each month."""
     feed = read_table(spark, folder, FEED)
     warehouse = FeedLoad(feed, target or scratch_folder(spark), Mode.RESET).run().warehouse

@@ -7,39 +7,41 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.literals import text
 from claimlake.operators.modelling import flatten
-from claimlake.operators.screening import screen_feed
+from claimlake.operators.screening import check_feed, screen_feed
 from claimlake.plans.feed_load import FeedLoad
 from claimlake.plans.loading import DEFAULT_OPTIONS, LoadOptions, LoadResult, Mode
-from claimlake.schema import FEED_LINES, FLAT_COLUMNS, STAGING
+from claimlake.schema import FEED_FIELDS, FEED_LINES, STAGING, Field, Layout
 from claimlake.sources.book import Book
 from claimlake.sources.exports import MALFORMED, parse_by_header, parse_by_position, read_lines
 from claimlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from claimlake.sources.tables import table_path
-from claimlake.sources.warehouse import Files, Warehouse
+from claimlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REJECTED_LINES = "rejected_lines"
-EXTRACTED_FEED = "extracted_feed"
-
-_LINE = ["source_file", "line_no"]
+EXTRACTED_FEED = Layout("extracted_feed", (Field("source_file"), *FEED_FIELDS))
+REJECTED_LINES = Layout("rejected_lines", (*FEED_LINES.fields, Field("reject_reason")))
 
 
 class FileLoad(FeedLoad):
-    """Load the lines of CSV exports, read by header, in order of file name and line."""
+    """Load the lines of CSV exports, read by header, in order of file name and line.
 
-    quarantine_table = REJECTED_LINES
+    A rejected line is quarantined with its file, number, reason and values. If it is malformed or
+    invalid its text is kept as well, so that it can be corrected and sent again.
+    """
 
-    def screen(self, stored: Book) -> DataFrame:
-        feed = materialize(parse_by_header(self.rows))
-        self.profile(feed.where("NOT malformed"))
-        reason = F.expr(f"IF(malformed, {text(MALFORMED)}, reject_reason)")
-        return screen_feed(feed, stored, position=_LINE).withColumn("reject_reason", reason)
+    quarantine_table = "rejected_file_rows"
 
-    def set_aside(self, rejected: Files) -> None:
-        _quarantine_lines(self.warehouse, self.rows, self.warehouse.read_files(rejected))
+    def screen(self, stored: Book) -> DataFrame:
+        checked = materialize(
+            check_feed(parse_by_header(self.rows))
+            .withColumn("broken", F.coalesce("reject_reason", "broken"))
+            .drop("reject_reason")
+            .transform(_text_only_with, "broken")
+        )
+        self.profile(checked.where(~F.col("broken").eqNullSafe(MALFORMED)))
+        return screen_feed(checked, stored, position=["source_file", "line_no"])
 
 
 def load_exports(
@@ -49,50 +51,42 @@ def load_exports(
     mode: Mode | str = Mode.APPEND,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> LoadResult:
-    """Load the CSV file, folder or glob at ``csv_path`` into the warehouse at ``target``."""
+    """Load the CSV file, folder or glob at ``csv_path`` into the warehouse at ``target``.
+
+    The lines are profiled, cleaned and checked. The first valid line of each new policy becomes a
+    customer, policy, vehicle, incident and claim, and every other data line is quarantined.
+    """
     with scratch_scope():
         return FileLoad(read_lines(spark, csv_path), target, mode, options).run()
 
 
 def extract_exports(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
-    """Read exports by header into one typed, uncleaned table, and set malformed lines aside."""
-    warehouse = Warehouse(spark, target)
+    """Read exports by header into a new, typed but uncleaned table. Malformed lines go aside."""
     with scratch_scope():
-        lines = read_lines(spark, csv_path)
-        malformed, sound = warehouse.write_apart(
-            EXTRACTED_FEED, parse_by_header(lines), F.col("malformed")
-        )
-        reasons = warehouse.read_files(malformed).withColumn("reject_reason", F.lit(MALFORMED))
-        _quarantine_lines(warehouse, lines, reasons)
-    warehouse.attach(EXTRACTED_FEED, sound)
-    warehouse.publish()
-    feed = warehouse.read_files(sound).select("source_file", *FLAT_COLUMNS)
-    log.info("Read %d rows of %d columns from %s", feed.count(), len(FLAT_COLUMNS), csv_path)
+        feed = _store_lines(parse_by_header(read_lines(spark, csv_path)), target, EXTRACTED_FEED)
+    log.info("Read %d rows of %d columns from %s", feed.count(), len(FEED_FIELDS), csv_path)
     return feed
 
 
 def stage_exports(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
     """Fill a new staging table from exports, by position, and set aside lines that do not fit."""
-    warehouse = Warehouse(spark, target)
     with scratch_scope():
-        lines = read_lines(spark, csv_path)
-        accepted, rejected = warehouse.write_apart(
-            STAGING.name, parse_by_position(lines), F.expr("reject_reason IS NULL")
-        )
-        _quarantine_lines(warehouse, lines, warehouse.read_files(rejected))
-    warehouse.create(STAGING)
-    warehouse.attach(STAGING.name, Files(schema=STAGING.ddl, folders=accepted["folders"]))
-    warehouse.publish()
-    return warehouse.read(STAGING.name)
+        return _store_lines(parse_by_position(read_lines(spark, csv_path)), target, STAGING)
 
 
 def read_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The exports archived in a data folder, read into one typed feed."""
+    """The exports archived in a data folder as one typed feed, whatever order their columns have.
+
+    Dates, flags and zips stay text, and columns that the feed does not know are dropped.
+    """
     return extract_exports(spark, table_path(folder, FEED_LINES), target or scratch_folder(spark))
 
 
 def stage_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The staging table, filled from the exports archived in a data folder."""
+    """The 40-column staging table, filled from the exports archived in a data folder.
+
+    Text stays exactly as delivered, and no warehouse rule is applied yet.
+    """
     return stage_exports(spark, table_path(folder, FEED_LINES), target or scratch_folder(spark))
 
 
@@ -100,9 +94,24 @@ def load_from_file(spark: SparkSession, folder: str, target: str | None = None)
     """Load the exports archived in a data folder into fresh tables, and return those flattened."""
     exports = table_path(folder, FEED_LINES)
     result = load_exports(spark, exports, target or scratch_folder(spark), Mode.RESET)
-    return flatten(result.warehouse.book).drop("customer_created_at")
+    return flatten(result.added).drop("customer_created_at")
+
+
+def _store_lines(parsed: DataFrame, target: str, layout: Layout) -> DataFrame:
+    """In one pass, replace a table with the accepted lines and quarantine the others."""
+    warehouse = Warehouse(parsed.sparkSession, target)
+    accepted, rejected = warehouse.write_apart(
+        layout.name, _text_only_with(parsed, "reject_reason"), F.isnull("reject_reason")
+    )
+    warehouse.create(layout)
+    warehouse.attach(layout.name, accepted)
+    if not warehouse.has(REJECTED_LINES.name):
+        warehouse.create(REJECTED_LINES)
+    warehouse.attach(REJECTED_LINES.name, rejected)
+    warehouse.publish()
+    return warehouse.read(layout.name)
 
 
-def _quarantine_lines(warehouse: Warehouse, lines: DataFrame, rejected: DataFrame) -> None:
-    """Keep rejected lines as they were delivered, so that they can be corrected and sent again."""
-    warehouse.append(REJECTED_LINES, lines.join(rejected.select(*_LINE, "reject_reason"), _LINE))
+def _text_only_with(lines: DataFrame, reason: str) -> DataFrame:
+    """Drop the text of sound lines, which would double their size and add nothing."""
+    return lines.withColumn("line_text", F.when(F.isnotnull(reason), F.col("line_text")))

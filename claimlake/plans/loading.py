@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import StrEnum
 from functools import cached_property
-from typing import Any
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.errors import DataQualityError
-from claimlake.operators.constraints import census, reconcile
 from claimlake.operators.modelling import build_table, with_keys
+from claimlake.operators.reconciling import census, compare_sizes, require_reconciled
 from claimlake.plans.summary import SUMMARY, mark_summary_stale
 from claimlake.schema import TABLES, Table
 from claimlake.sources.book import Book
@@ -76,6 +76,24 @@ class LoadResult:
     quality: dict[str, int]
 
 
+class Extent(TypedDict):
+    """How many rows a table has, and its largest key, which is 0 if it has none."""
+
+    row_count: int
+    last_key: int
+
+
+class _Intake(TypedDict):
+    """All that the five tables of a load must agree on, fixed before the first one is written."""
+
+    kept: Files
+    kept_rows: int
+    rejected: dict[str, int]
+    quality: dict[str, int]
+    before: dict[str, Extent]
+    load_time: str
+
+
 def prepare_tables(warehouse: Warehouse, mode: Mode) -> None:
     """Create missing tables, and empty or recreate the others if the mode asks for it.
 
@@ -89,11 +107,31 @@ def prepare_tables(warehouse: Warehouse, mode: Mode) -> None:
     if mode is not Mode.APPEND:
         mark_summary_stale(warehouse)
     if mode is Mode.RESET:
-        warehouse.drop(SUMMARY)
+        warehouse.drop(SUMMARY.name)
+
+
+def measure_tables(warehouse: Warehouse) -> dict[str, Extent]:
+    """The extent of each table. One that a load wrote last need not be scanned for it."""
+    extents, unknown = {}, []
+    for table in TABLES:
+        if not warehouse.paths(table.name):
+            extents[table.name] = Extent(row_count=0, last_key=0)
+        elif facts := warehouse.facts(table.name):
+            extents[table.name] = Extent(**facts)
+        else:
+            unknown.append(table)
+    if unknown:
+        for row in census(warehouse.book, unknown).collect():
+            extents[row.table_name] = Extent(row_count=row.row_count, last_key=row.max_key or 0)
+    return extents
 
 
 class Load(ABC):
-    """One load of flat rows. Every kept row becomes one row of each table, under the next keys."""
+    """One load of flat rows. Every kept row becomes one row of each table, under the next keys.
+
+    Nothing shows in the warehouse until ``run`` has audited and published all five tables, so a
+    load that fails or is interrupted leaves its readers with the state from before it.
+    """
 
     quarantine_table: str
 
@@ -105,12 +143,11 @@ class Load(ABC):
         options: LoadOptions = DEFAULT_OPTIONS,
     ) -> None:
         self.rows = rows
-        self.mode = Mode(mode)
         self.options = options
         self.warehouse = Warehouse(rows.sparkSession, target, job=options.load_id)
         self.quality: dict[str, int] = {}
         if not self.warehouse.steps:
-            prepare_tables(self.warehouse, self.mode)
+            prepare_tables(self.warehouse, Mode(mode))
 
     @abstractmethod
     def screen(self, stored: Book) -> DataFrame:
@@ -124,19 +161,10 @@ class Load(ABC):
         """The new rows of one table, stamped with the load time."""
         return build_table(keyed, table, datetime.fromisoformat(self._intake["load_time"]))
 
-    def set_aside(self, rejected: Files) -> None:
-        """Add the rejected rows to the quarantine table."""
-        self.warehouse.attach(self.quarantine_table, rejected)
-
     def audit(self, added: Book) -> None:
         """Fail unless each table grew by the kept rows and every new claim has its incident."""
-        intake = self._intake
-        expected = {name: rows + intake["kept_rows"] for name, rows in intake["rows_before"].items()}
-        checks = reconcile(self.warehouse.book, expected, added).collect()
-        for check in checks:
-            log.info("%s: expected %d, found %d, %s", *check)
-        if failed := [check.asDict() for check in checks if check.status != "OK"]:
-            raise DataQualityError(f"The written tables do not add up: {failed}")
+        expected = {table.name: self._extent_after(table)["row_count"] for table in TABLES}
+        require_reconciled(self.warehouse.book, expected, added)
 
     def write(self, table: Table) -> Files:
         """Write the new rows of one table, unless this load already has."""
@@ -150,56 +178,55 @@ class Load(ABC):
             self.audit(added)
             self.warehouse.publish()
         intake = self._intake
+        published = Warehouse(self.warehouse.spark, self.warehouse.root)
         return LoadResult(
-            self.warehouse, added, intake["kept_rows"], intake["rejected"], intake["quality"]
+            published, added, intake["kept_rows"], intake["rejected"], intake["quality"]
         )
 
     @cached_property
-    def _intake(self) -> dict[str, Any]:
+    def _intake(self) -> _Intake:
         return self.warehouse.once("intake", self._take_in)
 
     @cached_property
     def _keyed(self) -> DataFrame:
         kept = self.warehouse.read_files(self._intake["kept"])
-        return with_keys(self.clean(kept), self._intake["last_keys"])
+        last_keys = {table.key: self._intake["before"][table.name]["last_key"] for table in TABLES}
+        return with_keys(self.clean(kept), last_keys)
 
-    def _take_in(self) -> dict[str, Any]:
-        """Screen and store the input, and fix all that the tables must agree on across restarts."""
+    def _take_in(self) -> _Intake:
+        """Screen the input, store the kept rows with their numbers, and quarantine the others."""
         with scratch_scope():
+            screened = self.screen(self.warehouse.book)
             kept, rejected = self.warehouse.write_apart(
-                self.quarantine_table,
-                self.screen(self.warehouse.book),
-                F.expr("reject_reason IS NULL"),
+                self.quarantine_table, screened, F.isnull("reject_reason")
             )
-        screened = Files(schema=kept["schema"], folders=kept["folders"] + rejected["folders"])
-        reasons = dict(self.warehouse.read_files(screened).groupBy("reject_reason").count().collect())
+        both = Files(columns=kept["columns"], folders=kept["folders"] + rejected["folders"])
+        reasons = dict(self.warehouse.read_files(both).groupBy("reject_reason").count().collect())
         kept_rows = reasons.pop(None, 0)
         log.info("Keeping %d rows and rejecting %d: %s", kept_rows, sum(reasons.values()), reasons)
         if reasons and self.options.strict:
             raise DataQualityError(f"A strict load cannot reject rows: {reasons}")
-        self.set_aside(rejected)
-
-        rows_before = {table.name: 0 for table in TABLES}
-        last_keys = {}
-        if filled := {table.name: table for table in TABLES if self.warehouse.paths(table.name)}:
-            for stored in census(self.warehouse.book, filled.values()).collect():
-                rows_before[stored.table_name] = stored.row_count
-                last_keys[filled[stored.table_name].key] = stored.max_key or 0
-        return {
-            "kept": kept,
-            "kept_rows": kept_rows,
-            "rejected": reasons,
-            "quality": self.quality,
-            "rows_before": rows_before,
-            "last_keys": last_keys,
-            "load_time": (self.options.load_time or datetime.now(UTC)).isoformat(),
-        }
+        self.warehouse.attach(self.quarantine_table, rejected)
+        return _Intake(
+            kept=kept,
+            kept_rows=kept_rows,
+            rejected=reasons,
+            quality=self.quality,
+            before=measure_tables(self.warehouse),
+            load_time=(self.options.load_time or datetime.now(UTC)).isoformat(),
+        )
 
     def _write(self, table: Table) -> Files:
         rows = self.build(self._keyed, table)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*table.sorted_by)
-        return self.warehouse.append(table.name, rows)
+        written = self.warehouse.append(table.name, rows)
+        self.warehouse.record_facts(table.name, **self._extent_after(table))
+        return written
+
+    def _extent_after(self, table: Table) -> Extent:
+        before, added = self._intake["before"][table.name], self._intake["kept_rows"]
+        return Extent(row_count=before["row_count"] + added, last_key=before["last_key"] + added)
 
 
 def truncate_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -208,16 +235,10 @@ def truncate_warehouse(spark: SparkSession, folder: str, target: str | None = No
 
 
 def reset_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Drop and recreate a copy of the five tables and its summary, and count before and after."""
+    """Drop and recreate a copy of the five tables, drop its summary, and count before and after."""
     return _clear(spark, folder, target, Mode.RESET)
 
 
-def compare_sizes(before: Book, after: Book) -> DataFrame:
-    """Per table: ``rows_before``, ``rows_after`` and the range of keys afterwards."""
-    old = census(before).selectExpr("table_name", "row_count AS rows_before")
-    return old.join(census(after).withColumnRenamed("row_count", "rows_after"), "table_name")
-
-
 def _clear(spark: SparkSession, folder: str, target: str | None, mode: Mode) -> DataFrame:
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark))
     before = warehouse.book

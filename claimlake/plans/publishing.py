@@ -9,10 +9,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.dashboard import cube, details, fraud, overview, timeline, underwriting
-from claimlake.functions.literals import text
+from claimlake.operators.counting import literal_rows
+from claimlake.operators.tallies import with_rollups
 from claimlake.plans.summary import SUMMARY, add_to_summary, mark_summary_stale
-from claimlake.plans.updates import STATUS_REPAIRS, repair_statuses
+from claimlake.plans.updates import repair_statuses
 from claimlake.reports import listings, portfolio, routines, trends
+from claimlake.session import tuned
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder, scratch_scope
 from claimlake.sources.tables import Source, open_book, open_or_clone
@@ -21,10 +23,18 @@ from claimlake.sources.warehouse import Warehouse
 Report = Callable[[SparkSession, Source], DataFrame]
 
 KPI_CUBE = "kpi_cube"
+REPAIRED_CLAIMS = "repaired_claims"
 
 # Reports run side by side so that the small last stages of one do not leave the cluster idle.
 _CONCURRENT_REPORTS = 6
 
+# Most reports only add up claims by a few labels. Those joins are run once, at these grains.
+_BY_INCIDENT = ("claim_month", "incident_state", "incident_severity", "incident_type")
+_BY_POLICY = ("policy_state", "policy_csl")
+_BY_CUSTOMER = ("age", *fraud.SEGMENT_ATTRIBUTES)
+
+_CONTENTS = {"section": "string", "table_name": "string", "row_count": "bigint"}
+
 ANALYSIS_SECTIONS: dict[str, Sequence[Report]] = {
     "portfolio": (
         portfolio.portfolio_kpis,
@@ -87,6 +97,12 @@ DASHBOARD_PAGES: dict[str, Sequence[Report]] = {
     ),
 }
 
+REPORTS: dict[str, Report] = {
+    report.__name__: report
+    for reports in (*ANALYSIS_SECTIONS.values(), *DASHBOARD_PAGES.values())
+    for report in reports
+}
+
 
 def run_analysis_suite(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Repair claim statuses, then write every report and the monthly summary of that one state.
@@ -95,13 +111,16 @@ def run_analysis_suite(spark: SparkSession, folder: str, target: str | None = No
     after its report. Returns the ``section``, ``table_name`` and ``row_count`` of each.
     """
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark))
-    repairs = repair_statuses(warehouse)
-    book = warehouse.book
-    contents = _write_reports(warehouse, book, ANALYSIS_SECTIONS)
-    mark_summary_stale(warehouse)
-    add_to_summary(warehouse, book.claims, book.incidents)
-    contents.append(("maintenance", STATUS_REPAIRS, repairs.count()))
-    contents.append(("maintenance", SUMMARY, warehouse.read(SUMMARY).count()))
+    warehouse.replace(REPAIRED_CLAIMS, repair_statuses(warehouse).where("changed").drop("changed"))
+    with scratch_scope():
+        book = with_rollups(warehouse.book, [_BY_INCIDENT, _BY_POLICY])
+        contents = _write_reports(warehouse, book, ANALYSIS_SECTIONS)
+        mark_summary_stale(warehouse)
+        add_to_summary(warehouse, book)
+    # The SQL functions stay in the session, so they must outlive the rollups.
+    routines.define_functions(spark, warehouse.book)
+    for name in (REPAIRED_CLAIMS, SUMMARY.name):
+        contents.append(("maintenance", name, warehouse.read(name).count()))
     return _publish_with_contents(warehouse, "analysis_contents", contents)
 
 
@@ -113,12 +132,14 @@ def refresh_dashboard_datasets(
     Returns the ``section`` (the page), ``table_name`` and ``row_count`` of each.
     """
     warehouse = Warehouse(spark, target or scratch_folder(spark))
-    contents = _write_reports(warehouse, open_book(spark, source), DASHBOARD_PAGES)
+    with scratch_scope():
+        book = with_rollups(open_book(spark, source), [_BY_INCIDENT, _BY_POLICY, _BY_CUSTOMER])
+        contents = _write_reports(warehouse, book, DASHBOARD_PAGES)
     return _publish_with_contents(warehouse, "dashboard_contents", contents)
 
 
 def dashboard_kpi_cube(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Replace only the stored KPI cube, and read it back."""
+    """Replace the stored KPIs of every slicer combination, subtotals included, and read them."""
     warehouse = Warehouse(spark, target or scratch_folder(spark))
     warehouse.replace(KPI_CUBE, cube.kpi_cube(spark, source))
     warehouse.publish()
@@ -135,7 +156,7 @@ def _write_reports(
             warehouse.replace(report.__name__, report(spark, book))
         return section, report.__name__, warehouse.read(report.__name__).count()
 
-    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
+    with tuned(spark), ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
         writes = [
             pool.submit(inheritable_thread_target(spark)(write), section, report)
             for section, reports in sections.items()
@@ -148,8 +169,6 @@ def _publish_with_contents(
     warehouse: Warehouse, name: str, contents: Sequence[tuple[str, str, int]]
 ) -> DataFrame:
     """Add a table that lists what was written, and publish everything."""
-    rows = ", ".join(f"({text(part)}, {text(table)}, {size}L)" for part, table, size in contents)
-    listing = warehouse.spark.sql(f"VALUES {rows} AS contents(section, table_name, row_count)")
-    warehouse.replace(name, listing)
+    warehouse.replace(name, literal_rows(warehouse.spark, contents, _CONTENTS))
     warehouse.publish()
     return warehouse.read(name)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.errors import DataQualityError
 from claimlake.operators.cleaning import clean_staging
 from claimlake.operators.constraints import count_violations
-from claimlake.operators.modelling import flatten
+from claimlake.operators.modelling import CUSTOMER_IDENTITY, flatten
+from claimlake.operators.reconciling import compare_sizes
 from claimlake.operators.screening import check_staging, find_clashes, number_kept, screen_staging
-from claimlake.plans.loading import DEFAULT_OPTIONS, Load, LoadOptions, compare_sizes
+from claimlake.plans.loading import DEFAULT_OPTIONS, Load, LoadOptions
 from claimlake.schema import CUSTOMERS, STAGING, Table
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder, scratch_scope
@@ -88,7 +89,10 @@ def append_all_or_nothing(
 
 
 def load_from_staging(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the staging table of a data folder, and return the written tables flattened."""
+    """Load the staging table of a data folder, and return the written tables flattened.
+
+    Every rule and key is checked on the written rows before the five tables are published together.
+    """
     result = StagedLoad(read_table(spark, folder, STAGING), target or scratch_folder(spark)).run()
     return flatten(result.added)
 
@@ -96,7 +100,10 @@ def load_from_staging(spark: SparkSession, folder: str, target: str | None = Non
 def staged_append_all_or_nothing(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
-    """Try to append the whole staging table to a copy of the stored tables; report per table."""
+    """Try to append the whole staging table to a copy of the stored tables, as one transaction.
+
+    Returns each table's size before and after, with the offences and whether it was ``committed``.
+    """
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark))
     offences = append_all_or_nothing(read_table(spark, folder, STAGING), warehouse.root)
     return compare_sizes(warehouse.book, open_book(spark, warehouse.root)).selectExpr(
@@ -110,7 +117,8 @@ def staged_append_all_or_nothing(
 
 def _count_offences(staging: DataFrame, stored: Book) -> Offences:
     with scratch_scope():
-        counts = find_clashes(check_staging(staging), stored).selectExpr(
+        checked = check_staging(staging, keep=["policy_number", *CUSTOMER_IDENTITY])
+        counts = find_clashes(checked, stored).selectExpr(
             "count(broken) AS rule_rows",
             "count_if(policy_clash) AS policy_clash_rows",
             "count_if(customer_clash) AS customer_clash_rows",

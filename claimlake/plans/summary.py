@@ -1,80 +1,105 @@
 """The stored summary of the four headline KPIs per incident month.
 
 Rates and means cannot be added up, so the tallies behind them are stored as well. A refresh then
-has to read only the claims that were loaded since the last one.
+has to join only the claims that were loaded since the last one.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlake.errors import DataQualityError
 from claimlake.functions.literals import first_label, timestamp
-from claimlake.functions.measures import HEADLINE_KPIS, INCIDENT_MONTH
+from claimlake.functions.measures import HEADLINE_KPIS
 from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
 from claimlake.operators.constraints import repeated_values
-from claimlake.operators.tallies import sum_tallies, with_tallies
-from claimlake.schema import CLAIMS, INCIDENTS
+from claimlake.operators.tallies import sum_tallies, tally_claims
+from claimlake.schema import CLAIMS, INCIDENTS, Field, Layout
+from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import open_or_clone
 from claimlake.sources.warehouse import Warehouse
 
-SUMMARY = "monthly_kpi_summary"
+log = logging.getLogger(__name__)
+
+SUMMARY = Layout(
+    "monthly_kpi_summary",
+    (
+        Field("claim_month", "date"),
+        Field("total_claims", "bigint"),
+        Field("avg_claim_amount", "decimal(12,2)"),
+        Field("fraud_rate_pct", "decimal(5,2)"),
+        Field("approval_rate_pct", "decimal(5,2)"),
+    ),
+)
 SUMMARY_TALLIES = "monthly_claim_tallies"
 
 
-def add_to_summary(warehouse: Warehouse, claims: DataFrame, incidents: DataFrame) -> None:
-    """Count claims that the summary does not hold yet into it. The caller publishes."""
-    months = incidents.selectExpr("incident_id", f"{INCIDENT_MONTH} AS claim_month")
-    tallies = _per_month(with_tallies(claims).join(months, "incident_id"))
+def add_to_summary(warehouse: Warehouse, book: Book) -> None:
+    """Merge the claims of ``book``, which the summary must not hold yet. The caller publishes."""
+    tallies = tally_claims(book, ["claim_month"])
     if warehouse.has(SUMMARY_TALLIES):
-        tallies = _per_month(tallies.unionByName(warehouse.read(SUMMARY_TALLIES)))
-    warehouse.replace(SUMMARY_TALLIES, tallies)
-    kpis = warehouse.read(SUMMARY_TALLIES).selectExpr("claim_month", *HEADLINE_KPIS)
-    warehouse.replace(SUMMARY, kpis)
-    if not repeated_values(warehouse.read(SUMMARY), "claim_month").isEmpty():
-        raise DataQualityError(f"{SUMMARY} would hold a month twice")
+        stored = warehouse.read(SUMMARY_TALLIES).select(*tallies.columns)
+        tallies = sum_tallies(tallies.union(stored), ["claim_month"])
+    # One set of files serves both tables, and the summary shows only its own columns of them.
+    with_kpis = tallies.selectExpr("* EXCEPT (total_claims)", *HEADLINE_KPIS)
+    written = warehouse.replace(SUMMARY_TALLIES, with_kpis)
+    warehouse.create(SUMMARY)
+    warehouse.attach(SUMMARY.name, written)
+    if not repeated_values(warehouse.read(SUMMARY.name), "claim_month").isEmpty():
+        raise DataQualityError(f"{SUMMARY.name} would hold a month twice")
 
 
 def mark_summary_stale(warehouse: Warehouse) -> None:
-    """After stored claims changed: leave the summary readable, but rebuild it at the next refresh."""
+    """After stored claims changed: leave the summary readable, but have it rebuilt next time."""
     warehouse.drop(SUMMARY_TALLIES)
 
 
 def ensure_summary(warehouse: Warehouse) -> DataFrame:
     """The stored summary as it stands, earliest month first. It is built only if it is absent."""
-    if not warehouse.has(SUMMARY):
+    if not warehouse.has(SUMMARY.name):
         refresh_summary(warehouse)
-    return warehouse.read(SUMMARY).orderBy("claim_month")
+    return warehouse.read(SUMMARY.name).orderBy("claim_month")
 
 
 def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None) -> None:
-    """Merge in the claims loaded after the newest one in the summary, however old their incidents.
+    """Merge in the claims loaded since the last refresh, however old their incidents, and publish.
 
-    Claims that are counted already are never read again, so repeating this changes nothing.
+    The summary remembers the last load time and the number of claims that it covers, so repeating
+    this changes nothing. If a backdated load has changed that number, the summary is rebuilt.
     """
-    book = warehouse.book
+    book, covered = warehouse.book, warehouse.facts(SUMMARY_TALLIES)
     claims = book.claims
     if loaded_before:
         claims = claims.where(f"created_at < {timestamp(loaded_before)}")
-    if warehouse.has(SUMMARY_TALLIES):
-        newest = warehouse.read(SUMMARY_TALLIES).selectExpr("max(created_at)").first()[0]
-        if newest:
-            claims = claims.where(f"created_at > {timestamp(newest)}")
-        if claims.isEmpty():
-            return
-    add_to_summary(warehouse, claims, book.incidents)
+    is_new = "true"
+    if covered.get("until"):
+        is_new = f"created_at > {timestamp(datetime.fromisoformat(covered['until']))}"
+    total, new, until = claims.selectExpr(
+        "count(*)", f"count_if({is_new})", "string(max(created_at))"
+    ).first()
+
+    if covered.get("claims") != total - new:
+        log.info("Building the summary from all %d claims", total)
+        mark_summary_stale(warehouse)
+    elif new:
+        log.info("Merging %d new claims into the summary", new)
+        claims = claims.where(is_new)
+    else:
+        return
+    add_to_summary(warehouse, book.with_claims(claims))
+    warehouse.record_facts(SUMMARY_TALLIES, claims=total, until=until)
     warehouse.publish()
 
 
 def rated_summary(warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The KPIs of a freshly stored summary, with the worst of each month's three statuses."""
     overall = f"{thresholds.overall_status} AS overall_status"
-    tallies = warehouse.read(SUMMARY_TALLIES)
-    return tallies.selectExpr("claim_month", *HEADLINE_KPIS, overall).orderBy("claim_month")
+    rated = warehouse.read(SUMMARY_TALLIES).selectExpr(*SUMMARY.columns, overall)
+    return rated.orderBy("claim_month")
 
 
 def monthly_kpi_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -89,24 +114,26 @@ def refresh_monthly_kpi_summary(
     target: str | None = None,
     last_refresh: datetime = datetime(2016, 7, 1),
 ) -> DataFrame:
-    """Store the summary as of ``last_refresh``, merge in all later claims, and show what moved."""
+    """Merge newly loaded claims into the summary, and show what that did to each month.
+
+    If ``target`` has no summary yet, the one as of ``last_refresh`` is stored first.
+    """
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark), [INCIDENTS, CLAIMS])
-    refresh_summary(warehouse, loaded_before=last_refresh)
-    before = warehouse.read(SUMMARY).selectExpr("claim_month", "total_claims AS old_claims")
+    if not warehouse.has(SUMMARY.name):
+        refresh_summary(warehouse, loaded_before=last_refresh)
+    before = warehouse.read(SUMMARY.name).selectExpr("claim_month", "total_claims AS old_claims")
     refresh_summary(warehouse)
-    action = first_label(
-        {"inserted": "old_claims IS NULL", "updated": "total_claims > old_claims", "unchanged": "true"}
-    )
+    actions = {
+        "inserted": "old_claims IS NULL",
+        "updated": "total_claims <> old_claims",
+        "unchanged": "true",
+    }
     return (
-        warehouse.read(SUMMARY)
+        warehouse.read(SUMMARY.name)
         .join(before, "claim_month", "left")
         .selectExpr(
-            "* EXCEPT (old_claims)",
+            *SUMMARY.columns,
             "total_claims - coalesce(old_claims, 0) AS new_claims",
-            f"{action} AS merge_action",
+            f"{first_label(actions)} AS merge_action",
         )
     )
-
-
-def _per_month(rows: DataFrame) -> DataFrame:
-    return sum_tallies(rows, ["claim_month"], F.expr("max(created_at) AS created_at"))

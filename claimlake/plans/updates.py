@@ -1,7 +1,8 @@
 """Change stored rows. Parquet cannot be updated in place, so a table is rewritten and swapped.
 
-Each job first writes down what it is going to change. That table is its audit trail, and if it is
-empty the rewrite is skipped.
+The rewritten files carry one more column, which says what happened to each row. Readers of the
+table do not see it, and the jobs report from it without comparing old and new rows. If nothing
+would change, nothing is written.
 """
 
 from __future__ import annotations
@@ -15,45 +16,41 @@ from pyspark.sql import functions as F
 from claimlake.errors import DataQualityError
 from claimlake.functions.measures import IMPLIED_STATUS
 from claimlake.operators.cleaning import clean_feed, derive_claim_status
-from claimlake.operators.constraints import repeated_values, round_money, with_broken_rule
+from claimlake.operators.constraints import repeated_values, round_money
 from claimlake.operators.counting import stack
 from claimlake.operators.modelling import build_table, last_key, with_keys
 from claimlake.operators.ordering import number_rows
+from claimlake.operators.screening import check_feed
 from claimlake.plans.summary import mark_summary_stale
-from claimlake.schema import CLAIMS, CUSTOMERS, FEED, POLICIES
+from claimlake.schema import CLAIMS, CUSTOMERS, FEED, POLICIES, Table
 from claimlake.sources.scratch import scratch_folder, scratch_scope
 from claimlake.sources.tables import open_or_clone, read_table
 from claimlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STATUS_REPAIRS = "claim_status_repairs"
-POLICY_CHANGES = "policy_changes"
-
 # What a policy keeps for life, and the terms that a later delivery may replace.
 _IDENTITY = ("policy_id", "customer_id", "created_at")
 TERMS = tuple(name for name in POLICIES.columns if name not in (*_IDENTITY, "policy_number"))
 
-
-def stale_statuses(claims: DataFrame) -> DataFrame:
-    """The claims whose stored status is not exactly the one that their fraud flag implies."""
-    return claims.selectExpr(
-        "claim_id", "claim_status AS old_status", f"{IMPLIED_STATUS} AS new_status"
-    ).where("NOT old_status <=> new_status")
+_IS_STALE = f"NOT claim_status <=> {IMPLIED_STATUS}"
 
 
 def repair_statuses(warehouse: Warehouse) -> DataFrame:
-    """Reset every stale claim status and return the repairs. The caller publishes."""
-    claims = warehouse.book.claims
-    repairs = warehouse.read_files(warehouse.append(STATUS_REPAIRS, stale_statuses(claims)))
-    if repairs.isEmpty():
+    """Reset every claim status that is not exactly what the claim's fraud flag implies.
+
+    Returns all claims as they now stand, with ``changed`` on the repaired ones. The caller
+    publishes, so the whole update shows or none of it.
+    """
+    claims = warehouse.book.claims.withColumn("changed", F.expr(_IS_STALE))
+    if claims.where("changed").isEmpty():
         log.info("Every claim status agrees with its fraud flag")
-        return repairs
-    warehouse.replace(CLAIMS.name, derive_claim_status(claims))
-    if not stale_statuses(warehouse.book.claims).isEmpty():
+        return claims
+    repaired = _rewrite(warehouse, CLAIMS, derive_claim_status(claims))
+    if not repaired.where(_IS_STALE).isEmpty():
         raise DataQualityError("A second pass still finds claim statuses to repair")
     mark_summary_stale(warehouse)
-    return repairs
+    return repaired
 
 
 def merge_policies(
@@ -61,77 +58,74 @@ def merge_policies(
 ) -> DataFrame:
     """Apply the latest valid terms of each policy in the feed, and publish.
 
-    A stored policy keeps its keys. A new one is inserted with a new customer, in order of arrival.
-    Returns the ``policy_number`` and ``merge_action`` of the policies that changed.
+    A stored policy keeps its keys and its load time. A new one is inserted with a new customer, in
+    order of arrival. Returns all policies as they now stand, each with its ``merge_action``.
     """
     stored, load_time = warehouse.book, load_time or datetime.now(UTC)
+    untouched = stored.policies.withColumn("merge_action", F.lit("unchanged"))
+
+    def as_policies(rows: DataFrame, action: str) -> DataFrame:
+        return build_table(rows, POLICIES, load_time).withColumn("merge_action", F.lit(action))
+
     with scratch_scope():
         changes = _find_changes(feed, stored.policies)
-        audit = warehouse.append(POLICY_CHANGES, changes.select("policy_number", "merge_action"))
-        if not changes.isEmpty():
-            last_keys = {t.key: last_key(stored[t], t.key) for t in (CUSTOMERS, POLICIES)}
-            inserted = with_keys(changes.where("policy_id IS NULL").drop(*_IDENTITY), last_keys)
-            merged = [
-                stored.policies.join(changes.select("policy_number"), "policy_number", "left_anti"),
-                changes.where("policy_id IS NOT NULL"),
-                inserted,
-            ]
-            warehouse.append(CUSTOMERS.name, build_table(inserted, CUSTOMERS, load_time))
-            warehouse.replace(
-                POLICIES.name, stack(build_table(rows, POLICIES, load_time) for rows in merged)
-            )
-            _require_unique_keys(warehouse.book.policies)
-            warehouse.publish()
-    return warehouse.read_files(audit)
+        if changes.isEmpty():
+            log.info("The feed changes no policy")
+            return untouched
+        last_keys = {t.key: last_key(stored[t], t.key) for t in (CUSTOMERS, POLICIES)}
+        inserted = with_keys(changes.where("policy_id IS NULL").drop(*_IDENTITY), last_keys)
+        warehouse.append(CUSTOMERS.name, build_table(inserted, CUSTOMERS, load_time))
+        parts = [
+            as_policies(inserted, "inserted"),
+            as_policies(changes.where("policy_id IS NOT NULL"), "updated"),
+            untouched.join(changes.select("policy_id").dropna(), "policy_id", "left_anti"),
+        ]
+        merged = _rewrite(warehouse, POLICIES, stack(parts))
+    _require_unique_keys(merged)
+    warehouse.publish()
+    return merged
 
 
 def repair_claim_status(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Repair a copy of the stored claims and read it back, marking the claims that changed."""
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark), [CLAIMS])
-    repairs = repair_statuses(warehouse)
+    claims = repair_statuses(warehouse)
     warehouse.publish()
-    return warehouse.book.claims.join(repairs, "claim_id", "left").selectExpr(
-        "claim_id",
-        "total_claim_amount",
-        "fraud_reported",
-        "claim_status",
-        "new_status IS NOT NULL AS changed",
+    return claims.select(
+        "claim_id", "total_claim_amount", "fraud_reported", "claim_status", "changed"
     )
 
 
 def upsert_policy_terms(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the feed into a copy of the stored policies and read it back, with each one's fate."""
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark), [CUSTOMERS, POLICIES])
-    changes = merge_policies(warehouse, read_table(spark, folder, FEED))
-    return warehouse.book.policies.join(changes, "policy_number", "left").selectExpr(
-        "policy_number",
-        "policy_id",
-        "customer_id",
-        *TERMS,
-        "coalesce(merge_action, 'unchanged') AS merge_action",
-    )
+    policies = merge_policies(warehouse, read_table(spark, folder, FEED))
+    return policies.select("policy_number", "policy_id", "customer_id", *TERMS, "merge_action")
+
+
+def _rewrite(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace the rows of a table but not its definition, and read back all that was written."""
+    warehouse.truncate(table.name)
+    return warehouse.read_files(warehouse.append(table.name, rows))
 
 
 def _find_changes(feed: DataFrame, policies: DataFrame) -> DataFrame:
-    """The winning rows that are new or differ from their stored policy. New ones are numbered first."""
-    cleaned = clean_feed(feed)
+    """The winning rows that are new or differ from their stored policy, new ones numbered first."""
     winners = (
-        with_broken_rule(cleaned, "broken")
+        check_feed(feed)
         .groupBy("policy_number")
         .agg(F.expr("max(feed_position) FILTER (WHERE broken IS NULL) AS feed_position"))
     )
     stored = policies.select("policy_number", *_IDENTITY, F.struct(*TERMS).alias("stored_terms"))
     holder = [name for name in CUSTOMERS.columns if name not in _IDENTITY]
     changes = (
-        round_money(cleaned)
+        round_money(clean_feed(feed))
         .select("feed_position", *TERMS, *holder)
         .join(winners.join(stored, "policy_number", "left"), "feed_position")
         .where(" OR ".join(f"NOT {term} <=> stored_terms.{term}" for term in TERMS))
-        .selectExpr(
-            "* EXCEPT (stored_terms)", "IF(policy_id IS NULL, 'inserted', 'updated') AS merge_action"
-        )
+        .drop("stored_terms")
     )
-    return number_rows(changes, ["merge_action", "feed_position"], "row_no")
+    return number_rows(changes, [F.isnotnull("policy_id"), "feed_position"], "row_no")
 
 
 def _require_unique_keys(policies: DataFrame) -> None:

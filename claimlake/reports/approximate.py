@@ -1,4 +1,4 @@
-"""Estimates from sketches of fixed size, for when one cheap pass matters more than the last digit."""
+"""Estimates from sketches of fixed size, for when a cheap pass matters more than the last digit."""
 
 from __future__ import annotations
 
@@ -23,13 +23,16 @@ def approx_claim_percentiles(
     """Percentiles of the claim amount per incident state, to re-derive status thresholds from."""
     book = open_book(spark, source)
     fractions = [percent / 100 for percent in percents]
-    amounts = F.percentile_approx(F.expr("double(total_claim_amount)"), fractions, int(1 / RANK_ERROR))
+    amount = F.col("total_claim_amount").cast("double")
+    amounts = F.percentile_approx(amount, fractions, accuracy=int(1 / RANK_ERROR))
     return (
         book.claims.join(book.incidents, "incident_id")
         .groupBy("incident_state")
         .agg(F.expr("count(*) AS total_claims"), amounts.alias("claim_amount"))
         .withColumn("percentile", F.lit(list(percents)))
-        .selectExpr("incident_state", "total_claims", "inline(arrays_zip(percentile, claim_amount))")
+        .selectExpr(
+            "incident_state", "total_claims", "inline(arrays_zip(percentile, claim_amount))"
+        )
         .select("incident_state", "percentile", "total_claims", "claim_amount")
     )
 

@@ -85,7 +85,8 @@ CLAIMS_IN_INCIDENT_STATE = f"""
     FROM fact_claims {ITS_INCIDENT} {ITS_HOLDER} WHERE incident_state = 'OH'"""
 
 INCIDENTS_WITHOUT_CLAIMS = """
-    SELECT incident_id, policy_number FROM fact_incidents ANTI JOIN fact_claims USING (incident_id)"""
+    SELECT incident_id, policy_number
+    FROM fact_incidents ANTI JOIN fact_claims USING (incident_id)"""
 
 POLICIES_WITH_FRAUD = """
     SELECT * FROM dim_policies

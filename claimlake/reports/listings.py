@@ -98,13 +98,15 @@ def claims_above_median(spark: SparkSession, source: Source, limit: int | None =
     (median,) = exact_percentiles(claims, "total_claim_amount", [50])
     above = (
         claims.select("claim_id", "policy_number", "total_claim_amount")
+        .where(F.col("total_claim_amount") > F.lit(median))
         .withColumn("median_amount", F.lit(median).cast("double"))
-        .where("total_claim_amount > median_amount")
     )
     return _head(above, limit, F.desc("total_claim_amount"), "claim_id")
 
 
-def rank_claims_in_state(spark: SparkSession, source: Source, limit: int | None = None) -> DataFrame:
+def rank_claims_in_state(
+    spark: SparkSession, source: Source, limit: int | None = None
+) -> DataFrame:
     """Every claim's rank by amount within the state of its incident. Ties share a rank."""
     claims = _amounts_with(open_book(spark, source), "incident_state")
     ranked = rank_within(claims, "incident_state", "total_claim_amount", "rank_in_state")

@@ -78,9 +78,9 @@ def coverage_tier_summary(spark: SparkSession, source: Source, more_than: int =
     """
     book = open_book(spark, source)
     policies = tally_claims(book, ["policy_number"]).join(book.policies, "policy_number")
-    premiums = F.expr(f"CAST(sum(policy_annual_premium * total_claims) AS {MONEY_TOTAL}) AS premiums")
+    premiums = F.expr("sum(policy_annual_premium * total_claims)").cast(MONEY_TOTAL)
     return (
-        sum_tallies(policies, ["policy_csl"], premiums)
+        sum_tallies(policies, ["policy_csl"], premiums.alias("premiums"))
         .where(F.col("total_claims") > more_than)
         .selectExpr(
             "policy_csl",

@@ -33,6 +33,11 @@ def register_sql(spark: SparkSession, source: Source) -> None:
     book = open_book(spark, source)
     for table in TABLES:
         book[table].createOrReplaceTempView(table.name)
+    define_functions(spark, book)
+
+
+def define_functions(spark: SparkSession, book: Book) -> None:
+    """Define both functions in the session, replacing any earlier ones."""
     _define_state_fraud_rate(spark, book)
     _define_kpi_snapshot(spark, book)
 
@@ -40,7 +45,10 @@ def register_sql(spark: SparkSession, source: Source) -> None:
 def state_fraud_rate(
     spark: SparkSession, source: Source, states: Sequence[str | None] = DEFAULT_STATES
 ) -> DataFrame:
-    """Call the SQL function for each underwriting state. One without claims, or null, has no row."""
+    """The fraud rate of each given underwriting state, through the SQL function of this name.
+
+    A state without claims, or a null, gives no row.
+    """
     _define_state_fraud_rate(spark, open_book(spark, source))
     return stack(spark.sql("SELECT * FROM state_fraud_rate(?)", [state]) for state in states)
 
@@ -48,7 +56,7 @@ def state_fraud_rate(
 def kpi_snapshot(
     spark: SparkSession, source: Source, periods: Sequence[tuple[date, date]] = DEFAULT_PERIODS
 ) -> DataFrame:
-    """Call the SQL function for each inclusive range of incident dates.
+    """The headline KPIs of each inclusive range of incident dates, through the SQL function.
 
     Every range gives one row, which is 0 and three nulls if it has no claims.
     """

@@ -6,6 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
+def as_ddl(types: Mapping[str, str]) -> str:
+    """Column names and their SQL types as a schema string."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
+
+
 @dataclass(frozen=True)
 class Field:
     """One column. ``length`` is the longest text it takes, in code points."""
@@ -31,9 +36,13 @@ class Layout:
     def columns(self) -> tuple[str, ...]:
         return tuple(column.name for column in self.fields)
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {column.name: column.type for column in self.fields}
+
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{column.name}` {column.type}" for column in self.fields)
+        return as_ddl(self.types)
 
 
 @dataclass(frozen=True, eq=False)

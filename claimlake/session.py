@@ -1,19 +1,29 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session for the jobs, and the settings that they run fastest with."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can be changed in a running session. No result depends on them.
+TUNING = {
+    # The JVM never compiles a method above 8000 bytes, which the code generated for the rules of a
+    # 40-column row exceeds. With this limit Spark splits such a stage into smaller methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Kept and rejected rows go to separate open files instead of being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Join by hashing, without a sort, once a shuffle has shown every partition to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles a method above 8000 bytes, which the code generated for a flat row of
-    # 40 columns can exceed. With this limit Spark splits such a stage into smaller methods.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default cache holds, and a stream repeats them all
+    # in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -22,12 +32,31 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``.
 
-    Results do not depend on these settings, so any other session works as well.
+    The jobs give the same results in any other session.
     """
-    builder = SparkSession.builder.appName("claimlake").config(map={**SETTINGS, **(settings or {})})
+    options = {**_AT_START, **TUNING, **(settings or {})}
+    builder = SparkSession.builder.appName("claimlake").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply the ``TUNING`` that the session does not set itself, until the block ends."""
+    missing = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, TUNING[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process, and so see its memory and its disk."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,19 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
 
 
 class Book:
-    """One state of the book of business. A table is opened when it is first used."""
+    """One state of the book of business. A table is opened when it is first used.
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    Attributes:
+        rollups: tallies of the claims that are computed already, by the attributes of their grain.
+    """
+
+    def __init__(
+        self,
+        read: Callable[[Table], DataFrame],
+        rollups: Mapping[frozenset[str], DataFrame] | None = None,
+    ) -> None:
         self._read = cache(read)
+        self.rollups = rollups or {}
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Book:

@@ -1,9 +1,9 @@
 """Read the CSV exports, whose headers differ from file to file and whose lines may be broken.
 
 Exports are handled as a table of lines: ``source_file``, ``line_no`` and ``line_text``. The first
-line of a file is its header, and its other non-empty lines are data lines. Each line is one RFC 4180
-record, so a large file is read by many tasks. A data line is malformed if its quoting is broken or
-it has more cells than its header.
+line of a file is its header, and its other non-empty lines are data lines. Each line is one
+RFC 4180 record, so a large file is read by many tasks. A data line is malformed if its quoting is
+broken or it has more cells than its header.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.literals import first_label, text, texts
-from claimlake.functions.parsing import read_value, split_cells, unless_missing
+from claimlake.functions.parsing import read_cell, read_value, split_cells
 from claimlake.operators.joins import lookup_join
 from claimlake.schema import (
     EXPORT_COLUMN,
@@ -48,7 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     blocks = (
         lines.groupBy("source_file", "block")
-        .agg(F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"))
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .selectExpr(
             "source_file",
             "block",
@@ -61,73 +61,67 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header_line``, the ``header`` cells and the column ``names`` they stand for."""
+    """Per file: its ``header_line``, the ``header`` cells and the column ``names`` they mean."""
     # Knowing how late a header can be lets the scan skip the text of nearly all other lines.
-    first_lines = lines.groupBy("source_file").agg(F.expr("min(line_no) AS line_no"))
+    first_lines = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
     latest = first_lines.selectExpr("coalesce(max(line_no), 0)").first()[0]
-    spellings = " ".join(f"WHEN {text(old)} THEN {text(new)}" for old, new in HEADER_SPELLINGS.items())
+    respelt = " ".join(f"WHEN {text(a)} THEN {text(b)}" for a, b in HEADER_SPELLINGS.items())
     return (
         lines.where(f"line_no <= {latest}")
         .groupBy("source_file")
         .agg(
-            F.expr("min(line_no) AS header_line"),
-            F.expr("nullif(min_by(line_text, line_no), '') AS line_text"),
+            F.min("line_no").alias("header_line"),
+            F.expr("nullif(min_by(line_text, line_no), '')").alias("line_text"),
         )
         .selectExpr(
             "source_file", "header_line", f"coalesce({split_cells('line_text')}, array()) AS header"
         )
-        .selectExpr("*", f"transform(header, name -> CASE name {spellings} ELSE name END) AS names")
+        .selectExpr("*", f"transform(header, name -> CASE name {respelt} ELSE name END) AS names")
     )
 
 
 def parse_by_header(lines: DataFrame) -> DataFrame:
-    """One feed row per data line, each value taken from the cell under its name in the header.
+    """Each data line with its feed values, taken from the cells under their names in the header.
 
-    A value is null if its cell is absent, a missing token or an unreadable number. Rows marked
-    ``malformed`` hold only nulls.
+    A value is null if its cell is absent, a missing token or an unreadable number. A malformed
+    line has a ``reject_reason`` and no values.
     """
-    places = f"transform(array({texts(FLAT_COLUMNS)}), name -> int(array_position(names, name)) - 1)"
-    rows = _data_lines(lines, f"{places} AS places").selectExpr(
-        "source_file",
-        "line_no",
-        f"{_IS_MALFORMED} AS malformed",
-        f"IF({_IS_MALFORMED}, NULL, transform(places, place -> get(cells, place))) AS cells",
-    )
-    present = f"transform(cells, cell -> {unless_missing('cell')})"
-    return rows.withColumn("cells", F.expr(present)).selectExpr(
-        "source_file",
-        "line_no",
-        "malformed",
-        *(
-            f"{read_value(f'cells[{place}]', column.type)} AS {column.name}"
-            for place, column in enumerate(FEED_FIELDS)
-        ),
+    place = "int(array_position(names, name)) - 1"
+    places = f"transform(array({texts(FLAT_COLUMNS)}), name -> {place}) AS places"
+    cells = [f"get(cells, places[{n}]) AS {name}" for n, name in enumerate(FLAT_COLUMNS)]
+    values = [f"{read_cell(field.name, field.type)} AS {field.name}" for field in FEED_FIELDS]
+    return (
+        _data_lines(lines, places)
+        .withColumn("cells", F.expr(f"IF({_IS_MALFORMED}, NULL, cells)"))
+        .withColumn("reject_reason", F.expr(first_label({MALFORMED: "cells IS NULL"})))
+        .selectExpr(*FEED_LINES.columns, "reject_reason", *cells)
+        .selectExpr(*FEED_LINES.columns, "reject_reason", *values)
     )
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:
-    """One staging row per data line, its cells taken in order whatever the header calls them.
+    """Each data line with its staging values, taken in order whatever the header calls them.
 
     Only an empty cell is null. A line that does not fit the staging table has a ``reject_reason``.
     """
+    width = len(STAGING.fields)
     problems = {
         MALFORMED: _IS_MALFORMED,
-        f"line does not have {len(STAGING.fields)} cells": f"size(cells) <> {len(STAGING.fields)}",
+        f"line does not have {width} cells": f"size(cells) <> {width}",
     }
     values = []
-    for place, column in enumerate(STAGING.fields):
+    for place, field in enumerate(STAGING.fields):
         cell = f"get(cells, {place})"
-        values.append(f"IF({cell} = '', NULL, {read_value(cell, column.type)}) AS {column.name}")
-        if column.type != "string":
-            problems[f"{column.name} is unreadable"] = f"{column.name} IS NULL AND {cell} <> ''"
-        elif column.length:
-            problems[f"{column.name} is too long"] = f"length({column.name}) > {column.length}"
+        values.append(f"IF({cell} = '', NULL, {read_value(cell, field.type)}) AS {field.name}")
+        if field.type != "string":
+            problems[f"{field.name} is unreadable"] = f"{field.name} IS NULL AND {cell} <> ''"
+        elif field.length:
+            problems[f"{field.name} is too long"] = f"length({field.name}) > {field.length}"
     return (
         _data_lines(lines)
         .selectExpr("*", *values)
-        .selectExpr(
-            "source_file", "line_no", f"{first_label(problems)} AS reject_reason", *STAGING.columns
-        )
+        .withColumn("reject_reason", F.expr(first_label(problems)))
+        .select(*FEED_LINES.columns, "reject_reason", *STAGING.columns)
     )
 
 

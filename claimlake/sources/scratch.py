@@ -6,7 +6,6 @@ lets later steps read only the columns they need.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.session import is_local, tuned
 from claimlake.sources.filesystem import NewFolder
 
 _scoped_folders: ContextVar[list[NewFolder]] = ContextVar("scoped_folders")
@@ -21,10 +21,10 @@ _scoped_folders: ContextVar[list[NewFolder]] = ContextVar("scoped_folders")
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder. Only a local session may fall back on this machine's disk."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    if re.fullmatch(r"local(\[.*])?", spark.conf.get("spark.master")):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
@@ -52,6 +52,8 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back from there."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    with tuned(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Open the tables of a data folder.
 
-A data folder is either a warehouse that the loads publish to, or a plain folder with one
-``<table name>.parquet`` file or directory per table.
+A data folder is a warehouse that jobs publish to, a plain folder with one ``<table name>.parquet``
+file or directory per table, or both. A published table wins over a plain one of the same name.
 """
 
 from __future__ import annotations
@@ -45,9 +45,10 @@ def open_or_clone(
     source, clone = Warehouse(spark, folder), Warehouse(spark, target)
     lacking = [layout for layout in layouts if not clone.has(layout.name)]
     for layout in lacking:
-        paths = source.paths(layout.name) if source.release else [table_path(folder, layout)]
+        published = source.has(layout.name)
+        paths = source.paths(layout.name) if published else [table_path(folder, layout)]
         folders = [Location(spark, path).qualified() for path in paths]
-        clone.attach(layout.name, Files(schema=layout.ddl, folders=folders))
+        clone.attach(layout.name, Files(columns=layout.types, folders=folders))
     if lacking:
         clone.publish()
     return clone
@@ -55,6 +56,10 @@ def open_or_clone(
 
 def _reader(spark: SparkSession, folder: str) -> Callable[[Layout], DataFrame]:
     warehouse = Warehouse(spark, folder)
-    if warehouse.release:
-        return lambda layout: warehouse.read(layout.name)
-    return lambda layout: spark.read.schema(layout.ddl).parquet(table_path(folder, layout))
+
+    def read(layout: Layout) -> DataFrame:
+        if warehouse.has(layout.name):
+            return warehouse.read(layout.name)
+        return spark.read.schema(layout.ddl).parquet(table_path(folder, layout))
+
+    return read

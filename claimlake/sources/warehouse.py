@@ -15,12 +15,13 @@ import json
 import re
 import uuid
 from collections.abc import Callable
-from typing import Any, TypedDict, TypeVar
+from typing import Any, NotRequired, TypedDict, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimlake.errors import ConcurrentPublishError
-from claimlake.schema import Layout
+from claimlake.schema import Layout, as_ddl
+from claimlake.session import tuned
 from claimlake.sources.book import Book, no_rows
 from claimlake.sources.filesystem import Location, NewFolder
 
@@ -28,10 +29,32 @@ T = TypeVar("T")
 
 
 class Files(TypedDict):
-    """Parquet folders and the columns to read from them."""
+    """Parquet folders, the name and type of each column to read, and facts about their rows."""
 
-    schema: str
+    columns: dict[str, str]
     folders: list[str]
+    facts: NotRequired[dict[str, Any]]
+
+
+class _Journal:
+    """A folder of JSON entries that are numbered from 1 and only ever added to."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self.length = Location(spark, f"{folder}/*.json").count_matches()
+
+    def read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._entry(number).read_text())
+
+    def add(self, content: dict[str, Any]) -> None:
+        """Add the next entry, or fail if another process has since this journal was opened."""
+        if not self._entry(self.length + 1).create_text(json.dumps(content, indent=1)):
+            raise ConcurrentPublishError(f"Another job wrote to {self._folder} first")
+        self.length += 1
+
+    def _entry(self, number: int) -> Location:
+        return Location(self._spark, f"{self._folder}/{number:08d}.json")
 
 
 class Warehouse:
@@ -39,6 +62,10 @@ class Warehouse:
 
     A ``job`` name makes the work restartable: steps wrapped in ``once`` are recorded, a handle
     opened under the same name carries on after the last of them, and the job publishes only once.
+
+    Attributes:
+        steps: the result of each step that the job has done, in this run or an earlier one.
+        finished: whether the named job has published.
     """
 
     def __init__(self, spark: SparkSession, root: str, job: str | None = None) -> None:
@@ -47,15 +74,21 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.job = job
-        self.release = self._count_notes("releases")
-        self.finished = False
         self.steps: dict[str, Any] = {}
+        self.finished = False
+        self._releases = _Journal(spark, f"{self.root}/releases")
+        self._progress = _Journal(spark, f"{self.root}/jobs/{job}") if job else None
         self._tables: dict[str, Files] = {}
         self._unattached: dict[str, tuple[NewFolder, str]] = {}
         if self.release:
-            self._tables = self._read_note("releases", self.release)["tables"]
-        if job:
-            self._recall_job()
+            self._tables = self._releases.read(self.release)["tables"]
+        if self._progress and self._progress.length:
+            self._resume(self._progress.read(self._progress.length))
+
+    @property
+    def release(self) -> int:
+        """The number of the release that this handle builds on, 0 if there is none."""
+        return self._releases.length
 
     @property
     def book(self) -> Book:
@@ -72,44 +105,57 @@ class Warehouse:
         return self.read_files(self._tables[name])
 
     def read_files(self, files: Files) -> DataFrame:
+        ddl = as_ddl(files["columns"])
         if not files["folders"]:
-            return no_rows(self.spark, files["schema"])
-        return self.spark.read.schema(files["schema"]).parquet(*self._resolve(files))
+            return no_rows(self.spark, ddl)
+        return self.spark.read.schema(ddl).parquet(*self._resolve(files))
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for tools that read them directly."""
         return self._resolve(self._tables[name])
 
+    def facts(self, name: str) -> dict[str, Any]:
+        """What ``record_facts`` said about a table, or nothing if it has changed since."""
+        return self._tables[name].get("facts", {}) if self.has(name) else {}
+
+    def record_facts(self, name: str, **facts: Any) -> None:
+        """Note something about a table's present rows, to spare a later job from scanning them."""
+        self._tables[name] = {**self._tables[name], "facts": facts}
+
     def create(self, layout: Layout) -> None:
         """Start the table anew, empty and with the columns of ``layout``."""
-        self._tables[layout.name] = Files(schema=layout.ddl, folders=[])
+        self._tables[layout.name] = Files(columns=layout.types, folders=[])
 
     def truncate(self, name: str) -> None:
         """Empty the table and keep its columns."""
-        self._tables[name] = Files(schema=self._tables[name]["schema"], folders=[])
+        self._tables[name] = Files(columns=self._tables[name]["columns"], folders=[])
 
     def drop(self, name: str) -> None:
         self._tables.pop(name, None)
 
     def attach(self, name: str, files: Files) -> None:
-        """Add existing Parquet folders to a table, creating it if need be."""
-        stored = self._tables.get(name, Files(schema=files["schema"], folders=[]))
-        if stored["schema"] != files["schema"]:
-            raise ValueError(f"{name} has columns ({stored['schema']}), not ({files['schema']})")
+        """Add existing Parquet folders to a table, creating it if need be.
+
+        The files must have all of the table's columns. Any others are not shown to its readers.
+        """
+        stored = self._tables.get(name, Files(columns=files["columns"], folders=[]))
+        if lacking := stored["columns"].items() - files["columns"].items():
+            raise ValueError(f"Rows for {name} lack the columns {as_ddl(dict(sorted(lacking)))}")
         folders = stored["folders"] + files["folders"]
-        self._tables[name] = Files(schema=stored["schema"], folders=folders)
+        self._tables[name] = Files(columns=stored["columns"], folders=folders)
         for folder in files["folders"]:
             self._unattached.pop(folder, None)
 
     def append(self, name: str, rows: DataFrame) -> Files:
-        """Add rows to a table, creating it if need be. Returns where they were written."""
+        """Add rows to a table, creating it if need be. Returns what was written."""
         files = self._write(name, rows)
         self.attach(name, files)
         return files
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame) -> Files:
         """Make ``rows``, which may be computed from the table itself, its only content."""
         self._tables[name] = self._write(name, rows)
+        return self._tables[name]
 
     def write_apart(self, name: str, rows: DataFrame, chosen: Column) -> tuple[Files, Files]:
         """Write the chosen rows and the others in one pass, as part of no table yet.
@@ -118,14 +164,15 @@ class Warehouse:
         """
         folder = NewFolder(self.spark, f"{self.root}/tables/{name}", "split")
         marked = rows.withColumn("chosen", chosen.eqNullSafe(True))
-        marked.write.mode("append").partitionBy("chosen").parquet(folder.path)
+        with tuned(rows.sparkSession):
+            marked.write.mode("append").partitionBy("chosen").parquet(folder.path)
 
         def side(child: str) -> Files:
             if not Location(self.spark, f"{folder.path}/{child}").exists():
-                return Files(schema=_ddl(rows), folders=[])
+                return Files(columns=dict(rows.dtypes), folders=[])
             listed_as = f"tables/{name}/{folder.name}/{child}"
             self._unattached[listed_as] = (folder, child)
-            return Files(schema=_ddl(rows), folders=[listed_as])
+            return Files(columns=dict(rows.dtypes), folders=[listed_as])
 
         return side("chosen=true"), side("chosen=false")
 
@@ -137,12 +184,15 @@ class Warehouse:
         return self.steps[step]
 
     def publish(self) -> None:
-        """Show every change to readers at once, unless another job published since this began."""
+        """Show every change to readers at once.
+
+        Raises:
+            ConcurrentPublishError: another job has published since this handle was opened.
+        """
         if self.finished:
             return
         self._save_progress()
-        self._add_note("releases", self.release + 1, {"job": self.job, "tables": self._tables})
-        self.release += 1
+        self._releases.add({"job": self.job, "tables": self._tables})
         self.finished = self.job is not None
         for folder, child in self._unattached.values():
             folder.remove_child(child)
@@ -156,45 +206,18 @@ class Warehouse:
         ]
 
     def _write(self, name: str, rows: DataFrame) -> Files:
-        folder = _new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
-        return Files(schema=_ddl(rows), folders=[folder])
+        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        with tuned(rows.sparkSession):
+            rows.write.parquet(f"{self.root}/{folder}")
+        return Files(columns=dict(rows.dtypes), folders=[folder])
 
     def _save_progress(self) -> None:
-        if self.job:
-            notes = f"jobs/{self.job}"
-            progress = {"began_at": self.release, "steps": self.steps, "tables": self._tables}
-            self._add_note(notes, self._count_notes(notes) + 1, progress)
+        if self._progress:
+            self._progress.add({"base": self.release, "steps": self.steps, "tables": self._tables})
 
-    def _recall_job(self) -> None:
+    def _resume(self, progress: dict[str, Any]) -> None:
         """Pick up saved progress. It is void if another job has published in the meantime."""
-        notes = f"jobs/{self.job}"
-        newest = self._count_notes(notes)
-        if not newest:
-            return
-        progress = self._read_note(notes, newest)
-        if progress["began_at"] == self.release:
+        if progress["base"] == self.release:
             self.steps, self._tables = progress["steps"], progress["tables"]
-        elif self._read_note("releases", progress["began_at"] + 1)["job"] == self.job:
+        elif self._releases.read(progress["base"] + 1)["job"] == self.job:
             self.steps, self.finished = progress["steps"], True
-
-    def _count_notes(self, folder: str) -> int:
-        return Location(self.spark, f"{self.root}/{folder}/*.json").count_matches()
-
-    def _read_note(self, folder: str, number: int) -> dict[str, Any]:
-        return json.loads(self._note(folder, number).read_text())
-
-    def _add_note(self, folder: str, number: int, content: dict[str, Any]) -> None:
-        if not self._note(folder, number).create_text(json.dumps(content, indent=1)):
-            raise ConcurrentPublishError(f"Another job wrote to {self.root}/{folder} first")
-
-    def _note(self, folder: str, number: int) -> Location:
-        return Location(self.spark, f"{self.root}/{folder}/{number:08d}.json")
-
-
-def _new_folder(table: str) -> str:
-    return f"tables/{table}/{uuid.uuid4().hex}"
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)

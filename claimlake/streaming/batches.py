@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.schema import Layout
+from claimlake.session import tuned
 from claimlake.sources.filesystem import Location
 from claimlake.sources.scratch import scratch_scope
 from claimlake.sources.warehouse import Warehouse
@@ -51,10 +52,11 @@ def start_job(
         with scratch_scope():
             publish_batch(warehouse, batch)
 
-    return (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with tuned(stream.sparkSession):
+        return writer.start()

@@ -7,6 +7,7 @@ remembered is only one row of tallies per month, or per state and month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.functions.measures import FRAUD_KPIS
@@ -14,13 +15,13 @@ from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
 from claimlake.operators.tallies import tally_claims
 from claimlake.plans.summary import add_to_summary
 from claimlake.sources.book import Book
-from claimlake.sources.scratch import materialize
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.batches import start_job
 
 WATCH_LIST = "red_fraud_regions"
 
 _ENTRY = ["incident_state", "claim_month"]
+_COUNTS = ["total_claims", "fraud_claims"]
 
 
 def start_monthly_kpis(
@@ -29,7 +30,7 @@ def start_monthly_kpis(
     """Merge each batch of new claims into the stored monthly summary. ``incidents`` is static."""
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> None:
-        add_to_summary(warehouse, batch, incidents)
+        add_to_summary(warehouse, Book.of(fact_claims=batch, fact_incidents=incidents))
         warehouse.publish()
 
     return start_job(claims, target, "monthly_kpis", merge, every)
@@ -42,16 +43,24 @@ def start_fraud_watch(
     every: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> StreamingQuery:
-    """Keep a stored list of the states and months whose fraud rate is red right now."""
+    """Keep a stored list of the states and months whose fraud rate is red right now.
 
-    def revise(warehouse: Warehouse, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        red = changed.where(f"{thresholds.fraud_status} = 'Red'").selectExpr(*_ENTRY, *FRAUD_KPIS)
+    Each batch brings the new counts of the entries that it touched. Such an entry is added or
+    updated if it is red, and withdrawn if it has recovered.
+    """
+
+    def revise(warehouse: Warehouse, entries: DataFrame) -> None:
         if warehouse.has(WATCH_LIST):
-            red = red.unionByName(warehouse.read(WATCH_LIST).join(changed, _ENTRY, "left_anti"))
-        warehouse.replace(WATCH_LIST, red)
+            # Counts only grow, so of two versions of an entry the larger is the newer.
+            entries = (
+                entries.union(warehouse.read(WATCH_LIST).select(*_ENTRY, *_COUNTS))
+                .groupBy(*_ENTRY)
+                .agg(*(F.max(count).alias(count) for count in _COUNTS))
+            )
+        red = entries.where(f"{thresholds.fraud_status} = 'Red'")
+        warehouse.replace(WATCH_LIST, red.selectExpr(*_ENTRY, *FRAUD_KPIS))
         warehouse.publish()
 
     tallies = tally_claims(Book.of(fact_claims=claims, fact_incidents=incidents), _ENTRY)
-    counts = tallies.select(*_ENTRY, "total_claims", "fraud_claims")
+    counts = tallies.select(*_ENTRY, *_COUNTS)
     return start_job(counts, target, WATCH_LIST, revise, every, output_mode="update")

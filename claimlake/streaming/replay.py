@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.operators.modelling import flatten
+from claimlake.operators.reconciling import require_reconciled, same_size
 from claimlake.plans.summary import SUMMARY
 from claimlake.schema import CLAIMS, FEED, INCIDENTS, KEY_COLUMNS, Layout
 from claimlake.sources.scratch import scratch_folder
@@ -55,10 +56,15 @@ def replay(
 def stream_load_feed(
     spark: SparkSession, folder: str, target: str | None = None, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """The five tables, flattened, after loading the feed as a stream."""
+    """The five tables, validated and flattened, after loading the feed as a stream.
+
+    Each policy is loaded once, from its first valid row, and keys continue from batch to batch.
+    """
     target = target or scratch_folder(spark)
     replay(spark, folder, [FEED], target, waves, lambda feed: start_feed_load(feed, target))
-    return flatten(open_book(spark, target)).select(
+    book = open_book(spark, target)
+    require_reconciled(book, same_size(book.policies.count()))
+    return flatten(book).select(
         *KEY_COLUMNS,
         "policy_number",
         "insured_zip",
@@ -82,7 +88,7 @@ def stream_monthly_kpis(
     spark: SparkSession, folder: str, target: str | None = None, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
     """The monthly KPI summary, after all claims have streamed in."""
-    return _replay_claims(spark, folder, target, waves, start_monthly_kpis).read(SUMMARY)
+    return _replay_claims(spark, folder, target, waves, start_monthly_kpis).read(SUMMARY.name)
 
 
 def stream_red_fraud_regions(
@@ -101,8 +107,8 @@ def stream_unclaimed_incidents(
     last_run = replay(
         spark, folder, tables, target, waves, lambda *both: start_unclaimed_watch(*both, target)
     )
-    delivered = open_book(spark, _landing(target))
-    return close_unclaimed_watch(delivered.incidents, delivered.claims, target, watermark_of(last_run))
+    landed = open_book(spark, _landing(target))
+    return close_unclaimed_watch(landed.incidents, landed.claims, target, watermark_of(last_run))
 
 
 def _replay_claims(

@@ -17,11 +17,15 @@ UNCLAIMED = "unclaimed_incidents"
 WAITING_TIME = timedelta(days=30)
 
 # Watermarks need instants, and Spark adds days to those in the session's time zone. So the exact
-# span is tested on the zoneless times, and state is kept a little longer than any clock change.
-_KEPT_FOR = WAITING_TIME + timedelta(hours=3)
+# span is tested on the zoneless times, and an incident is kept until the day of its deadline has
+# ended even across a clock change.
+_KEPT_FOR = WAITING_TIME + timedelta(days=1, hours=3)
 _AS_INSTANT = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', created_at))"
 
-_CLAIMED_IN_TIME = "claimed_id = incident_id AND claimed_at >= loaded_at AND claimed_at <= deadline"
+# The wait is longer than a day, so it holds one of a day's claims if it overlaps their span at all.
+_CLAIMED_IN_TIME = (
+    "claimed_id = incident_id AND last_claim >= loaded_at AND first_claim <= deadline"
+)
 _REPORTED = ("incident_id", "policy_number", "incident_date", "deadline")
 
 
@@ -32,19 +36,20 @@ def start_unclaimed_watch(
     every: str | None = None,
     disorder: str = "1 hour",
 ) -> StreamingQuery:
-    """Append an incident to the stored list once both streams have passed its deadline.
+    """Append an incident to the stored list once both streams have passed the day of its deadline.
 
     Each stream must arrive in ascending ``created_at``, give or take ``disorder``; they need not
-    keep pace with each other. Only the rows of the last 30 days are held as state.
+    keep pace with each other. Only the last month is held as state, and claims are reduced to one
+    row per incident and day first, so an incident with very many claims burdens no task.
     """
     waiting = _waiting(incidents).withWatermark("loaded_instant", disorder)
-    claimed = _claimed(claims).withWatermark("claimed_instant", disorder)
+    claim_days = _per_day(_claimed(claims).withWatermark("claimed_instant", disorder))
     in_time = F.expr(
-        f"{_CLAIMED_IN_TIME} AND claimed_instant >= loaded_instant"
-        f" AND claimed_instant <= loaded_instant + {_interval(_KEPT_FOR)}"
+        f"{_CLAIMED_IN_TIME} AND day_end >= loaded_instant"
+        f" AND day_end <= loaded_instant + {_interval(_KEPT_FOR)}"
     )
-    overdue = waiting.join(claimed, in_time, "left").where("claimed_id IS NULL").select(*_REPORTED)
-    return start_job(overdue, target, UNCLAIMED, _report, every)
+    overdue = waiting.join(claim_days, in_time, "left").where("claimed_id IS NULL")
+    return start_job(overdue.select(*_REPORTED), target, UNCLAIMED, _report, every)
 
 
 def watermark_of(query: StreamingQuery) -> datetime | None:
@@ -66,7 +71,8 @@ def close_unclaimed_watch(
     if watermark:
         recent = f"created_at >= {timestamp(watermark - _KEPT_FOR - timedelta(days=1))}"
         incidents, claims = incidents.where(recent), claims.where(recent)
-    overdue = _waiting(incidents).join(_claimed(claims), F.expr(_CLAIMED_IN_TIME), "left_anti")
+    claim_days = _per_day(_claimed(claims))
+    overdue = _waiting(incidents).join(claim_days, F.expr(_CLAIMED_IN_TIME), "left_anti")
     if warehouse.has(UNCLAIMED):
         overdue = overdue.join(warehouse.read(UNCLAIMED), "incident_id", "left_anti")
     _report(warehouse, overdue.select(*_REPORTED))
@@ -86,7 +92,15 @@ def _waiting(incidents: DataFrame) -> DataFrame:
 
 def _claimed(claims: DataFrame) -> DataFrame:
     return claims.selectExpr(
-        "incident_id AS claimed_id", "created_at AS claimed_at", f"{_AS_INSTANT} AS claimed_instant"
+        "incident_id AS claimed_id", "created_at", f"{_AS_INSTANT} AS claimed_instant"
+    )
+
+
+def _per_day(claimed: DataFrame) -> DataFrame:
+    return (
+        claimed.groupBy("claimed_id", F.window("claimed_instant", "1 day"))
+        .agg(F.min("created_at").alias("first_claim"), F.max("created_at").alias("last_claim"))
+        .select("claimed_id", "first_claim", "last_claim", F.window_time("window").alias("day_end"))
     )
 
 
