@@ -3,14 +3,22 @@
 from claimlake.functions.duckdb_sql import CLAIMS, FRAUDS
 
 # From ``carried(policy_number, detail)``: each policy with the smallest one that it can reach.
+# Every pass hands the smallest label on through details and policies, until none changes.
 _SMALLEST_REACHABLE = """
-    reach(policy_number, origin) AS (
-        SELECT policy_number, policy_number FROM carried
-        UNION
-        SELECT there.policy_number, origin
-        FROM reach JOIN carried here USING (policy_number) JOIN carried there USING (detail)
-        WHERE origin < there.policy_number
-    ), labelled AS (SELECT policy_number, min(origin) AS label FROM reach GROUP BY ALL)"""
+    passes(policy_number, detail, label) AS (
+        SELECT policy_number, detail, policy_number FROM carried
+        UNION ALL
+        SELECT policy_number, detail, next_label
+        FROM (
+            SELECT *, min(passed_on) OVER (PARTITION BY policy_number) AS next_label
+            FROM (
+                SELECT *,
+                    if(detail IS NULL, label, min(label) OVER (PARTITION BY detail)) AS passed_on
+                FROM passes
+            )
+        )
+        QUALIFY bool_or(next_label < label) OVER ()
+    ), labelled AS (SELECT policy_number, min(label) AS label FROM passes GROUP BY ALL)"""
 
 CUSTOMER_IDENTITIES = f"""
     WITH RECURSIVE carried AS (
@@ -25,7 +33,8 @@ CUSTOMER_IDENTITIES = f"""
 
 LINKED_POLICY_GROUPS = f"""
     WITH RECURSIVE carried AS (
-        SELECT DISTINCT policy_number, [incident_state, incident_city, incident_location] AS detail
+        SELECT DISTINCT policy_number,
+            dense_rank() OVER (ORDER BY incident_state, incident_city, incident_location) AS detail
         FROM fact_incidents
     ), {_SMALLEST_REACHABLE}
     SELECT * RENAME (label AS group_id)

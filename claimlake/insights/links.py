@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.components import connected_components
+from claimlake.operators.details import with_holders
 from claimlake.operators.joins import salted_join
 from claimlake.operators.modelling import CUSTOMER_IDENTITY
 from claimlake.operators.tallies import tally_claims
@@ -24,7 +25,7 @@ def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     book = open_book(spark, folder)
     carried = ["policy_number", *CUSTOMER_IDENTITY]
     staged = read_table(spark, folder, STAGING).select(*carried).where("policy_number IS NOT NULL")
-    stored = book.policies.join(book.customers, "customer_id", "left").select(*carried)
+    stored = with_holders(book.policies, book.customers, "left").select(*carried)
     policies = materialize(stored.unionByName(staged))
     linked = connected_components(policies, "policy_number", CUSTOMER_IDENTITY)
     holders = _with_totals(
@@ -58,4 +59,5 @@ def linked_policy_groups(spark: SparkSession, source: Source) -> DataFrame:
 def _with_totals(linked: DataFrame, details: DataFrame, *totals: Column) -> DataFrame:
     """Give each policy the totals of its component, which may hold a large share of them all."""
     per_component = details.groupBy("component").agg(*totals)
-    return salted_join(linked, per_component, ["component"]).drop("component")
+    joined = salted_join(linked, per_component, ["component"], row_id="policy_number")
+    return joined.drop("component")

@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import find_hot_keys, salted_join
+from claimlake.operators.details import describe_claims, join_to_claims, with_holders
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import materialize
 from claimlake.sources.tables import Source, open_book
@@ -88,7 +88,7 @@ def fraud_score_model(
     It is learnt from the flags of the earlier claims alone, and tells investigators where to start.
     """
     book = open_book(spark, source)
-    holders = book.policies.join(book.customers, "customer_id", "left")
+    holders = with_holders(book.policies, book.customers, "left")
     learner = LogisticRegression(regParam=_REGULARISATION, maxIter=30, tol=1e-3)
     score = vector_to_array(F.col("probability"))[1]
     examples = _examples(book, holders, _FRAUD, cutoff)
@@ -114,17 +114,13 @@ def claim_amount_model(
 
 def _examples(book: Book, per_policy: DataFrame, task: _Task, cutoff: date) -> DataFrame:
     """Exactly one row per claim that has an incident. A missing policy gives null inputs."""
-    used = {"claim_id", "policy_number", "incident_date", task.outcome}
-    used.update(task.categories, task.magnitudes)
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return rows.select(*(column for column in rows.columns if column in used))
-
-    claims = book.claims.join(book.incidents.drop("policy_number"), "incident_id")
-    hot = find_hot_keys(book.claims, ["policy_number"])
-    rows = salted_join(narrowed(claims), narrowed(per_policy), ["policy_number"], "left", hot)
-    dated = rows.withColumn("is_past", F.col("incident_date") < cutoff)
-    return materialize(dated.drop("policy_number", "incident_date"))
+    used = dict.fromkeys(["claim_id", task.outcome, *task.categories, *task.magnitudes])
+    of_policy = [column for column in used if column in per_policy.columns]
+    of_claim = [column for column in used if column not in of_policy]
+    claims = describe_claims(book, ["policy_number", "incident_date", *of_claim])
+    details = per_policy.select("policy_number", *of_policy)
+    rows = join_to_claims(book, claims, details, "policy_number", "left")
+    return materialize(rows.select(*used, (F.col("incident_date") < cutoff).alias("is_past")))
 
 
 def _predict(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlake.operators.details import with_holders
 from claimlake.sources.scratch import materialize
 from claimlake.sources.tables import Source, open_book
 
@@ -22,13 +23,15 @@ def policyholder_segments(
     """
     book = open_book(spark, source)
     shown = ["policy_number", *PROFILE]
-    policies = materialize(book.policies.join(book.customers, "customer_id").select(*shown))
-    if policies.isEmpty():
-        return policies.selectExpr("*", "1 AS segment")
-    stages = [
-        VectorAssembler(inputCols=list(PROFILE), outputCol="profile"),
-        StandardScaler(inputCol="profile", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01),
+    policies = materialize(with_holders(book.policies, book.customers).select(*shown))
+    moments = policies.selectExpr(*(f"(avg({name}), stddev_pop({name}))" for name in PROFILE))
+    standardised = [
+        (F.col(name) - float(mean)) / deviation
+        for name, (mean, deviation) in zip(PROFILE, moments.first(), strict=True)
+        if deviation
     ]
-    model = Pipeline(stages=stages).fit(policies)
-    return model.transform(policies).selectExpr(*shown, "prediction + 1 AS segment")
+    if not standardised:
+        return policies.withColumn("segment", F.lit(1))
+    points = policies.withColumn("features", array_to_vector(F.array(*standardised)))
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    return model.transform(points).selectExpr(*shown, "prediction + 1 AS segment")

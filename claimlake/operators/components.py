@@ -10,14 +10,15 @@ contraction of Bögeholz, Brand and Todor, "In-database connected component anal
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import lookup_join, salted_join
+from claimlake.operators.joins import lookup_join
+from claimlake.sources.book import no_rows
 from claimlake.sources.scratch import materialize
 
 # How many Arrow batches, of 10,000 rows by default, a task holds in memory at a time.
@@ -32,37 +33,35 @@ def connected_components(rows: DataFrame, member: str, group: Sequence[str]) ->
     """
     memberships = rows.select(F.col(member).alias("member"), *group).dropna()
     levels = []
-    for step in count():
-        followers = materialize(_merge_nearby_leaders(_follow_leaders(memberships, group, step)))
-        if followers.groupBy("member").count().where("count > 1").isEmpty():
-            break
-        levels.append(followers)
-        memberships, group = followers.selectExpr("leader AS member", "member AS link"), ["link"]
-
-    components = followers.withColumnRenamed("leader", "component")
+    while not (leaders := _elect_leaders(memberships, group, seed=len(levels))).isEmpty():
+        followers = lookup_join(memberships, leaders, group).select("member", "leader").distinct()
+        levels.append(materialize(_merge_nearby_leaders(followers)))
+        memberships, group = levels[-1].selectExpr("leader AS member", "member AS link"), ["link"]
+
+    components = no_rows(rows.sparkSession, "member bigint, component bigint")
     for followers in reversed(levels):
         components = materialize(_inherit(followers, components))
     return components.withColumnRenamed("member", member)
 
 
-def _follow_leaders(memberships: DataFrame, group: Sequence[str], step: int) -> DataFrame:
-    """Each member with the leader of each group that it shares with another member."""
-    leaders = (
+def _elect_leaders(memberships: DataFrame, group: Sequence[str], seed: int) -> DataFrame:
+    """One ``leader`` for each group that has at least two different members."""
+    return materialize(
         memberships.groupBy(*group)
         .agg(
-            F.expr(f"min_by(member, xxhash64({step}, member)) AS leader"),
+            F.expr(f"min_by(member, xxhash64({seed}, member)) AS leader"),
             F.expr("min(member) < max(member) AS shared"),
         )
         .where("shared")
         .drop("shared")
     )
-    return lookup_join(memberships, leaders, group).select("member", "leader").distinct()
 
 
 def _merge_nearby_leaders(followers: DataFrame) -> DataFrame:
     """Let each task merge the leaders that its own rows already connect.
 
-    This changes no component, and it cuts off the long tail of small steps.
+    Every leader that a task sees also follows its own successor there, which links the successors
+    that it has in different tasks. So no component changes, and the long tail of steps is cut off.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +78,7 @@ def _merge_nearby_leaders(followers: DataFrame) -> DataFrame:
                 while (root != root[root]).any():
                     root = root[root]
             yield pa.record_batch({"member": members, "leader": leaders[root[first_leader]]})
+            yield pa.record_batch({"member": leaders, "leader": leaders[root]})
 
     return followers.mapInArrow(merge, "member bigint, leader bigint")
 
@@ -87,6 +87,6 @@ def _inherit(followers: DataFrame, components: DataFrame) -> DataFrame:
     """Give members the component of a leader. A leader that has none starts its own."""
     one_leader = followers.groupBy("member").agg(F.expr("min(leader) AS leader"))
     of_leader = components.withColumnRenamed("member", "leader")
-    return salted_join(one_leader, of_leader, ["leader"], "left").selectExpr(
+    return lookup_join(one_leader, of_leader, ["leader"], "left").selectExpr(
         "member", "coalesce(component, leader) AS component"
     )

@@ -108,7 +108,8 @@ def orphans(book: Book) -> DataFrame:
 
     def without_parent(table: Table, column: str, parent: Table) -> DataFrame:
         children = book[table].select(table.key, column).where(f"{column} IS NOT NULL")
-        return salted_join(children, book[parent].select(column), [column], "left_anti").selectExpr(
+        known = book[parent].select(column)
+        return salted_join(children, known, [column], "left_anti", row_id=table.key).selectExpr(
             f"{text(table.name)} AS child_table",
             f"{text(column)} AS child_column",
             f"{table.key} AS child_id",

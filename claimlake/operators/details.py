@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimlake.operators.joins import find_hot_keys, salted_join
+from claimlake.operators.joins import salted_join
 from claimlake.operators.slicing import Slicers, owner_of, sliced
 from claimlake.schema import CLAIMS, CUSTOMERS, INCIDENTS, POLICIES, VEHICLES, Table
 from claimlake.sources.book import Book
@@ -26,20 +26,32 @@ def describe_claims(
     if "customer_id" in columns:
         needed.add(CUSTOMERS)
 
-    def part(table: Table, *keys: str) -> DataFrame:
+    def part(table: Table) -> DataFrame:
         wanted = [column for column in columns if owner_of(column) is table]
+        keys = [table.key, *table.unique, *(table.parents if table is not INCIDENTS else ())]
         return sliced(book, table, slicers).select(*dict.fromkeys([*keys, *wanted]))
 
+    claims = part(CLAIMS)
     if INCIDENTS in needed:
-        claims = part(CLAIMS, "policy_number", "incident_id")
-        claims = claims.join(part(INCIDENTS, "incident_id"), "incident_id")
-    else:
-        claims = part(CLAIMS, "policy_number")
+        claims = join_to_claims(book, claims, part(INCIDENTS), "incident_id")
     if needed & {POLICIES, CUSTOMERS, VEHICLES}:
-        policies = part(POLICIES, "policy_number", "customer_id")
-        for table, key in ((CUSTOMERS, "customer_id"), (VEHICLES, "policy_number")):
-            if table in needed:
-                policies = policies.join(part(table, key), key)
-        hot = find_hot_keys(book.claims, ["policy_number"])
-        claims = salted_join(claims, policies, ["policy_number"], hot=hot)
+        policies = part(POLICIES)
+        if CUSTOMERS in needed:
+            policies = with_holders(policies, part(CUSTOMERS))
+        if VEHICLES in needed:
+            policies = salted_join(part(VEHICLES), policies, ["policy_number"], row_id=VEHICLES.key)
+        claims = join_to_claims(book, claims, policies, "policy_number")
     return claims.select(*columns)
+
+
+def join_to_claims(
+    book: Book, claims: DataFrame, details: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join details to some of the book's claims, of which one incident or policy may have many."""
+    return salted_join(claims, details, [key], how, row_id=CLAIMS.key, sampled=book.claims)
+
+
+def with_holders(policies: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join their customers to policies, of which one customer may hold many."""
+    holders = customers.drop("created_at")
+    return salted_join(policies, holders, ["customer_id"], how, row_id=POLICIES.key)

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and goes
-by input size alone. These joins also cover sides that were grouped or joined before, and keys whose
-rows multiply.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it goes
+by compressed size, which hides a hot key whose rows look alike. These joins count rows instead, and
+also cover sides that were grouped or joined before, and keys whose rows multiply.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.session import shuffle_partitions
-from claimlake.sources.scratch import materialize
+from claimlake.session import is_broadcast_by_default, shuffle_partitions
 
 # A lookup table that takes at most this much memory is sent to every executor.
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -32,9 +31,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     The sample only steers how a join is spread. A key that it misses is still joined in full.
     """
-    sample = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(_SAMPLE_FRACTION, seed=1)
-    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
-    largest = dict(counts.take(_MAX_HOT_KEYS + 1))
+    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1)
+    counts = sample.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(_MAX_HOT_KEYS + 1))
     sampled = largest.pop(None, 0)
     bar = max(_MIN_SAMPLED_ROWS, sampled / (2 * shuffle_partitions(rows.sparkSession)))
     return {key_hash: count for key_hash, count in largest.items() if count >= bar}
@@ -45,20 +44,31 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    *,
+    row_id: str | None = None,
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``keys``, spreading the rows of the left side's hot keys over all tasks.
 
-    Only the right rows with a hot key are copied, and without hot keys this is a plain join. Pass
-    ``hot`` if they are cheaper to find in a table that ``left`` is computed from.
+    Only the right rows with a hot key are copied. This is a plain join if no key is hot, if the
+    right side is small enough to need no shuffle, or if the left is a stream.
+
+    Args:
+        row_id: a column that tells the left rows apart. Without one, all columns are hashed.
+        sampled: a table that ``left`` is computed from, if hot keys are cheaper to find there.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unmatched right rows would be repeated in a {how} join")
-    return _join(left, right, keys, how, find_hot_keys(left, keys) if hot is None else hot, {})
+    _require_same_types(left, right, keys)
+    hot = {}
+    if not left.isStreaming and not is_broadcast_by_default(right):
+        hot = find_hot_keys(left if sampled is None else sampled, keys)
+    return _join(left, right, keys, how, hot, {}, row_id)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may repeat a key. A hot key's larger side is spread."""
+    _require_same_types(left, right, keys)
     on_left, on_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
     spread_left = {key: rows for key, rows in on_left.items() if rows >= on_right.get(key, 0)}
     spread_right = {key: rows for key, rows in on_right.items() if key not in spread_left}
@@ -68,12 +78,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a table that is usually small, but not known to be.
+    """Join to a written table that is usually small, but not known to be.
 
-    It is computed once and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that
-    ``rows`` are not shuffled at all; beyond that the join is salted.
+    It is measured first. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that ``rows`` are not
+    shuffled at all; beyond that the join is salted.
     """
-    lookup = materialize(lookup)
     if _bytes_in_memory(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
@@ -90,6 +99,11 @@ def _bytes_in_memory(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"Both sides must hold {keys} in the same types, so that they hash alike")
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,
@@ -97,39 +111,33 @@ def _join(
     how: str,
     spread_left: HotKeys,
     spread_right: HotKeys,
+    left_id: str | None = None,
 ) -> DataFrame:
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
-        raise TypeError(f"Both sides must hold {keys} in the same types, so that they hash alike")
+    """Give the rows of a key one salt each on the side that it is spread on, and all on the other.
+
+    A salt is a hash, not a random number, so a task that runs again sends each row to the same
+    place. Where rows have no identifier, the partition id in it separates exact copies.
+    """
     if not spread_left and not spread_right:
         return left.join(right, list(keys), how)
     hottest = max({**spread_left, **spread_right}.values())
     salts = min(hottest, _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession))
-    left = _with_salt(left, keys, salts, spread=spread_left, copied=spread_right)
-    right = _with_salt(right, keys, salts, spread=spread_right, copied=spread_left)
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
-def _with_salt(
-    rows: DataFrame, keys: Sequence[str], salts: int, spread: HotKeys, copied: HotKeys
-) -> DataFrame:
-    """Give rows of ``spread`` keys one salt each, and rows of ``copied`` keys every salt.
-
-    The salt is a hash, not a random number, so a task that runs again sends each row to the same
-    place. The partition id in it separates exact copies of a row.
-    """
 
     def among(hot: HotKeys) -> str:
         return f"{_key_hash(keys)} IN ({', '.join(map(str, hot))})"
 
-    salt = "0"
-    if spread:
-        content = ", ".join(f"`{column}`" for column in rows.columns)
-        salt = f"IF({among(spread)}, pmod(hash({content}, spark_partition_id()), {salts}), 0)"
-    rows = rows.selectExpr("*", f"{salt} AS _salt")
-    if copied:
-        every_salt = f"IF({among(copied)}, sequence(0, {salts - 1}), array(_salt))"
-        rows = rows.withColumn("_salt", F.explode(F.expr(every_salt)))
-    return rows
+    def salted(rows: DataFrame, spread: HotKeys, copied: HotKeys, row_id: str | None) -> DataFrame:
+        content = row_id or ", ".join([*map("`{}`".format, rows.columns), "spark_partition_id()"])
+        salt = f"IF({among(spread)}, pmod(hash({content}), {salts}), 0)" if spread else "0"
+        rows = rows.selectExpr("*", f"{salt} AS _salt")
+        if copied:
+            every_salt = f"IF({among(copied)}, sequence(0, {salts - 1}), array(_salt))"
+            rows = rows.withColumn("_salt", F.explode(F.expr(every_salt)))
+        return rows
+
+    left = salted(left, spread_left, spread_right, left_id)
+    right = salted(right, spread_right, spread_left, None)
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -14,6 +14,7 @@ from claimlake.operators.joins import fan_out_join, salted_join
 from claimlake.operators.ordering import number_rows
 from claimlake.schema import CREATED_AT, FLAT_COLUMNS, KEY_COLUMNS, WAREHOUSE_FIELDS, Table
 from claimlake.sources.book import Book
+from claimlake.sources.scratch import materialize
 
 # Flat rows carry no customer key, so these columns stand in for one.
 CUSTOMER_IDENTITY = ("age", "insured_zip")
@@ -96,7 +97,8 @@ def lookup_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
     identity = [F.col(name).cast(rows.schema[name].dataType) for name in CUSTOMER_IDENTITY]
     candidates = customers.select(*identity, "customer_id")
     sizes = candidates.groupBy(*CUSTOMER_IDENTITY).agg(F.expr("count(*) AS matching_customers"))
-    return fan_out_join(rows, salted_join(candidates, sizes, CUSTOMER_IDENTITY), CUSTOMER_IDENTITY)
+    matched = salted_join(rows, sizes, CUSTOMER_IDENTITY)
+    return fan_out_join(materialize(matched), candidates, CUSTOMER_IDENTITY)
 
 
 def lookup_incident_key(rows: DataFrame, incidents: DataFrame) -> DataFrame:

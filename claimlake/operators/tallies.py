@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.measures import COUNT_TALLIES, MONEY_TALLIES, MONEY_TOTAL
+from claimlake.operators.details import join_to_claims
 from claimlake.operators.slicing import Slicers, apply_slicers, owner_of, sliced
 from claimlake.schema import CLAIMS, CUSTOMERS, INCIDENTS, POLICIES, VEHICLES, Table
 from claimlake.sources.book import Book
@@ -64,25 +65,26 @@ def _join_tables(
 ) -> DataFrame:
     """Partial tallies with the ``by`` attributes, joined so that no hot key lands in one task.
 
-    A master policy or customer can hold a large share of all claims, so claims are added up per
-    key before those two joins. Few claims share an incident, so that would only slow the first join
-    down; its sides come straight from their shuffles, where adaptive execution splits a hot key.
+    Claims are added up per policy and per customer before those two joins, which leaves even a
+    master policy with few rows. Claims rarely share an incident, so adding them up would only slow
+    that join down; it is salted instead if one incident turns out to be hot.
     """
 
-    def join(rows: DataFrame, table: Table, key: str, *onward: str) -> DataFrame:
+    def parents(table: Table, *keys: str) -> DataFrame:
         wanted = [attribute for attribute in by if owner_of(attribute) is table]
-        parents = sliced(book, table, slicers).select(*dict.fromkeys([key, *onward, *wanted]))
-        return rows.join(parents, key)
+        return sliced(book, table, slicers).select(*dict.fromkeys([*keys, *wanted]))
 
-    def per(rows: DataFrame, key: str) -> DataFrame:
+    def add_up_and_join(rows: DataFrame, table: Table, key: str, *onward: str) -> DataFrame:
         known = [attribute for attribute in by if attribute in rows.columns]
-        return sum_tallies(rows, [*dict.fromkeys([key, *known])])
+        per_key = sum_tallies(rows, [*dict.fromkeys([key, *known])])
+        return per_key.join(parents(table, key, *onward), key)
 
-    rows = with_tallies(sliced(book, CLAIMS, slicers))
+    rows = sliced(book, CLAIMS, slicers)
     if INCIDENTS in tables:
-        rows = join(rows, INCIDENTS, "incident_id")
+        rows = join_to_claims(book, rows, parents(INCIDENTS, "incident_id"), "incident_id")
+    rows = with_tallies(rows)
     if POLICIES in tables:
-        rows = join(per(rows, "policy_number"), POLICIES, "policy_number", "customer_id")
+        rows = add_up_and_join(rows, POLICIES, "policy_number", "customer_id")
     if CUSTOMERS in tables:
-        rows = join(per(rows, "customer_id"), CUSTOMERS, "customer_id")
+        rows = add_up_and_join(rows, CUSTOMERS, "customer_id")
     return rows

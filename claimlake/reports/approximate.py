@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.measures import INCIDENT_MONTH
+from claimlake.operators.details import describe_claims
 from claimlake.sources.tables import Source, open_book
 
 # Quantiles are off by at most this share of the rows.
@@ -26,7 +26,7 @@ def approx_claim_percentiles(
     amount = F.col("total_claim_amount").cast("double")
     amounts = F.percentile_approx(amount, fractions, accuracy=int(1 / RANK_ERROR))
     return (
-        book.claims.join(book.incidents, "incident_id")
+        describe_claims(book, ["incident_state", "total_claim_amount"])
         .groupBy("incident_state")
         .agg(F.expr("count(*) AS total_claims"), amounts.alias("claim_amount"))
         .withColumn("percentile", F.lit(list(percents)))
@@ -43,10 +43,9 @@ def approx_distinct_policies(spark: SparkSession, source: Source) -> DataFrame:
     Distinct counts do not add up, but their sketches merge, so only the months touch the claims.
     """
     book = open_book(spark, source)
-    months = book.incidents.selectExpr("incident_id", f"{INCIDENT_MONTH} AS claim_month")
     periods = "array(date_format(claim_month, 'yyyy-MM'), date_format(claim_month, 'yyyy'), 'all')"
     return (
-        book.claims.join(months, "incident_id")
+        describe_claims(book, ["claim_month", "policy_number"])
         .groupBy("claim_month")
         .agg(
             F.expr("count(*) AS claims"),

@@ -85,7 +85,7 @@ def above_occupation_average(
         .selectExpr("insured_occupation", f"{AVG_CLAIM} AS avg_amount_in_occupation")
     )
     above = (
-        lookup_join(claims, means, ["insured_occupation"])
+        lookup_join(claims, materialize(means), ["insured_occupation"])
         .where("total_claim_amount > avg_amount_in_occupation")
         .select(*columns, "avg_amount_in_occupation")
     )
@@ -136,8 +136,7 @@ def premium_quartiles(
 
 
 def _amounts_with(book: Book, incident_column: str) -> DataFrame:
-    matched = book.claims.join(book.incidents, "incident_id")
-    return matched.select(incident_column, "claim_id", "total_claim_amount")
+    return describe_claims(book, [incident_column, "claim_id", "total_claim_amount"])
 
 
 def _head(rows: DataFrame, limit: int | None, *order: Column | str) -> DataFrame:

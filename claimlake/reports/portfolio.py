@@ -101,11 +101,8 @@ def costliest_vehicle_models(
     """
     book = open_book(spark, source)
     model = ["auto_make", "auto_model"]
-    vehicles = salted_join(
-        book.vehicles.select("policy_number", *model),
-        tally_claims(book, ["policy_number"]),
-        ["policy_number"],
-    )
+    per_policy = tally_claims(book, ["policy_number"])
+    vehicles = salted_join(book.vehicles, per_policy, ["policy_number"], row_id="vehicle_id")
     return (
         sum_tallies(vehicles, model)
         .where(F.col("total_claims") >= at_least)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.functions.measures import FRAUD_KPIS, HEADLINE_KPIS
 from claimlake.operators.counting import stack
+from claimlake.operators.details import describe_claims
 from claimlake.operators.tallies import TALLY_SUMS, tally_claims, with_tallies
-from claimlake.schema import TABLES
+from claimlake.schema import CLAIMS, TABLES
 from claimlake.sources.book import Book
 from claimlake.sources.tables import Source, open_book
 
@@ -76,8 +77,8 @@ def _define_state_fraud_rate(spark: SparkSession, book: Book) -> None:
 
 
 def _define_kpi_snapshot(spark: SparkSession, book: Book) -> None:
-    dates = book.incidents.select("incident_id", "incident_date")
-    with_tallies(book.claims).join(dates, "incident_id").createOrReplaceTempView("dated_claims")
+    dated = describe_claims(book, [*CLAIMS.columns, "incident_date"])
+    with_tallies(dated).createOrReplaceTempView("dated_claims")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION kpi_snapshot(start_date DATE, end_date DATE)
         RETURNS TABLE

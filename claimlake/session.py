@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can be changed in a running session. No result depends on them.
 TUNING = {
@@ -57,6 +57,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcast_by_default(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be within the session's limit for a broadcast join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process, and so see its memory and its disk."""
     return spark.conf.get("spark.master").partition("[")[0] == "local"

@@ -55,7 +55,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             "sum(size) OVER (PARTITION BY source_file ORDER BY block) - last_serial AS shift",
         )
     )
-    return lookup_join(lines, blocks, ["source_file", "block"]).selectExpr(
+    return lookup_join(lines, materialize(blocks), ["source_file", "block"]).selectExpr(
         "source_file", "serial + shift AS line_no", "line_text"
     )
 
@@ -152,7 +152,7 @@ def _with_header(lines: DataFrame, *details: str) -> DataFrame:
     facts = headers(lines).selectExpr(
         "source_file", "header_line", "size(header) AS column_count", *details
     )
-    return lookup_join(lines, facts, ["source_file"])
+    return lookup_join(lines, materialize(facts), ["source_file"])
 
 
 def _data_lines(lines: DataFrame, *details: str) -> DataFrame:

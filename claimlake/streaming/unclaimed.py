@@ -41,6 +41,9 @@ def start_unclaimed_watch(
     Each stream must arrive in ascending ``created_at``, give or take ``disorder``; they need not
     keep pace with each other. Only the last month is held as state, and claims are reduced to one
     row per incident and day first, so an incident with very many claims burdens no task.
+
+    Spark saves only the slower stream's progress. After a restart, further reports therefore wait
+    until both streams have delivered again.
     """
     waiting = _waiting(incidents).withWatermark("loaded_instant", disorder)
     claim_days = _per_day(_claimed(claims).withWatermark("claimed_instant", disorder))
