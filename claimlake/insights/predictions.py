@@ -1,7 +1,9 @@
 """Learn from earlier claims, and predict the fraud risk and the cost of later ones.
 
-Both models are linear in tokens such as ``incident_severity=Heavy``. Only the most frequent tokens
-get a weight, so a model does not grow with the data, and an unseen category simply adds nothing.
+Both models are linear in tokens such as ``incident_severity=Heavy``. Claims with the same tokens
+are first merged into one weighted example, which gives the same model. So the history is read once,
+and the learner iterates over a table that stops growing long before the claims do. Only the most
+frequent tokens get a weight, and any other, such as an unseen category, simply adds nothing.
 """
 
 from __future__ import annotations
@@ -12,131 +14,132 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.details import describe_claims, join_to_claims, with_holders
+from claimlake.operators.slicing import owner_of
+from claimlake.schema import CLAIMS, INCIDENTS
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import materialize
 from claimlake.sources.tables import Source, open_book
 
 DEFAULT_CUTOFF = date(2016, 1, 1)
 
-# Few enough for least squares to be solved exactly, from a single pass over the claims.
+# The attributes that improved the predictions for 2015 when learning from the years before it.
+FRAUD_INPUTS = (
+    "incident_severity",
+    "incident_state",
+    "witnesses",
+    "police_report_available",
+    "insured_occupation",
+    "insured_hobbies",
+)
+COST_INPUTS = (
+    "incident_severity",
+    "incident_state",
+    "bodily_injuries",
+    "property_damage",
+    "auto_make",
+)
+
+# Few enough for least squares to be solved exactly, without iterating.
 _MAX_TOKENS = 2000
-_REGULARISATION = 1e-3
+_TRAINING = {"weightCol": "claims", "regParam": 1e-3}
 _LARGEST_AMOUNT = 1e10
 
 
 @dataclass(frozen=True)
 class _Task:
-    """A column to predict, the number that it is learnt as, and the columns to learn it from."""
+    """A column of the claims to predict, and how.
 
-    outcome: str
-    label: str
-    categories: Sequence[str]
-    magnitudes: Sequence[str] = ()
-
-
-def _log_scale(column: str) -> str:
-    return f"log1p(greatest({column}, 0))"
-
-
-# The claim status is derived from the fraud flag, so it must never be among these inputs.
-_FRAUD = _Task(
-    outcome="fraud_reported",
-    label="double(fraud_reported)",
-    categories=(
-        "incident_severity",
-        "incident_type",
-        "incident_state",
-        "witnesses",
-        "police_report_available",
-        "policy_state",
-        "insured_occupation",
-        "insured_hobbies",
-    ),
-    magnitudes=("total_claim_amount", "months_as_customer"),
-)
+    Attributes:
+        label: the outcome as the number that is learnt.
+        prediction: the named result, from the columns that the learnt model adds.
+    """
 
-# Cost factors multiply, and on a log scale the rare claims in the millions do not dominate.
-_COST = _Task(
-    outcome="total_claim_amount",
-    label=_log_scale("total_claim_amount"),
-    categories=(
-        "incident_severity",
-        "incident_type",
-        "collision_type",
-        "incident_state",
-        "number_of_vehicles_involved",
-        "bodily_injuries",
-        "property_damage",
-        "auto_make",
-        "auto_year",
-    ),
-)
+    outcome: str
+    label: Column
+    learner: Estimator
+    prediction: tuple[str, Column]
 
 
 def fraud_score_model(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = DEFAULT_CUTOFF,
+    inputs: Sequence[str] = FRAUD_INPUTS,
 ) -> DataFrame:
     """The probability of fraud of each claim with an incident on or after ``cutoff``.
 
     It is learnt from the flags of the earlier claims alone, and tells investigators where to start.
+    ``inputs`` are attributes of the incident, the policy or the customer.
     """
     book = open_book(spark, source)
+    task = _Task(
+        outcome="fraud_reported",
+        label=F.expr("double(fraud_reported)"),
+        learner=LogisticRegression(maxIter=30, tol=1e-3, **_TRAINING),
+        prediction=("fraud_score", vector_to_array(F.col("probability"))[1]),
+    )
     holders = with_holders(book.policies, book.customers, "left")
-    learner = LogisticRegression(regParam=_REGULARISATION, maxIter=30, tol=1e-3)
-    score = vector_to_array(F.col("probability"))[1]
-    examples = _examples(book, holders, _FRAUD, cutoff)
-    return _predict(examples, _FRAUD, learner, score, "fraud_score")
+    return _predict(task, _examples(book, holders, inputs, task.outcome), inputs, cutoff)
 
 
 def claim_amount_model(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = DEFAULT_CUTOFF,
+    inputs: Sequence[str] = COST_INPUTS,
 ) -> DataFrame:
     """The typical cost of each claim with an incident on or after ``cutoff``.
 
     It is learnt from the earlier claims alone, and serves as an early estimate and as a yardstick
-    for inflated claims. Of a policy's vehicles, the first one entered is used.
+    for inflated claims. ``inputs`` are attributes of the incident or of the policy's first vehicle.
     """
     book = open_book(spark, source)
+    # Cost factors multiply, and on a log scale the rare claims in the millions do not dominate.
+    amount = F.expr(f"least(greatest(expm1(prediction), 0), {_LARGEST_AMOUNT}D)")
+    task = _Task(
+        outcome="total_claim_amount",
+        label=F.expr("log1p(greatest(total_claim_amount, 0))"),
+        learner=LinearRegression(solver="normal", **_TRAINING),
+        prediction=("expected_amount", amount),
+    )
     firsts = book.vehicles.groupBy("policy_number").agg(F.min("vehicle_id").alias("vehicle_id"))
     vehicles = book.vehicles.join(firsts.select("vehicle_id"), "vehicle_id", "left_semi")
-    learner = LinearRegression(regParam=_REGULARISATION, solver="normal")
-    amount = F.expr(f"least(greatest(expm1(prediction), 0), {_LARGEST_AMOUNT}D)")
-    examples = _examples(book, vehicles, _COST, cutoff)
-    return _predict(examples, _COST, learner, amount, "expected_amount")
+    return _predict(task, _examples(book, vehicles, inputs, task.outcome), inputs, cutoff)
 
 
-def _examples(book: Book, per_policy: DataFrame, task: _Task, cutoff: date) -> DataFrame:
+def _examples(book: Book, per_policy: DataFrame, inputs: Sequence[str], outcome: str) -> DataFrame:
     """Exactly one row per claim that has an incident. A missing policy gives null inputs."""
-    used = dict.fromkeys(["claim_id", task.outcome, *task.categories, *task.magnitudes])
-    of_policy = [column for column in used if column in per_policy.columns]
-    of_claim = [column for column in used if column not in of_policy]
-    claims = describe_claims(book, ["policy_number", "incident_date", *of_claim])
+    if revealing := [name for name in inputs if owner_of(name) is CLAIMS]:
+        raise ValueError(f"A claim's own columns would give its outcome away: {revealing}")
+    of_incident = [name for name in inputs if owner_of(name) is INCIDENTS]
+    of_policy = [name for name in inputs if name not in of_incident]
+    columns = dict.fromkeys(["claim_id", outcome, "policy_number", "incident_date", *of_incident])
+    claims = describe_claims(book, list(columns))
     details = per_policy.select("policy_number", *of_policy)
-    rows = join_to_claims(book, claims, details, "policy_number", "left")
-    return materialize(rows.select(*used, (F.col("incident_date") < cutoff).alias("is_past")))
+    return join_to_claims(book, claims, details, "policy_number", "left")
 
 
-def _predict(
-    examples: DataFrame, task: _Task, learner: Estimator, prediction: Column, name: str
-) -> DataFrame:
+def _predict(task: _Task, examples: DataFrame, inputs: Sequence[str], cutoff: date) -> DataFrame:
     """Fit on the past examples and predict the others, or predict 0 if there is no past."""
-    tokens = ", ".join(f"concat_ws('=', '{column}', {column})" for column in task.categories)
-    scaled = {f"log_{column}": F.expr(_log_scale(column)) for column in task.magnitudes}
-    examples = examples.withColumns({"tokens": F.expr(f"array({tokens})"), **scaled})
-    past, later = examples.where("is_past"), examples.where("NOT is_past")
+    name, prediction = task.prediction
+    is_past = F.col("incident_date") < cutoff
+    tokens = F.array(*(F.concat_ws("=", F.lit(column), column) for column in inputs))
+    later = examples.where(~is_past).withColumn("tokens", tokens)
+    # Labels are averaged only within a whole number, which keeps 0 and 1 apart.
+    past = materialize(
+        examples.where(is_past)
+        .groupBy(*inputs, F.floor(task.label).alias("label_floor"))
+        .agg(F.avg(task.label).alias("label"), F.count("*").alias("claims"))
+    )
     if past.isEmpty():
         return later.select("claim_id", task.outcome, F.lit(0.0).alias(name))
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="known_tokens", vocabSize=_MAX_TOKENS),
-        VectorAssembler(inputCols=["known_tokens", *scaled], outputCol="features"),
-        learner,
-    ]
-    model = Pipeline(stages=stages).fit(past.withColumn("label", F.expr(task.label)))
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_TOKENS)
+    model = Pipeline(stages=[encoder, task.learner]).fit(past.withColumn("tokens", tokens))
     return model.transform(later).select("claim_id", task.outcome, prediction.alias(name))

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.session import is_broadcast_by_default, shuffle_partitions
+from claimlake.operators.sizing import is_broadcast_by_default
+from claimlake.session import shuffle_partitions
 
 # A lookup table that takes at most this much memory is sent to every executor.
 MAX_BROADCAST_BYTES = 32 * 2**20

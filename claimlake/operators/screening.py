@@ -2,8 +2,8 @@
 
 Screening returns every row as it was delivered, with a ``reject_reason`` that is null for kept rows
 and a ``row_no`` that runs from 1 over those. Verdicts are worked out on a few narrow columns and
-joined back on a unique row identifier. So the wide rows are shuffled once, and never by policy
-number or customer, of which one may hold a large share of all rows.
+joined back, so the wide rows are shuffled once at most. One policy or customer may hold a large
+share of all rows, so that join is either on a unique position or salted.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from claimlake.functions.literals import first_label, text
 from claimlake.operators.cleaning import clean_feed, clean_staging
 from claimlake.operators.constraints import round_money, row_rules
+from claimlake.operators.joins import salted_join
 from claimlake.operators.modelling import CUSTOMER_IDENTITY
 from claimlake.operators.ordering import number_rows
+from claimlake.operators.sizing import spread
 from claimlake.schema import FLAT_COLUMNS, TABLES
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import materialize
@@ -54,7 +56,7 @@ def screen_feed(
     # A row without a verdict lost to an earlier row of its policy.
     reason = f"IF(row_no IS NULL, coalesce(reject_reason, {text(REPEATED)}), NULL)"
     return (
-        checked.drop("broken")
+        spread(checked.drop("broken"), *position)
         .join(number_kept(verdicts, position), list(position), "left")
         .withColumn("reject_reason", F.expr(reason))
     )
@@ -96,27 +98,27 @@ def screen_deliveries(checked: DataFrame, stored: Book) -> DataFrame:
     )
 
 
-def check_staging(staging: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Staged rows with the rule that each has ``broken``, and a unique ``staged_row`` identifier.
+def check_staging(staging: DataFrame) -> DataFrame:
+    """Staged rows with the first warehouse rule that each has ``broken``, null for a valid row."""
+    return _with_broken_rule(staging, clean_staging)
 
-    The identifier is arbitrary, so the rows are written down to fix it. ``keep`` narrows them to
-    the columns that the caller needs.
-    """
-    identifier = F.monotonically_increasing_id().alias("staged_row")
-    checked = _with_broken_rule(staging, clean_staging)
-    return materialize(checked.select(*(keep or staging.columns), "broken", identifier))
 
-
-def find_clashes(checked: DataFrame, stored: Book) -> DataFrame:
+def find_clashes(checked: DataFrame, stored: Book, valid_only: bool = False) -> DataFrame:
     """For checked rows, whether another row, staged or stored, has their policy or their customer.
 
     The staged load identifies a customer by age and zip, and an incident by its policy number, so
-    a row is ambiguous if it shares either. Nulls equal nothing.
+    a row is ambiguous if it shares either. Nulls equal nothing. With ``valid_only``, rows that
+    break a rule are left out and are nobody's rival.
     """
+    # Staged rows have no identifier, so they get an arbitrary one that is fixed by writing it down.
+    identifier = F.monotonically_increasing_id().alias("staged_row")
+    rows = materialize(checked.select("policy_number", *CUSTOMER_IDENTITY, "broken", identifier))
+    if valid_only:
+        rows = rows.where("broken IS NULL")
 
     def without_rival(keys: Sequence[str], rivals: DataFrame, flag: str) -> DataFrame:
         return (
-            checked.select(*keys, "staged_row")
+            rows.select(*keys, "staged_row")
             .unionByName(rivals.select(*keys), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(F.count("*").alias("rows"), F.max("staged_row").alias("staged_row"))
@@ -128,10 +130,9 @@ def find_clashes(checked: DataFrame, stored: Book) -> DataFrame:
     own_customer = without_rival(CUSTOMER_IDENTITY, stored.customers, "own_customer")
     identified = " AND ".join(f"{column} IS NOT NULL" for column in CUSTOMER_IDENTITY)
     return (
-        checked.join(own_policy, "staged_row", "left")
+        rows.join(own_policy, "staged_row", "left")
         .join(own_customer, "staged_row", "left")
         .selectExpr(
-            "staged_row",
             "policy_number",
             "broken",
             "own_policy IS NULL AND policy_number IS NOT NULL AS policy_clash",
@@ -142,17 +143,18 @@ def find_clashes(checked: DataFrame, stored: Book) -> DataFrame:
 
 def screen_staging(staging: DataFrame, stored: Book) -> DataFrame:
     """Keep the valid rows that clash with no other valid or stored row, in policy number order."""
-    checked = check_staging(staging)
-    clash = first_label({SHARED_POLICY: "policy_clash", SHARED_CUSTOMER: "customer_clash"})
-    verdicts = find_clashes(checked.where("broken IS NULL"), stored).selectExpr(
-        "staged_row", "policy_number", f"{clash} AS reject_reason"
-    )
-    numbered = number_kept(verdicts, ["policy_number"]).drop("policy_number")
-    return (
-        checked.join(numbered, "staged_row", "left")
-        .withColumn("reject_reason", F.coalesce("broken", "reject_reason"))
-        .drop("staged_row", "broken")
+    verdicts = (
+        find_clashes(check_staging(staging), stored, valid_only=True)
+        .where("NOT policy_clash")
+        .withColumn("reject_reason", F.when(F.col("customer_clash"), SHARED_CUSTOMER))
+        .select("policy_number", "reject_reason")
     )
+    numbered = number_kept(verdicts, ["policy_number"])
+    rows = salted_join(spread(staging), numbered, ["policy_number"], "left", sampled=staging)
+    # A valid row without a verdict shares its policy number.
+    reason = f"coalesce(broken, reject_reason, IF(row_no IS NULL, {text(SHARED_POLICY)}, NULL))"
+    outcome = {"reject_reason": F.expr(reason), "row_no": F.expr("nvl2(broken, NULL, row_no)")}
+    return check_staging(rows).withColumns(outcome).drop("broken")
 
 
 def number_kept(verdicts: DataFrame, order: Sequence[str]) -> DataFrame:

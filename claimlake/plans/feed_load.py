@@ -13,6 +13,7 @@ from claimlake.operators.modelling import flatten
 from claimlake.operators.profiling import quality_report
 from claimlake.operators.reconciling import compare_sizes
 from claimlake.operators.screening import check_feed, number_kept, screen_deliveries, screen_feed
+from claimlake.operators.sizing import spread
 from claimlake.plans.loading import Load, LoadOptions, Mode
 from claimlake.plans.summary import rated_summary, refresh_summary
 from claimlake.schema import FEED, KEY_COLUMNS, TABLES
@@ -57,7 +58,7 @@ class DeliveryLoad(FeedLoad):
             ["source_file"],
         )
         numbered = number_kept(places.drop("source_file"), ["feed_position"])
-        return self.rows.join(numbered, "feed_position", "left")
+        return spread(self.rows, "feed_position").join(numbered, "feed_position", "left")
 
 
 def append_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -8,16 +8,16 @@ answer is the customer or incident made from the same row, so no join is needed
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.errors import DataQualityError
 from claimlake.operators.cleaning import clean_staging
 from claimlake.operators.constraints import count_violations
-from claimlake.operators.modelling import CUSTOMER_IDENTITY, flatten
+from claimlake.operators.modelling import flatten
 from claimlake.operators.reconciling import compare_sizes
-from claimlake.operators.screening import check_staging, find_clashes, number_kept, screen_staging
+from claimlake.operators.screening import check_staging, find_clashes, screen_staging
 from claimlake.plans.loading import DEFAULT_OPTIONS, Load, LoadOptions
 from claimlake.schema import CUSTOMERS, STAGING, Table
 from claimlake.sources.book import Book
@@ -51,14 +51,6 @@ class StagedLoad(Load):
             raise DataQualityError(f"The written tables break warehouse rules: {broken}")
 
 
-class _ClearedLoad(StagedLoad):
-    """A staged load of rows that are known not to offend."""
-
-    def screen(self, stored: Book) -> DataFrame:
-        cleared = self.rows.selectExpr("*", "CAST(NULL AS STRING) AS reject_reason")
-        return number_kept(cleared, ["policy_number"])
-
-
 @dataclass(frozen=True)
 class Offences:
     """How many staged rows offend in each way, and in any. A row can offend in several."""
@@ -77,7 +69,7 @@ def append_all_or_nothing(
     staging: DataFrame, target: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Offences:
     """Append every staged row, or leave the warehouse untouched if a single one offends."""
-    load = _ClearedLoad(staging, target, options=options)
+    load = StagedLoad(staging, target, options=replace(options, strict=True))
     # A load that has saved progress was cleared when it began.
     resumed = bool(load.warehouse.steps)
     offences = Offences() if resumed else _count_offences(staging, load.warehouse.book)
@@ -117,8 +109,7 @@ def staged_append_all_or_nothing(
 
 def _count_offences(staging: DataFrame, stored: Book) -> Offences:
     with scratch_scope():
-        checked = check_staging(staging, keep=["policy_number", *CUSTOMER_IDENTITY])
-        counts = find_clashes(checked, stored).selectExpr(
+        counts = find_clashes(check_staging(staging), stored).selectExpr(
             "count(broken) AS rule_rows",
             "count_if(policy_clash) AS policy_clash_rows",
             "count_if(customer_clash) AS customer_clash_rows",

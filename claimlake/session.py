@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings that can be changed in a running session. No result depends on them.
 TUNING = {
@@ -22,8 +22,14 @@ _AT_START = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # One load generates more classes than the default cache holds, and a stream repeats them all
-    # in every batch.
+    # in every batch. The cache serves a stream only if its session shares the class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A month of waiting incidents is too much streaming state for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -57,12 +63,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_broadcast_by_default(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be within the session's limit for a broadcast join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process, and so see its memory and its disk."""
     return spark.conf.get("spark.master").partition("[")[0] == "local"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.literals import first_label, text, texts
 from claimlake.functions.parsing import read_cell, read_value, split_cells
 from claimlake.operators.joins import lookup_join
+from claimlake.operators.sizing import spread
 from claimlake.schema import (
     EXPORT_COLUMN,
     FEED_FIELDS,
@@ -152,7 +153,7 @@ def _with_header(lines: DataFrame, *details: str) -> DataFrame:
     facts = headers(lines).selectExpr(
         "source_file", "header_line", "size(header) AS column_count", *details
     )
-    return lookup_join(lines, materialize(facts), ["source_file"])
+    return lookup_join(spread(lines), materialize(facts), ["source_file"])
 
 
 def _data_lines(lines: DataFrame, *details: str) -> DataFrame:

@@ -8,12 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlake.errors import ConcurrentPublishError
 from claimlake.schema import Layout
 from claimlake.session import tuned
 from claimlake.sources.filesystem import Location
 from claimlake.sources.scratch import scratch_scope
 from claimlake.sources.warehouse import Warehouse
 
+_ATTEMPTS = 5
+
 
 def read_arrivals(
     spark: SparkSession, landing: str, layout: Layout, files_per_batch: int | None = None
@@ -36,11 +39,12 @@ def start_job(
     """Run ``publish_batch`` on each batch, resuming from the progress saved under ``target``.
 
     After a crash Spark hands over the last batch again. Each batch is a named job of the warehouse,
-    so one that was published already is recognised and not applied twice.
+    so one that was published already is recognised and not applied twice. A batch that another job
+    overtakes is applied again, on top of that job's release.
     """
     checkpoint = f"{target.rstrip('/')}/streams/{name}"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, attempts: int = _ATTEMPTS) -> None:
         spark = batch.sparkSession
         # Batch numbers restart with a new checkpoint, but the stream's id is new then as well.
         stream_id = json.loads(Location(spark, f"{checkpoint}/metadata").read_text())["id"]
@@ -49,8 +53,13 @@ def start_job(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope():
-            publish_batch(warehouse, batch)
+        try:
+            with scratch_scope():
+                publish_batch(warehouse, batch)
+        except ConcurrentPublishError:
+            if attempts == 1:
+                raise
+            handle(batch, batch_id, attempts - 1)
 
     writer = (
         stream.writeStream.foreachBatch(handle)

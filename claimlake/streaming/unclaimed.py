@@ -20,7 +20,10 @@ WAITING_TIME = timedelta(days=30)
 # span is tested on the zoneless times, and an incident is kept until the day of its deadline has
 # ended even across a clock change.
 _KEPT_FOR = WAITING_TIME + timedelta(days=1, hours=3)
-_AS_INSTANT = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', created_at))"
+
+# The first watermark is the start of 1970, so any earlier row is held as if it came just after.
+_SINCE_1970 = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', created_at)"
+_AS_INSTANT = f"timestamp_micros(greatest({_SINCE_1970}, 1000))"
 
 # The wait is longer than a day, so it holds one of a day's claims if it overlaps their span at all.
 _CLAIMED_IN_TIME = (
@@ -71,7 +74,7 @@ def close_unclaimed_watch(
     as static tables. With the stream's last ``watermark`` only their final weeks are read.
     """
     warehouse = Warehouse(incidents.sparkSession, target)
-    if watermark:
+    if watermark and watermark.year > 1970:
         recent = f"created_at >= {timestamp(watermark - _KEPT_FOR - timedelta(days=1))}"
         incidents, claims = incidents.where(recent), claims.where(recent)
     claim_days = _per_day(_claimed(claims))
@@ -101,7 +104,7 @@ def _claimed(claims: DataFrame) -> DataFrame:
 
 def _per_day(claimed: DataFrame) -> DataFrame:
     return (
-        claimed.groupBy("claimed_id", F.window("claimed_instant", "1 day"))
+        claimed.groupBy("claimed_id", F.to_date("created_at"), F.window("claimed_instant", "1 day"))
         .agg(F.min("created_at").alias("first_claim"), F.max("created_at").alias("last_claim"))
         .select("claimed_id", "first_claim", "last_claim", F.window_time("window").alias("day_end"))
     )

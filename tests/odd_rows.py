@@ -124,12 +124,21 @@ ODD_ROWS = {
     CUSTOMERS: _WHOLE,
     POLICIES: _WHOLE + _UNCLAIMED[:1],
     VEHICLES: [*_WHOLE[:4], stored(_KEY + 20, policy_number=_KEY), stored(_KEY + 21)],
-    INCIDENTS: [*_WHOLE, *_UNCLAIMED, stored(_KEY + 13, incident_type="Never Claimed")],
+    INCIDENTS: [
+        *_WHOLE,
+        *_UNCLAIMED,
+        stored(_KEY + 13, incident_type="Never Claimed"),
+        stored(_KEY + 14, created_at=datetime(1950, 6, 1)),
+        stored(_KEY + 15, created_at=datetime(1950, 6, 1)),
+    ],
     CLAIMS: [
         *_WHOLE,
         stored(_KEY + 10, created_at=_DEADLINE),
         stored(_KEY + 11, created_at=_DEADLINE + _TICK),
         stored(_KEY + 12, created_at=_LOADED - _TICK),
+        stored(_KEY + 14, created_at=datetime(1950, 6, 2)),
+        stored(_KEY + 15, created_at=datetime(1940, 1, 1)),
+        stored(_KEY + 16, created_at=datetime(1960, 1, 1), incident_id=_KEY + 15),
         stored(_KEY + 30, **amounts("9999999999.99"), fraud_reported=True),
         stored(_KEY + 31, incident_id=_KEY, policy_number=_KEY + 1),
     ],

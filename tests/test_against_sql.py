@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL gives exactly what DuckDB gives for the statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimlake.dashboard import details, fraud, overview, timeline, underwriting
@@ -21,6 +23,7 @@ from claimlake.plans import (
 from claimlake.plans import duckdb_sql as plans_sql
 from claimlake.reports import listings, portfolio, routines, trends
 from claimlake.reports import duckdb_sql as reports_sql
+from claimlake.sources.scratch import scratch_scope
 from claimlake.streaming import duckdb_sql as streaming_sql
 from claimlake.streaming import replay
 from tests.odd_rows import ODD_ROWS
@@ -166,30 +169,52 @@ TRICKY_WHEN_EMPTY = (
     updates.upsert_policy_terms,
     summary.refresh_monthly_kpi_summary,
     replay.stream_quality_report,
+    replay.stream_red_fraud_regions,
+    replay.stream_unclaimed_incidents,
 )
 
 
-@pytest.fixture(scope="module")
-def odd_data(tmp_path_factory, tiny_data):
-    folder = tmp_path_factory.mktemp("odd")
-    for layout in INPUTS:
-        write_table(folder, layout, ODD_ROWS[layout] + read_records(tiny_data, layout))
-    return str(folder)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, folder):
+    """Start the comparison of every selected job of the class, several at a time.
+
+    Small jobs mostly wait for their own planning, so this is much faster than one after another.
+    """
+
+    def compare(job):
+        with scratch_scope():
+            assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    jobs = [test.callspec.params["job"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def no_data(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for layout in INPUTS:
-        write_table(folder, layout, [])
-    return str(folder)
+class TestOnTheSampleWithOddRows:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory, tiny_data):
+        path = tmp_path_factory.mktemp("odd")
+        for layout in INPUTS:
+            write_table(path, layout, ODD_ROWS[layout] + read_records(tiny_data, layout))
+        return str(path)
 
+    @pytest.mark.parametrize("job", STATEMENTS)
+    def test_result(self, comparisons, job):
+        comparisons[job].result()
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_the_sample_with_odd_rows(spark, odd_data, job):
-    assert_matches_sql(job(spark, odd_data), odd_data, STATEMENTS[job])
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory):
+        path = tmp_path_factory.mktemp("empty")
+        for layout in INPUTS:
+            write_table(path, layout, [])
+        return str(path)
 
-@pytest.mark.parametrize("job", TRICKY_WHEN_EMPTY)
-def test_on_empty_tables(spark, no_data, job):
-    assert_matches_sql(job(spark, no_data), no_data, STATEMENTS[job])
+    @pytest.mark.parametrize("job", TRICKY_WHEN_EMPTY)
+    def test_result(self, comparisons, job):
+        comparisons[job].result()

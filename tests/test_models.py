@@ -100,6 +100,11 @@ def test_every_later_claim_is_estimated_once_without_its_own_amount(spark, odd_b
     assert expected[101] == expected[102] == expected[103] == pytest.approx(50_000, rel=0.05)
 
 
+def test_a_claims_own_columns_are_refused_as_inputs(spark, odd_book):
+    with pytest.raises(ValueError, match="claim_status"):
+        fraud_score_model(spark, odd_book, inputs=["incident_severity", "claim_status"])
+
+
 @pytest.mark.parametrize("earlier", [0, 1])
 @pytest.mark.parametrize("model", [fraud_score_model, claim_amount_model])
 def test_little_or_no_history_still_gives_predictions(spark, model, earlier):
@@ -121,6 +126,13 @@ def test_segments_are_compact_and_each_policy_is_in_the_nearest(spark, small_dat
     assert (own == distances.min(axis=1)).mean() >= 0.95
 
 
+def test_all_segments_are_used_despite_a_far_outlier(spark):
+    premiums = [*range(100), 99_999_999]
+    records = [stored(n, policy_annual_premium=Decimal(n)) for n in premiums]
+    found = policyholder_segments(spark, book_of(spark, records))
+    assert set(values_of(found, "segment")) == {1, 2, 3, 4, 5}
+
+
 @pytest.mark.parametrize("size", [0, 1, 6])
 def test_equal_policies_share_a_segment_however_few_there_are(spark, size):
     records = [stored(n, policy_annual_premium=Decimal(n % 2)) for n in range(size)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.dashboard import cube, details, fraud, overview
 from claimlake.intake import checks, cleaned, modelled
+from claimlake.operators import sizing
 from claimlake.reports import listings, portfolio, routines, trends
 from claimlake.sources.catalog import save_bucketed
 from claimlake.sources.tables import open_book
@@ -84,6 +85,16 @@ def test_a_hot_incident_is_salted_unless_the_incidents_are_broadcast(spark, smal
     assert rows_of(salted) == rows_of(broadcast)
 
 
+def test_only_a_middling_input_in_few_files_is_spread(spark, small_data, monkeypatch):
+    claims = open_book(spark, small_data).claims
+    assert sizing.spread(claims) is claims
+    monkeypatch.setattr(sizing, "_MIN_BYTES_PER_TASK", 1)
+    tasks = sizing.spread(claims).select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_AMPLE_BYTES_PER_CORE", 1)
+    assert sizing.spread(claims) is claims
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, tiny_data, tmp_path):
     bucketed = save_bucketed(spark, open_book(spark, tiny_data), "bucketed", str(tmp_path), 4)
     report = portfolio.claims_by_severity(spark, bucketed)

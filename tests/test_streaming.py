@@ -12,7 +12,7 @@ from claimlake.plans.feed_load import FeedLoad
 from claimlake.plans.summary import SUMMARY
 from claimlake.schema import CLAIMS, FEED, INCIDENTS
 from claimlake.sources.warehouse import Warehouse
-from claimlake.streaming.batches import read_arrivals
+from claimlake.streaming.batches import read_arrivals, start_job
 from claimlake.streaming.feed import QUALITY_REPORT, start_feed_load, start_quality_report
 from claimlake.streaming.kpis import WATCH_LIST, start_fraud_watch, start_monthly_kpis
 from claimlake.streaming.unclaimed import UNCLAIMED, close_unclaimed_watch, start_unclaimed_watch
@@ -69,6 +69,22 @@ def test_a_crashed_load_resumes_without_loading_or_quarantining_twice(spark, tmp
     assert rejected == [(1, "age fails its check"), (3, ALREADY_STORED)]
 
 
+def test_a_batch_that_is_overtaken_is_applied_once_on_the_newer_release(spark, tmp_path, target):
+    def append(warehouse, batch):
+        if not warehouse.release:
+            rival = Warehouse(spark, target)
+            rival.create(INCIDENTS)
+            rival.publish()
+        warehouse.append(CLAIMS.name, batch)
+        warehouse.publish()
+
+    claims = Landing(spark, tmp_path, CLAIMS)
+    claims.deliver(stored(1))
+    start_job(claims.stream, target, "copy", append).awaitTermination()
+    book = Warehouse(spark, target).book
+    assert (book.incidents.count(), values_of(book.claims, "claim_id")) == (0, [1])
+
+
 def test_duplicates_are_counted_per_file_across_batches(spark, tmp_path, target):
     def row(position, source_file, number):
         return delivered(position, 0, source_file=source_file, policy_number=number)
