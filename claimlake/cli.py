@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.errors import DataQualityError
-from claimlake.operators.constraints import count_violations
+from claimlake.errors import DataQualityError, JobError
+from claimlake.intake.checks import audit_warehouse
 from claimlake.plans.database_export import write_jdbc
 from claimlake.plans.feed_load import DeliveryLoad, FeedLoad
 from claimlake.plans.file_load import load_exports, stage_exports
@@ -23,7 +23,7 @@ from claimlake.schema import CLAIMS, FEED, INCIDENTS, STAGING, Layout
 from claimlake.session import build_session
 from claimlake.sources.catalog import save_bucketed
 from claimlake.sources.database import Database
-from claimlake.sources.tables import open_book, read_table, table_path
+from claimlake.sources.tables import open_book, open_or_clone, read_table, table_path
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.batches import read_arrivals
 from claimlake.streaming.feed import start_feed_load, start_quality_report
@@ -42,6 +42,11 @@ _CLAIM_STREAMS = {"kpis": start_monthly_kpis, "fraud-watch": start_fraud_watch}
 _SHOWN_ROWS = 100
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse from five existing Parquet tables, without copying them."""
+    open_or_clone(spark, args.folder, args.warehouse)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports into the five tables, setting bad lines aside."""
     _announce(load_exports(spark, args.csv, args.warehouse, *_load_settings(args)))
@@ -80,8 +85,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Check the stored tables against every rule and key."""
-    violations = count_violations(open_book(spark, args.warehouse)).where("violations > 0")
-    if broken := dict(violations.collect()):
+    if broken := dict(audit_warehouse(spark, args.warehouse).collect()):
         raise DataQualityError(f"The stored tables break warehouse rules: {broken}")
     print("Every rule holds")
 
@@ -139,13 +143,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if the data failed a check."""
+    """Run one job. The exit status is 1 if it refused to go on, as after a failed check."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("claimlake").setLevel(logging.INFO)
     try:
         args.job(SparkSession.getActiveSession() or build_session(), args)
-    except DataQualityError as error:
+    except JobError as error:
         log.error("%s", error)
         return 1
     return 0
@@ -171,6 +175,7 @@ def _parser() -> ArgumentParser:
         return options
 
     csv, feed = "a CSV file, or a folder or glob of them", "a Parquet table of feed rows"
+    command(adopt, folder="holds a <table>.parquet file or folder for each table")
     load_command(load, csv=csv)
     load_command(load_feed, feed=feed).add_argument(
         "--whole-files", action="store_true", help="let one bad row refuse its whole delivery"

@@ -34,7 +34,11 @@ def regional_fraud(
     slicers: Slicers | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Fraud rate and status per state, by where incidents happened and where policies were sold."""
+    """Fraud rate and status per state, by where incidents happened and where policies were sold.
+
+    Seeing both tells a local problem from one of underwriting. A claim that lacks its incident or
+    its policy is left out of that view only.
+    """
     book = open_book(spark, source)
     return stack(
         tally_claims(book, [kind], slicers).selectExpr(
@@ -84,7 +88,10 @@ def rank_regions_by_fraud(
 def fraud_by_occupation(
     spark: SparkSession, source: Source, slicers: Slicers | None = None
 ) -> DataFrame:
-    """The fraud rate of claims per occupation of the policyholder."""
+    """The fraud rate of claims per occupation of the policyholder.
+
+    Claims are counted, not customers, so a customer weighs once for each claim.
+    """
     occupations = tally_claims(open_book(spark, source), ["insured_occupation"], slicers)
     return occupations.selectExpr("insured_occupation", *FRAUD_KPIS)
 
@@ -95,7 +102,10 @@ def fraud_by_customer_segment(
     attributes: Sequence[str] = SEGMENT_ATTRIBUTES,
     slicers: Slicers | None = None,
 ) -> DataFrame:
-    """Rate and cost of fraud for each value of each attribute, and the gap to the overall rate."""
+    """Rate and cost of fraud for each value of each attribute, and the gap to the overall rate.
+
+    It shows which kinds of customer drive fraud. The gap is in percentage points.
+    """
     segments = tally_claims(open_book(spark, source), attributes, slicers).unpivot(
         list(TALLIES), list(attributes), "attribute", "segment"
     )
@@ -114,7 +124,10 @@ def fraud_by_customer_segment(
 def top_fraud_claims(
     spark: SparkSession, source: Source, limit: int = 20, slicers: Slicers | None = None
 ) -> DataFrame:
-    """The largest claims flagged as fraud, with their incident where it is stored."""
+    """The largest claims flagged as fraud, with their incident where it is stored.
+
+    They are where an investigation can save most. Ties go to the lower claim id.
+    """
     book = open_book(spark, source)
     shown = ["claim_id", "policy_number", "total_claim_amount", "claim_status"]
     described = ["incident_date", "incident_state", "incident_severity"]

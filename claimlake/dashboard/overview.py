@@ -35,7 +35,10 @@ def sliced_kpis(
     severities: Sequence[str] = ("Heavy", "Write-Off"),
     coverage_tiers: Sequence[str] = ("250/500", "750/1500"),
 ) -> DataFrame:
-    """The four KPI cards under the severity and coverage slicers, in one row."""
+    """The four KPI cards under the severity and coverage slicers, in one row.
+
+    If no claim passes them, the count and both rates read 0 and the mean is null.
+    """
     slicers = {"incident_severity": severities, "policy_csl": coverage_tiers}
     return tally_claims(open_book(spark, source), slicers=slicers).selectExpr(
         "total_claims", f"{AVG_CLAIM} AS avg_claim_amount", *_CARD_RATES
@@ -59,9 +62,9 @@ def base_measures(
     return sum_tallies(
         policies.join(premiums, "policy_number", "left"),
         by,
-        F.expr("count(*) AS total_policies"),
-        F.expr("count(policy_annual_premium) AS stored_policies"),
-        F.expr("sum(policy_annual_premium) AS premiums"),
+        F.count("*").alias("total_policies"),
+        F.count("policy_annual_premium").alias("stored_policies"),
+        F.sum("policy_annual_premium").alias("premiums"),
     ).selectExpr(
         *by,
         "total_claims",
@@ -81,7 +84,10 @@ def claim_component_totals(
     by: Sequence[str] = ("incident_type",),
     slicers: Slicers | None = None,
 ) -> DataFrame:
-    """The injury, property and vehicle cost of the claims, and their stored total."""
+    """The injury, property and vehicle cost of the claims, and their stored total.
+
+    It shows which kind of damage drives the cost. Denied claims count too.
+    """
     components = ["total_injury_claim", "total_property_claim", "total_vehicle_claim"]
     tallies = tally_claims(open_book(spark, source), by, slicers)
     return tallies.select(*by, *components, "total_claim_amount")
@@ -125,7 +131,10 @@ def kpi_rag_status(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     palette: Mapping[str, str] = PALETTE,
 ) -> DataFrame:
-    """Three rows per group: the value, status and display colour of each rated KPI."""
+    """Three rows per group: the value, status and display colour of each rated KPI.
+
+    The dashboard only has to paint them, so the thresholds live in one place.
+    """
     kpis = {
         "fraud_rate_pct": (FRAUD_RATE, thresholds.fraud_status),
         "approval_rate_pct": (APPROVAL_RATE, thresholds.approval_status),
@@ -148,7 +157,10 @@ def overall_rag_status(
     scope: str = "incident_state",
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The three statuses and the worst of them, for the whole book and each value of ``scope``."""
+    """The three statuses and the worst of them, for the whole book and each value of ``scope``.
+
+    One light tells a manager whether anything there needs attention.
+    """
     book = open_book(spark, source)
     whole = tally_claims(book).selectExpr("'book' AS scope", "'all' AS scope_value", "*")
     parts = tally_claims(book, [scope]).selectExpr(
@@ -174,7 +186,10 @@ def approval_by_severity(
     slicers: Slicers | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The approval rate and its status per incident severity, marking the best and the worst."""
+    """The approval rate and its status per incident severity, marking the best and the worst.
+
+    It shows whether severe incidents are turned down more often. Ties are all marked.
+    """
     rate = rate_order("approved_claims", "total_claims")
     return tally_claims(open_book(spark, source), ["incident_severity"], slicers).selectExpr(
         "incident_severity",

@@ -39,7 +39,10 @@ def fraud_rate_change(
 def calendar_moving_average(
     spark: SparkSession, source: Source, months: int = 3, slicers: Slicers | None = None
 ) -> DataFrame:
-    """The mean number of claims over the last ``months`` calendar months."""
+    """The mean number of claims over the last ``months`` calendar months.
+
+    An empty month counts as 0, so a lull pulls the line down instead of being skipped.
+    """
     return _timeline(spark, source, slicers, _moving_average(months))
 
 

@@ -52,8 +52,8 @@ def underwriting_exposure(spark: SparkSession, source: Source) -> DataFrame:
     return sum_tallies(
         with_premium_quartile(book.policies).join(claims, "policy_number", "left"),
         cell,
-        F.expr("count(*) AS total_policies"),
-        F.expr("count(total_claims) AS policies_with_claims"),
+        F.count("*").alias("total_policies"),
+        F.count("total_claims").alias("policies_with_claims"),
         F.expr(f"CAST(sum(policy_annual_premium) AS {MONEY_TOTAL}) AS total_premium"),
     ).selectExpr(
         *cell,

@@ -1,9 +1,17 @@
 """The failures that jobs report on purpose."""
 
 
-class DataQualityError(Exception):
-    """Data failed a check, and the job that found it published nothing."""
+class JobError(Exception):
+    """A job stopped for a reason that its message explains, and published nothing."""
 
 
-class ConcurrentPublishError(Exception):
+class MissingTableError(JobError):
+    """A table that the job needs does not exist."""
+
+
+class DataQualityError(JobError):
+    """Data failed a check."""
+
+
+class ConcurrentPublishError(JobError):
     """Another job published to the warehouse first; running the job again is safe."""

@@ -29,7 +29,7 @@ def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     policies = materialize(stored.unionByName(staged))
     linked = connected_components(policies, "policy_number", CUSTOMER_IDENTITY)
     holders = _with_totals(
-        linked, linked, F.expr("min(policy_number) AS holder_id"), F.expr("count(*) AS policies")
+        linked, linked, F.min("policy_number").alias("holder_id"), F.count("*").alias("policies")
     )
     numbers = policies.select("policy_number").distinct()
     return numbers.join(holders, "policy_number", "left").selectExpr(
@@ -49,8 +49,8 @@ def linked_policy_groups(spark: SparkSession, source: Source) -> DataFrame:
     return _with_totals(
         linked,
         linked.join(tally_claims(book, ["policy_number"]), "policy_number", "left"),
-        F.expr("min(policy_number) AS group_id"),
-        F.expr("count(*) AS group_policies"),
+        F.min("policy_number").alias("group_id"),
+        F.count("*").alias("group_policies"),
         F.expr("coalesce(sum(total_claims), 0) AS group_claims"),
         F.expr("coalesce(sum(fraud_claims), 0) AS group_fraud_claims"),
     )

@@ -13,7 +13,12 @@ from claimlake.sources.tables import Source, open_book, read_table
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven data-quality counts of the uncleaned feed."""
+    """The seven data-quality counts of the uncleaned feed.
+
+    They count the placeholders in three columns, negative umbrella limits, totals that are off,
+    implausible ages and repeated policy numbers, and so show whether a delivery is worse than
+    usual.
+    """
     return profiling.quality_report(read_table(spark, folder, FEED))
 
 
@@ -61,7 +66,10 @@ def check_row_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """How many feed values are too long or too large for each warehouse column."""
+    """How many feed values are too long or too large for each warehouse column.
+
+    Such values are never cut or wrapped, so these are rows that a load will set aside.
+    """
     rules = constraints.size_rules(FLAT_COLUMNS)
     return count_where(read_table(spark, folder, FEED), rules, "column_name", "violations")
 
@@ -72,10 +80,21 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every stored row whose parent is missing, once for each foreign key that it breaks."""
+    """Every stored row whose parent is missing, once for each foreign key that it breaks.
+
+    Reports leave such rows out without a word, so this is where to find out about them.
+    """
     return constraints.orphans(open_book(spark, source))
 
 
+def audit_warehouse(spark: SparkSession, source: Source) -> DataFrame:
+    """The rules and keys that the stored tables break, and how often. Sound tables give no rows.
+
+    Loads never break one, so this is for tables that were adopted or written by other tools.
+    """
+    return constraints.count_violations(open_book(spark, source))
+
+
 def count_orphan_claims(spark: SparkSession, source: Source) -> DataFrame:
     """How many stored claims have no incident."""
     return reconciling.count_orphan_claims(open_book(spark, source))
@@ -88,7 +107,11 @@ def reconcile_row_counts(spark: SparkSession, source: Source, rows: int | None =
 
 
 def validate_load(spark: SparkSession, source: Source, rows: int | None = None) -> DataFrame:
-    """The six checks that follow a load: five row counts, and the claims without an incident."""
+    """The six checks that follow a load: five row counts, and the claims without an incident.
+
+    Loads write one row per policy to every table, so that is the size expected unless ``rows`` is
+    given. All checks are reported, even after a mismatch.
+    """
     book = open_book(spark, source)
     return reconciling.reconcile(book, _expected_sizes(book, rows))
 

@@ -14,7 +14,10 @@ from claimlake.sources.tables import read_table
 
 
 def feed_file_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """The size, header drift and broken lines of every delivered CSV file."""
+    """The size, header drift and broken lines of every delivered CSV file.
+
+    It shows a change in the exporting system before any of its files is loaded.
+    """
     return exports.file_shapes(read_table(spark, folder, FEED_LINES))
 
 

@@ -16,13 +16,8 @@ from claimlake.schema import (
 )
 
 _FLAT = ", ".join(FLAT_COLUMNS)
-_NEVER_MISSING = (
-    "collision_type",
-    "authorities_contacted",
-    "property_damage",
-    "police_report_available",
-    "fraud_reported",
-)
+_OPTIONAL = "collision_type authorities_contacted property_damage police_report_available".split()
+_NEVER_MISSING = (*_OPTIONAL, "fraud_reported")
 _AMOUNTS = ("total_claim_amount", "injury_claim", "property_claim", "vehicle_claim")
 _HEAD_COUNTS = ("number_of_vehicles_involved", "bodily_injuries", "witnesses")
 _LABELS = """insured_education_level insured_occupation insured_hobbies insured_relationship
@@ -302,6 +297,44 @@ ORPHANS = " UNION ALL ".join(
     )
 )
 
+
+def _broken_rule_counts(table: Table) -> str:
+    required = [name for name in table.columns if name not in _OPTIONAL]
+    kinds = {
+        "is missing": {name: f"{name} IS NULL" for name in required},
+        "does not fit": _TOO_LARGE | {"claim_status": "length(claim_status) > 10"},
+        "fails its check": _FAILED | {"claim_status": "claim_status NOT IN ('Approved', 'Denied')"},
+    }
+    own = (*table.columns, "claim_sum") if table is CLAIMS else table.columns
+    rules = {
+        f"{table.name}: {name} {kind}": rule
+        for kind, by_name in kinds.items()
+        for name, rule in by_name.items()
+        if name in own
+    }
+    return _counts(rules, table.name, "rule")
+
+
+def _repeat_count(table: Table, key: str) -> str:
+    repeats = f"SELECT {key} FROM {table.name} GROUP BY ALL HAVING count(*) > 1"
+    return f"SELECT '{key} repeats', count(*) FROM ({repeats})"
+
+
+def _orphan_count(key: str) -> str:
+    return f"SELECT '{key} has no parent', count(*) FROM ({ORPHANS}) WHERE child_column = '{key}'"
+
+
+_VIOLATION_COUNTS = " UNION ALL ".join(
+    [
+        *map(_broken_rule_counts, TABLES),
+        *(_repeat_count(table, table.key) for table in TABLES),
+        _repeat_count(POLICIES, "policy_number"),
+        *map(_orphan_count, (*KEY_COLUMNS, "policy_number")),
+    ]
+)
+
+WAREHOUSE_VIOLATIONS = f"FROM ({_VIOLATION_COUNTS}) WHERE violations > 0"
+
 ORPHAN_CLAIM_COUNT = """
     SELECT count(*) AS orphan_claims
     FROM fact_claims ANTI JOIN fact_incidents USING (incident_id)"""

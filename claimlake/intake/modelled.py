@@ -18,13 +18,19 @@ PREVIEW_TIME = datetime(2018, 1, 1)
 
 
 def keys_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Gap-free customer and incident keys for every feed row, in order of arrival."""
+    """Gap-free customer and incident keys for every feed row, in order of arrival.
+
+    The keys depend only on that order, not on how the rows are stored or split among tasks.
+    """
     feed = read_table(spark, folder, FEED).select("feed_position", "policy_number")
     return modelling.keys_by_position(feed).select(*feed.columns, "customer_id", "incident_id")
 
 
 def keys_by_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer keys for every staged row in policy number order, after the largest stored one."""
+    """Customer keys for every staged row in policy number order, after the largest stored one.
+
+    Rows without a number come last, and gaps among the stored keys are not filled.
+    """
     after = modelling.last_key(open_book(spark, folder).customers, "customer_id")
     numbers = read_table(spark, folder, STAGING).select("policy_number")
     keyed = modelling.keys_by_order(numbers, "customer_id", after)
@@ -43,7 +49,10 @@ def lookup_customer_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_incident_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored incidents that a staged claim could belong to: all those of its policy."""
+    """The stored incidents that a staged claim could belong to: all those of its policy.
+
+    It shows how a load that looked incidents up by policy number would multiply claims.
+    """
     staged = read_table(spark, folder, STAGING).select("policy_number", "total_claim_amount")
     found = modelling.lookup_incident_key(staged, open_book(spark, folder).incidents)
     return found.select("policy_number", "incident_id", "total_claim_amount")

@@ -85,7 +85,7 @@ def _merge_nearby_leaders(followers: DataFrame) -> DataFrame:
 
 def _inherit(followers: DataFrame, components: DataFrame) -> DataFrame:
     """Give members the component of a leader. A leader that has none starts its own."""
-    one_leader = followers.groupBy("member").agg(F.expr("min(leader) AS leader"))
+    one_leader = followers.groupBy("member").agg(F.min("leader").alias("leader"))
     of_leader = components.withColumnRenamed("member", "leader")
     return lookup_join(one_leader, of_leader, ["leader"], "left").selectExpr(
         "member", "coalesce(component, leader) AS component"

@@ -10,8 +10,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.literals import text
-from claimlake.operators.counting import count_where, stack
+from claimlake.functions.literals import text, texts
+from claimlake.operators.counting import stack
 from claimlake.operators.joins import salted_join
 from claimlake.schema import POLICIES, TABLES, WAREHOUSE_FIELDS, Table
 from claimlake.sources.book import Book
@@ -62,13 +62,20 @@ def round_money(rows: DataFrame) -> DataFrame:
 
 
 def count_violations(book: Book) -> DataFrame:
-    """Audit the five tables against every rule: one row of ``rule`` and ``violations`` each."""
-    row_counts = []
-    for table in TABLES:
+    """Each ``rule`` or key that the five tables break, with its number of ``violations``."""
+
+    def broken_rules(table: Table) -> DataFrame:
         rules = row_rules(table.columns, [table])
-        named = {f"{table.name}: {name}": condition for name, condition in rules.items()}
-        row_counts.append(count_where(book[table], named, "rule", "violations"))
-    return stack([*row_counts, _count_key_violations(book)])
+        labels = (f"IF({rule}, {text(name)}, NULL)" for name, rule in rules.items())
+        return (
+            book[table]
+            .where(" OR ".join(f"({rule})" for rule in rules.values()))
+            .selectExpr(f"explode(array_compact(array({', '.join(labels)}))) AS name")
+            .selectExpr(f"{text(table.name)} || ': ' || name AS rule", "1L AS violations")
+        )
+
+    found = stack([*map(broken_rules, TABLES), _broken_keys(book)])
+    return found.groupBy("rule").agg(F.sum("violations").alias("violations"))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -124,27 +131,22 @@ def orphans(book: Book) -> DataFrame:
     )
 
 
-def _count_key_violations(book: Book) -> DataFrame:
+def _broken_keys(book: Book) -> DataFrame:
     """Check all unique and foreign keys in one shuffle, by counting who owns and uses a value."""
-
-    def mentions(table: Table) -> DataFrame:
-        owned = (table.key, *table.unique)
-        entries = ", ".join(
-            f"named_struct('key', {text(column)}, 'value', {column}, 'owns', {column in owned})"
-            for column in (*owned, *table.parents)
+    keys = [key for table in TABLES for key in (table.key, *table.unique)]
+    mentions = stack(
+        book[table].selectExpr(
+            f"{keys.index(key)} AS key", f"{key} AS value", f"{key in table.parents} AS uses"
         )
-        return book[table].selectExpr(f"inline(array({entries}))")
-
+        for table in TABLES
+        for key in (table.key, *table.unique, *table.parents)
+    )
     return (
-        stack(map(mentions, TABLES))
-        .where("value IS NOT NULL")
-        .groupBy("key", "value")
-        .agg(F.expr("count_if(owns) AS owners"), F.expr("count_if(NOT owns) AS users"))
-        .groupBy("key")
-        .agg(
-            F.expr("count_if(owners > 1) AS repeats"),
-            F.expr("sum(IF(owners = 0, users, 0)) AS `has no parent`"),
+        mentions.groupBy("key", "value")
+        .agg(F.expr("count_if(NOT uses) AS owners"), F.count_if("uses").alias("users"))
+        .where("value IS NOT NULL AND owners <> 1")
+        .selectExpr(
+            f"array({texts(keys)})[key] || IF(owners = 0, ' has no parent', ' repeats') AS rule",
+            "IF(owners = 0, users, 1) AS violations",
         )
-        .unpivot("key", None, "problem", "violations")
-        .selectExpr("key || ' ' || problem AS rule", "violations")
     )

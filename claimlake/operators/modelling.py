@@ -96,7 +96,7 @@ def lookup_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """
     identity = [F.col(name).cast(rows.schema[name].dataType) for name in CUSTOMER_IDENTITY]
     candidates = customers.select(*identity, "customer_id")
-    sizes = candidates.groupBy(*CUSTOMER_IDENTITY).agg(F.expr("count(*) AS matching_customers"))
+    sizes = candidates.groupBy(*CUSTOMER_IDENTITY).agg(F.count("*").alias("matching_customers"))
     matched = salted_join(rows, sizes, CUSTOMER_IDENTITY)
     return fan_out_join(materialize(matched), candidates, CUSTOMER_IDENTITY)
 

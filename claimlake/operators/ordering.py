@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     )
     shifts = (
         runs.groupBy("_run")
-        .agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS first_serial"))
+        .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
         .selectExpr("_run", f"coalesce(sum(size) {_EARLIER_RUNS}, 0) - first_serial AS _shift")
     )
     number = F.expr(f"_serial + _shift + {after + 1}")

@@ -92,7 +92,7 @@ def flagged_rows(feed: DataFrame) -> DataFrame:
     described = ("source_file", "policy_number")
     raised = ", ".join(f"IF({rule}, {text(name)}, NULL)" for name, rule in _ROW_WARNINGS.items())
     alone = feed.selectExpr("feed_position", f"explode(array({raised})) AS warning", *described)
-    firsts = feed.groupBy("policy_number").agg(F.expr("min(feed_position) AS feed_position"))
+    firsts = feed.groupBy("policy_number").agg(F.min("feed_position").alias("feed_position"))
     repeats = feed.join(firsts.select("feed_position"), "feed_position", "left_anti").selectExpr(
         "feed_position", "'duplicate_policy_number' AS warning", *described
     )

@@ -12,7 +12,7 @@ from claimlake.operators.screening import check_feed, screen_feed
 from claimlake.plans.feed_load import FeedLoad
 from claimlake.plans.loading import DEFAULT_OPTIONS, LoadOptions, LoadResult, Mode
 from claimlake.schema import FEED_FIELDS, FEED_LINES, STAGING, Field, Layout
-from claimlake.sources.book import Book
+from claimlake.sources.book import Book, no_rows
 from claimlake.sources.exports import MALFORMED, parse_by_header, parse_by_position, read_lines
 from claimlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from claimlake.sources.tables import table_path
@@ -54,10 +54,13 @@ def load_exports(
     """Load the CSV file, folder or glob at ``csv_path`` into the warehouse at ``target``.
 
     The lines are profiled, cleaned and checked. The first valid line of each new policy becomes a
-    customer, policy, vehicle, incident and claim, and every other data line is quarantined.
+    customer, policy, vehicle, incident and claim, and every other data line is quarantined. A load
+    that resumes under its ``load_id`` has stored its rows already, and does not need the files.
     """
+    resumes = bool(Warehouse(spark, target, job=options.load_id).steps)
     with scratch_scope():
-        return FileLoad(read_lines(spark, csv_path), target, mode, options).run()
+        lines = no_rows(spark, FEED_LINES.ddl) if resumes else read_lines(spark, csv_path)
+        return FileLoad(lines, target, mode, options).run()
 
 
 def extract_exports(spark: SparkSession, csv_path: str, target: str) -> DataFrame:

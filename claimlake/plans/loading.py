@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimlake.errors import DataQualityError
 from claimlake.operators.modelling import build_table, with_keys
 from claimlake.operators.reconciling import census, compare_sizes, require_reconciled
-from claimlake.plans.summary import SUMMARY, mark_summary_stale
+from claimlake.plans.summary import drop_summary, mark_summary_stale
 from claimlake.schema import TABLES, Table
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder, scratch_scope
@@ -104,10 +104,10 @@ def prepare_tables(warehouse: Warehouse, mode: Mode) -> None:
             warehouse.create(table)
         elif mode is Mode.TRUNCATE:
             warehouse.truncate(table.name)
-    if mode is not Mode.APPEND:
+    if mode is Mode.TRUNCATE:
         mark_summary_stale(warehouse)
-    if mode is Mode.RESET:
-        warehouse.drop(SUMMARY.name)
+    elif mode is Mode.RESET:
+        drop_summary(warehouse)
 
 
 def measure_tables(warehouse: Warehouse) -> dict[str, Extent]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.dashboard import cube, details, fraud, overview, timeline, underwriting
 from claimlake.operators.counting import literal_rows
 from claimlake.operators.tallies import with_rollups
-from claimlake.plans.summary import SUMMARY, add_to_summary, mark_summary_stale
+from claimlake.plans.summary import SUMMARY, add_to_summary, drop_summary
 from claimlake.plans.updates import repair_statuses
 from claimlake.reports import listings, portfolio, routines, trends
 from claimlake.session import tuned
@@ -115,7 +115,7 @@ def run_analysis_suite(spark: SparkSession, folder: str, target: str | None = No
     with scratch_scope():
         book = with_rollups(warehouse.book, [_BY_INCIDENT, _BY_POLICY])
         contents = _write_reports(warehouse, book, ANALYSIS_SECTIONS)
-        mark_summary_stale(warehouse)
+        drop_summary(warehouse)
         add_to_summary(warehouse, book)
     # The SQL functions stay in the session, so they must outlive the rollups.
     routines.define_functions(spark, warehouse.book)

@@ -47,7 +47,7 @@ class StagedLoad(Load):
     def audit(self, added: Book) -> None:
         """Also test the written rows against every rule and key of the warehouse."""
         super().audit(added)
-        if broken := dict(count_violations(added).where("violations > 0").collect()):
+        if broken := dict(count_violations(added).collect()):
             raise DataQualityError(f"The written tables break warehouse rules: {broken}")
 
 

@@ -54,7 +54,13 @@ def add_to_summary(warehouse: Warehouse, book: Book) -> None:
 
 
 def mark_summary_stale(warehouse: Warehouse) -> None:
-    """After stored claims changed: leave the summary readable, but have it rebuilt next time."""
+    """After stored claims changed: leave the summary in use, but have a refresh rebuild it."""
+    if warehouse.has(SUMMARY_TALLIES):
+        warehouse.record_facts(SUMMARY_TALLIES, claims=None, until=None)
+
+
+def drop_summary(warehouse: Warehouse) -> None:
+    warehouse.drop(SUMMARY.name)
     warehouse.drop(SUMMARY_TALLIES)
 
 
@@ -84,7 +90,7 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
 
     if covered.get("claims") != total - new:
         log.info("Building the summary from all %d claims", total)
-        mark_summary_stale(warehouse)
+        drop_summary(warehouse)
     elif new:
         log.info("Merging %d new claims into the summary", new)
         claims = claims.where(is_new)

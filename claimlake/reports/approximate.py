@@ -28,7 +28,7 @@ def approx_claim_percentiles(
     return (
         describe_claims(book, ["incident_state", "total_claim_amount"])
         .groupBy("incident_state")
-        .agg(F.expr("count(*) AS total_claims"), amounts.alias("claim_amount"))
+        .agg(F.count("*").alias("total_claims"), amounts.alias("claim_amount"))
         .withColumn("percentile", F.lit(list(percents)))
         .selectExpr(
             "incident_state", "total_claims", "inline(arrays_zip(percentile, claim_amount))"
@@ -48,13 +48,13 @@ def approx_distinct_policies(spark: SparkSession, source: Source) -> DataFrame:
         describe_claims(book, ["claim_month", "policy_number"])
         .groupBy("claim_month")
         .agg(
-            F.expr("count(*) AS claims"),
+            F.count("*").alias("claims"),
             F.expr(f"hll_sketch_agg(policy_number, {_HLL_BITS}) AS policies"),
         )
         .selectExpr("claims", "policies", f"explode({periods}) AS period_label")
         .groupBy("period_label")
         .agg(
-            F.expr("sum(claims) AS total_claims"),
+            F.sum("claims").alias("total_claims"),
             F.expr("hll_sketch_estimate(hll_union_agg(policies)) AS approx_policies"),
         )
     )

@@ -42,13 +42,20 @@ DETAIL_COLUMNS = (
 
 
 def claim_details(spark: SparkSession, source: Source, limit: int | None = None) -> DataFrame:
-    """All five tables flattened into one row per claim and vehicle of its policy."""
+    """All five tables flattened into one row per claim and vehicle of its policy.
+
+    It gives a claim handler everything about a claim in one place. A claim without its incident,
+    policy, customer or any vehicle is left out.
+    """
     rows = describe_claims(open_book(spark, source), ["claim_id", *DETAIL_COLUMNS])
     return _head(rows, limit, "claim_id")
 
 
 def claims_in_incident_state(spark: SparkSession, source: Source, state: str = "OH") -> DataFrame:
-    """The claims of the incidents that happened in one state, with their policy and customer."""
+    """The claims of the incidents that happened in one state, with their policy and customer.
+
+    It is the case list of a regional office. Where the policy was underwritten plays no part.
+    """
     columns = ["claim_id", "customer_id", "policy_number", "incident_date", "total_claim_amount"]
     return describe_claims(open_book(spark, source), columns, {"incident_state": [state]})
 
@@ -63,7 +70,10 @@ def incidents_without_claims(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def policies_with_fraud(spark: SparkSession, source: Source, limit: int | None = None) -> DataFrame:
-    """Each policy that has at least one claim flagged as fraud, once."""
+    """Each policy that has at least one claim flagged as fraud, once.
+
+    These are the policies to review before they are renewed.
+    """
     book = open_book(spark, source)
     flagged = book.claims.where("fraud_reported").select("policy_number").distinct()
     policies = book.policies.join(flagged, "policy_number", "left_semi").select(*POLICIES.columns)
@@ -73,14 +83,17 @@ def policies_with_fraud(spark: SparkSession, source: Source, limit: int | None =
 def above_occupation_average(
     spark: SparkSession, source: Source, limit: int | None = None
 ) -> DataFrame:
-    """The claims that exceed the rounded mean claim of their policyholder's occupation."""
+    """The claims that exceed the rounded mean claim of their policyholder's occupation.
+
+    Comparing a claim with its peers brings out those that are large for their kind of customer.
+    """
     columns = ["claim_id", "customer_id", "insured_occupation", "total_claim_amount"]
     claims = materialize(describe_claims(open_book(spark, source), columns))
     means = (
         claims.groupBy("insured_occupation")
         .agg(
-            F.expr("count(*) AS total_claims"),
-            F.expr("sum(total_claim_amount) AS total_claim_amount"),
+            F.count("*").alias("total_claims"),
+            F.sum("total_claim_amount").alias("total_claim_amount"),
         )
         .selectExpr("insured_occupation", f"{AVG_CLAIM} AS avg_amount_in_occupation")
     )
@@ -93,7 +106,10 @@ def above_occupation_average(
 
 
 def claims_above_median(spark: SparkSession, source: Source, limit: int | None = None) -> DataFrame:
-    """The claims that exceed the exact, interpolated median amount."""
+    """The claims that exceed the exact, interpolated median amount.
+
+    This is the dearer half of the book. Unlike the mean, the median ignores a few huge claims.
+    """
     claims = open_book(spark, source).claims
     (median,) = exact_percentiles(claims, "total_claim_amount", [50])
     above = (
@@ -107,14 +123,20 @@ def claims_above_median(spark: SparkSession, source: Source, limit: int | None =
 def rank_claims_in_state(
     spark: SparkSession, source: Source, limit: int | None = None
 ) -> DataFrame:
-    """Every claim's rank by amount within the state of its incident. Ties share a rank."""
+    """Every claim's rank by amount within the state of its incident. Ties share a rank.
+
+    It gives each state its largest cases, however they compare with those of other states.
+    """
     claims = _amounts_with(open_book(spark, source), "incident_state")
     ranked = rank_within(claims, "incident_state", "total_claim_amount", "rank_in_state")
     return _head(ranked, limit, "incident_state", "rank_in_state", "claim_id")
 
 
 def running_claim_total(spark: SparkSession, source: Source, limit: int | None = None) -> DataFrame:
-    """The cumulative cost of the whole book, claim by claim in order of incident date."""
+    """The cumulative cost of the whole book, claim by claim in order of incident date.
+
+    It shows with which claim the losses passed any given budget. Claims of one day go by their id.
+    """
     order = ["incident_date", "claim_id"]
     claims = _head(_amounts_with(open_book(spark, source), "incident_date"), limit, *order)
     return running_total(claims, order, "total_claim_amount", "running_total_claim_amount")
@@ -129,7 +151,10 @@ def with_premium_quartile(policies: DataFrame, tiles: int = 4) -> DataFrame:
 def premium_quartiles(
     spark: SparkSession, source: Source, tiles: int = 4, limit: int | None = None
 ) -> DataFrame:
-    """All policies, cut by annual premium into groups whose sizes differ by one at most."""
+    """All policies, cut by annual premium into groups whose sizes differ by one at most.
+
+    Pricing is compared across these groups. Equal premiums can fall on both sides of a cut.
+    """
     policies = open_book(spark, source).policies.select("policy_number", "policy_annual_premium")
     dearest_first = [F.desc("policy_annual_premium"), F.desc("policy_number")]
     return _head(with_premium_quartile(policies, tiles), limit, *dearest_first)

@@ -27,13 +27,17 @@ CLAIM_TIERS = ("Low", "Medium", "High")
 def portfolio_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Count, mean amount, fraud rate and approval rate of all claims, in one row.
 
-    Approval reads the stored status, even where that disagrees with the fraud flag.
+    These are the four figures that the book is steered by. Approval reads the stored status, even
+    where that disagrees with the fraud flag.
     """
     return tally_claims(open_book(spark, source)).selectExpr(*HEADLINE_KPIS)
 
 
 def claims_by_severity(spark: SparkSession, source: Source) -> DataFrame:
-    """Volume and cost per incident severity, the costliest first."""
+    """Volume and cost per incident severity, the costliest first.
+
+    It shows whether the money goes to many light incidents or to a few severe ones.
+    """
     return (
         tally_claims(open_book(spark, source), ["incident_severity"])
         .selectExpr(
@@ -47,13 +51,20 @@ def claims_by_severity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fraud_by_policy_state(spark: SparkSession, source: Source) -> DataFrame:
-    """The fraud rate per state in which the policy was underwritten, the highest first."""
+    """The fraud rate per state in which the policy was underwritten, the highest first.
+
+    It shows where fraud is let in, as opposed to where incidents happen. Every claim of a policy
+    counts, whatever its status.
+    """
     states = tally_claims(open_book(spark, source), ["policy_state"])
     return states.selectExpr("policy_state", *FRAUD_KPIS).orderBy(F.desc("fraud_rate_pct"))
 
 
 def states_above_overall_fraud(spark: SparkSession, source: Source) -> DataFrame:
-    """Underwriting states whose unrounded fraud rate is above the pooled rate of all states."""
+    """Underwriting states whose unrounded fraud rate is above the pooled rate of all states.
+
+    These are the states to look into first. Pooling keeps a small state from moving the bar.
+    """
     return (
         tally_claims(open_book(spark, source), ["policy_state"])
         .selectExpr(
@@ -74,7 +85,8 @@ def states_above_overall_fraud(spark: SparkSession, source: Source) -> DataFrame
 def coverage_tier_summary(spark: SparkSession, source: Source, more_than: int = 50) -> DataFrame:
     """Mean premium and mean claim of the coverage tiers with over ``more_than`` claims.
 
-    Both ``policy_count`` and the mean premium weigh a policy once for each of its claims.
+    It shows whether dearer cover brings dearer claims; smaller tiers are too noisy to say. Both
+    ``policy_count`` and the mean premium weigh a policy once for each of its claims.
     """
     book = open_book(spark, source)
     policies = tally_claims(book, ["policy_number"]).join(book.policies, "policy_number")
@@ -97,7 +109,8 @@ def costliest_vehicle_models(
 ) -> DataFrame:
     """The models with the highest mean claim, among those with ``at_least`` claims.
 
-    Claims name no vehicle, so each counts once for every vehicle on its policy.
+    They are candidates for repricing. Ties go by make and model. Claims name no vehicle, so each
+    counts once for every vehicle on its policy.
     """
     book = open_book(spark, source)
     model = ["auto_make", "auto_model"]
@@ -115,7 +128,10 @@ def costliest_vehicle_models(
 def claim_tier_distribution(
     spark: SparkSession, source: Source, edges: Sequence[int] = (5_000, 30_000)
 ) -> DataFrame:
-    """Count, mean and share of low, medium and high claims. The ``edges`` start the upper two."""
+    """Count, mean and share of low, medium and high claims. The ``edges`` start the upper two.
+
+    It shows how much of the workload is small enough for fast-track handling.
+    """
     tier = F.expr(band("total_claim_amount", edges, CLAIM_TIERS))
     claims = with_tallies(open_book(spark, source).claims).withColumn("claim_tier", tier)
     return (

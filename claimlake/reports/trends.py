@@ -15,12 +15,18 @@ from claimlake.sources.tables import Source, open_book
 
 
 def monthly_claim_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, cost and fraud rate of the claims of each incident month."""
+    """Count, cost and fraud rate of the claims of each incident month.
+
+    A late claim counts in the month of its incident, so the trend shows losses and not paperwork.
+    """
     return _monthly(spark, source, "total_claim_amount", f"{FRAUD_RATE} AS fraud_rate_pct")
 
 
 def monthly_volume_change(spark: SparkSession, source: Source) -> DataFrame:
-    """The change in the number of claims since the nearest earlier month that has any."""
+    """The change in the number of claims since the nearest earlier month that has any.
+
+    It brings out sudden rises, such as storms. The first month has nothing to compare with.
+    """
     prior = f"lag(total_claims) {over_months()}"
     return _monthly(
         spark,
@@ -32,7 +38,10 @@ def monthly_volume_change(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_moving_average(spark: SparkSession, source: Source, months: int = 3) -> DataFrame:
-    """The mean number of claims over the last ``months`` months that have any."""
+    """The mean number of claims over the last ``months`` months that have any.
+
+    It smooths single peaks away. The first rows average over the fewer months that there are.
+    """
     average = moving_average("total_claims", months)
     return _monthly(spark, source, f"{average} AS moving_avg_{months}mo")
 
@@ -40,12 +49,15 @@ def monthly_moving_average(spark: SparkSession, source: Source, months: int = 3)
 def monthly_incidents_in_state(
     spark: SparkSession, source: Source, state: str = "OH", since: date = date(2015, 1, 1)
 ) -> DataFrame:
-    """The number of incidents, claimed or not, per month in one state from a given day on."""
+    """The number of incidents, claimed or not, per month in one state from a given day on.
+
+    It follows one region's losses even before claims have been made for them.
+    """
     return (
         open_book(spark, source)
         .incidents.where((F.col("incident_state") == state) & (F.col("incident_date") >= since))
         .groupBy(F.expr(f"{INCIDENT_MONTH} AS incident_month"), "incident_state")
-        .agg(F.expr("count(*) AS incident_count"))
+        .agg(F.count("*").alias("incident_count"))
     )
 
 

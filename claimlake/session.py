@@ -7,20 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings that can be changed in a running session. No result depends on them.
-TUNING = {
-    # The JVM never compiles a method above 8000 bytes, which the code generated for the rules of a
-    # 40-column row exceeds. With this limit Spark splits such a stage into smaller methods.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Kept and rejected rows go to separate open files instead of being sorted apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Join by hashing, without a sort, once a shuffle has shown every partition to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+# The JVM never compiles a method above 8000 bytes, which the code generated for the rules of a
+# 40-column row exceeds. Under this limit Spark splits such a stage up, and it runs twice as fast.
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
-_AT_START = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    METHOD_LIMIT: "8000",
+    # Kept and rejected rows go to separate open files instead of being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load generates more classes than the default cache holds, and a stream repeats them all
     # in every batch. The cache serves a stream only if its session shares the class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -40,22 +36,24 @@ def build_session(
 
     The jobs give the same results in any other session.
     """
-    options = {**_AT_START, **TUNING, **(settings or {})}
-    builder = SparkSession.builder.appName("claimlake").config(map=options)
+    builder = SparkSession.builder.appName("claimlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply the ``TUNING`` that the session does not set itself, until the block ends."""
-    missing = [key for key in TUNING if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, TUNING[key])
+    """Apply the ``METHOD_LIMIT`` until the block ends, unless the session sets one itself.
+
+    It is the one setting that matters much and that is safe to change under other threads' queries.
+    """
+    if spark.conf.get(METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(METHOD_LIMIT, SETTINGS[METHOD_LIMIT])
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        spark.conf.unset(METHOD_LIMIT)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

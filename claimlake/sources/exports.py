@@ -139,11 +139,11 @@ def file_shapes(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"{_IS_DATA} AS is_data", f"{split_cells('line_text')} AS cells")
         .groupBy("source_file", "column_count")
         .agg(
-            F.expr("count_if(is_data) AS data_lines"),
+            F.count_if("is_data").alias("data_lines"),
             F.expr(f"count_if(is_data AND ({_IS_MALFORMED})) AS malformed_lines"),
             F.expr("count_if(is_data AND array_size(cells) < column_count) AS short_lines"),
-            F.expr("bool_or(has_export_column) AS has_export_column"),
-            F.expr("bool_or(standard_order) AS standard_order"),
+            F.bool_or("has_export_column").alias("has_export_column"),
+            F.bool_or("standard_order").alias("standard_order"),
         )
     )
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.errors import MissingTableError
 from claimlake.schema import TABLES, Layout
 from claimlake.sources.book import Book
 from claimlake.sources.filesystem import Location
@@ -45,8 +46,12 @@ def open_or_clone(
     source, clone = Warehouse(spark, folder), Warehouse(spark, target)
     lacking = [layout for layout in layouts if not clone.has(layout.name)]
     for layout in lacking:
-        published = source.has(layout.name)
-        paths = source.paths(layout.name) if published else [table_path(folder, layout)]
+        if source.has(layout.name):
+            paths = source.paths(layout.name)
+        elif Location(spark, table_path(folder, layout)).exists():
+            paths = [table_path(folder, layout)]
+        else:
+            raise MissingTableError(f"There is no table {layout.name} in {folder}")
         folders = [Location(spark, path).qualified() for path in paths]
         clone.attach(layout.name, Files(columns=layout.types, folders=folders))
     if lacking:

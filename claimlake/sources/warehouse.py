@@ -19,7 +19,7 @@ from typing import Any, NotRequired, TypedDict, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from claimlake.errors import ConcurrentPublishError
+from claimlake.errors import ConcurrentPublishError, MissingTableError
 from claimlake.schema import Layout, as_ddl
 from claimlake.session import tuned
 from claimlake.sources.book import Book, no_rows
@@ -94,15 +94,13 @@ class Warehouse:
     def book(self) -> Book:
         """The five tables as they stand now, unaffected by later changes."""
         tables = dict(self._tables)
-        return Book(lambda table: self.read_files(tables[table.name]))
+        return Book(lambda table: self._read_from(tables, table.name))
 
     def has(self, name: str) -> bool:
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            raise KeyError(f"No table {name} in {self.root}")
-        return self.read_files(self._tables[name])
+        return self._read_from(self._tables, name)
 
     def read_files(self, files: Files) -> DataFrame:
         ddl = as_ddl(files["columns"])
@@ -191,13 +189,20 @@ class Warehouse:
         """
         if self.finished:
             return
-        self._save_progress()
+        if not self.steps:
+            # After a crash, this entry tells which release to look for the job's name in.
+            self._save_progress()
         self._releases.add({"job": self.job, "tables": self._tables})
         self.finished = self.job is not None
         for folder, child in self._unattached.values():
             folder.remove_child(child)
         self._unattached.clear()
 
+    def _read_from(self, tables: dict[str, Files], name: str) -> DataFrame:
+        if name not in tables:
+            raise MissingTableError(f"No table {name} has been published in {self.root}")
+        return self.read_files(tables[name])
+
     def _resolve(self, files: Files) -> list[str]:
         """Own folders are listed relative to the root, so that a warehouse can be moved."""
         return [
@@ -217,7 +222,8 @@ class Warehouse:
 
     def _resume(self, progress: dict[str, Any]) -> None:
         """Pick up saved progress. It is void if another job has published in the meantime."""
-        if progress["base"] == self.release:
+        if progress["base"] < self.release:
+            self.finished = self._releases.read(progress["base"] + 1)["job"] == self.job
+            self.steps = progress["steps"] if self.finished else {}
+        elif progress["steps"]:
             self.steps, self._tables = progress["steps"], progress["tables"]
-        elif self._releases.read(progress["base"] + 1)["job"] == self.job:
-            self.steps, self.finished = progress["steps"], True

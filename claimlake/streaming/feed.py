@@ -45,7 +45,7 @@ def _add_to_report(warehouse: Warehouse, batch: DataFrame) -> None:
     """Every row counts as a duplicate, and each number new to its file takes one of those back."""
     per_policy = materialize(
         batch.groupBy("source_file", "policy_number").agg(
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             *(F.expr(f"count_if({metric}) AS {metric}") for metric in ROW_METRICS),
         )
     )

@@ -62,6 +62,7 @@ QUERIES = {
     checks.check_type_bounds: intake_sql.OVERSIZED_VALUE_COUNTS,
     checks.check_unique_keys: intake_sql.REPEATED_KEYS,
     checks.check_foreign_keys: intake_sql.ORPHANS,
+    checks.audit_warehouse: intake_sql.WAREHOUSE_VIOLATIONS,
     checks.count_orphan_claims: intake_sql.ORPHAN_CLAIM_COUNT,
     checks.reconcile_row_counts: intake_sql.ROW_COUNT_CHECKS,
     checks.validate_load: intake_sql.LOAD_CHECKS,

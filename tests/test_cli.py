@@ -22,11 +22,12 @@ def export(tmp_path):
 
 
 def test_a_file_is_loaded_summarised_and_reported_on(spark, export, target, capsys):
-    assert main(["load", target, export, "--reset"]) == 0
+    assert main(["load", target, export, "--reset", "--load-id", "first"]) == 0
+    assert main(["load", target, "no longer there.csv", "--load-id", "first"]) == 0
     assert main(["summarise", target]) == 0
     assert main(["report", target, "fraud_by_policy_state"]) == 0
     printed = capsys.readouterr().out
-    assert "Loaded 2 rows and set 1 aside" in printed
+    assert printed.count("Loaded 2 rows and set 1 aside") == 2
     assert "|OH|2|1|50.00|" in printed.replace(" ", "")
     assert values_of(Warehouse(spark, target).read(SUMMARY.name), "total_claims") == [2]
 
@@ -38,6 +39,15 @@ def test_a_failed_check_gives_exit_status_1(tmp_path, caplog):
     assert "incident_id has no parent" in caplog.text
 
 
+def test_plain_tables_can_be_changed_once_they_are_adopted(tmp_path, target, capsys, caplog):
+    for layout in TABLES:
+        write_table(tmp_path, layout, [stored(1, claim_status="Denied")])
+    assert main(["repair", target]) == 1
+    assert "No table fact_claims" in caplog.text
+    assert main(["adopt", target, str(tmp_path)]) == main(["repair", target]) == 0
+    assert "Repaired 1 claims" in capsys.readouterr().out
+
+
 def test_a_stream_works_off_what_has_landed(spark, tmp_path, target):
     write_table(tmp_path / "landing" / f"{FEED.name}.parquet", FEED, [delivered(1, 1, age=7)])
     assert main(["stream", target, str(tmp_path / "landing"), "quality"]) == 0

@@ -147,7 +147,7 @@ def test_a_single_offender_stops_an_all_or_nothing_append(spark, filled):
 def test_the_audit_counts_every_kind_of_violation(spark):
     sound = book_of(spark, [stored(1), stored(2, age=7, auto_make=None, policy_state="Ohio")])
     claims = book_of(spark, [stored(1), stored(1, incident_id=8), stored(2, incident_id=8)]).claims
-    assert rows_of(count_violations(sound.with_claims(claims)).where("violations > 0")) == [
+    assert rows_of(count_violations(sound.with_claims(claims))) == [
         ("claim_id repeats", 1),
         ("dim_customers: age fails its check", 1),
         ("dim_policies: policy_state does not fit", 1),

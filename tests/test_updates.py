@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from claimlake.plans.summary import SUMMARY, ensure_summary, refresh_summary
+from claimlake.plans.summary import SUMMARY, add_to_summary, ensure_summary, refresh_summary
 from claimlake.plans.updates import merge_policies, repair_statuses
 from claimlake.schema import CLAIMS, FEED, POLICIES, TABLES
 from claimlake.sources.tables import open_or_clone
@@ -99,6 +99,13 @@ def test_a_backdated_load_still_reaches_the_summary(warehouse):
     assert stored_summary(warehouse, "total_claims") == [(JANUARY, 3), (MARCH, 1)]
 
 
+def test_claims_that_stream_in_after_a_repair_are_added_to_the_earlier_ones(spark, warehouse):
+    refresh_summary(warehouse)
+    repair_statuses(warehouse)
+    add_to_summary(warehouse, warehouse.book.with_claims(table(spark, CLAIMS, [UNCLAIMED])))
+    assert stored_summary(warehouse, "total_claims") == [(JANUARY, 3), (MARCH, 1)]
+
+
 def test_a_repair_reaches_the_summary_at_its_next_refresh(warehouse):
     add_claims(warehouse, stored(4, claim_status="Denied"))
     refresh_summary(warehouse)

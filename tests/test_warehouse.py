@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from claimlake.errors import ConcurrentPublishError
 from claimlake.schema import CLAIMS
-from claimlake.session import TUNING, tuned
+from claimlake.session import METHOD_LIMIT, tuned
 from claimlake.sources import scratch
+from claimlake.sources.filesystem import Location
 from claimlake.sources.scratch import scratch_folder, scratch_root, scratch_scope
 from claimlake.sources.tables import open_book, open_or_clone
 from claimlake.sources.warehouse import Warehouse
@@ -84,6 +85,24 @@ def test_a_named_job_does_each_step_once_and_publishes_once(spark, target):
     assert Warehouse(spark, target).release == 2
 
 
+def test_a_job_that_dies_while_publishing_starts_again_from_the_release(spark, target):
+    def attempt():
+        warehouse = Warehouse(spark, target, job="batch-1")
+        warehouse.append("table", numbers(spark, 1))
+        warehouse.publish()
+
+    def crash_on_the_release(location, content, create=Location.create_text):
+        if "/releases/" in location.qualified():
+            raise OSError("made-up crash")
+        return create(location, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Location, "create_text", crash_on_the_release)
+        attempt()
+    attempt()
+    assert values_of(Warehouse(spark, target).read("table"), "n") == [1]
+
+
 def test_progress_is_void_once_another_job_has_published(spark, target):
     Warehouse(spark, target, job="nightly").once("count", lambda: 1)
     Warehouse(spark, target).publish()
@@ -132,9 +151,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 
 def test_tuning_respects_and_restores_the_settings_of_the_session(spark):
-    chosen, unset = "spark.sql.codegen.hugeMethodLimit", "spark.sql.maxConcurrentOutputFileWriters"
-    with settings(spark, {chosen: "9000", unset: "0"}):
-        spark.conf.unset(unset)
+    with settings(spark, {METHOD_LIMIT: "9000"}):
+        with tuned(spark):
+            assert spark.conf.get(METHOD_LIMIT) == "9000"
+        spark.conf.unset(METHOD_LIMIT)
         with tuned(spark):
-            assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("9000", TUNING[unset])
-        assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("9000", None)
+            assert spark.conf.get(METHOD_LIMIT) == "8000"
+        assert spark.conf.get(METHOD_LIMIT, None) is None
