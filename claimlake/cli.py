@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.errors import DataQualityError, JobError
 from claimlake.intake.checks import audit_warehouse
+from claimlake.plans.compaction import compact_tables
 from claimlake.plans.database_export import write_jdbc
 from claimlake.plans.feed_load import DeliveryLoad, FeedLoad
 from claimlake.plans.file_load import load_exports, stage_exports
@@ -90,6 +91,11 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     print("Every rule holds")
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the five tables into few, well-sorted files."""
+    compact_tables(Warehouse(spark, args.warehouse))
+
+
 def summarise(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored monthly KPI summary up to date."""
     refresh_summary(Warehouse(spark, args.warehouse))
@@ -183,7 +189,7 @@ def _parser() -> ArgumentParser:
     command(stage, csv=csv)
     load_command(load_staged)
     command(upsert, feed=feed)
-    for job in (repair, audit, summarise, analyse, dashboard):
+    for job in (repair, audit, compact, summarise, analyse, dashboard):
         command(job)
 
     options = command(report)

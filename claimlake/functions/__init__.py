@@ -1,4 +1,6 @@
 """Row-level expressions, written as Spark SQL text.
 
-Text serves both ``selectExpr`` and the bodies of the SQL routines, so each formula exists once.
+Text serves both ``selectExpr`` and the bodies of the SQL routines, so each formula exists once. It
+also reaches the JVM in one call, where every operator on a ``Column`` takes several. Any text value
+goes through ``literals``, which quotes it.
 """

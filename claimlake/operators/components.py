@@ -64,17 +64,20 @@ def _merge_nearby_leaders(followers: DataFrame) -> DataFrame:
     that it has in different tasks. So no component changes, and the long tail of steps is cut off.
     """
 
+    # Being nested, this is sent to the tasks whole, so executors need not have the package.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_IN_MEMORY)):
-            pairs = pa.Table.from_batches(held)
-            leaders, leader = np.unique(pairs["leader"].to_numpy(), return_inverse=True)
-            members, first_row, member = np.unique(
-                pairs["member"].to_numpy(), return_index=True, return_inverse=True
+            rows = pa.Table.from_batches(held)
+            leaders, leader_of_row = np.unique(rows["leader"].to_numpy(), return_inverse=True)
+            members, first_row, member_of_row = np.unique(
+                rows["member"].to_numpy(), return_index=True, return_inverse=True
             )
-            first_leader = leader[first_row]
+            # Union-find on arrays: each row links its leader to the first leader of its member.
+            first_leader = leader_of_row[first_row]
+            links = np.stack([leader_of_row, first_leader[member_of_row]])
             root = np.arange(len(leaders))
-            while ((one := root[leader]) != (other := root[first_leader[member]])).any():
-                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while (root[links[0]] != root[links[1]]).any():
+                np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
                 while (root != root[root]).any():
                     root = root[root]
             yield pa.record_batch({"member": members, "leader": leaders[root[first_leader]]})

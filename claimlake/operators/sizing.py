@@ -22,14 +22,20 @@ def is_broadcast_by_default(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def useful_tasks(*inputs: DataFrame) -> int:
+    """How many tasks the inputs can keep busy. More than there are cores only if they are large."""
+    cores = inputs[0].sparkSession.sparkContext.defaultParallelism
+    size = sum(map(estimated_bytes, inputs))
+    return max(1, min(cores, size // _MIN_BYTES_PER_TASK), size // _AMPLE_BYTES_PER_CORE)
+
+
 def spread(rows: DataFrame, *row_id: str) -> DataFrame:
     """Share an input of a few files among the cores, ahead of costly work on each of its rows.
 
     A row group is read by a single task, so a day's delivery would leave most cores idle. A large
     input is never shuffled. A later join on the unique columns ``row_id`` can reuse the shuffle.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if size >= cores * _AMPLE_BYTES_PER_CORE or tasks < 2 * max(1, len(rows.inputFiles())):
+    tasks, cores = useful_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if tasks > cores or tasks < 2 * max(1, len(rows.inputFiles())):
         return rows
     return rows.repartition(tasks, *row_id)

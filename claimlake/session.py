@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -41,19 +42,28 @@ def build_session(
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends. A stream started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
     """Apply the ``METHOD_LIMIT`` until the block ends, unless the session sets one itself.
 
     It is the one setting that matters much and that is safe to change under other threads' queries.
     """
-    if spark.conf.get(METHOD_LIMIT, None) is not None:
-        yield
-        return
-    spark.conf.set(METHOD_LIMIT, SETTINGS[METHOD_LIMIT])
-    try:
-        yield
-    finally:
-        spark.conf.unset(METHOD_LIMIT)
+    is_set = spark.conf.get(METHOD_LIMIT, None) is not None
+    return overriding(spark, {} if is_set else {METHOD_LIMIT: SETTINGS[METHOD_LIMIT]})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.operators.modelling import flatten
 from claimlake.operators.reconciling import require_reconciled, same_size
+from claimlake.operators.sizing import useful_tasks
 from claimlake.plans.summary import SUMMARY
 from claimlake.schema import CLAIMS, FEED, INCIDENTS, KEY_COLUMNS, Layout
+from claimlake.session import overriding, shuffle_partitions
 from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import open_book, read_table, table_path
 from claimlake.sources.warehouse import Warehouse
@@ -33,6 +36,9 @@ DEFAULT_WAVES = 3
 _LOAD_TIME = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', created_at)"
 _ARRIVAL = {FEED: "feed_position", INCIDENTS: _LOAD_TIME, CLAIMS: _LOAD_TIME}
 
+# Replays in different threads must not restore each other's settings.
+_STARTING = Lock()
+
 
 def replay(
     spark: SparkSession,
@@ -44,11 +50,15 @@ def replay(
 ) -> StreamingQuery:
     """Deliver tables wave by wave to a job that takes a stream of each. Returns its last run."""
     landings = [table_path(_landing(target), layout) for layout in layouts]
-    deliveries = [_in_waves(read_table(spark, folder, t), _ARRIVAL[t], waves) for t in layouts]
+    history = {layout: read_table(spark, folder, layout) for layout in layouts}
+    deliveries = [_in_waves(rows, _ARRIVAL[layout], waves) for layout, rows in history.items()]
+    # Every partition of streaming state costs a commit per batch, and Spark never merges them.
+    partitions = min(max(2, useful_tasks(*history.values())), shuffle_partitions(spark))
     for number, wave in enumerate(zip(*deliveries)):
         for rows, landing in zip(wave, landings):
             rows.write.mode("append" if number else "errorifexists").parquet(landing)
-        query = start(*(read_arrivals(spark, *source) for source in zip(landings, layouts)))
+        with _STARTING, overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = start(*(read_arrivals(spark, *source) for source in zip(landings, layouts)))
         query.awaitTermination()
     return query
 

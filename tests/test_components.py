@@ -5,7 +5,8 @@ from collections import defaultdict
 from itertools import pairwise
 
 from claimlake.operators.components import connected_components
-from tests.support import AS_IF_LARGE, frame, settings
+from claimlake.session import overriding
+from tests.support import AS_IF_LARGE, frame
 
 
 def grouped(pairs):
@@ -36,7 +37,7 @@ def test_chains_hubs_and_odd_rows_across_many_tasks(spark):
         *[(7_000, "alone"), (7_000, "alone"), (7_001, None), (7_002, None), (None, "alone")],
     ]
     rows = frame(spark, "id bigint, place string", memberships)
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         found = connected_components(rows, "id", ["place"]).collect()
     assert len(found) == len(dict(found))
     assert set(map(frozenset, grouped(found))) == brute_force(memberships)

@@ -12,10 +12,11 @@ from claimlake.operators.screening import REPEATED
 from claimlake.plans.file_load import REJECTED_LINES, FileLoad, load_exports, stage_exports
 from claimlake.plans.loading import LoadOptions
 from claimlake.schema import FLAT_COLUMNS, KEY_COLUMNS, STAGING, TABLES
+from claimlake.session import overriding
 from claimlake.sources.exports import MALFORMED, read_lines
 from claimlake.sources.warehouse import Warehouse
 from tests.records import data_line, header_line
-from tests.support import rows_of, settings, values_of
+from tests.support import rows_of, values_of
 
 LOAD_TIME = datetime(2018, 3, 4, 5, 6)
 BACKWARDS = FLAT_COLUMNS[::-1]
@@ -122,7 +123,7 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path):
     lines = [f"line {number}" for number in range(1, 2001)]
     (tmp_path / "large.csv").write_text("\n".join(lines))
     (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(b"line 1\nline 2\n"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         found = by_file_name(read_lines(spark, str(tmp_path)), "line_text")
     assert found == [
         *(("large.csv", number, line) for number, line in enumerate(lines, 1)),

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import joins
 from claimlake.operators.joins import fan_out_join, find_hot_keys, lookup_join, salted_join
-from tests.support import AS_IF_LARGE, final_plan, frame, rows_of, settings, values_of
+from claimlake.session import overriding
+from tests.support import AS_IF_LARGE, final_plan, frame, rows_of, values_of
 
 
 @pytest.fixture(autouse=True)
 def _as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         yield
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from claimlake.operators.ordering import number_rows, rank_within, running_total
 from claimlake.operators.quantiles import OrderStatistics, exact_percentiles, with_tiles
-from tests.support import AS_IF_LARGE, frame, rows_of, settings, values_of
+from claimlake.session import overriding
+from tests.support import AS_IF_LARGE, frame, rows_of, values_of
 
 _random = random.Random(7)
 
@@ -25,7 +26,7 @@ ROWS = [
 
 @pytest.fixture(params=[1, 13], ids="{} input partitions".format)
 def rows(spark, request):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         yield frame(spark, "id bigint, label string, score bigint", ROWS).repartition(request.param)
 
 
@@ -51,7 +52,7 @@ def test_ranks_hold_across_ties_that_span_tasks(rows):
 
 
 def test_one_huge_tie_is_numbered_by_many_tasks(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         tied = spark.range(4000, numPartitions=16).selectExpr("1 AS score")
         numbered = number_rows(tied, ["score"], "number")
     assert values_of(numbered, "number") == list(range(1, 4001))

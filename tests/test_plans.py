@@ -9,14 +9,15 @@ from claimlake.dashboard import cube, details, fraud, overview
 from claimlake.intake import checks, cleaned, modelled
 from claimlake.operators import sizing
 from claimlake.reports import listings, portfolio, routines, trends
+from claimlake.session import overriding
 from claimlake.sources.catalog import save_bucketed
 from claimlake.sources.tables import open_book
-from tests.support import AS_IF_LARGE, final_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, final_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
 def _as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         yield
 
 
@@ -79,7 +80,7 @@ def test_a_hot_incident_is_salted_unless_the_incidents_are_broadcast(spark, smal
     salted = portfolio.claims_by_severity(spark, skewed)
     assert "hashpartitioning(incident_id, _salt" in final_plan(salted)
     assert "_salt" not in final_plan(portfolio.claims_by_severity(spark, book))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         broadcast = portfolio.claims_by_severity(spark, skewed)
         assert "_salt" not in final_plan(broadcast)
     assert rows_of(salted) == rows_of(broadcast)

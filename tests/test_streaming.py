@@ -11,13 +11,14 @@ from claimlake.operators.screening import ALREADY_STORED
 from claimlake.plans.feed_load import FeedLoad
 from claimlake.plans.summary import SUMMARY
 from claimlake.schema import CLAIMS, FEED, INCIDENTS
+from claimlake.session import overriding
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.batches import read_arrivals, start_job
 from claimlake.streaming.feed import QUALITY_REPORT, start_feed_load, start_quality_report
 from claimlake.streaming.kpis import WATCH_LIST, start_fraud_watch, start_monthly_kpis
 from claimlake.streaming.unclaimed import UNCLAIMED, close_unclaimed_watch, start_unclaimed_watch
 from tests.records import delivered, stored
-from tests.support import rows_of, settings, table, to_arrow, values_of
+from tests.support import rows_of, table, to_arrow, values_of
 
 
 class Landing:
@@ -38,7 +39,7 @@ class Landing:
 
 @pytest.fixture(autouse=True)
 def _few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -146,7 +147,7 @@ def test_incidents_wait_for_a_slow_claim_stream_and_are_reported_once(spark, tmp
     incidents, claims = Landing(spark, tmp_path, INCIDENTS), Landing(spark, tmp_path, CLAIMS)
 
     def run():
-        with settings(spark, zone):
+        with overriding(spark, zone):
             start_unclaimed_watch(incidents.stream, claims.stream, target).awaitTermination()
         return values_of(Warehouse(spark, target).read(UNCLAIMED), "incident_id")
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from claimlake.plans.compaction import compact_tables
 from claimlake.plans.summary import SUMMARY, add_to_summary, ensure_summary, refresh_summary
 from claimlake.plans.updates import merge_policies, repair_statuses
 from claimlake.schema import CLAIMS, FEED, POLICIES, TABLES
@@ -79,6 +80,16 @@ def test_a_merge_applies_the_latest_valid_terms_and_keeps_keys(spark, warehouse)
     assert warehouse.release == release
 
 
+def test_compaction_merges_folders_and_changes_no_row(warehouse):
+    add_claims(warehouse, stored(0))
+    warehouse.record_facts(CLAIMS.name, row_count=4, last_key=3)
+    before = rows_of(warehouse.book.claims)
+    compact_tables(warehouse, [CLAIMS])
+    assert len(warehouse.paths(CLAIMS.name)) == 1
+    assert [tuple(row) for row in warehouse.book.claims.collect()] == before
+    assert warehouse.facts(CLAIMS.name) == {"row_count": 4, "last_key": 3}
+
+
 def test_an_existing_summary_stands_until_it_is_refreshed(warehouse):
     assert values_of(ensure_summary(warehouse), "total_claims") == [3]
     late = {"created_at": datetime(2016, 6, 1), **amounts(3000)}

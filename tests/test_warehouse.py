@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from claimlake.errors import ConcurrentPublishError
 from claimlake.schema import CLAIMS
-from claimlake.session import METHOD_LIMIT, tuned
+from claimlake.session import METHOD_LIMIT, overriding, tuned
 from claimlake.sources import scratch
 from claimlake.sources.filesystem import Location
 from claimlake.sources.scratch import scratch_folder, scratch_root, scratch_scope
 from claimlake.sources.tables import open_book, open_or_clone
 from claimlake.sources.warehouse import Warehouse
 from tests.records import stored
-from tests.support import frame, settings, table, values_of, write_table
+from tests.support import frame, table, values_of, write_table
 
 
 def numbers(spark, *values):
@@ -151,7 +151,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 
 def test_tuning_respects_and_restores_the_settings_of_the_session(spark):
-    with settings(spark, {METHOD_LIMIT: "9000"}):
+    with overriding(spark, {METHOD_LIMIT: "9000"}):
         with tuned(spark):
             assert spark.conf.get(METHOD_LIMIT) == "9000"
         spark.conf.unset(METHOD_LIMIT)
