@@ -178,6 +178,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--reset", action="store_true", help="recreate the tables first")
         options.add_argument("--strict", action="store_true", help="fail on any bad row")
         options.add_argument("--load-id", help="a name that makes the load safe to run again")
+        options.add_argument("--date-pattern", help="if dates are not yyyy-MM-dd, e.g. M/d/yyyy")
         return options
 
     csv, feed = "a CSV file, or a folder or glob of them", "a Parquet table of feed rows"
@@ -209,7 +210,8 @@ def _parser() -> ArgumentParser:
 
 
 def _load_settings(args: Namespace) -> tuple[Mode, LoadOptions]:
-    return Mode.from_flags(args.reset, args.truncate), LoadOptions(args.load_id, strict=args.strict)
+    options = LoadOptions(args.load_id, strict=args.strict, date_pattern=args.date_pattern)
+    return Mode.from_flags(args.reset, args.truncate), options
 
 
 def _read_feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -218,6 +220,8 @@ def _read_feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _announce(result: LoadResult) -> None:
     print(f"Loaded {result.kept_rows} rows and set {sum(result.rejected.values())} aside")
+    for name, count in [*sorted(result.rejected.items()), *result.quality.items()]:
+        print(f"{count:>12}  {name}")
 
 
 def _show(rows: DataFrame) -> None:

@@ -105,6 +105,7 @@ def rate_measures(
     A cell without claims is shown too. Nothing is approved there, so its denial rate is 100.
     """
     book = open_book(spark, source)
+    # Only the two axes pass through one task, and they are far smaller than the matrix they span.
     matrix = (
         book.incidents.select(down, across)
         .distinct()

@@ -77,13 +77,13 @@ def mark_unreadable(feed: DataFrame) -> DataFrame:
     return feed.withColumn("fails_run", F.expr(" OR ".join([*bad_dates, bad_flag])))
 
 
-def clean_feed(feed: DataFrame) -> DataFrame:
+def clean_feed(feed: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """The strict rules of the file load, for rows whose dates are still text."""
     return (
         feed.transform(drop_export_column)
         .transform(normalize_names)
         .transform(null_placeholders, FEED_PLACEHOLDER_COLUMNS)
-        .transform(parse_dates)
+        .transform(parse_dates, pattern=date_pattern)
         .transform(parse_yes_no)
         .transform(parse_fraud_strict)
         .transform(derive_claim_status)

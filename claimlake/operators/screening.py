@@ -30,9 +30,9 @@ SHARED_POLICY = "policy_number is shared with another row"
 SHARED_CUSTOMER = "age and insured_zip are shared with another row"
 
 
-def check_feed(feed: DataFrame) -> DataFrame:
+def check_feed(feed: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Feed rows with the first warehouse rule that each has ``broken``, null for a valid row."""
-    return _with_broken_rule(feed, clean_feed)
+    return _with_broken_rule(feed, lambda rows: clean_feed(rows, date_pattern))
 
 
 def screen_feed(

@@ -34,10 +34,13 @@ class FeedLoad(Load):
 
     def screen(self, stored: Book) -> DataFrame:
         self.profile(self.rows)
-        return screen_feed(check_feed(self.rows), stored)
+        return screen_feed(self.check(self.rows), stored)
 
     def clean(self, kept: DataFrame) -> DataFrame:
-        return clean_feed(kept)
+        return clean_feed(kept, self.options.date_pattern)
+
+    def check(self, feed: DataFrame) -> DataFrame:
+        return check_feed(feed, self.options.date_pattern)
 
     def profile(self, feed: DataFrame) -> None:
         """Take the seven data-quality counts of the rows as they were read."""
@@ -49,7 +52,7 @@ class DeliveryLoad(FeedLoad):
     """Load each delivered file whole or refuse it whole, and record every verdict and why."""
 
     def screen(self, stored: Book) -> DataFrame:
-        verdicts = screen_deliveries(check_feed(self.rows), stored)
+        verdicts = screen_deliveries(self.check(self.rows), stored)
         recorded = self.warehouse.read_files(self.warehouse.append(DELIVERY_VERDICTS, verdicts))
         reason = F.when(~F.col("loaded"), REFUSED).alias("reject_reason")
         places = lookup_join(

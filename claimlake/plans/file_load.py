@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.modelling import flatten
-from claimlake.operators.screening import check_feed, screen_feed
+from claimlake.operators.screening import screen_feed
 from claimlake.plans.feed_load import FeedLoad
 from claimlake.plans.loading import DEFAULT_OPTIONS, LoadOptions, LoadResult, Mode
 from claimlake.schema import FEED_FIELDS, FEED_LINES, STAGING, Field, Layout
@@ -35,7 +35,7 @@ class FileLoad(FeedLoad):
 
     def screen(self, stored: Book) -> DataFrame:
         checked = materialize(
-            check_feed(parse_by_header(self.rows))
+            self.check(parse_by_header(self.rows))
             .withColumn("broken", F.coalesce("reject_reason", "broken"))
             .drop("reject_reason")
             .transform(_text_only_with, "broken")

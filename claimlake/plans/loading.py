@@ -49,11 +49,13 @@ class LoadOptions:
         load_id: a name under which an interrupted load resumes and a finished one does nothing.
         load_time: the ``created_at`` of the new rows, by default the current time in UTC.
         strict: fail if any row is rejected, instead of setting it aside.
+        date_pattern: the Spark datetime pattern of dates that are text, if not ``yyyy-MM-dd``.
     """
 
     load_id: str | None = None
     load_time: datetime | None = None
     strict: bool = False
+    date_pattern: str | None = None
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -83,7 +85,7 @@ class Extent(TypedDict):
     last_key: int
 
 
-class _Intake(TypedDict):
+class Intake(TypedDict):
     """All that the five tables of a load must agree on, fixed before the first one is written."""
 
     kept: Files
@@ -149,6 +151,28 @@ class Load(ABC):
         if not self.warehouse.steps:
             prepare_tables(self.warehouse, Mode(mode))
 
+    def run(self) -> LoadResult:
+        """Do what is still missing: take in, write the tables parents first, audit and publish."""
+        intake = self.take_in()
+        written = {table: self.write(table) for table in TABLES}
+        added = Book(lambda table: self.warehouse.read_files(written[table]))
+        if not self.warehouse.finished:
+            self.audit(added)
+            self.warehouse.publish()
+        published = Warehouse(self.warehouse.spark, self.warehouse.root)
+        return LoadResult(
+            published, added, intake["kept_rows"], intake["rejected"], intake["quality"]
+        )
+
+    def take_in(self) -> Intake:
+        """Store the kept rows with their numbers and quarantine the others, unless that is done."""
+        return self.warehouse.once("intake", self._take_in)
+
+    def write(self, table: Table) -> Files:
+        """Write the new rows of one table, unless this load already has."""
+        self.take_in()
+        return self.warehouse.once(table.name, lambda: self._write(table))
+
     @abstractmethod
     def screen(self, stored: Book) -> DataFrame:
         """The input rows, each with either a ``reject_reason`` or a ``row_no``."""
@@ -159,42 +183,14 @@ class Load(ABC):
 
     def build(self, keyed: DataFrame, table: Table) -> DataFrame:
         """The new rows of one table, stamped with the load time."""
-        return build_table(keyed, table, datetime.fromisoformat(self._intake["load_time"]))
+        return build_table(keyed, table, datetime.fromisoformat(self.take_in()["load_time"]))
 
     def audit(self, added: Book) -> None:
         """Fail unless each table grew by the kept rows and every new claim has its incident."""
         expected = {table.name: self._extent_after(table)["row_count"] for table in TABLES}
         require_reconciled(self.warehouse.book, expected, added)
 
-    def write(self, table: Table) -> Files:
-        """Write the new rows of one table, unless this load already has."""
-        return self.warehouse.once(table.name, lambda: self._write(table))
-
-    def run(self) -> LoadResult:
-        """Write what is still missing, parents first, then audit it and publish it all at once."""
-        written = {table: self.write(table) for table in TABLES}
-        added = Book(lambda table: self.warehouse.read_files(written[table]))
-        if not self.warehouse.finished:
-            self.audit(added)
-            self.warehouse.publish()
-        intake = self._intake
-        published = Warehouse(self.warehouse.spark, self.warehouse.root)
-        return LoadResult(
-            published, added, intake["kept_rows"], intake["rejected"], intake["quality"]
-        )
-
-    @cached_property
-    def _intake(self) -> _Intake:
-        return self.warehouse.once("intake", self._take_in)
-
-    @cached_property
-    def _keyed(self) -> DataFrame:
-        kept = self.warehouse.read_files(self._intake["kept"])
-        last_keys = {table.key: self._intake["before"][table.name]["last_key"] for table in TABLES}
-        return with_keys(self.clean(kept), last_keys)
-
-    def _take_in(self) -> _Intake:
-        """Screen the input, store the kept rows with their numbers, and quarantine the others."""
+    def _take_in(self) -> Intake:
         with scratch_scope():
             screened = self.screen(self.warehouse.book)
             kept, rejected = self.warehouse.write_apart(
@@ -207,7 +203,7 @@ class Load(ABC):
         if reasons and self.options.strict:
             raise DataQualityError(f"A strict load cannot reject rows: {reasons}")
         self.warehouse.attach(self.quarantine_table, rejected)
-        return _Intake(
+        return Intake(
             kept=kept,
             kept_rows=kept_rows,
             rejected=reasons,
@@ -224,8 +220,15 @@ class Load(ABC):
         self.warehouse.record_facts(table.name, **self._extent_after(table))
         return written
 
+    @cached_property
+    def _keyed(self) -> DataFrame:
+        intake = self.take_in()
+        last_keys = {table.key: intake["before"][table.name]["last_key"] for table in TABLES}
+        return with_keys(self.clean(self.warehouse.read_files(intake["kept"])), last_keys)
+
     def _extent_after(self, table: Table) -> Extent:
-        before, added = self._intake["before"][table.name], self._intake["kept_rows"]
+        intake = self.take_in()
+        before, added = intake["before"][table.name], intake["kept_rows"]
         return Extent(row_count=before["row_count"] + added, last_key=before["last_key"] + added)
 
 

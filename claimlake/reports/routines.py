@@ -21,6 +21,7 @@ from claimlake.schema import CLAIMS, TABLES
 from claimlake.sources.book import Book
 from claimlake.sources.tables import Source, open_book
 
+# Example calls, among them ones that find nothing, to show each kind of answer.
 DEFAULT_STATES = ("OH", "KY", "ZZ", None)
 DEFAULT_PERIODS = (
     (date(2015, 1, 1), date(2015, 3, 31)),

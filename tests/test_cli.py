@@ -1,5 +1,7 @@
 """The command line, from a CSV file to a printed report."""
 
+from functools import partial
+
 import pytest
 
 from claimlake.cli import main
@@ -16,13 +18,14 @@ pytestmark = pytest.mark.usefixtures("spark")
 @pytest.fixture
 def export(tmp_path):
     path = tmp_path / "export.csv"
-    lines = [header_line(), data_line(1), data_line(2, fraud_reported="Y"), data_line(3, age=7)]
-    path.write_text("\n".join(lines))
+    line = partial(data_line, policy_bind_date="5/17/2012", incident_date="1/20/2015")
+    lines = [line(1), line(2, fraud_reported="Y"), line(3, incident_date="2/30/2015")]
+    path.write_text("\n".join([header_line(), *lines]))
     return str(path)
 
 
 def test_a_file_is_loaded_summarised_and_reported_on(spark, export, target, capsys):
-    assert main(["load", target, export, "--reset", "--load-id", "first"]) == 0
+    assert main(["load", target, export, "--date-pattern", "M/d/yyyy", "--load-id", "first"]) == 0
     assert main(["load", target, "no longer there.csv", "--load-id", "first"]) == 0
     assert main(["summarise", target]) == 0
     assert main(["report", target, "fraud_by_policy_state"]) == 0
