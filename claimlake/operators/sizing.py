@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Less compressed input than this is not worth a task of its own.
 _MIN_BYTES_PER_TASK = 256 * 2**10
@@ -10,6 +11,9 @@ _MIN_BYTES_PER_TASK = 256 * 2**10
 # With this much input per core there are enough row groups to keep the cores busy.
 _AMPLE_BYTES_PER_CORE = 32 * 2**20
 
+# Shuffling wide rows is costly too. It pays only if it puts this many times more cores to work.
+_MIN_SPEED_UP = 3
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's own planning goes by. Asking for it runs no job."""
@@ -30,12 +34,14 @@ def useful_tasks(*inputs: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *row_id: str) -> DataFrame:
-    """Share an input of a few files among the cores, ahead of costly work on each of its rows.
+    """Share an input of few row groups among the cores, ahead of costly work on each of its rows.
 
     A row group is read by a single task, so a day's delivery would leave most cores idle. A large
     input is never shuffled. A later join on the unique columns ``row_id`` can reuse the shuffle.
     """
     tasks, cores = useful_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if tasks > cores or tasks < 2 * max(1, len(rows.inputFiles())):
+    few = tasks // _MIN_SPEED_UP
+    if tasks > cores or max(1, len(rows.inputFiles())) > few:
         return rows
-    return rows.repartition(tasks, *row_id)
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks, *row_id) if busy <= few else rows

@@ -86,12 +86,14 @@ def test_a_hot_incident_is_salted_unless_the_incidents_are_broadcast(spark, smal
     assert rows_of(salted) == rows_of(broadcast)
 
 
-def test_only_a_middling_input_in_few_files_is_spread(spark, small_data, monkeypatch):
+def test_only_a_middling_input_of_few_row_groups_is_spread(spark, small_data, monkeypatch):
     claims = open_book(spark, small_data).claims
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     assert sizing.spread(claims) is claims
     monkeypatch.setattr(sizing, "_MIN_BYTES_PER_TASK", 1)
-    tasks = sizing.spread(claims).select(F.spark_partition_id()).distinct().count()
-    assert tasks == spark.sparkContext.defaultParallelism
+    shared = sizing.spread(claims)
+    assert shared.select(F.spark_partition_id()).distinct().count() == 8
+    assert sizing.spread(shared) is shared
     monkeypatch.setattr(sizing, "_AMPLE_BYTES_PER_CORE", 1)
     assert sizing.spread(claims) is claims
 
