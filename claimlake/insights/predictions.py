@@ -123,7 +123,8 @@ def _examples(book: Book, per_policy: DataFrame, inputs: Sequence[str], outcome:
     columns = dict.fromkeys(["claim_id", outcome, "policy_number", "incident_date", *of_incident])
     claims = describe_claims(book, list(columns))
     details = per_policy.select("policy_number", *of_policy)
-    return join_to_claims(book, claims, details, "policy_number", "left")
+    described = join_to_claims(book, claims, details, "policy_number", "left")
+    return materialize(described.drop("policy_number"))
 
 
 def _predict(task: _Task, examples: DataFrame, inputs: Sequence[str], cutoff: date) -> DataFrame:
