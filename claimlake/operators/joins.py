@@ -7,7 +7,9 @@ also cover sides that were grouped or joined before, and keys whose rows multipl
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +22,29 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 100
 _SALTS_PER_PARTITION = 8
 
 # The hash of each hot key, with the number of rows that it has in a sample.
 HotKeys = dict[int, int]
 
+# A book hands out one DataFrame per table, so each of its key columns is sampled only once.
+_hot_keys_found: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys]] = WeakKeyDictionary()
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The largest keys that would each fill half a shuffle partition or more.
+    """All keys that would each fill half a shuffle partition: at most two per partition.
 
     The sample only steers how a join is spread. A key that it misses is still joined in full.
     """
-    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1)
-    counts = sample.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(_MAX_HOT_KEYS + 1))
-    sampled = largest.pop(None, 0)
-    bar = max(_MIN_SAMPLED_ROWS, sampled / (2 * shuffle_partitions(rows.sparkSession)))
-    return {key_hash: count for key_hash, count in largest.items() if count >= bar}
+    partitions = shuffle_partitions(rows.sparkSession)
+    found, question = _hot_keys_found.setdefault(rows, {}), (partitions, *keys)
+    if question not in found:
+        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1)
+        counts = sample.groupBy(F.expr(_key_hash(keys))).count()
+        half_partition = counts.select(F.sum("count") / (2 * partitions)).scalar()
+        bar = F.greatest(half_partition, F.lit(_MIN_SAMPLED_ROWS))
+        found[question] = dict(counts.where(F.col("count") >= bar).collect())
+    return found[question]
 
 
 def salted_join(
@@ -121,18 +128,26 @@ def _join(
     """
     if not spread_left and not spread_right:
         return left.join(right, list(keys), how)
-    hottest = max({**spread_left, **spread_right}.values())
-    salts = min(hottest, _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession))
-
-    def among(hot: HotKeys) -> str:
-        return f"{_key_hash(keys)} IN ({', '.join(map(str, hot))})"
+    hot_rows = sum([*spread_left.values(), *spread_right.values()])
+    rows_per_salt = hot_rows / (_SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession))
+
+    def salts(hot: HotKeys) -> str:
+        """How many salts a row's key has. Being powers of two, they take few set lookups."""
+        keys_by_salts = defaultdict(list)
+        for key_hash, rows in hot.items():
+            keys_by_salts[2 ** int(rows / max(1, rows_per_salt)).bit_length()].append(str(key_hash))
+        cases = " ".join(
+            f"WHEN {_key_hash(keys)} IN ({', '.join(hashes)}) THEN {count}"
+            for count, hashes in keys_by_salts.items()
+        )
+        return f"CASE {cases} ELSE 1 END"
 
     def salted(rows: DataFrame, spread: HotKeys, copied: HotKeys, row_id: str | None) -> DataFrame:
         content = row_id or ", ".join([*map("`{}`".format, rows.columns), "spark_partition_id()"])
-        salt = f"IF({among(spread)}, pmod(hash({content}), {salts}), 0)" if spread else "0"
+        salt = f"pmod(hash({content}), {salts(spread)})" if spread else "0"
         rows = rows.selectExpr("*", f"{salt} AS _salt")
         if copied:
-            every_salt = f"IF({among(copied)}, sequence(0, {salts - 1}), array(_salt))"
+            every_salt = f"sequence(_salt, _salt + {salts(copied)} - 1)"
             rows = rows.withColumn("_salt", F.explode(F.expr(every_salt)))
         return rows
 

@@ -38,6 +38,19 @@ def test_only_the_frequent_key_is_hot(facts):
     assert find_hot_keys(facts, ["fact"]) == {}
 
 
+def test_hundreds_of_hot_keys_are_all_spread(spark):
+    rows = spark.range(600_000, numPartitions=4).selectExpr("id % 150 AS key", "id AS fact")
+    names = spark.range(150).selectExpr("id AS key")
+    with overriding(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert len(find_hot_keys(rows, ["key"])) == 150
+        placed = salted_join(rows, names, ["key"]).selectExpr("key", "spark_partition_id() AS task")
+        assert min(values_of(placed.distinct().groupBy("key").count(), "count")) > 1
+
+
+def test_a_table_is_sampled_once_per_key(facts):
+    assert find_hot_keys(facts, ["key"]) is find_hot_keys(facts, ["key"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(facts, labels, how):
     expected = rows_of(facts.join(labels, "key", how))
