@@ -1,10 +1,9 @@
 """Row numbers, running totals and ranks over whole tables, with each task seeing only its share.
 
-A window over a whole table, or over one large group, runs in a single task. Here the rows are cut
-into consecutive runs by a range shuffle, each run is worked on its own, and one summary row per run
-carries the result across the cuts. There are never more runs than shuffle partitions, so the
-summaries are safe to broadcast. The cuts come from a sample, so the runs are written down once
-before they are used twice.
+A window over a whole table, or over one large group, runs in a single task. Here one shuffle cuts
+the rows into consecutive runs, each run is worked on its own, and a summary of each run carries the
+result across the cuts. There are never more runs than shuffle partitions, so the summaries are safe
+to broadcast.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.session import shuffle_partitions
+from claimlake.operators.ranges import Cuts
 from claimlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -23,9 +22,15 @@ _EARLIER_RUNS = "OVER (ORDER BY _run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PREC
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """Number the rows from ``after + 1`` on, without gaps. Ties fall either way."""
+    """Number the rows from ``after + 1`` on, without gaps.
+
+    Ties fall either way, so the runs are written down before they are used. Sorting last by origin
+    lets a cut fall inside a big tie.
+    """
     runs = materialize(
-        _cut_into_runs(rows, order)
+        rows.selectExpr("*", "spark_partition_id() AS _origin")
+        .repartitionByRange(*order, "_origin")
+        .selectExpr("* EXCEPT (_origin)", "spark_partition_id() AS _run")
         .sortWithinPartitions(*order)
         .selectExpr("*", "monotonically_increasing_id() AS _serial")
     )
@@ -38,67 +43,59 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return runs.join(F.broadcast(shifts), "_run").select(*rows.columns, number.alias(name))
 
 
-def running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over each row and all rows before it. Nulls add nothing."""
-    so_far = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    in_run = F.coalesce(F.sum(value).over(so_far), F.lit(0))
-    runs = materialize(_one_task_per_run(rows, order).withColumn("_in_run", in_run))
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over each row and all rows before it. Nulls add nothing.
+
+    Args:
+        rows: a stored table, whose ``order`` and ``value`` columns are read more than once.
+        order: ascending columns that together tell the rows apart.
+    """
+    key = F.struct(*order)
+    cuts = Cuts.of(rows, key)
+    in_runs = rows.withColumn("_run", cuts.run_of(key))
     carried = (
-        runs.groupBy("_run")
+        in_runs.groupBy("_run")
         .agg(F.sum(value).alias("total"))
         .selectExpr("_run", f"coalesce(sum(total) {_EARLIER_RUNS}, 0) AS _carried")
     )
-    total = F.expr("_carried + _in_run").cast(runs.schema["_in_run"].dataType)
-    return runs.join(F.broadcast(carried), "_run").select(*rows.columns, total.alias(name))
+    so_far = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = in_runs.repartitionById(cuts.runs, "_run").withColumn(
+        "_in_run", F.coalesce(F.sum(value).over(so_far), F.lit(0))
+    )
+    total = F.expr("_carried + _in_run").cast(summed.schema["_in_run"].dataType)
+    joined = summed.join(F.broadcast(carried), "_run", "left")
+    return joined.select(*rows.columns, total.alias(name))
 
 
 def rank_within(rows: DataFrame, group: str, score: str, name: str) -> DataFrame:
-    """Rank the rows of each group by falling score. Equal scores share a rank and leave a gap.
+    """Rank the stored rows of each group by falling score. Ties share a rank and leave a gap.
 
-    Each run ranks its own rows. Only its first group can have begun in an earlier run, so that
-    group's earlier rows, and the rank of a tie that crosses the cut, are all there is to carry.
+    The rows that equal a cut form a band of their own after their run. They all tie, so they need
+    not meet in one task, however many they are. Only the last group of a band can go on in higher
+    bands, and the number of its rows there is all there is to carry.
     """
-    by_score = Window.partitionBy("_run", group).orderBy(F.desc(score))
-    in_runs = _one_task_per_run(rows, [group, F.desc(score)])
-    runs = materialize(in_runs.withColumn("_rank", F.rank().over(by_score)))
-    in_group = "OVER (PARTITION BY _group ORDER BY _run)"
+    key = F.struct(group, score)
+    cuts = Cuts.of(rows, key)
+    on_cut = cuts.ends_run(key, F.col("_run"))
+    banded = rows.withColumn("_run", cuts.run_of(key)).withColumn(
+        "_band", 2 * F.col("_run") + on_cut.cast("int")
+    )
+    from_top = "OVER (PARTITION BY _group ORDER BY _group_band DESC)"
     carried = (
-        runs.groupBy("_run", F.col(group).alias("_group"))
-        .agg(
-            F.count("*").alias("size"),
-            F.max("_rank").alias("last_rank"),
-            F.max_by(score, "_rank").alias("last_score"),
-        )
-        .selectExpr("*", f"sum(size) {in_group} - size AS _before")
-        .selectExpr("*", "min(_before + last_rank) OVER (PARTITION BY _group, last_score) AS tie")
-        .selectExpr(
-            "_run",
-            "_group",
-            "_before",
-            f"lag(last_score) {in_group} AS _tie_score",
-            f"lag(tie) {in_group} AS _tie_rank",
-        )
-        .where("_before > 0")
+        banded.groupBy(F.col("_band").alias("_group_band"), F.col(group).alias("_group"))
+        .count()
+        .selectExpr("_group_band", "_group", f"sum(count) {from_top} - count AS _higher")
+        .where("_higher > 0")
     )
-    rank = F.expr(f"""
-        CASE
-            WHEN _before IS NULL OR NOT {group} <=> _group THEN _rank
-            WHEN {score} <=> _tie_score THEN _tie_rank
-            ELSE _before + _rank
-        END""")
-    return runs.join(F.broadcast(carried), "_run", "left").select(*rows.columns, rank.alias(name))
-
-
-def _cut_into_runs(rows: DataFrame, order: Order) -> DataFrame:
-    """Label each row with its ``_run``. Sorting last by origin lets a cut fall inside a big tie."""
-    return (
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*order, "_origin")
-        .selectExpr("* EXCEPT (_origin)", "spark_partition_id() AS _run")
+    any_task = F.pmod(F.hash(*rows.columns), F.lit(cuts.runs))
+    task = F.when(F.col("_band") % 2 == 1, any_task).otherwise(F.col("_run"))
+    by_score = Window.partitionBy("_task", "_band", group).orderBy(F.desc(score))
+    ranked = (
+        banded.withColumn("_task", task)
+        .repartitionById(cuts.runs, "_task")
+        .withColumn("_rank", F.rank().over(by_score))
     )
-
-
-def _one_task_per_run(rows: DataFrame, order: Order) -> DataFrame:
-    """Runs laid out for a window. Hashing the label instead would put several runs in one task."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    return _cut_into_runs(rows, order).repartitionById(tasks, "_run")
+    same_band = F.expr(f"_band = _group_band AND `{group}` <=> _group")
+    rank = F.expr("coalesce(_higher, 0) + _rank")
+    joined = ranked.join(F.broadcast(carried), same_band, "left")
+    return joined.select(*rows.columns, rank.alias(name))

@@ -127,7 +127,7 @@ def rank_claims_in_state(
 
     It gives each state its largest cases, however they compare with those of other states.
     """
-    claims = _amounts_with(open_book(spark, source), "incident_state")
+    claims = materialize(_amounts_with(open_book(spark, source), "incident_state"))
     ranked = rank_within(claims, "incident_state", "total_claim_amount", "rank_in_state")
     return _head(ranked, limit, "incident_state", "rank_in_state", "claim_id")
 
@@ -139,7 +139,9 @@ def running_claim_total(spark: SparkSession, source: Source, limit: int | None =
     """
     order = ["incident_date", "claim_id"]
     claims = _head(_amounts_with(open_book(spark, source), "incident_date"), limit, *order)
-    return running_total(claims, order, "total_claim_amount", "running_total_claim_amount")
+    return running_total(
+        materialize(claims), order, "total_claim_amount", "running_total_claim_amount"
+    )
 
 
 def with_premium_quartile(policies: DataFrame, tiles: int = 4) -> DataFrame:

@@ -11,7 +11,8 @@ import pytest
 from claimlake.operators.ordering import number_rows, rank_within, running_total
 from claimlake.operators.quantiles import OrderStatistics, exact_percentiles, with_tiles
 from claimlake.session import overriding
-from tests.support import AS_IF_LARGE, frame, rows_of, values_of
+from claimlake.sources.scratch import materialize
+from tests.support import AS_IF_LARGE, final_plan, frame, rows_of, values_of
 
 _random = random.Random(7)
 
@@ -51,6 +52,31 @@ def test_ranks_hold_across_ties_that_span_tasks(rows):
     assert rows_of(rank_within(rows, "label", "score", "rank"), "id", "rank") == expected
 
 
+def test_totals_and_ranks_shuffle_the_rows_once(spark):
+    rows = materialize(frame(spark, "id bigint, label string, score bigint", ROWS))
+    with overriding(spark, AS_IF_LARGE):
+        totals = running_total(rows, ["id"], "score", "total")
+        for result in (totals, rank_within(rows, "label", "score", "rank")):
+            without_summary = final_plan(result).partition("BroadcastQueryStage")[0]
+            assert without_summary.count("Exchange") == 1
+            assert "from_json" not in without_summary
+
+
+def test_one_huge_tie_is_ranked_by_many_tasks(spark):
+    with overriding(spark, AS_IF_LARGE):
+        tied = spark.range(4000).selectExpr("id", "'hot' AS label", "1 AS score")
+        ranked = rank_within(tied, "label", "score", "rank")
+        per_task = ranked.selectExpr("rank", "spark_partition_id() AS task").groupBy("rank", "task")
+        sizes = rows_of(per_task.count(), "rank", "count")
+    assert all(rank == 1 and size <= 1000 for rank, size in sizes)
+
+
+def test_empty_tables_have_no_totals_or_ranks(spark):
+    rows = frame(spark, "id bigint, label string, score bigint", [])
+    assert running_total(rows, ["id"], "score", "total").collect() == []
+    assert rank_within(rows, "label", "score", "rank").collect() == []
+
+
 def test_one_huge_tie_is_numbered_by_many_tasks(spark):
     with overriding(spark, AS_IF_LARGE):
         tied = spark.range(4000, numPartitions=16).selectExpr("1 AS score")
