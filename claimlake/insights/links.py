@@ -25,7 +25,7 @@ def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     book = open_book(spark, folder)
     carried = ["policy_number", *CUSTOMER_IDENTITY]
     staged = read_table(spark, folder, STAGING).select(*carried).where("policy_number IS NOT NULL")
-    stored = with_holders(book.policies, book.customers, "left").select(*carried)
+    stored = with_holders(book, book.policies, book.customers, "left").select(*carried)
     policies = materialize(stored.unionByName(staged))
     linked = connected_components(policies, "policy_number", CUSTOMER_IDENTITY)
     holders = _with_totals(

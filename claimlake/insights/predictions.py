@@ -2,8 +2,10 @@
 
 Both models are linear in tokens such as ``incident_severity=Heavy``. Claims with the same tokens
 are first merged into one weighted example, which gives the same model. So the history is read once,
-and the learner iterates over a table that stops growing long before the claims do. Only the most
-frequent tokens get a weight, and any other, such as an unseen category, simply adds nothing.
+and the learner iterates over a table that stops growing long before the claims do.
+
+Tokens are hashed to features, so every value has a weight however many values there are, and an
+unseen one adds nothing. Each has two features, and is told from another unless both collide.
 """
 
 from __future__ import annotations
@@ -12,9 +14,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +48,8 @@ COST_INPUTS = (
     "auto_make",
 )
 
-# Few enough for least squares to be solved exactly, without iterating.
-_MAX_TOKENS = 2000
-_TRAINING = {"weightCol": "claims", "regParam": 1e-3}
+_FEATURES = 2**18
+_TRAINING = {"weightCol": "claims", "regParam": 1e-3, "maxIter": 30, "tol": 1e-4}
 _LARGEST_AMOUNT = 1e10
 
 
@@ -82,10 +83,10 @@ def fraud_score_model(
     task = _Task(
         outcome="fraud_reported",
         label=F.expr("double(fraud_reported)"),
-        learner=LogisticRegression(maxIter=30, tol=1e-3, **_TRAINING),
+        learner=LogisticRegression(**_TRAINING),
         prediction=("fraud_score", vector_to_array(F.col("probability"))[1]),
     )
-    holders = with_holders(book.policies, book.customers, "left")
+    holders = with_holders(book, book.policies, book.customers, "left")
     return _predict(task, _examples(book, holders, inputs, task.outcome), inputs, cutoff)
 
 
@@ -106,7 +107,7 @@ def claim_amount_model(
     task = _Task(
         outcome="total_claim_amount",
         label=F.expr("log1p(greatest(total_claim_amount, 0))"),
-        learner=LinearRegression(solver="normal", **_TRAINING),
+        learner=LinearRegression(solver="l-bfgs", **_TRAINING),
         prediction=("expected_amount", amount),
     )
     firsts = book.vehicles.groupBy("policy_number").agg(F.min("vehicle_id").alias("vehicle_id"))
@@ -131,7 +132,7 @@ def _predict(task: _Task, examples: DataFrame, inputs: Sequence[str], cutoff: da
     """Fit on the past examples and predict the others, or predict 0 if there is no past."""
     name, prediction = task.prediction
     is_past = F.col("incident_date") < cutoff
-    tokens = F.array(*(F.concat_ws("=", F.lit(column), column) for column in inputs))
+    tokens = F.array(*(F.concat_ws(sign, F.lit(key), key) for key in inputs for sign in "=:"))
     later = examples.where(~is_past).withColumn("tokens", tokens)
     # Labels are averaged only within a whole number, which keeps 0 and 1 apart.
     past = materialize(
@@ -141,6 +142,7 @@ def _predict(task: _Task, examples: DataFrame, inputs: Sequence[str], cutoff: da
     )
     if past.isEmpty():
         return later.select("claim_id", task.outcome, F.lit(0.0).alias(name))
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_TOKENS)
-    model = Pipeline(stages=[encoder, task.learner]).fit(past.withColumn("tokens", tokens))
-    return model.transform(later).select("claim_id", task.outcome, prediction.alias(name))
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES)
+    model = task.learner.fit(encoder.transform(past.withColumn("tokens", tokens)))
+    predicted = model.transform(encoder.transform(later))
+    return predicted.select("claim_id", task.outcome, prediction.alias(name))

@@ -13,9 +13,6 @@ from claimlake.sources.tables import Source, open_book
 
 PROFILE = ("age", "months_as_customer", "policy_annual_premium", "policy_deductable")
 
-# The width of a grid cell, in standard deviations.
-_CELL_WIDTH = 0.1
-
 
 def policyholder_segments(
     spark: SparkSession, source: Source, segments: int = 5, seed: int = 1
@@ -23,34 +20,24 @@ def policyholder_segments(
     """The segment, from 1 up, of each policy that has a customer.
 
     Age, tenure, premium and deductible are standardised first, so that each weighs the same. The
-    centres are learnt from the weighted means of a fine grid, so the iterations do not grow with
-    the book. Every policy counts towards them, and then joins the centre nearest to itself.
+    centres are learnt from all distinct profiles, each weighted by its number of policies, and then
+    every policy joins the centre nearest to itself.
     """
     book = open_book(spark, source)
     shown = ["policy_number", *PROFILE]
-    policies = materialize(with_holders(book.policies, book.customers).select(*shown))
+    policies = materialize(with_holders(book, book.policies, book.customers).select(*shown))
     moments = policies.selectExpr(*(f"(avg({name}), stddev_pop({name}))" for name in PROFILE))
-    axes = {
-        f"z_{name}": (F.col(name) - float(mean)) / deviation
+    axes = [
+        (F.col(name) - float(mean)) / deviation
         for name, (mean, deviation) in zip(PROFILE, moments.first(), strict=True)
         if deviation
-    }
+    ]
     if not axes:
         return policies.withColumn("segment", F.lit(1))
-    points, features = policies.withColumns(axes), array_to_vector(F.array(*axes))
-    cells = _grid(points, list(axes), _CELL_WIDTH)
-    if cells.count() < 10 * segments:
-        # A few far outliers have squeezed all other policies into a handful of cells.
-        cells = _grid(points, list(axes), _CELL_WIDTH**9)
+    features = array_to_vector(F.array(*axes))
+    profiles = materialize(policies.groupBy(*PROFILE).agg(F.count("*").alias("policies")))
     learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="policies")
-    model = learner.fit(cells.withColumn("features", features))
-    return model.transform(points.withColumn("features", features)).selectExpr(
+    model = learner.fit(profiles.withColumn("features", features))
+    return model.transform(policies.withColumn("features", features)).selectExpr(
         *shown, "prediction + 1 AS segment"
     )
-
-
-def _grid(points: DataFrame, axes: list[str], width: float) -> DataFrame:
-    """The mean and the number of the points in each occupied cell."""
-    cell = [F.expr(f"floor({axis} / {width}D) AS cell_{axis}") for axis in axes]
-    means = [F.avg(axis).alias(axis) for axis in axes]
-    return materialize(points.groupBy(*cell).agg(*means, F.count("*").alias("policies")))

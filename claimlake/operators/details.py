@@ -37,21 +37,36 @@ def describe_claims(
     if needed & {POLICIES, CUSTOMERS, VEHICLES}:
         policies = part(POLICIES)
         if CUSTOMERS in needed:
-            policies = with_holders(policies, part(CUSTOMERS))
+            policies = with_holders(book, policies, part(CUSTOMERS))
         if VEHICLES in needed:
-            policies = salted_join(part(VEHICLES), policies, ["policy_number"], row_id=VEHICLES.key)
+            policies = _join_to(book, VEHICLES, part(VEHICLES), policies, "policy_number")
         claims = join_to_claims(book, claims, policies, "policy_number")
     return claims.select(*columns)
 
 
+def sliced_claims(book: Book, slicers: Slicers | None) -> DataFrame:
+    """Each claim that passes the slicers, once."""
+    if any(owner_of(attribute) is VEHICLES for attribute in slicers or ()):
+        raise ValueError("A policy can have several vehicles, so claims are not sliced by vehicle")
+    return describe_claims(book, CLAIMS.columns, slicers)
+
+
 def join_to_claims(
     book: Book, claims: DataFrame, details: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
     """Join details to some of the book's claims, of which one incident or policy may have many."""
-    return salted_join(claims, details, [key], how, row_id=CLAIMS.key, sampled=book.claims)
+    return _join_to(book, CLAIMS, claims, details, key, how)
+
+
+def with_holders(
+    book: Book, policies: DataFrame, customers: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join their customers to some of the book's policies, of which one customer may hold many."""
+    return _join_to(book, POLICIES, policies, customers.drop("created_at"), "customer_id", how)
 
 
-def with_holders(policies: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Join their customers to policies, of which one customer may hold many."""
-    holders = customers.drop("created_at")
-    return salted_join(policies, holders, ["customer_id"], how, row_id=POLICIES.key)
+def _join_to(
+    book: Book, table: Table, rows: DataFrame, details: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Hot keys are those of the whole table, so a book finds them once for all of its reports."""
+    return salted_join(rows, details, [key], how, row_id=table.key, sampled=book[table])

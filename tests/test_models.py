@@ -100,6 +100,31 @@ def test_every_later_claim_is_estimated_once_without_its_own_amount(spark, odd_b
     assert expected[101] == expected[102] == expected[103] == pytest.approx(50_000, rel=0.05)
 
 
+@pytest.fixture(scope="module")
+def many_values(spark):
+    """Two large categories, one dear and fraudulent and one neither, among 5,200 rare ones."""
+
+    def claim(key, value, is_bad, **changes):
+        labels = {"insured_hobbies": value, "auto_make": value, "fraud_reported": is_bad}
+        return stored(key, **labels, **amounts(60_000 if is_bad else 600), **changes)
+
+    rare = [claim(n, f"rare {n // 2}", n % 2 == 0) for n in range(10_400)]
+    large = [claim(n, f"large {n % 2}", n % 2 == 0) for n in range(20_000, 22_000)]
+    later = [claim(n, f"large {n % 2}", False, incident_date=LATER) for n in (30_000, 30_001)]
+    return book_of(spark, rare + large + later)
+
+
+def test_no_category_loses_its_fraud_signal_among_thousands(spark, many_values):
+    fraudulent, honest = by_claim(fraud_score_model(spark, many_values), "fraud_score")
+    assert fraudulent > 0.95
+    assert honest < 0.05
+
+
+def test_no_category_loses_its_cost_signal_among_thousands(spark, many_values):
+    expected = by_claim(claim_amount_model(spark, many_values), "expected_amount")
+    assert list(expected) == pytest.approx([60_000, 600], rel=0.05)
+
+
 def test_a_claims_own_columns_are_refused_as_inputs(spark, odd_book):
     with pytest.raises(ValueError, match="claim_status"):
         fraud_score_model(spark, odd_book, inputs=["incident_severity", "claim_status"])
