@@ -79,9 +79,13 @@ def count_duplicate_policies(feed: DataFrame) -> DataFrame:
 
 
 def quality_report(feed: DataFrame) -> DataFrame:
-    """All seven counts, as rows of ``metric`` and ``value``."""
-    duplicates = count_duplicate_policies(feed).unpivot([], None, "metric", "value")
-    return count_where(feed, ROW_METRICS, "metric", "value").unionByName(duplicates)
+    """All seven counts, as rows of ``metric`` and ``value``, from a single pass over the feed."""
+    per_policy = feed.groupBy("policy_number").agg(
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in ROW_METRICS.items()),
+        F.expr(f"count(*) - 1 AS {DUPLICATES_METRIC}"),
+    )
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in (*ROW_METRICS, DUPLICATES_METRIC)]
+    return per_policy.selectExpr(*totals).unpivot([], None, "metric", "value")
 
 
 def flagged_rows(feed: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.errors import DataQualityError
 from claimlake.functions.literals import text
 from claimlake.operators.counting import stack
-from claimlake.schema import TABLES, Table
+from claimlake.schema import CLAIMS, POLICIES, TABLES, Table
 from claimlake.sources.book import Book
 
 log = logging.getLogger(__name__)
@@ -18,6 +19,11 @@ log = logging.getLogger(__name__)
 # The number of rows that each table should have, by table name.
 Sizes = Mapping[str, int]
 
+# The amount whose total shows that none of a table's cents were lost.
+CONTROL_TOTALS = {POLICIES: "policy_annual_premium", CLAIMS: "total_claim_amount"}
+
+_STATUS = "IF(actual = expected, 'OK', 'MISMATCH') AS status"
+
 
 def same_size(rows: int) -> Sizes:
     """What loads into empty tables leave behind: the same number of rows in all five."""
@@ -37,6 +43,20 @@ def census(book: Book, tables: Iterable[Table] = TABLES) -> DataFrame:
     )
 
 
+def checksums(book: Book) -> dict[str, tuple]:
+    """For each table with rows, their number and a sum of their hashes, which no order changes."""
+    # Spark's hash skips nulls, so their places are hashed as well.
+    hashes = stack(
+        book[table].select(
+            F.lit(table.name).alias("table_name"),
+            F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("row_hash"),
+        )
+        for table in TABLES
+    )
+    total = F.expr("struct(count(*), sum(CAST(row_hash AS DECIMAL(28,0))))")
+    return dict(hashes.groupBy("table_name").agg(total).collect())
+
+
 def compare_sizes(before: Book, after: Book) -> DataFrame:
     """Per table: ``rows_before``, ``rows_after`` and the range of keys afterwards."""
     old = census(before).selectExpr("table_name", "row_count AS rows_before")
@@ -53,8 +73,13 @@ def count_orphan_claims(book: Book) -> DataFrame:
 def reconcile_row_counts(book: Book, expected: Sizes) -> DataFrame:
     """Compare the size of each table with the number of rows that it should have."""
     return stack(
-        _compare(book[table], table.name, expected[table.name], "count(*)") for table in TABLES
-    )
+        book[table].selectExpr(
+            f"{text(table.name)} AS check_name",
+            f"{expected[table.name]}L AS expected",
+            "count(*) AS actual",
+        )
+        for table in TABLES
+    ).selectExpr("*", _STATUS)
 
 
 def reconcile(book: Book, expected: Sizes, added: Book | None = None) -> DataFrame:
@@ -62,8 +87,27 @@ def reconcile(book: Book, expected: Sizes, added: Book | None = None) -> DataFra
 
     With ``added``, the rows that the load wrote, only those are searched for orphans.
     """
-    lost = _compare(count_orphan_claims(added or book), "orphan_claims", 0, "orphan_claims")
-    return reconcile_row_counts(book, expected).unionByName(lost)
+    searched = added or book
+    # Rows that are only counted have no incident, so each task reduces them to a single row.
+    rows = stack(
+        [
+            *(book[table].selectExpr(f"1 AS {table.name}") for table in TABLES),
+            searched.claims.selectExpr("incident_id", "1 AS claims"),
+            searched.incidents.selectExpr("incident_id", "int(incident_id IS NOT NULL) AS stored"),
+        ],
+        fill_missing=True,
+    )
+    counts = [F.sum(name).alias(name) for name in rows.drop("incident_id").columns]
+    actual = {table.name: table.name for table in TABLES}
+    actual["orphan_claims"] = "IF(stored > 0, 0, claims)"
+    checks = ", ".join(f"{text(name)}, {expected.get(name, 0)}L, {name}" for name in actual)
+    return (
+        rows.groupBy("incident_id")
+        .agg(*counts)
+        .selectExpr(*(f"coalesce(sum({count}), 0) AS {name}" for name, count in actual.items()))
+        .selectExpr(f"stack({len(actual)}, {checks}) AS (check_name, expected, actual)")
+        .selectExpr("*", _STATUS)
+    )
 
 
 def require_reconciled(book: Book, expected: Sizes, added: Book | None = None) -> None:
@@ -73,12 +117,3 @@ def require_reconciled(book: Book, expected: Sizes, added: Book | None = None) -
         log.info("%s: expected %d, found %d, %s", *check)
     if failed := [check.asDict() for check in checks if check.status != "OK"]:
         raise DataQualityError(f"The written tables do not add up: {failed}")
-
-
-def _compare(rows: DataFrame, name: str, expected: int, actual: str) -> DataFrame:
-    return rows.selectExpr(
-        f"{text(name)} AS check_name",
-        f"{expected}L AS expected",
-        f"{actual} AS actual",
-        f"IF({actual} = {expected}, 'OK', 'MISMATCH') AS status",
-    )

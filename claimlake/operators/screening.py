@@ -3,7 +3,7 @@
 Screening returns every row as it was delivered, with a ``reject_reason`` that is null for kept rows
 and a ``row_no`` that runs from 1 over those. Verdicts are worked out on a few narrow columns and
 joined back, so the wide rows are shuffled once at most. One policy or customer may hold a large
-share of all rows, so that join is either on a unique position or salted.
+share of all rows, so that join is on a column that is unique to each row.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.literals import first_label, text
 from claimlake.operators.cleaning import clean_feed, clean_staging
 from claimlake.operators.constraints import round_money, row_rules
-from claimlake.operators.joins import salted_join
+from claimlake.operators.counting import stack
 from claimlake.operators.modelling import CUSTOMER_IDENTITY
 from claimlake.operators.ordering import number_rows
 from claimlake.operators.sizing import spread
@@ -99,8 +99,12 @@ def screen_deliveries(checked: DataFrame, stored: Book) -> DataFrame:
 
 
 def check_staging(staging: DataFrame) -> DataFrame:
-    """Staged rows with the first warehouse rule that each has ``broken``, null for a valid row."""
-    return _with_broken_rule(staging, clean_staging)
+    """Staged rows with the first warehouse rule that each has ``broken``, null for a valid row.
+
+    They have no identifier, so each gets an arbitrary ``staged_row``, fixed by writing them down.
+    """
+    checked = _with_broken_rule(spread(staging), clean_staging)
+    return materialize(checked.withColumn("staged_row", F.monotonically_increasing_id()))
 
 
 def find_clashes(checked: DataFrame, stored: Book, valid_only: bool = False) -> DataFrame:
@@ -110,51 +114,47 @@ def find_clashes(checked: DataFrame, stored: Book, valid_only: bool = False) ->
     a row is ambiguous if it shares either. Nulls equal nothing. With ``valid_only``, rows that
     break a rule are left out and are nobody's rival.
     """
-    # Staged rows have no identifier, so they get an arbitrary one that is fixed by writing it down.
-    identifier = F.monotonically_increasing_id().alias("staged_row")
-    rows = materialize(checked.select("policy_number", *CUSTOMER_IDENTITY, "broken", identifier))
-    if valid_only:
-        rows = rows.where("broken IS NULL")
-
-    def without_rival(keys: Sequence[str], rivals: DataFrame, flag: str) -> DataFrame:
-        return (
-            rows.select(*keys, "staged_row")
-            .unionByName(rivals.select(*keys), allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(F.count("*").alias("rows"), F.max("staged_row").alias("staged_row"))
-            .where("rows = 1 AND staged_row IS NOT NULL")
-            .selectExpr("staged_row", f"true AS {flag}")
-        )
-
-    own_policy = without_rival(["policy_number"], stored.policies, "own_policy")
-    own_customer = without_rival(CUSTOMER_IDENTITY, stored.customers, "own_customer")
+    rows = checked.where("broken IS NULL") if valid_only else checked
+    # Both kinds of rival are counted in one shuffle: a policy has no age, and a customer no number.
+    mentions = stack(
+        [
+            rows.selectExpr("true AS of_policy", "policy_number", "staged_row"),
+            rows.selectExpr("false AS of_policy", *CUSTOMER_IDENTITY, "staged_row"),
+            stored.policies.selectExpr("true AS of_policy", "policy_number"),
+            stored.customers.selectExpr("false AS of_policy", *CUSTOMER_IDENTITY),
+        ],
+        fill_missing=True,
+    )
+    unrivalled = (
+        mentions.groupBy("of_policy", "policy_number", *CUSTOMER_IDENTITY)
+        .agg(F.count("*").alias("rows"), F.max("staged_row").alias("staged_row"))
+        .where("rows = 1 AND staged_row IS NOT NULL")
+        .groupBy("staged_row")
+        .agg(F.expr("bool_or(of_policy) own_policy"), F.expr("bool_or(NOT of_policy) own_customer"))
+    )
     identified = " AND ".join(f"{column} IS NOT NULL" for column in CUSTOMER_IDENTITY)
-    return (
-        rows.join(own_policy, "staged_row", "left")
-        .join(own_customer, "staged_row", "left")
-        .selectExpr(
-            "policy_number",
-            "broken",
-            "own_policy IS NULL AND policy_number IS NOT NULL AS policy_clash",
-            f"own_customer IS NULL AND {identified} AS customer_clash",
-        )
+    return rows.join(unrivalled, "staged_row", "left").selectExpr(
+        "staged_row",
+        "policy_number",
+        "broken",
+        "own_policy IS NOT TRUE AND policy_number IS NOT NULL AS policy_clash",
+        f"own_customer IS NOT TRUE AND {identified} AS customer_clash",
     )
 
 
 def screen_staging(staging: DataFrame, stored: Book) -> DataFrame:
     """Keep the valid rows that clash with no other valid or stored row, in policy number order."""
-    verdicts = (
-        find_clashes(check_staging(staging), stored, valid_only=True)
-        .where("NOT policy_clash")
-        .withColumn("reject_reason", F.when(F.col("customer_clash"), SHARED_CUSTOMER))
-        .select("policy_number", "reject_reason")
+    checked = check_staging(staging)
+    clashes = first_label({SHARED_POLICY: "policy_clash", SHARED_CUSTOMER: "customer_clash"})
+    verdicts = find_clashes(checked, stored, valid_only=True).selectExpr(
+        "staged_row", "policy_number", f"{clashes} AS reject_reason"
+    )
+    numbered = number_kept(verdicts, ["policy_number"]).drop("policy_number")
+    return (
+        checked.join(numbered, "staged_row", "left")
+        .withColumn("reject_reason", F.coalesce("broken", "reject_reason"))
+        .drop("broken", "staged_row")
     )
-    numbered = number_kept(verdicts, ["policy_number"])
-    rows = salted_join(spread(staging), numbered, ["policy_number"], "left", sampled=staging)
-    # A valid row without a verdict shares its policy number.
-    reason = f"coalesce(broken, reject_reason, IF(row_no IS NULL, {text(SHARED_POLICY)}, NULL))"
-    outcome = {"reject_reason": F.expr(reason), "row_no": F.expr("nvl2(broken, NULL, row_no)")}
-    return check_staging(rows).withColumns(outcome).drop("broken")
 
 
 def number_kept(verdicts: DataFrame, order: Sequence[str]) -> DataFrame:
