@@ -13,5 +13,9 @@ class DataQualityError(JobError):
     """Data failed a check."""
 
 
+class DatabaseError(JobError):
+    """A relational database could not be reached, or refused a statement."""
+
+
 class ConcurrentPublishError(JobError):
     """Another job published to the warehouse first; running the job again is safe."""
