@@ -49,6 +49,7 @@ IMPLIED_STATUS = first_label({"Denied": "fraud_reported", "Approved": "NOT fraud
 
 # A claim belongs to the month of its incident, however late it was loaded.
 INCIDENT_MONTH = "trunc(incident_date, 'month')"
+MONTH_LABEL = "date_format(incident_date, 'yyyy-MM')"
 
 
 def rate_or(rate: str, fallback: int) -> str:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.measures import INCIDENT_MONTH
-from claimlake.schema import INCIDENTS, TABLES, Table
+from claimlake.schema import CLAIMS, INCIDENTS, TABLES, Table
 from claimlake.sources.book import Book
 
 # A name that several tables have means the one nearest to the claim, which is listed last. So
@@ -38,9 +40,15 @@ def owner_of(attribute: str) -> Table:
 
 
 def sliced(book: Book, table: Table, slicers: Slicers | None) -> DataFrame:
-    """The rows of one table that pass the slicers on its attributes."""
-    rows = book[table]
+    """The rows of one table that pass the slicers on its attributes.
+
+    Slicers on time also narrow the scan: of the incidents to a range of dates, and of both fact
+    tables to the sections of those months. Claims of other months may thus be gone already.
+    """
+    days = _incident_days(slicers or {})
+    rows = book.during(table, *days) if days and table in (INCIDENTS, CLAIMS) else book[table]
     if table is INCIDENTS:
+        rows = rows.where(F.col("incident_date").between(*days)) if days else rows
         rows = rows.selectExpr("*", f"{INCIDENT_MONTH} AS claim_month")
     own = {name: kept for name, kept in (slicers or {}).items() if owner_of(name) is table}
     return apply_slicers(rows, own)
@@ -56,3 +64,13 @@ def apply_slicers(rows: DataFrame, slicers: Slicers) -> DataFrame:
         else:
             rows = rows.where(F.col(attribute).isin(*kept))
     return rows
+
+
+def _incident_days(slicers: Slicers) -> tuple[date, date] | None:
+    """The first and last day of the months that the slicers on time leave, if they name dates."""
+    for kept in (slicers[name] for name in ("incident_date", "claim_month") if name in slicers):
+        days = [kept.low, kept.high] if isinstance(kept, Between) else kept
+        if days and all(type(day) is date for day in days):
+            last = max(days)
+            return min(days).replace(day=1), last.replace(day=monthrange(last.year, last.month)[1])
+    return None

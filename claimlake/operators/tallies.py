@@ -39,7 +39,7 @@ def tally_claims(book: Book, by: Sequence[str] = (), slicers: Slicers | None = N
 def with_rollups(book: Book, grains: Iterable[Sequence[str]]) -> Book:
     """The book with its claims tallied once per grain, for many reports to share those joins."""
     rollups = {frozenset(grain): materialize(tally_claims(book, grain)) for grain in grains}
-    return Book(book.__getitem__, rollups)
+    return Book(book.__getitem__, rollups, book.during)
 
 
 def with_tallies(claims: DataFrame) -> DataFrame:

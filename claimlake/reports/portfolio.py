@@ -17,29 +17,36 @@ from claimlake.functions.measures import (
     SHARE_OF_CLAIMS,
     band,
 )
+from claimlake.operators.details import sliced_claims
 from claimlake.operators.joins import salted_join
+from claimlake.operators.slicing import Slicers
 from claimlake.operators.tallies import sum_tallies, tally_claims, with_tallies
 from claimlake.sources.tables import Source, open_book
 
 CLAIM_TIERS = ("Low", "Medium", "High")
+CLAIM_TIER_EDGES = (5_000, 30_000)
 
 
-def portfolio_kpis(spark: SparkSession, source: Source) -> DataFrame:
+def portfolio_kpis(
+    spark: SparkSession, source: Source, slicers: Slicers | None = None
+) -> DataFrame:
     """Count, mean amount, fraud rate and approval rate of all claims, in one row.
 
     These are the four figures that the book is steered by. Approval reads the stored status, even
     where that disagrees with the fraud flag.
     """
-    return tally_claims(open_book(spark, source)).selectExpr(*HEADLINE_KPIS)
+    return tally_claims(open_book(spark, source), slicers=slicers).selectExpr(*HEADLINE_KPIS)
 
 
-def claims_by_severity(spark: SparkSession, source: Source) -> DataFrame:
+def claims_by_severity(
+    spark: SparkSession, source: Source, slicers: Slicers | None = None
+) -> DataFrame:
     """Volume and cost per incident severity, the costliest first.
 
     It shows whether the money goes to many light incidents or to a few severe ones.
     """
     return (
-        tally_claims(open_book(spark, source), ["incident_severity"])
+        tally_claims(open_book(spark, source), ["incident_severity"], slicers)
         .selectExpr(
             "incident_severity",
             "total_claims AS claim_count",
@@ -82,14 +89,16 @@ def states_above_overall_fraud(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def coverage_tier_summary(spark: SparkSession, source: Source, more_than: int = 50) -> DataFrame:
+def coverage_tier_summary(
+    spark: SparkSession, source: Source, more_than: int = 50, slicers: Slicers | None = None
+) -> DataFrame:
     """Mean premium and mean claim of the coverage tiers with over ``more_than`` claims.
 
     It shows whether dearer cover brings dearer claims; smaller tiers are too noisy to say. Both
     ``policy_count`` and the mean premium weigh a policy once for each of its claims.
     """
     book = open_book(spark, source)
-    policies = tally_claims(book, ["policy_number"]).join(book.policies, "policy_number")
+    policies = tally_claims(book, ["policy_number"], slicers).join(book.policies, "policy_number")
     premiums = F.expr("sum(policy_annual_premium * total_claims)").cast(MONEY_TOTAL)
     return (
         sum_tallies(policies, ["policy_csl"], premiums.alias("premiums"))
@@ -126,16 +135,19 @@ def costliest_vehicle_models(
 
 
 def claim_tier_distribution(
-    spark: SparkSession, source: Source, edges: Sequence[int] = (5_000, 30_000)
+    spark: SparkSession,
+    source: Source,
+    edges: Sequence[int] = CLAIM_TIER_EDGES,
+    slicers: Slicers | None = None,
 ) -> DataFrame:
     """Count, mean and share of low, medium and high claims. The ``edges`` start the upper two.
 
     It shows how much of the workload is small enough for fast-track handling.
     """
     tier = F.expr(band("total_claim_amount", edges, CLAIM_TIERS))
-    claims = with_tallies(open_book(spark, source).claims).withColumn("claim_tier", tier)
+    claims = with_tallies(sliced_claims(open_book(spark, source), slicers))
     return (
-        sum_tallies(claims, ["claim_tier"])
+        sum_tallies(claims.withColumn("claim_tier", tier), ["claim_tier"])
         .selectExpr(
             "claim_tier",
             "total_claims AS claim_count",

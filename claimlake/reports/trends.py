@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from claimlake.functions.arithmetic import percent_change
 from claimlake.functions.measures import FRAUD_RATE, INCIDENT_MONTH
 from claimlake.operators.months import moving_average, over_months
+from claimlake.operators.slicing import Slicers
 from claimlake.operators.tallies import tally_claims
 from claimlake.sources.tables import Source, open_book
 
 
-def monthly_claim_trend(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_claim_trend(
+    spark: SparkSession, source: Source, slicers: Slicers | None = None
+) -> DataFrame:
     """Count, cost and fraud rate of the claims of each incident month.
 
     A late claim counts in the month of its incident, so the trend shows losses and not paperwork.
     """
-    return _monthly(spark, source, "total_claim_amount", f"{FRAUD_RATE} AS fraud_rate_pct")
+    fraud_rate = f"{FRAUD_RATE} AS fraud_rate_pct"
+    return _monthly(spark, source, "total_claim_amount", fraud_rate, slicers=slicers)
 
 
 def monthly_volume_change(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,9 +65,11 @@ def monthly_incidents_in_state(
     )
 
 
-def _monthly(spark: SparkSession, source: Source, *measures: str) -> DataFrame:
+def _monthly(
+    spark: SparkSession, source: Source, *measures: str, slicers: Slicers | None = None
+) -> DataFrame:
     return (
-        tally_claims(open_book(spark, source), ["claim_month"])
+        tally_claims(open_book(spark, source), ["claim_month"], slicers)
         .selectExpr("claim_month", "total_claims AS claim_count", *measures)
         .orderBy("claim_month")
     )

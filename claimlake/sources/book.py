@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,10 @@ class Book:
         self,
         read: Callable[[Table], DataFrame],
         rollups: Mapping[frozenset[str], DataFrame] | None = None,
+        read_months: Callable[[Table, date, date], DataFrame] | None = None,
     ) -> None:
         self._read = cache(read)
+        self._read_months = read_months
         self.rollups = rollups or {}
 
     @classmethod
@@ -42,8 +45,12 @@ class Book:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
 
+    def during(self, table: Table, first: date, last: date) -> DataFrame:
+        """The table, without rows that its layout shows to be of other incident months."""
+        return self._read_months(table, first, last) if self._read_months else self[table]
+
     def with_claims(self, claims: DataFrame) -> Book:
-        """The same book with other claims, such as a recent part or a stream of them."""
+        """The same book with other claims, such as a recent part of them."""
         return Book(lambda table: claims if table is CLAIMS else self[table])
 
     @property

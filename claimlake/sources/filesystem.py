@@ -22,9 +22,12 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
-    def count_matches(self) -> int:
-        """The number of files that the path matches as a glob pattern."""
-        return len(self._storage.globStatus(self._path) or ())
+    def matching_names(self) -> list[str]:
+        """The names of the files and folders that the path matches as a glob pattern."""
+        return [match.getPath().getName() for match in self._storage.globStatus(self._path) or ()]
+
+    def set_modified(self, seconds_since_1970: float) -> None:
+        self._storage.setTimes(self._path, int(1000 * seconds_since_1970), -1)
 
     def read_text(self) -> str:
         with closing(self._storage.open(self._path)) as stream:

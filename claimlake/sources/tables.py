@@ -6,12 +6,13 @@ file or directory per table, or both. A published table wins over a plain one of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.errors import MissingTableError
-from claimlake.schema import TABLES, Layout
+from claimlake.schema import CLAIMS, INCIDENTS, TABLES, Layout
 from claimlake.sources.book import Book
 from claimlake.sources.filesystem import Location
 from claimlake.sources.warehouse import Files, Warehouse
@@ -22,12 +23,16 @@ Source = str | Book
 
 def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """One table of a data folder, under its declared schema."""
-    return _reader(spark, folder)(layout)
+    return _read(Warehouse(spark, folder), layout)
 
 
 def open_book(spark: SparkSession, source: Source) -> Book:
     """The five warehouse tables of ``source``, all from the same release."""
-    return source if isinstance(source, Book) else Book(_reader(spark, source))
+    if isinstance(source, Book):
+        return source
+    warehouse = Warehouse(spark, source)
+    has_facts = warehouse.has(INCIDENTS.name) and warehouse.has(CLAIMS.name)
+    return Book(partial(_read, warehouse), read_months=warehouse.book.during if has_facts else None)
 
 
 def table_path(folder: str, layout: Layout) -> str:
@@ -35,6 +40,14 @@ def table_path(folder: str, layout: Layout) -> str:
     return f"{folder.rstrip('/')}/{layout.name}.parquet"
 
 
+def table_folders(spark: SparkSession, folder: str, layout: Layout) -> list[str]:
+    """The Parquet folders that make up a table of a data folder. There are none if it is absent."""
+    warehouse, plain = Warehouse(spark, folder), table_path(folder, layout)
+    if warehouse.has(layout.name):
+        return warehouse.paths(layout.name)
+    return [plain] if Location(spark, plain).exists() else []
+
+
 def open_or_clone(
     spark: SparkSession, folder: str, target: str, layouts: Iterable[Layout] = TABLES
 ) -> Warehouse:
@@ -59,12 +72,7 @@ def open_or_clone(
     return clone
 
 
-def _reader(spark: SparkSession, folder: str) -> Callable[[Layout], DataFrame]:
-    warehouse = Warehouse(spark, folder)
-
-    def read(layout: Layout) -> DataFrame:
-        if warehouse.has(layout.name):
-            return warehouse.read(layout.name)
-        return spark.read.schema(layout.ddl).parquet(table_path(folder, layout))
-
-    return read
+def _read(folder: Warehouse, layout: Layout) -> DataFrame:
+    if folder.has(layout.name):
+        return folder.read(layout.name)
+    return folder.spark.read.schema(layout.ddl).parquet(table_path(folder.root, layout))

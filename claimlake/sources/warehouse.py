@@ -14,16 +14,20 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
+from datetime import date
+from itertools import count
 from typing import Any, NotRequired, TypedDict, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimlake.errors import ConcurrentPublishError, MissingTableError
-from claimlake.schema import Layout, as_ddl
+from claimlake.schema import INCIDENTS, Layout, Table, as_ddl
 from claimlake.session import tuned
 from claimlake.sources.book import Book, no_rows
 from claimlake.sources.filesystem import Location, NewFolder
+from claimlake.sources.sections import SECTION, folders_of_months
 
 T = TypeVar("T")
 
@@ -42,7 +46,9 @@ class _Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self.length = Location(spark, f"{folder}/*.json").count_matches()
+        # The numbers have no gaps, so a few probes find the last one without listing the folder.
+        beyond = next(2**power for power in count() if self._is_unused(2**power))
+        self.length = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._is_unused) - 1
 
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(self._entry(number).read_text())
@@ -53,6 +59,9 @@ class _Journal:
             raise ConcurrentPublishError(f"Another job wrote to {self._folder} first")
         self.length += 1
 
+    def _is_unused(self, number: int) -> bool:
+        return not self._entry(number).exists()
+
     def _entry(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/{number:08d}.json")
 
@@ -94,13 +103,25 @@ class Warehouse:
     def book(self) -> Book:
         """The five tables as they stand now, unaffected by later changes."""
         tables = dict(self._tables)
-        return Book(lambda table: self._read_from(tables, table.name))
+
+        def read_months(table: Table, first: date, last: date) -> DataFrame:
+            files, incidents = (self._files_in(tables, t.name) for t in (table, INCIDENTS))
+            needed = folders_of_months(files["folders"], first, last, incidents["folders"])
+            return self.read_files(Files(columns=files["columns"], folders=needed))
+
+        return Book(
+            lambda table: self.read_files(self._files_in(tables, table.name)),
+            read_months=read_months,
+        )
 
     def has(self, name: str) -> bool:
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
-        return self._read_from(self._tables, name)
+        return self.read_files(self.files(name))
+
+    def files(self, name: str) -> Files:
+        return self._files_in(self._tables, name)
 
     def read_files(self, files: Files) -> DataFrame:
         ddl = as_ddl(files["columns"])
@@ -155,6 +176,15 @@ class Warehouse:
         self._tables[name] = self._write(name, rows)
         return self._tables[name]
 
+    def replace_in_sections(self, name: str, rows: DataFrame) -> None:
+        """Like ``replace``, with one folder for each value of the extra column ``section``."""
+        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        with tuned(rows.sparkSession):
+            rows.write.partitionBy(SECTION).parquet(f"{self.root}/{folder}")
+        sections = Location(self.spark, f"{self.root}/{folder}/{SECTION}=*").matching_names()
+        folders = [f"{folder}/{section}" for section in sections]
+        self._tables[name] = Files(columns=dict(rows.drop(SECTION).dtypes), folders=folders)
+
     def write_apart(self, name: str, rows: DataFrame, chosen: Column) -> tuple[Files, Files]:
         """Write the chosen rows and the others in one pass, as part of no table yet.
 
@@ -198,10 +228,10 @@ class Warehouse:
             folder.remove_child(child)
         self._unattached.clear()
 
-    def _read_from(self, tables: dict[str, Files], name: str) -> DataFrame:
+    def _files_in(self, tables: dict[str, Files], name: str) -> Files:
         if name not in tables:
             raise MissingTableError(f"No table {name} has been published in {self.root}")
-        return self.read_files(tables[name])
+        return tables[name]
 
     def _resolve(self, files: Files) -> list[str]:
         """Own folders are listed relative to the root, so that a warehouse can be moved."""

@@ -1,6 +1,7 @@
 """The physical plans have the shapes that large tables need."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ def test_filters_reach_the_scan(spark, tiny_data, report, pushed):
     assert pushed in final_plan(report(spark, tiny_data))
 
 
+def test_a_month_slicer_reaches_the_scan_as_a_range_of_days(spark, tiny_data):
+    slicers = {"claim_month": [date(2016, 2, 1), date(2015, 11, 1)]}
+    plan = final_plan(portfolio.claims_by_severity(spark, tiny_data, slicers))
+    assert "GreaterThanOrEqual(incident_date,2015-11-01)" in plan
+    assert "LessThanOrEqual(incident_date,2016-02-29)" in plan
+
+
 def test_scans_read_only_the_columns_in_use(spark, tiny_data):
     plan = final_plan(portfolio.fraud_by_policy_state(spark, tiny_data))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
