@@ -249,3 +249,61 @@ KPI_CUBE = f"""
     FROM (SELECT *, {MONTH} AS claim_month FROM fact_claims {ITS_INCIDENT} {ITS_POLICY})
     GROUP BY CUBE (claim_month, incident_state, incident_severity, policy_csl)
     HAVING total_claims > 0"""
+
+_POLICY_CARDS = f"""
+    count(DISTINCT policy_number) AS total_policies,
+    {mean("policy_annual_premium", 10)} AS avg_annual_premium"""
+
+PORTFOLIO_POLICY_CARDS = f"""
+    SELECT 'book' AS scope, 'all' AS scope_value, {_POLICY_CARDS} FROM dim_policies
+    UNION ALL
+    SELECT 'policy_csl', policy_csl, {_POLICY_CARDS} FROM dim_policies GROUP BY policy_csl"""
+
+SELECTION_KPIS = f"""
+    SELECT dataset, label, {CLAIMS} AS total_claims, {COST} AS total_claim_amount,
+        {MEAN_COST} AS avg_claim_amount,
+        median(total_claim_amount::DECIMAL(14, 4)) AS median_claim_amount,
+        {FRAUD_PCT} AS fraud_rate_pct, {APPROVAL_PCT} AS approval_rate_pct,
+        {WORST_RATING} AS overall_status
+    FROM (
+        SELECT claim_id, total_claim_amount, fraud_reported, claim_status, 'all' AS cards,
+            strftime(incident_date, '%Y-%m') AS claim_month,
+            incident_state, incident_severity, policy_csl,
+            CASE WHEN total_claim_amount < 5000 THEN 'Low'
+                WHEN total_claim_amount < 30000 THEN 'Medium' ELSE 'High' END AS claim_tier
+        FROM fact_claims {ITS_INCIDENT}
+        JOIN (
+            SELECT policy_number, arg_min(policy_csl, policy_id) AS policy_csl
+            FROM dim_policies GROUP BY ALL
+        ) USING (policy_number)
+        WHERE incident_date BETWEEN '2015-01-01' AND '2016-06-30'
+            AND incident_state IN ('OH', 'GA', 'CO')
+            AND incident_severity IN ('Light', 'Heavy', 'Write-Off')
+            AND policy_csl IN ('150/300', '250/500')
+    ) UNPIVOT (
+        label FOR dataset
+        IN (cards, claim_month, incident_state, incident_severity, policy_csl, claim_tier)
+    ) GROUP BY dataset, label"""
+
+STATES_BY_QUARTILES = f"""
+    WITH states AS (
+        FROM (
+            SELECT incident_state, {FRAUD_PCT}::DECIMAL(12, 2) AS fraud_rate_pct,
+                {APPROVAL_PCT}::DECIMAL(12, 2) AS approval_rate_pct, {MEAN_COST} AS avg_claim_amount
+            FROM fact_claims {ITS_INCIDENT} GROUP BY ALL
+        ) UNPIVOT (kpi_value FOR kpi IN (fraud_rate_pct, approval_rate_pct, avg_claim_amount))
+    ), quartiles AS (
+        SELECT kpi, quantile_cont(kpi_value::DECIMAL(14, 4), 0.25) AS lower_threshold,
+            quantile_cont(kpi_value::DECIMAL(14, 4), 0.75) AS upper_threshold
+        FROM (
+            SELECT kpi, kpi_value FROM states WHERE kpi <> 'avg_claim_amount'
+            UNION ALL SELECT 'avg_claim_amount', total_claim_amount FROM fact_claims
+        ) GROUP BY ALL
+    )
+    SELECT *, CASE
+        WHEN kpi = 'approval_rate_pct' THEN if(kpi_value >= upper_threshold, 'Green',
+            if(kpi_value < lower_threshold, 'Red', 'Amber'))
+        WHEN kpi_value < lower_threshold THEN 'Green'
+        WHEN kpi_value > upper_threshold THEN 'Red'
+        ELSE 'Amber' END AS status
+    FROM states JOIN quartiles USING (kpi)"""

@@ -13,7 +13,7 @@ from claimlake.functions.measures import FRAUD_KPIS, FRAUD_RATE, rate_or
 from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
 from claimlake.operators.counting import stack
 from claimlake.operators.details import describe_claims
-from claimlake.operators.slicing import Slicers
+from claimlake.operators.slicing import Slicers, apply_slicers
 from claimlake.operators.tallies import TALLIES, sum_tallies, tally_claims
 from claimlake.sources.tables import Source, open_book
 
@@ -54,11 +54,17 @@ def regional_fraud(
 def selected_region_kpis(
     spark: SparkSession,
     source: Source,
-    states: Sequence[str] = ("OH", "GA", "NV"),
+    states: Sequence[str] | None = ("OH", "GA", "NV"),
     region: str = "incident_state",
+    slicers: Slicers | None = None,
 ) -> DataFrame:
-    """Claims and fraud rate of the states selected on the map, pooled into one row."""
-    return tally_claims(open_book(spark, source), slicers={region: states}).selectExpr(
+    """Claims and fraud rate of the states selected on the map, pooled into one row.
+
+    With ``None`` no state is selected, and so all count. A slicer on the region narrows them more.
+    """
+    selected = {} if states is None else {region: states}
+    regions = tally_claims(open_book(spark, source), [region], slicers)
+    return sum_tallies(apply_slicers(regions, selected), []).selectExpr(
         "total_claims", "fraud_claims", f"{rate_or(FRAUD_RATE, 0)} AS fraud_rate_pct"
     )
 

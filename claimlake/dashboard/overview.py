@@ -28,6 +28,39 @@ _CARD_RATES = (
     f"{rate_or(APPROVAL_RATE, 0)} AS approval_rate_pct",
 )
 
+_WHOLE_BOOK = ("'book' AS scope", "'all' AS scope_value")
+
+# The attributes of an incident that have only a handful of values, and so can span a matrix.
+MATRIX_AXES = (
+    "incident_type",
+    "collision_type",
+    "incident_severity",
+    "authorities_contacted",
+    "incident_state",
+    "incident_hour_of_the_day",
+    "property_damage",
+    "police_report_available",
+)
+
+
+def portfolio_policy_cards(
+    spark: SparkSession, source: Source, scope: str = "policy_csl"
+) -> DataFrame:
+    """The number and mean premium of all policies, with or without claims, and per ``scope``.
+
+    These are the size and price of the portfolio itself. A policy number that repeats counts once,
+    while each of its rows counts in the mean.
+    """
+    policies = open_book(spark, source).policies
+    mean = ratio("sum(policy_annual_premium)", "count(policy_annual_premium)", precision=10)
+    cards = [
+        F.count_distinct("policy_number").alias("total_policies"),
+        F.expr(mean).alias("avg_annual_premium"),
+    ]
+    labels = [F.lit(scope).alias("scope"), F.col(scope).cast("string").alias("scope_value")]
+    whole = policies.agg(*cards).selectExpr(*_WHOLE_BOOK, "*")
+    return whole.unionByName(policies.groupBy(*labels).agg(*cards))
+
 
 def sliced_kpis(
     spark: SparkSession,
@@ -104,6 +137,8 @@ def rate_measures(
 
     A cell without claims is shown too. Nothing is approved there, so its denial rate is 100.
     """
+    if not {down, across} <= set(MATRIX_AXES):
+        raise ValueError(f"The axes of the matrix must be among {MATRIX_AXES}")
     book = open_book(spark, source)
     # Only the two axes pass through one task, and they are far smaller than the matrix they span.
     matrix = (
@@ -136,18 +171,9 @@ def kpi_rag_status(
 
     The dashboard only has to paint them, so the thresholds live in one place.
     """
-    kpis = {
-        "fraud_rate_pct": (FRAUD_RATE, thresholds.fraud_status),
-        "approval_rate_pct": (APPROVAL_RATE, thresholds.approval_status),
-        "avg_claim_amount": (AVG_CLAIM, thresholds.amount_status),
-    }
-    cards = ", ".join(
-        f"{text(kpi)}, CAST({value} AS DECIMAL(12,2)), {status}"
-        for kpi, (value, status) in kpis.items()
-    )
     return (
         tally_claims(open_book(spark, source), by, slicers)
-        .selectExpr(*by, f"stack({len(kpis)}, {cards}) AS (kpi, kpi_value, status)")
+        .selectExpr(*by, thresholds.rated_kpis)
         .selectExpr("*", f"{colour('status', palette)} AS colour")
     )
 
@@ -157,14 +183,15 @@ def overall_rag_status(
     source: Source,
     scope: str = "incident_state",
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    slicers: Slicers | None = None,
 ) -> DataFrame:
     """The three statuses and the worst of them, for the whole book and each value of ``scope``.
 
     One light tells a manager whether anything there needs attention.
     """
     book = open_book(spark, source)
-    whole = tally_claims(book).selectExpr("'book' AS scope", "'all' AS scope_value", "*")
-    parts = tally_claims(book, [scope]).selectExpr(
+    whole = tally_claims(book, slicers=slicers).selectExpr(*_WHOLE_BOOK, "*")
+    parts = tally_claims(book, [scope], slicers).selectExpr(
         f"{text(scope)} AS scope", f"string({scope}) AS scope_value", f"* EXCEPT ({scope})"
     )
     return (

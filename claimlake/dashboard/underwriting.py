@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.measures import APPROVAL_RATE, MONEY_TOTAL, SHARE_OF_CLAIMS, band, rate_or
 from claimlake.operators.counting import literal_rows
+from claimlake.operators.details import sliced_claims
 from claimlake.operators.quantiles import exact_percentiles
 from claimlake.operators.slicing import Slicers
 from claimlake.operators.tallies import sum_tallies, tally_claims
 from claimlake.reports.listings import with_premium_quartile
+from claimlake.sources.scratch import materialize
 from claimlake.sources.tables import Source, open_book
 
 
@@ -33,10 +35,16 @@ def claims_by_age_band(
 
 
 def claim_amount_percentiles(
-    spark: SparkSession, source: Source, percents: Sequence[int] = (25, 50, 75)
+    spark: SparkSession,
+    source: Source,
+    percents: Sequence[int] = (25, 50, 75),
+    slicers: Slicers | None = None,
 ) -> DataFrame:
     """Exact, interpolated percentiles of the claim amount, which status thresholds are set from."""
-    amounts = exact_percentiles(open_book(spark, source).claims, "total_claim_amount", percents)
+    claims = sliced_claims(open_book(spark, source), slicers).select("total_claim_amount")
+    # Percentiles take several passes, in which the joins of the slicers should not be repeated.
+    claims = materialize(claims) if slicers else claims
+    amounts = exact_percentiles(claims, "total_claim_amount", percents)
     rows = zip(percents, amounts, strict=True)
     return literal_rows(spark, rows, {"percentile": "int", "claim_amount": "double"})
 

@@ -1,4 +1,4 @@
-"""Red, amber and green ratings of claim tallies, decided before any rounding."""
+"""Red, amber and green ratings of claim tallies."""
 
 from __future__ import annotations
 
@@ -8,14 +8,25 @@ from decimal import Decimal
 
 from claimlake.functions.arithmetic import wide
 from claimlake.functions.literals import first_label, text
+from claimlake.functions.measures import APPROVAL_RATE, AVG_CLAIM, FRAUD_RATE
 
 # Display colour of each status, worst first.
 PALETTE = {"Red": "#C62828", "Amber": "#F9A825", "Green": "#2E7D32"}
 
+RATED_KPIS = {
+    "fraud_rate_pct": FRAUD_RATE,
+    "approval_rate_pct": APPROVAL_RATE,
+    "avg_claim_amount": AVG_CLAIM,
+}
+
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Where each KPI turns green and where it turns red. Everything between is amber."""
+    """Where each KPI turns green and where it turns red. Everything between is amber.
+
+    Attributes:
+        rounded: judge a KPI as it is shown, to two places, instead of exactly.
+    """
 
     fraud_green_below: Decimal | int = 20
     fraud_red_above: Decimal | int = 30
@@ -23,26 +34,22 @@ class Thresholds:
     approval_red_below: Decimal | int = 60
     amount_green_below: Decimal | int = 45_000
     amount_red_above: Decimal | int = 70_000
+    rounded: bool = False
 
     @property
     def fraud_status(self) -> str:
-        return _status(
-            "100 * fraud_claims", f"< {self.fraud_green_below}", f"> {self.fraud_red_above}"
-        )
+        green, red = f"< {self.fraud_green_below}", f"> {self.fraud_red_above}"
+        return self._status(FRAUD_RATE, "100 * fraud_claims", green, red)
 
     @property
     def approval_status(self) -> str:
-        return _status(
-            "100 * approved_claims",
-            f">= {self.approval_green_from}",
-            f"< {self.approval_red_below}",
-        )
+        green, red = f">= {self.approval_green_from}", f"< {self.approval_red_below}"
+        return self._status(APPROVAL_RATE, "100 * approved_claims", green, red)
 
     @property
     def amount_status(self) -> str:
-        return _status(
-            "total_claim_amount", f"< {self.amount_green_below}", f"> {self.amount_red_above}"
-        )
+        green, red = f"< {self.amount_green_below}", f"> {self.amount_red_above}"
+        return self._status(AVG_CLAIM, "total_claim_amount", green, red)
 
     @property
     def overall_status(self) -> str:
@@ -50,21 +57,30 @@ class Thresholds:
         statuses = f"{self.fraud_status}, {self.approval_status}, {self.amount_status}"
         return first_label({status: f"{text(status)} IN ({statuses})" for status in PALETTE})
 
-
-DEFAULT_THRESHOLDS = Thresholds()
+    @property
+    def rated_kpis(self) -> str:
+        """Three rows of ``kpi``, ``kpi_value`` and ``status``."""
+        statuses = (self.fraud_status, self.approval_status, self.amount_status)
+        rows = ", ".join(
+            f"{text(kpi)}, CAST({value} AS DECIMAL(12,2)), {status}"
+            for (kpi, value), status in zip(RATED_KPIS.items(), statuses, strict=True)
+        )
+        return f"stack({len(statuses)}, {rows}) AS (kpi, kpi_value, status)"
+
+    def _status(self, shown: str, total: str, green: str, red: str) -> str:
+        """Null without claims. An exact rating scales the bounds instead of dividing ``total``."""
+        value, scale = (shown, "1") if self.rounded else (total, wide("total_claims"))
+        rating = first_label(
+            {
+                "Green": f"{value} {green} * {scale}",
+                "Red": f"{value} {red} * {scale}",
+                "Amber": "true",
+            }
+        )
+        return f"IF(total_claims > 0, {rating}, NULL)"
 
 
-def _status(total: str, green: str, red: str) -> str:
-    """Rate ``total`` per claim by scaling the bounds instead of dividing. Null without claims."""
-    claims = wide("total_claims")
-    rating = first_label(
-        {
-            "Green": f"{total} {green} * {claims}",
-            "Red": f"{total} {red} * {claims}",
-            "Amber": "true",
-        }
-    )
-    return f"IF(total_claims > 0, {rating}, NULL)"
+DEFAULT_THRESHOLDS = Thresholds()
 
 
 def colour(status: str, palette: Mapping[str, str] = PALETTE) -> str:

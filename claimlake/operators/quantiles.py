@@ -16,6 +16,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from claimlake.operators.joins import lookup_join
+from claimlake.operators.ordering import running_total
+from claimlake.sources.scratch import materialize
+
 # A pass narrows a range 2 ** 16 times, so a 64-bit column takes four passes at most.
 _BIN_BITS = 16
 
@@ -113,6 +117,24 @@ def exact_percentiles(rows: DataFrame, money: str, percents: Sequence[int]) -> l
     return [interpolate(rank) for rank in ranks]
 
 
+def with_median_shares(
+    counts: DataFrame, group: Sequence[str], value: str, count: str
+) -> DataFrame:
+    """Add ``median_share``, whose sum over a group is its exact, interpolated median.
+
+    The groups are laid end to end in one running count, so a large one is shared by many tasks.
+
+    Args:
+        counts: a stored table of how often each ``value`` occurs in each group, without nulls.
+    """
+    sizes = materialize(counts.groupBy(*group).agg(F.sum(count).alias("_size")))
+    ends = materialize(running_total(sizes, group, "_size", "_group_end"))
+    placed = lookup_join(running_total(counts, [*group, value], count, "_end"), ends, group)
+    middles = [f"_group_end - _size + (_size + {step}) div 2" for step in (1, 2)]
+    held = " + ".join(f"int({rank} > _end - {count} AND {rank} <= _end)" for rank in middles)
+    return placed.selectExpr(*counts.columns, f"{value} * 0.5 * ({held}) AS median_share")
+
+
 def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:
     """Add what ``ntile`` gives: groups 1 to ``tiles`` of nearly equal size, the larger ones first.
 
