@@ -1,4 +1,4 @@
-"""The groups of linked policies, stated in DuckDB SQL for the tests to compare with."""
+"""Linked policies and inconsistent claims, stated in DuckDB SQL for the tests to compare with."""
 
 from claimlake.functions.duckdb_sql import CLAIMS, FRAUDS
 
@@ -44,3 +44,24 @@ LINKED_POLICY_GROUPS = f"""
         FROM labelled LEFT JOIN fact_claims USING (policy_number) GROUP BY ALL
     ) USING (label)
     WHERE group_policies > 1"""
+
+INCONSISTENT_CLAIMS = """
+    SELECT claim_id, reason, policy_number, incident_id, total_claim_amount, fraud_reported,
+        claim_status, first_claim_id
+    FROM fact_claims JOIN (
+        SELECT claim_id, 'entered_twice' AS reason, min(claim_id) OVER (
+            PARTITION BY incident_id, policy_number, total_claim_amount, injury_claim,
+                property_claim, vehicle_claim
+        ) AS first_claim_id
+        FROM fact_claims QUALIFY first_claim_id < claim_id
+        UNION ALL
+        SELECT claim_id, 'other_policy', NULL
+        FROM fact_claims c JOIN fact_incidents i USING (incident_id)
+        WHERE c.policy_number <> i.policy_number
+        UNION ALL
+        SELECT claim_id, 'before_cover', NULL
+        FROM fact_claims c JOIN fact_incidents USING (incident_id)
+        WHERE incident_date < (
+            SELECT min(policy_bind_date) FROM dim_policies p WHERE p.policy_number = c.policy_number
+        )
+    ) USING (claim_id)"""
