@@ -6,19 +6,30 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake import report_options
 from claimlake.errors import DataQualityError, JobError
+from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
 from claimlake.intake.checks import audit_warehouse
 from claimlake.plans.compaction import compact_tables
 from claimlake.plans.database_export import write_jdbc
 from claimlake.plans.feed_load import DeliveryLoad, FeedLoad
 from claimlake.plans.file_load import load_exports, stage_exports
+from claimlake.plans.load_routes import load_by_both_routes
 from claimlake.plans.loading import LoadOptions, LoadResult, Mode
-from claimlake.plans.publishing import REPORTS, refresh_dashboard_datasets, run_analysis_suite
+from claimlake.plans.publishing import (
+    REPORTS,
+    publish_selection,
+    refresh_dashboard_datasets,
+    run_analysis_suite,
+)
+from claimlake.plans.reorganizing import reorganize_warehouse
 from claimlake.plans.staged_load import StagedLoad
 from claimlake.plans.summary import refresh_summary
+from claimlake.plans.thresholds import derive_rag_thresholds, stored_thresholds
 from claimlake.plans.updates import merge_policies, repair_statuses
 from claimlake.schema import CLAIMS, FEED, INCIDENTS, STAGING, Layout
 from claimlake.session import build_session
@@ -26,7 +37,7 @@ from claimlake.sources.catalog import save_bucketed
 from claimlake.sources.database import Database
 from claimlake.sources.tables import open_book, open_or_clone, read_table, table_path
 from claimlake.sources.warehouse import Warehouse
-from claimlake.streaming.batches import read_arrivals
+from claimlake.streaming.batches import FILES_PER_BATCH, read_arrivals
 from claimlake.streaming.feed import start_feed_load, start_quality_report
 from claimlake.streaming.kpis import start_fraud_watch, start_monthly_kpis
 from claimlake.streaming.unclaimed import start_unclaimed_watch
@@ -70,6 +81,12 @@ def load_staged(spark: SparkSession, args: Namespace) -> None:
     _announce(StagedLoad(staging, args.warehouse, *_load_settings(args)).run())
 
 
+def compare_routes(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV exports directly and by way of staging, and count how the policies differ."""
+    policies = load_by_both_routes(spark, args.csv, args.warehouse)
+    _show(policies.groupBy("outcome", "differing_columns").count().sort("count", ascending=False))
+
+
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the policy terms of a Parquet table of feed rows into the stored policies."""
     merged = merge_policies(Warehouse(spark, args.warehouse), _read_feed(spark, args))
@@ -96,6 +113,16 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compact_tables(Warehouse(spark, args.warehouse))
 
 
+def reorganize(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables by incident month, so that reports on some months read only those."""
+    _show(reorganize_warehouse(spark, args.warehouse, args.warehouse).sort("table_name", "section"))
+
+
+def thresholds(spark: SparkSession, args: Namespace) -> None:
+    """Derive and store status thresholds from the book's quartiles, and rate each state."""
+    _show(derive_rag_thresholds(spark, args.warehouse, args.warehouse))
+
+
 def summarise(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored monthly KPI summary up to date."""
     refresh_summary(Warehouse(spark, args.warehouse))
@@ -103,7 +130,9 @@ def summarise(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of one report or dashboard dataset, or write all of it."""
-    rows = REPORTS[args.name](spark, args.warehouse)
+    chosen = REPORTS[args.name]
+    arguments = report_options.report_arguments(chosen, args, Warehouse(spark, args.warehouse))
+    rows = chosen(spark, args.warehouse, **arguments)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -117,7 +146,16 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the datasets of all dashboard pages into the warehouse."""
-    _show(refresh_dashboard_datasets(spark, args.warehouse, args.warehouse))
+    rated_by = _thresholds(spark, args)
+    _show(refresh_dashboard_datasets(spark, args.warehouse, args.warehouse, rated_by))
+
+
+def sliced_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the dashboard's datasets for one selection of months, states, severities and tiers."""
+    slicers = (args.months, args.states, args.severities, args.coverage_tiers)
+    rated_by = _thresholds(spark, args)
+    kpis = publish_selection(spark, args.warehouse, args.warehouse, *slicers, rated_by)
+    _show(kpis.sort("dataset", "label"))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -136,15 +174,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive under a landing folder."""
 
     def arrivals(layout: Layout) -> DataFrame:
-        return read_arrivals(spark, table_path(args.landing, layout), layout)
+        return read_arrivals(spark, table_path(args.landing, layout), layout, args.files_per_batch)
 
     if args.name in _FEED_STREAMS:
         start, inputs = _FEED_STREAMS[args.name], [arrivals(FEED)]
     elif args.name in _CLAIM_STREAMS:
-        incidents = read_table(spark, args.warehouse, INCIDENTS)
-        start, inputs = _CLAIM_STREAMS[args.name], [arrivals(CLAIMS), incidents]
+        start, inputs = _CLAIM_STREAMS[args.name], [arrivals(CLAIMS), args.warehouse]
     else:
-        start, inputs = start_unclaimed_watch, [arrivals(INCIDENTS), arrivals(CLAIMS)]
+        start = partial(start_unclaimed_watch, state_partitions=args.state_partitions)
+        inputs = [arrivals(INCIDENTS), arrivals(CLAIMS)]
     start(*inputs, args.warehouse, args.every).awaitTermination()
 
 
@@ -189,13 +227,22 @@ def _parser() -> ArgumentParser:
     )
     command(stage, csv=csv)
     load_command(load_staged)
+    command(compare_routes, csv=csv)
     command(upsert, feed=feed)
-    for job in (repair, audit, compact, summarise, analyse, dashboard):
+    for job in (repair, audit, compact, reorganize, thresholds, summarise, analyse):
         command(job)
+    report_options.add_thresholds_option(command(dashboard))
+
+    options = command(sliced_dashboard)
+    options.add_argument(
+        "--months", nargs=2, type=report_options.month, metavar=("FIRST", "LAST"), help="as yyyy-MM"
+    )
+    report_options.add_selection_options(options)
 
     options = command(report)
     options.add_argument("name", choices=sorted(REPORTS), metavar="name", help="%(choices)s")
     options.add_argument("--output", help="a new folder to write the rows to, as Parquet")
+    report_options.add_report_options(options)
 
     options = command(export, url="the JDBC URL of the database")
     options.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
@@ -206,9 +253,17 @@ def _parser() -> ArgumentParser:
     options = command(stream, landing="holds a <table>.parquet folder for each streamed table")
     options.add_argument("name", choices=[*_FEED_STREAMS, *_CLAIM_STREAMS, "unclaimed"])
     options.add_argument("--every", help="keep running, with a batch this often, e.g. '5 minutes'")
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    options.add_argument("--state-partitions", type=int, help="fixed when 'unclaimed' first starts")
     return parser
 
 
+def _thresholds(spark: SparkSession, args: Namespace) -> Thresholds:
+    if args.derived_thresholds:
+        return stored_thresholds(Warehouse(spark, args.warehouse))
+    return DEFAULT_THRESHOLDS
+
+
 def _load_settings(args: Namespace) -> tuple[Mode, LoadOptions]:
     options = LoadOptions(args.load_id, strict=args.strict, date_pattern=args.date_pattern)
     return Mode.from_flags(args.reset, args.truncate), options

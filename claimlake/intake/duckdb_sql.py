@@ -174,14 +174,20 @@ CLEAN_FEED = f"""
         SELECT *, policy_bind_date IS NOT NULL AS bound, incident_date IS NOT NULL AS dated
         FROM claims_feed)''')}"""
 
-CLEAN_STAGING = f"""
+
+def cleaned_staging(staging: str) -> str:
+    """Staged rows under the lenient rules."""
+    return f"""
     SELECT {_FLAT}, {_STATUS}
     FROM (
         SELECT * REPLACE (nullif(collision_type, '?') AS collision_type,
             nullif(authorities_contacted, '?') AS authorities_contacted, {_YES_NO}, {_LENIENT_FLAG})
-        FROM staging_insurance
+        FROM {staging}
     )"""
 
+
+CLEAN_STAGING = cleaned_staging("staging_insurance")
+
 FEED_WITHOUT_EXPORT_COLUMN = "SELECT * EXCLUDE (_c39) FROM claims_feed"
 
 

@@ -58,8 +58,8 @@ def salted_join(
 ) -> DataFrame:
     """Join on ``keys``, spreading the rows of the left side's hot keys over all tasks.
 
-    Only the right rows with a hot key are copied. This is a plain join if no key is hot, if the
-    right side is small enough to need no shuffle, or if the left is a stream.
+    Only the right rows with a hot key are copied. This is a plain join if no key is hot, or if the
+    right side is small enough to need no shuffle.
 
     Args:
         row_id: a column that tells the left rows apart. Without one, all columns are hashed.
@@ -69,7 +69,7 @@ def salted_join(
         raise ValueError(f"Unmatched right rows would be repeated in a {how} join")
     _require_same_types(left, right, keys)
     hot = {}
-    if not left.isStreaming and not is_broadcast_by_default(right):
+    if not is_broadcast_by_default(right):
         hot = find_hot_keys(left if sampled is None else sampled, keys)
     return _join(left, right, keys, how, hot, {}, row_id)
 

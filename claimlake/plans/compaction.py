@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import accumulate
 
+from claimlake.operators.sizing import estimated_bytes
 from claimlake.schema import TABLES, Table
-from claimlake.sources.warehouse import Warehouse
+from claimlake.sources.sections import section_of
+from claimlake.sources.warehouse import Files, Warehouse
+
+# A table may gather this many appended folders before the smallest are merged.
+MAX_FOLDERS = 16
 
 
 def compact_tables(warehouse: Warehouse, tables: Iterable[Table] = TABLES) -> None:
@@ -20,3 +26,35 @@ def compact_tables(warehouse: Warehouse, tables: Iterable[Table] = TABLES) -> No
         warehouse.replace(table.name, rows)
         warehouse.record_facts(table.name, **facts)
     warehouse.publish()
+
+
+def merge_small_folders(warehouse: Warehouse, names: Iterable[str]) -> None:
+    """Merge the smallest folders of each table that has too many, and publish if there was one.
+
+    A folder joins only if the smaller ones together are at least as large, so a row is rewritten
+    a logarithmic number of times however long a stream runs. Sections are left as they are.
+    """
+    merged = [name for name in names if warehouse.has(name) and _merge_smallest(warehouse, name)]
+    if merged:
+        warehouse.publish()
+
+
+def _merge_smallest(warehouse: Warehouse, name: str) -> bool:
+    files, facts = warehouse.files(name), warehouse.facts(name)
+    appended = [folder for folder in files["folders"] if not section_of(folder)]
+    if len(appended) <= MAX_FOLDERS:
+        return False
+
+    def only(folders: Iterable[str]) -> Files:
+        return Files(columns=files["columns"], folders=list(folders))
+
+    sizes = {folder: estimated_bytes(warehouse.read_files(only([folder]))) for folder in appended}
+    ascending = sorted(appended, key=sizes.get)
+    smaller = accumulate(map(sizes.get, ascending), initial=0)
+    outweighed = [n for n, total in zip(range(len(sizes)), smaller) if sizes[ascending[n]] <= total]
+    chosen = ascending[: max([1, *outweighed]) + 1]
+    warehouse.truncate(name)
+    warehouse.attach(name, only(folder for folder in files["folders"] if folder not in chosen))
+    warehouse.append(name, warehouse.read_files(only(chosen)))
+    warehouse.record_facts(name, **facts)
+    return True

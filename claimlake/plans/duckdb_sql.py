@@ -9,10 +9,11 @@ from claimlake.intake.duckdb_sql import (
     PARSED_LINES,
     as_stored,
     cleaned_feed,
+    cleaned_staging,
     loaded_feed,
     readable,
 )
-from claimlake.schema import KEY_COLUMNS, STAGING, TABLES
+from claimlake.schema import FLAT_COLUMNS, KEY_COLUMNS, STAGING, TABLES
 
 _KEYS = ", ".join(KEY_COLUMNS)
 _LAST_KEY = {t.key: f"(SELECT coalesce(max({t.key}), 0) FROM {t.name})" for t in TABLES}
@@ -33,7 +34,13 @@ STAGED_FEED = f"""
         {" ".join(f"AND ({x} IS NULL OR {readable(x, c.type)} IS NOT NULL)" for x, c in _CELLS)}
         {" ".join(f"AND coalesce(length({x}), 0) <= {c.length}" for x, c in _CELLS if c.length)}"""
 
-EMPTIED_TABLES = f"SELECT *, 0::BIGINT AS rows_after FROM ({_SIZES})"
+_MONTHS = f"(SELECT count(DISTINCT {MONTH}) FROM fact_claims {ITS_INCIDENT})"
+_EMPTIED = f"""
+    SELECT *, 0::BIGINT AS rows_after FROM ({_SIZES})
+    UNION ALL SELECT 'monthly_kpi_summary', {_MONTHS}"""
+
+TRUNCATED_TABLES = f"{_EMPTIED}, {_MONTHS}"
+RESET_TABLES = f"{_EMPTIED}, NULL"
 
 _CONTINUED_KEYS = ", ".join(f"{key} + {last} AS {key}" for key, last in _LAST_KEY.items())
 _NOT_STORED = "claims_feed ANTI JOIN dim_policies USING (policy_number)"
@@ -74,13 +81,28 @@ EXECUTIVE_KPIS = f"""
     FROM {LOADED_FEED} GROUP BY claim_month"""
 
 _UNAMBIGUOUS = f"""
-    FROM ({CLEAN_STAGING}) WHERE NOT {BREAKS_A_RULE}
+    WHERE NOT {BREAKS_A_RULE}
     QUALIFY count(*) OVER (PARTITION BY policy_number) = 1
         AND count(*) OVER (PARTITION BY age, insured_zip) = 1"""
 
 STAGED_LOAD = f"""
     SELECT *, policy_bind_date::TIMESTAMP AS customer_created_at
-    FROM {as_stored(_UNAMBIGUOUS, "policy_number")}"""
+    FROM {as_stored(f"FROM ({CLEAN_STAGING}) {_UNAMBIGUOUS}", "policy_number")}"""
+
+_STAGED_ROUTE = f"FROM ({cleaned_staging('staged_lines')}) {_UNAMBIGUOUS}"
+_UNEQUAL = ", ".join(f"if(f.{c} IS DISTINCT FROM s.{c}, '{c}', NULL)" for c in FLAT_COLUMNS)
+
+LOAD_ROUTE_DIFFERENCES = f"""
+    WITH staged_lines AS MATERIALIZED ({STAGED_FEED})
+    SELECT policy_number, outcome, if(outcome = 'different', unequal, NULL) AS differing_columns
+    FROM (
+        SELECT coalesce(f.policy_number, s.policy_number) AS policy_number,
+            list_aggregate(list_sort([{_UNEQUAL}]), 'string_agg', ',') AS unequal,
+            CASE WHEN s.claim_id IS NULL THEN 'file_only' WHEN f.claim_id IS NULL THEN 'staged_only'
+                WHEN unequal IS NULL THEN 'same' ELSE 'different' END AS outcome
+        FROM ({FILE_LOAD}) f
+        FULL JOIN {as_stored(_STAGED_ROUTE, "policy_number")} s ON f.policy_number = s.policy_number
+    )"""
 
 STAGED_APPEND_OUTCOME = f"""
     WITH checked AS (
@@ -170,3 +192,19 @@ DATABASE_RECEIPTS = f"""
         SEMI JOIN incidents USING (incident_id)
     )
     {_RECEIPTS}"""
+
+TABLE_SECTIONS = f"""
+    SELECT table_name, section, count(*) AS row_count, min(key) AS min_key, max(key) AS max_key,
+        sum(money)::DECIMAL(22, 2) AS money_total
+    FROM (
+        SELECT 'fact_claims' AS table_name,
+            coalesce(strftime(incident_date, '%Y-%m'), 'unmatched') AS section,
+            claim_id AS key, total_claim_amount AS money
+        FROM fact_claims LEFT {ITS_INCIDENT}
+        UNION ALL
+        SELECT 'fact_incidents', strftime(incident_date, '%Y-%m'), incident_id, NULL
+        FROM fact_incidents
+        UNION ALL SELECT 'dim_customers', 'all', customer_id, NULL FROM dim_customers
+        UNION ALL SELECT 'dim_policies', 'all', policy_id, policy_annual_premium FROM dim_policies
+        UNION ALL SELECT 'dim_vehicles', 'all', vehicle_id, NULL FROM dim_vehicles
+    ) GROUP BY ALL"""

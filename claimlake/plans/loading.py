@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.errors import DataQualityError
+from claimlake.operators.counting import literal_rows
 from claimlake.operators.modelling import build_table, with_keys
 from claimlake.operators.reconciling import census, compare_sizes, require_reconciled
-from claimlake.plans.summary import drop_summary, mark_summary_stale
+from claimlake.plans.summary import SUMMARY, drop_summary, ensure_summary, mark_summary_stale
 from claimlake.schema import TABLES, Table
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder, scratch_scope
@@ -233,18 +234,27 @@ class Load(ABC):
 
 
 def truncate_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Empty a copy of the five tables, so that keys restart at 1, and count before and after."""
+    """Empty a copy of the five tables, so that keys restart at 1. The monthly summary stays.
+
+    Returns the rows of each table and of the summary, before and after.
+    """
     return _clear(spark, folder, target, Mode.TRUNCATE)
 
 
 def reset_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Drop and recreate a copy of the five tables, drop its summary, and count before and after."""
+    """Drop and recreate a copy of the five tables, and drop their monthly summary.
+
+    Returns the rows of each table and of the summary before, and of each table after.
+    """
     return _clear(spark, folder, target, Mode.RESET)
 
 
 def _clear(spark: SparkSession, folder: str, target: str | None, mode: Mode) -> DataFrame:
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark))
-    before = warehouse.book
+    before, months_before = warehouse.book, ensure_summary(warehouse).count()
     prepare_tables(warehouse, mode)
     warehouse.publish()
-    return compare_sizes(before, warehouse.book).drop("min_key", "max_key")
+    sizes = compare_sizes(before, warehouse.book).drop("min_key", "max_key")
+    months_after = warehouse.read(SUMMARY.name).count() if warehouse.has(SUMMARY.name) else None
+    summary = (SUMMARY.name, months_before, months_after)
+    return sizes.unionByName(literal_rows(spark, [summary], dict(sizes.dtypes)))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.dashboard import cube, details, fraud, overview, timeline, underwriting
+from claimlake.dashboard import cube, details, fraud, overview, selection, timeline, underwriting
+from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
+from claimlake.insights.inconsistencies import inconsistent_claims
 from claimlake.operators.counting import literal_rows
 from claimlake.operators.tallies import with_rollups
-from claimlake.plans.summary import SUMMARY, add_to_summary, drop_summary
+from claimlake.plans.summary import SUMMARY, update_summary
 from claimlake.plans.updates import repair_statuses
 from claimlake.reports import listings, portfolio, routines, trends
 from claimlake.session import tuned
@@ -70,6 +75,7 @@ DASHBOARD_PAGES: dict[str, Sequence[Report]] = {
         cube.kpi_cube,
         portfolio.portfolio_kpis,
         portfolio.claims_by_severity,
+        overview.portfolio_policy_cards,
         overview.base_measures,
         overview.rate_measures,
         overview.claim_component_totals,
@@ -97,9 +103,26 @@ DASHBOARD_PAGES: dict[str, Sequence[Report]] = {
     ),
 }
 
+# What is written for one selection of the slicers.
+SLICED_DATASETS: Sequence[Report] = (
+    selection.kpi_datasets,
+    underwriting.claim_amount_percentiles,
+    fraud.selected_region_kpis,
+    fraud.fraud_by_occupation,
+    underwriting.claims_by_age_band,
+    fraud.top_fraud_claims,
+    details.drill_through,
+)
+SLICED_PREFIX = "sliced_"
+
 REPORTS: dict[str, Report] = {
     report.__name__: report
-    for reports in (*ANALYSIS_SECTIONS.values(), *DASHBOARD_PAGES.values())
+    for reports in (
+        *ANALYSIS_SECTIONS.values(),
+        *DASHBOARD_PAGES.values(),
+        SLICED_DATASETS,
+        [overview.sliced_kpis, inconsistent_claims],
+    )
     for report in reports
 }
 
@@ -115,8 +138,7 @@ def run_analysis_suite(spark: SparkSession, folder: str, target: str | None = No
     with scratch_scope():
         book = with_rollups(warehouse.book, [_BY_INCIDENT, _BY_POLICY])
         contents = _write_reports(warehouse, book, ANALYSIS_SECTIONS)
-        drop_summary(warehouse)
-        add_to_summary(warehouse, book)
+    update_summary(warehouse)
     # The SQL functions stay in the session, so they must outlive the rollups.
     routines.define_functions(spark, warehouse.book)
     for name in (REPAIRED_CLAIMS, SUMMARY.name):
@@ -125,7 +147,10 @@ def run_analysis_suite(spark: SparkSession, folder: str, target: str | None = No
 
 
 def refresh_dashboard_datasets(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Replace the datasets of all four dashboard pages at once, so that no two of them disagree.
 
@@ -134,10 +159,48 @@ def refresh_dashboard_datasets(
     warehouse = Warehouse(spark, target or scratch_folder(spark))
     with scratch_scope():
         book = with_rollups(open_book(spark, source), [_BY_INCIDENT, _BY_POLICY, _BY_CUSTOMER])
-        contents = _write_reports(warehouse, book, DASHBOARD_PAGES)
+        contents = _write_reports(warehouse, book, DASHBOARD_PAGES, thresholds=thresholds)
     return _publish_with_contents(warehouse, "dashboard_contents", contents)
 
 
+def publish_selection(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    months: tuple[date, date] | None = None,
+    states: Sequence[str] | None = None,
+    severities: Sequence[str] | None = None,
+    coverage_tiers: Sequence[str] | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Replace the ``sliced_`` datasets with those of one selection, all from the same claims.
+
+    A slicer that is omitted restricts nothing. Claims without their incident or policy are never
+    selected. Returns the KPIs of the cards and charts as they were written.
+    """
+    warehouse = Warehouse(spark, target)
+    slicers = selection.dashboard_slicers(months, states, severities, coverage_tiers)
+    everything = {"states": None, "state": None, "coverage_tier": None, "thresholds": thresholds}
+    with scratch_scope():
+        book = selection.select_claims(open_book(spark, source), slicers)
+        _write_reports(warehouse, book, {"selection": SLICED_DATASETS}, SLICED_PREFIX, **everything)
+    warehouse.publish()
+    return warehouse.read(SLICED_PREFIX + selection.kpi_datasets.__name__)
+
+
+def sliced_dashboard(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """The dashboard for eighteen months, three states, three severities and two coverage tiers."""
+    return publish_selection(
+        spark,
+        source,
+        target or scratch_folder(spark),
+        months=(date(2015, 1, 1), date(2016, 6, 1)),
+        states=["OH", "GA", "CO"],
+        severities=["Light", "Heavy", "Write-Off"],
+        coverage_tiers=["150/300", "250/500"],
+    )
+
+
 def dashboard_kpi_cube(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored KPIs of every slicer combination, subtotals included, and read them."""
     warehouse = Warehouse(spark, target or scratch_folder(spark))
@@ -147,14 +210,21 @@ def dashboard_kpi_cube(spark: SparkSession, source: Source, target: str | None =
 
 
 def _write_reports(
-    warehouse: Warehouse, book: Book, sections: Mapping[str, Sequence[Report]]
+    warehouse: Warehouse,
+    book: Book,
+    sections: Mapping[str, Sequence[Report]],
+    prefix: str = "",
+    **arguments: Any,
 ) -> list[tuple[str, str, int]]:
+    """Write each report under its name, passing it those of the ``arguments`` that it takes."""
     spark = warehouse.spark
 
     def write(section: str, report: Report) -> tuple[str, str, int]:
+        name, accepted = prefix + report.__name__, inspect.signature(report).parameters
+        taken = {key: value for key, value in arguments.items() if key in accepted}
         with scratch_scope():
-            warehouse.replace(report.__name__, report(spark, book))
-        return section, report.__name__, warehouse.read(report.__name__).count()
+            warehouse.replace(name, report(spark, book, **taken))
+        return section, name, warehouse.read(name).count()
 
     with tuned(spark), ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
         writes = [

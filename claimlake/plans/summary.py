@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.errors import DataQualityError
 from claimlake.functions.literals import first_label, timestamp
-from claimlake.functions.measures import HEADLINE_KPIS
 from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
 from claimlake.operators.constraints import repeated_values
-from claimlake.operators.tallies import sum_tallies, tally_claims
+from claimlake.plans.running_tallies import RunningTallies
 from claimlake.schema import CLAIMS, INCIDENTS, Field, Layout
-from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import open_or_clone
-from claimlake.sources.warehouse import Warehouse
+from claimlake.sources.warehouse import Files, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,33 +33,25 @@ SUMMARY = Layout(
         Field("approval_rate_pct", "decimal(5,2)"),
     ),
 )
-SUMMARY_TALLIES = "monthly_claim_tallies"
+SUMMARY_TALLIES = RunningTallies("monthly_claim_tallies", ("claim_month",))
 
 
-def add_to_summary(warehouse: Warehouse, book: Book) -> None:
-    """Merge the claims of ``book``, which the summary must not hold yet. The caller publishes."""
-    tallies = tally_claims(book, ["claim_month"])
-    if warehouse.has(SUMMARY_TALLIES):
-        stored = warehouse.read(SUMMARY_TALLIES).select(*tallies.columns)
-        tallies = sum_tallies(tallies.union(stored), ["claim_month"])
-    # One set of files serves both tables, and the summary shows only its own columns of them.
-    with_kpis = tallies.selectExpr("* EXCEPT (total_claims)", *HEADLINE_KPIS)
-    written = warehouse.replace(SUMMARY_TALLIES, with_kpis)
-    warehouse.create(SUMMARY)
-    warehouse.attach(SUMMARY.name, written)
-    if not repeated_values(warehouse.read(SUMMARY.name), "claim_month").isEmpty():
-        raise DataQualityError(f"{SUMMARY.name} would hold a month twice")
+def show_as_summary(warehouse: Warehouse, summary: Layout, tallies: Files) -> None:
+    """Let a summary show its own columns of the monthly tallies, unless they repeat a month."""
+    warehouse.create(summary)
+    warehouse.attach(summary.name, tallies)
+    if not repeated_values(warehouse.read(summary.name), "claim_month").isEmpty():
+        raise DataQualityError(f"{summary.name} would hold a month twice")
 
 
 def mark_summary_stale(warehouse: Warehouse) -> None:
     """After stored claims changed: leave the summary in use, but have a refresh rebuild it."""
-    if warehouse.has(SUMMARY_TALLIES):
-        warehouse.record_facts(SUMMARY_TALLIES, claims=None, until=None)
+    SUMMARY_TALLIES.drop(warehouse)
 
 
 def drop_summary(warehouse: Warehouse) -> None:
     warehouse.drop(SUMMARY.name)
-    warehouse.drop(SUMMARY_TALLIES)
+    SUMMARY_TALLIES.drop(warehouse)
 
 
 def ensure_summary(warehouse: Warehouse) -> DataFrame:
@@ -72,12 +62,19 @@ def ensure_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None) -> None:
-    """Merge in the claims loaded since the last refresh, however old their incidents, and publish.
+    """Bring the summary up to date, and publish if that changed anything."""
+    if update_summary(warehouse, loaded_before):
+        warehouse.publish()
 
-    The summary remembers the last load time and the number of claims that it covers, so repeating
-    this changes nothing. If a backdated load has changed that number, the summary is rebuilt.
+
+def update_summary(warehouse: Warehouse, loaded_before: datetime | None = None) -> bool:
+    """Make the summary equal a full rebuild, by merging in what was loaded since the last time.
+
+    It remembers the last load time and the numbers of claims and incidents that it covers. New
+    incidents let in the claims that waited for them, and a backdated claim causes a rebuild.
+    Returns whether there was anything to do. The caller publishes.
     """
-    book, covered = warehouse.book, warehouse.facts(SUMMARY_TALLIES)
+    book, covered = warehouse.book, warehouse.facts(SUMMARY_TALLIES.name)
     claims = book.claims
     if loaded_before:
         claims = claims.where(f"created_at < {timestamp(loaded_before)}")
@@ -87,24 +84,26 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
     total, new, until = claims.selectExpr(
         "count(*)", f"count_if({is_new})", "string(max(created_at))"
     ).first()
+    incidents = book.incidents.count()
 
-    if covered.get("claims") != total - new:
+    if covered.get("claims") != total - new or not warehouse.has(SUMMARY_TALLIES.waiting):
         log.info("Building the summary from all %d claims", total)
         drop_summary(warehouse)
-    elif new:
+    elif new or incidents != covered["incidents"]:
         log.info("Merging %d new claims into the summary", new)
         claims = claims.where(is_new)
     else:
-        return
-    add_to_summary(warehouse, book.with_claims(claims))
-    warehouse.record_facts(SUMMARY_TALLIES, claims=total, until=until)
-    warehouse.publish()
+        return False
+    tallies = SUMMARY_TALLIES.add(warehouse, claims, lambda _: book.incidents)
+    show_as_summary(warehouse, SUMMARY, tallies)
+    warehouse.record_facts(SUMMARY_TALLIES.name, claims=total, until=until, incidents=incidents)
+    return True
 
 
 def rated_summary(warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The KPIs of a freshly stored summary, with the worst of each month's three statuses."""
     overall = f"{thresholds.overall_status} AS overall_status"
-    rated = warehouse.read(SUMMARY_TALLIES).selectExpr(*SUMMARY.columns, overall)
+    rated = warehouse.read(SUMMARY_TALLIES.name).selectExpr(*SUMMARY.columns, overall)
     return rated.orderBy("claim_month")
 
 

@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.errors import ConcurrentPublishError
+from claimlake.plans.compaction import merge_small_folders
 from claimlake.schema import Layout
 from claimlake.session import tuned
 from claimlake.sources.filesystem import Location
 from claimlake.sources.scratch import scratch_scope
 from claimlake.sources.warehouse import Warehouse
 
+FILES_PER_BATCH = 1000
+
 _ATTEMPTS = 5
 
 
 def read_arrivals(
-    spark: SparkSession, landing: str, layout: Layout, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, layout: Layout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that appear in a landing folder, oldest first, under a declared schema."""
-    reader = spark.readStream.schema(layout.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that appear in a landing folder, oldest first, under a declared schema.
+
+    A backlog of more than ``files_per_batch`` is worked off in several batches.
+    """
+    reader = spark.readStream.schema(layout.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
 
 
@@ -34,13 +38,16 @@ def start_job(
     name: str,
     publish_batch: Callable[[Warehouse, DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
+    appends_to: Sequence[str] = (),
 ) -> StreamingQuery:
     """Run ``publish_batch`` on each batch, resuming from the progress saved under ``target``.
 
     After a crash Spark hands over the last batch again. Each batch is a named job of the warehouse,
     so one that was published already is recognised and not applied twice. A batch that another job
     overtakes is applied again, on top of that job's release.
+
+    Args:
+        appends_to: the tables that gain a folder with each batch. They are merged as they build up.
     """
     checkpoint = f"{target.rstrip('/')}/streams/{name}"
 
@@ -48,14 +55,15 @@ def start_job(
         spark = batch.sparkSession
         # Batch numbers restart with a new checkpoint, but the stream's id is new then as well.
         stream_id = json.loads(Location(spark, f"{checkpoint}/metadata").read_text())["id"]
-        warehouse = Warehouse(spark, target, job=f"{name}-{stream_id}-{batch_id}")
-        if warehouse.finished:
+        job = f"{name}-{stream_id}-{batch_id}"
+        if Warehouse(spark, target, job).finished:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         try:
+            merge_small_folders(Warehouse(spark, target), appends_to)
             with scratch_scope():
-                publish_batch(warehouse, batch)
+                publish_batch(Warehouse(spark, target, job), batch)
         except ConcurrentPublishError:
             if attempts == 1:
                 raise
@@ -63,7 +71,6 @@ def start_job(
 
     writer = (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )

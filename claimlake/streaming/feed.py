@@ -8,27 +8,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.operators.counting import stack
 from claimlake.operators.profiling import DUPLICATES_METRIC, ROW_METRICS
+from claimlake.operators.reconciling import require_reconciled, same_size
+from claimlake.operators.screening import screen_feed
 from claimlake.plans.feed_load import FeedLoad
 from claimlake.plans.loading import LoadOptions
+from claimlake.schema import POLICIES, TABLES
+from claimlake.sources.book import Book
 from claimlake.sources.scratch import materialize
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.batches import start_job
+from claimlake.streaming.sorted_copy import SortedCopy
 
 QUALITY_REPORT = "delivery_quality"
 _SEEN_POLICIES = "delivery_policy_numbers"
+_POLICIES_BY_NUMBER = SortedCopy(POLICIES, "policy_number")
+
+
+class _BatchLoad(FeedLoad):
+    """A load whose work follows the size of its batch, and not that of the warehouse."""
+
+    def screen(self, stored: Book) -> DataFrame:
+        mentioned = _POLICIES_BY_NUMBER.look_up(self.warehouse, self.warehouse.root, self.rows)
+        return screen_feed(self.check(self.rows), Book.of(dim_policies=mentioned))
+
+    def audit(self, added: Book) -> None:
+        """Published folders never change, so only the new ones need to be counted."""
+        require_reconciled(added, same_size(self.take_in()["kept_rows"]))
 
 
 def start_feed_load(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Append every batch to the five tables, as a full load with its own quarantine and audit.
+    """Append every batch to the five tables, as a load with its own quarantine and audit.
 
     The stored policies are the memory of what was loaded, so a repeat is caught however late it
     comes and the stream itself keeps no state.
     """
 
     def load(warehouse: Warehouse, batch: DataFrame) -> None:
-        FeedLoad(batch, warehouse.root, options=LoadOptions(load_id=warehouse.job)).run()
+        _BatchLoad(batch, warehouse.root, options=LoadOptions(load_id=warehouse.job)).run()
 
-    return start_job(feed, target, "feed_load", load, every)
+    growing = [*(table.name for table in TABLES), FeedLoad.quarantine_table]
+    return start_job(feed, target, "feed_load", load, every, growing)
 
 
 def start_quality_report(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -38,7 +57,7 @@ def start_quality_report(feed: DataFrame, target: str, every: str | None = None)
         "policy_number",
         *(f"{condition} AS {metric}" for metric, condition in ROW_METRICS.items()),
     )
-    return start_job(profiled, target, QUALITY_REPORT, _add_to_report, every)
+    return start_job(profiled, target, QUALITY_REPORT, _add_to_report, every, [_SEEN_POLICIES])
 
 
 def _add_to_report(warehouse: Warehouse, batch: DataFrame) -> None:

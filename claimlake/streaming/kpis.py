@@ -1,36 +1,45 @@
 """KPIs that follow the claims as they arrive.
 
-There is no watermark: a claim updates the month of its incident however old that is. What has to be
-remembered is only one row of tallies per month, or per state and month.
+There is no watermark: a claim updates the month of its incident however old that is, and waits if
+that incident is not stored yet. Each stream has tables of its own, which hold exactly the claims
+that it was sent, so neither can disturb the summary of the stored claims.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.functions.measures import FRAUD_KPIS
 from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
-from claimlake.operators.tallies import tally_claims
-from claimlake.plans.summary import add_to_summary
-from claimlake.sources.book import Book
+from claimlake.plans.running_tallies import RunningTallies
+from claimlake.plans.summary import SUMMARY, show_as_summary
+from claimlake.schema import INCIDENTS, Layout
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.batches import start_job
+from claimlake.streaming.sorted_copy import SortedCopy
 
+STREAMED_SUMMARY = Layout("streamed_kpi_summary", SUMMARY.fields)
 WATCH_LIST = "red_fraud_regions"
+INCIDENTS_BY_ID = SortedCopy(INCIDENTS, "incident_id", ("incident_date", "incident_state"))
 
-_ENTRY = ["incident_state", "claim_month"]
-_COUNTS = ["total_claims", "fraud_claims"]
+_PER_MONTH = RunningTallies("streamed_month_tallies", ("claim_month",))
+_PER_REGION = RunningTallies("streamed_region_tallies", ("incident_state", "claim_month"))
 
 
 def start_monthly_kpis(
-    claims: DataFrame, incidents: DataFrame, target: str, every: str | None = None
+    claims: DataFrame, source: str, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of new claims into the stored monthly summary. ``incidents`` is static."""
+    """Merge each batch of claims into the streamed monthly summary.
+
+    Every batch looks its incidents up in what the data folder ``source`` holds by then.
+    """
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> None:
-        add_to_summary(warehouse, Book.of(fact_claims=batch, fact_incidents=incidents))
+        incidents = partial(INCIDENTS_BY_ID.look_up, warehouse, source)
+        show_as_summary(warehouse, STREAMED_SUMMARY, _PER_MONTH.add(warehouse, batch, incidents))
         warehouse.publish()
 
     return start_job(claims, target, "monthly_kpis", merge, every)
@@ -38,29 +47,21 @@ def start_monthly_kpis(
 
 def start_fraud_watch(
     claims: DataFrame,
-    incidents: DataFrame,
+    source: str,
     target: str,
     every: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> StreamingQuery:
     """Keep a stored list of the states and months whose fraud rate is red right now.
 
-    Each batch brings the new counts of the entries that it touched. Such an entry is added or
-    updated if it is red, and withdrawn if it has recovered.
+    An entry is added or updated while it is red, and withdrawn when it has recovered. Every batch
+    looks its incidents up in what the data folder ``source`` holds by then.
     """
 
-    def revise(warehouse: Warehouse, entries: DataFrame) -> None:
-        if warehouse.has(WATCH_LIST):
-            # Counts only grow, so of two versions of an entry the larger is the newer.
-            entries = (
-                entries.union(warehouse.read(WATCH_LIST).select(*_ENTRY, *_COUNTS))
-                .groupBy(*_ENTRY)
-                .agg(*(F.max(count).alias(count) for count in _COUNTS))
-            )
-        red = entries.where(f"{thresholds.fraud_status} = 'Red'")
-        warehouse.replace(WATCH_LIST, red.selectExpr(*_ENTRY, *FRAUD_KPIS))
+    def revise(warehouse: Warehouse, batch: DataFrame) -> None:
+        _PER_REGION.add(warehouse, batch, partial(INCIDENTS_BY_ID.look_up, warehouse, source))
+        red = warehouse.read(_PER_REGION.name).where(f"{thresholds.fraud_status} = 'Red'")
+        warehouse.replace(WATCH_LIST, red.selectExpr(*_PER_REGION.by, *FRAUD_KPIS))
         warehouse.publish()
 
-    tallies = tally_claims(Book.of(fact_claims=claims, fact_incidents=incidents), _ENTRY)
-    counts = tallies.select(*_ENTRY, *_COUNTS)
-    return start_job(counts, target, WATCH_LIST, revise, every, output_mode="update")
+    return start_job(claims, target, WATCH_LIST, revise, every)

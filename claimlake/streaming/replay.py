@@ -8,9 +8,11 @@ replay is a dry run into a scratch warehouse.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +20,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.operators.modelling import flatten
 from claimlake.operators.reconciling import require_reconciled, same_size
-from claimlake.operators.sizing import useful_tasks
-from claimlake.plans.summary import SUMMARY
 from claimlake.schema import CLAIMS, FEED, INCIDENTS, KEY_COLUMNS, Layout
-from claimlake.session import overriding, shuffle_partitions
+from claimlake.sources.filesystem import Location
 from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import open_book, read_table, table_path
 from claimlake.sources.warehouse import Warehouse
-from claimlake.streaming.batches import read_arrivals
+from claimlake.streaming.batches import FILES_PER_BATCH, read_arrivals
 from claimlake.streaming.feed import QUALITY_REPORT, start_feed_load, start_quality_report
-from claimlake.streaming.kpis import WATCH_LIST, start_fraud_watch, start_monthly_kpis
+from claimlake.streaming.kpis import (
+    STREAMED_SUMMARY,
+    WATCH_LIST,
+    start_fraud_watch,
+    start_monthly_kpis,
+)
 from claimlake.streaming.unclaimed import close_unclaimed_watch, start_unclaimed_watch, watermark_of
 
-DEFAULT_WAVES = 3
-
 # A number that grows with the time at which a row of each table arrived.
 _LOAD_TIME = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', created_at)"
 _ARRIVAL = {FEED: "feed_position", INCIDENTS: _LOAD_TIME, CLAIMS: _LOAD_TIME}
 
-# Replays in different threads must not restore each other's settings.
-_STARTING = Lock()
+
+@dataclass(frozen=True)
+class Pace:
+    """How history is delivered: in so many ``waves``, each read ``files_per_batch`` at a time."""
+
+    waves: int = 3
+    files_per_batch: int = FILES_PER_BATCH
+
+
+DEFAULT_PACE = Pace()
 
 
 def replay(
@@ -45,33 +56,52 @@ def replay(
     folder: str,
     layouts: Sequence[Layout],
     target: str,
-    waves: int,
+    pace: Pace,
     start: Callable[..., StreamingQuery],
 ) -> StreamingQuery:
     """Deliver tables wave by wave to a job that takes a stream of each. Returns its last run."""
-    landings = [table_path(_landing(target), layout) for layout in layouts]
-    history = {layout: read_table(spark, folder, layout) for layout in layouts}
-    deliveries = [_in_waves(rows, _ARRIVAL[layout], waves) for layout, rows in history.items()]
-    # Every partition of streaming state costs a commit per batch, and Spark never merges them.
-    partitions = min(max(2, useful_tasks(*history.values())), shuffle_partitions(spark))
-    for number, wave in enumerate(zip(*deliveries)):
-        for rows, landing in zip(wave, landings):
-            rows.write.mode("append" if number else "errorifexists").parquet(landing)
-        with _STARTING, overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = start(*(read_arrivals(spark, *source) for source in zip(landings, layouts)))
+    landings = {layout: _Landing(table_path(_landing(target), layout)) for layout in layouts}
+    deliveries = [
+        _in_waves(read_table(spark, folder, layout), _ARRIVAL[layout], pace.waves)
+        for layout in layouts
+    ]
+    for wave in zip(*deliveries):
+        streams = []
+        for rows, (layout, landing) in zip(wave, landings.items()):
+            landing.deliver(rows.orderBy(F.expr(_ARRIVAL[layout]), layout.columns[0]))
+            streams.append(read_arrivals(spark, landing.path, layout, pace.files_per_batch))
+        query = start(*streams)
         query.awaitTermination()
     return query
 
 
+@dataclass
+class _Landing:
+    """A new landing folder. Streams read files oldest first, so each gets a time of its own."""
+
+    path: str
+    delivered: set[str] = field(default_factory=set)
+    opened: float = field(default_factory=time.time)
+
+    def deliver(self, sorted_rows: DataFrame) -> None:
+        """Write the rows, and date their files in the order of their names, which is theirs."""
+        spark = sorted_rows.sparkSession
+        sorted_rows.write.mode("append" if self.delivered else "errorifexists").parquet(self.path)
+        names = Location(spark, f"{self.path}/part-*").matching_names()
+        for name in sorted(set(names) - self.delivered, key=lambda name: (len(name), name)):
+            Location(spark, f"{self.path}/{name}").set_modified(self.opened + len(self.delivered))
+            self.delivered.add(name)
+
+
 def stream_load_feed(
-    spark: SparkSession, folder: str, target: str | None = None, waves: int = DEFAULT_WAVES
+    spark: SparkSession, folder: str, target: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """The five tables, validated and flattened, after loading the feed as a stream.
 
     Each policy is loaded once, from its first valid row, and keys continue from batch to batch.
     """
     target = target or scratch_folder(spark)
-    replay(spark, folder, [FEED], target, waves, lambda feed: start_feed_load(feed, target))
+    replay(spark, folder, [FEED], target, pace, lambda feed: start_feed_load(feed, target))
     book = open_book(spark, target)
     require_reconciled(book, same_size(book.policies.count()))
     return flatten(book).select(
@@ -86,37 +116,43 @@ def stream_load_feed(
 
 
 def stream_quality_report(
-    spark: SparkSession, folder: str, target: str | None = None, waves: int = DEFAULT_WAVES
+    spark: SparkSession, folder: str, target: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """The quality counts of each delivered file, after profiling the feed as a stream."""
     target = target or scratch_folder(spark)
-    replay(spark, folder, [FEED], target, waves, lambda feed: start_quality_report(feed, target))
+    replay(spark, folder, [FEED], target, pace, lambda feed: start_quality_report(feed, target))
     return Warehouse(spark, target).read(QUALITY_REPORT)
 
 
 def stream_monthly_kpis(
-    spark: SparkSession, folder: str, target: str | None = None, waves: int = DEFAULT_WAVES
+    spark: SparkSession, folder: str, target: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """The monthly KPI summary, after all claims have streamed in."""
-    return _replay_claims(spark, folder, target, waves, start_monthly_kpis).read(SUMMARY.name)
+    warehouse = _replay_claims(spark, folder, target, pace, start_monthly_kpis)
+    return warehouse.read(STREAMED_SUMMARY.name)
 
 
 def stream_red_fraud_regions(
-    spark: SparkSession, folder: str, target: str | None = None, waves: int = DEFAULT_WAVES
+    spark: SparkSession, folder: str, target: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """The states and months that are still red after all claims have streamed in."""
-    return _replay_claims(spark, folder, target, waves, start_fraud_watch).read(WATCH_LIST)
+    return _replay_claims(spark, folder, target, pace, start_fraud_watch).read(WATCH_LIST)
 
 
 def stream_unclaimed_incidents(
-    spark: SparkSession, folder: str, target: str | None = None, waves: int = DEFAULT_WAVES
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    pace: Pace = DEFAULT_PACE,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """The incidents without a timely claim, after both streams have ended."""
+    """The incidents without a timely claim, after both streams have ended.
+
+    A watch that goes live from this replay keeps its ``state_partitions``.
+    """
     target = target or scratch_folder(spark)
-    tables = [INCIDENTS, CLAIMS]
-    last_run = replay(
-        spark, folder, tables, target, waves, lambda *both: start_unclaimed_watch(*both, target)
-    )
+    start = partial(start_unclaimed_watch, target=target, state_partitions=state_partitions)
+    last_run = replay(spark, folder, [INCIDENTS, CLAIMS], target, pace, start)
     landed = open_book(spark, _landing(target))
     return close_unclaimed_watch(landed.incidents, landed.claims, target, watermark_of(last_run))
 
@@ -125,11 +161,11 @@ def _replay_claims(
     spark: SparkSession,
     folder: str,
     target: str | None,
-    waves: int,
-    start: Callable[[DataFrame, DataFrame, str], StreamingQuery],
+    pace: Pace,
+    start: Callable[[DataFrame, str, str], StreamingQuery],
 ) -> Warehouse:
-    target, incidents = target or scratch_folder(spark), read_table(spark, folder, INCIDENTS)
-    replay(spark, folder, [CLAIMS], target, waves, lambda claims: start(claims, incidents, target))
+    target = target or scratch_folder(spark)
+    replay(spark, folder, [CLAIMS], target, pace, lambda claims: start(claims, folder, target))
     return Warehouse(spark, target)
 
 
@@ -142,7 +178,7 @@ def _in_waves(rows: DataFrame, arrival: str, waves: int) -> list[DataFrame]:
     if waves < 2:
         raise ValueError(f"A replay takes at least two waves, got {waves}")
     fractions = [wave / waves for wave in range(1, waves)]
-    time = F.expr(f"double({arrival})")
-    cuts = rows.select(time.alias("time")).approxQuantile("time", fractions, 0.01) or fractions
+    came = F.expr(f"double({arrival})")
+    cuts = rows.select(came.alias("time")).approxQuantile("time", fractions, 0.01) or fractions
     edges = [float("-inf"), *cuts, float("inf")]
-    return [rows.where((time > after) & (time <= until)) for after, until in pairwise(edges)]
+    return [rows.where((came > after) & (came <= until)) for after, until in pairwise(edges)]

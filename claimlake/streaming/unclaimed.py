@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.functions.literals import timestamp
+from claimlake.session import overriding
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.batches import start_job
 
@@ -38,6 +39,7 @@ def start_unclaimed_watch(
     target: str,
     every: str | None = None,
     disorder: str = "1 hour",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append an incident to the stored list once both streams have passed the day of its deadline.
 
@@ -47,6 +49,10 @@ def start_unclaimed_watch(
 
     Spark saves only the slower stream's progress. After a restart, further reports therefore wait
     until both streams have delivered again.
+
+    Args:
+        state_partitions: the tasks that share the state, by default the session's shuffle
+            partitions. Spark fixes the number for good when the watch first starts.
     """
     waiting = _waiting(incidents).withWatermark("loaded_instant", disorder)
     claim_days = _per_day(_claimed(claims).withWatermark("claimed_instant", disorder))
@@ -55,7 +61,9 @@ def start_unclaimed_watch(
         f" AND day_end <= loaded_instant + {_interval(_KEPT_FOR)}"
     )
     overdue = waiting.join(claim_days, in_time, "left").where("claimed_id IS NULL")
-    return start_job(overdue.select(*_REPORTED), target, UNCLAIMED, _report, every)
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with overriding(incidents.sparkSession, settings):
+        return start_job(overdue.select(*_REPORTED), target, UNCLAIMED, _report, every, [UNCLAIMED])
 
 
 def watermark_of(query: StreamingQuery) -> datetime | None:

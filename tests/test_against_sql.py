@@ -7,17 +7,20 @@ import pytest
 from claimlake.dashboard import details, fraud, overview, timeline, underwriting
 from claimlake.dashboard import duckdb_sql as dashboard_sql
 from claimlake.insights import duckdb_sql as insights_sql
-from claimlake.insights import links
+from claimlake.insights import inconsistencies, links
 from claimlake.intake import checks, cleaned, modelled
 from claimlake.intake import duckdb_sql as intake_sql
 from claimlake.plans import (
     database_export,
     feed_load,
     file_load,
+    load_routes,
     loading,
     publishing,
+    reorganizing,
     staged_load,
     summary,
+    thresholds,
     updates,
 )
 from claimlake.plans import duckdb_sql as plans_sql
@@ -88,6 +91,7 @@ QUERIES = {
     listings.premium_quartiles: reports_sql.PREMIUM_QUARTILES,
     routines.state_fraud_rate: reports_sql.STATE_FRAUD_RATE,
     routines.kpi_snapshot: reports_sql.KPI_SNAPSHOT,
+    overview.portfolio_policy_cards: dashboard_sql.PORTFOLIO_POLICY_CARDS,
     overview.base_measures: dashboard_sql.BASE_MEASURES,
     overview.claim_component_totals: dashboard_sql.CLAIM_COMPONENT_TOTALS,
     overview.rate_measures: dashboard_sql.RATE_MEASURES,
@@ -114,6 +118,7 @@ QUERIES = {
     underwriting.underwriting_exposure: dashboard_sql.UNDERWRITING_EXPOSURE,
     links.resolve_customer_identities: insights_sql.CUSTOMER_IDENTITIES,
     links.linked_policy_groups: insights_sql.LINKED_POLICY_GROUPS,
+    inconsistencies.inconsistent_claims: insights_sql.INCONSISTENT_CLAIMS,
 }
 
 WRITING_JOBS = {
@@ -125,8 +130,8 @@ WRITING_JOBS = {
     feed_load.truncate_and_reload: plans_sql.RELOADED_TABLES,
     feed_load.resume_interrupted_load: plans_sql.RESUMED_LOAD,
     feed_load.feed_to_executive_kpis: plans_sql.EXECUTIVE_KPIS,
-    loading.reset_warehouse: plans_sql.EMPTIED_TABLES,
-    loading.truncate_warehouse: plans_sql.EMPTIED_TABLES,
+    loading.reset_warehouse: plans_sql.RESET_TABLES,
+    loading.truncate_warehouse: plans_sql.TRUNCATED_TABLES,
     staged_load.load_from_staging: plans_sql.STAGED_LOAD,
     staged_load.staged_append_all_or_nothing: plans_sql.STAGED_APPEND_OUTCOME,
     updates.repair_claim_status: plans_sql.REPAIRED_CLAIMS,
@@ -135,6 +140,10 @@ WRITING_JOBS = {
     summary.refresh_monthly_kpi_summary: plans_sql.REFRESHED_KPI_SUMMARY,
     database_export.write_jdbc: plans_sql.DATABASE_RECEIPTS,
     publishing.dashboard_kpi_cube: dashboard_sql.KPI_CUBE,
+    publishing.sliced_dashboard: dashboard_sql.SELECTION_KPIS,
+    thresholds.derive_rag_thresholds: dashboard_sql.STATES_BY_QUARTILES,
+    load_routes.reconcile_load_routes: plans_sql.LOAD_ROUTE_DIFFERENCES,
+    reorganizing.reorganize_warehouse: plans_sql.TABLE_SECTIONS,
     replay.stream_load_feed: streaming_sql.STREAMED_LOAD,
     replay.stream_quality_report: streaming_sql.DELIVERY_QUALITY,
     replay.stream_monthly_kpis: plans_sql.MONTHLY_KPI_SUMMARY,
@@ -163,7 +172,11 @@ TRICKY_WHEN_EMPTY = (
     checks.validate_load,
     modelled.keys_by_order,
     links.linked_policy_groups,
+    overview.portfolio_policy_cards,
     publishing.dashboard_kpi_cube,
+    publishing.sliced_dashboard,
+    thresholds.derive_rag_thresholds,
+    reorganizing.reorganize_warehouse,
     file_load.load_from_file,
     feed_load.truncate_and_reload,
     staged_load.staged_append_all_or_nothing,

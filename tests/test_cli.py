@@ -1,5 +1,6 @@
 """The command line, from a CSV file to a printed report."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -55,3 +56,43 @@ def test_a_stream_works_off_what_has_landed(spark, tmp_path, target):
     write_table(tmp_path / "landing" / f"{FEED.name}.parquet", FEED, [delivered(1, 1, age=7)])
     assert main(["stream", target, str(tmp_path / "landing"), "quality"]) == 0
     assert values_of(Warehouse(spark, target).read(QUALITY_REPORT), "age_out_of_range_rows") == [1]
+
+
+@pytest.fixture
+def two_claims(tmp_path, target):
+    georgia = {"policy_state": "GA", "incident_state": "GA", "incident_date": date(2016, 3, 9)}
+    for layout in TABLES:
+        write_table(tmp_path, layout, [stored(1), stored(2, fraud_reported=True, **georgia)])
+    main(["adopt", target, str(tmp_path)])
+    return target
+
+
+@pytest.mark.parametrize(
+    ("options", "row"),
+    [
+        ("state_fraud_rate --state GA", "|GA|1|1|100.00|"),
+        ("kpi_snapshot --period 2016-03-09 2016-03-09", "|2016-03-09|2016-03-09|1|1000.00|"),
+        ("drill_through --state GA --tier 250/500", "|2|2|2|40|"),
+        ("sliced_kpis --severity Light", "|0|NULL|0.00|0.00|"),
+        ("portfolio_kpis --slice claim_month=2016-01..2016-03 --slice age=39,40", "|1|1000.00|100"),
+        ("kpi_rag_status --by policy_state --slice fraud_reported=false", "|OH|fraud_rate_pct|0"),
+    ],
+)
+def test_reports_take_arguments_and_slicers(two_claims, capsys, options, row):
+    assert main(["report", two_claims, *options.split()]) == 0
+    assert row in capsys.readouterr().out.replace(" ", "")
+
+
+def test_options_that_a_report_cannot_use_are_refused(two_claims, caplog, capsys):
+    assert main(["report", two_claims, "portfolio_kpis", "--limit", "3"]) == 1
+    assert "portfolio_kpis cannot take the given limit" in caplog.text
+    with pytest.raises(SystemExit):
+        main(["report", two_claims, "portfolio_kpis", "--slice", "colour=red"])
+    assert "No warehouse table has the attribute 'colour'" in capsys.readouterr().err
+
+
+def test_a_selection_is_rated_by_the_derived_thresholds(two_claims, capsys):
+    command = ["sliced-dashboard", two_claims, "--months", "2016-01", "2016-12"]
+    assert main([*command, "--derived-thresholds"]) == 1
+    assert main(["thresholds", two_claims]) == main([*command, "--derived-thresholds"]) == 0
+    assert "|cards|all|1|1000.00|" in capsys.readouterr().out.replace(" ", "")

@@ -9,13 +9,21 @@ from claimlake.operators.constraints import count_violations
 from claimlake.operators.modelling import conform, conform_fitting, flatten
 from claimlake.operators.screening import ALREADY_STORED, REPEATED, SHARED_CUSTOMER, SHARED_POLICY
 from claimlake.plans.feed_load import DELIVERY_VERDICTS, REFUSED, DeliveryLoad, FeedLoad
-from claimlake.plans.loading import LoadOptions, Mode, prepare_tables
+from claimlake.plans.file_load import FileLoad
+from claimlake.plans.load_routes import FILE_ROUTE, STAGED_ROUTE, load_by_both_routes
+from claimlake.plans.loading import (
+    LoadOptions,
+    Mode,
+    prepare_tables,
+    reset_warehouse,
+    truncate_warehouse,
+)
 from claimlake.plans.staged_load import Offences, StagedLoad, append_all_or_nothing
 from claimlake.plans.summary import SUMMARY
 from claimlake.schema import CUSTOMERS, FEED, INCIDENTS, KEY_COLUMNS, STAGING, TABLES, VEHICLES
 from claimlake.sources.tables import open_book, open_or_clone
 from claimlake.sources.warehouse import Warehouse
-from tests.records import delivered, staged, stored
+from tests.records import data_line, delivered, header_line, staged, stored
 from tests.support import book_of, rows_of, table, values_of, write_table
 
 # One stored policy, with a different key in every table.
@@ -66,6 +74,33 @@ def test_modes_decide_what_survives(spark, filled, mode, rows, has_summary):
     assert warehouse.has(SUMMARY.name) is has_summary
 
 
+@pytest.mark.parametrize(("clear", "months"), [(truncate_warehouse, 1), (reset_warehouse, None)])
+def test_only_a_reset_drops_the_stored_summary(spark, filled, clear, months):
+    sizes = {name: counts for name, *counts in clear(spark, filled, filled).collect()}
+    assert sizes == {layout.name: [1, 0] for layout in TABLES} | {SUMMARY.name: [1, months]}
+    assert Warehouse(spark, filled).has(SUMMARY.name) is bool(months)
+
+
+def test_the_two_routes_differ_only_where_their_rules_do(spark, tmp_path, target):
+    lines = [
+        data_line(1),
+        data_line(2, authorities_contacted="?", collision_type="None"),
+        data_line(3, fraud_reported="y"),
+        *[data_line(4)] * 2,
+        data_line(5, age=7),
+    ]
+    (tmp_path / "export.csv").write_text("\n".join([header_line(), *lines]))
+    assert rows_of(load_by_both_routes(spark, str(tmp_path / "export.csv"), target)) == [
+        (1, "same", None),
+        (2, "different", "authorities_contacted,collision_type"),
+        (3, "staged_only", None),
+        (4, "file_only", None),
+    ]
+    for route, load, rejected in ((FILE_ROUTE, FileLoad, 3), (STAGED_ROUTE, StagedLoad, 4)):
+        quarantine = Warehouse(spark, f"{target}/{route}").read(load.quarantine_table)
+        assert values_of(quarantine, "policy_number") == [rejected, 4, 5]
+
+
 def test_a_strict_reload_that_fails_leaves_the_old_rows(spark, filled):
     feed = table(spark, FEED, [delivered(1, 1), delivered(2, 2, fraud_reported="maybe")])
     with pytest.raises(DataQualityError, match="fraud_reported is missing"):

@@ -9,16 +9,34 @@ from pyspark.errors import StreamingQueryException
 
 from claimlake.operators.screening import ALREADY_STORED
 from claimlake.plans.feed_load import FeedLoad
-from claimlake.plans.summary import SUMMARY
+from claimlake.plans.running_tallies import RunningTallies
+from claimlake.plans.summary import SUMMARY, refresh_summary
+from claimlake.plans.updates import repair_statuses
 from claimlake.schema import CLAIMS, FEED, INCIDENTS
 from claimlake.session import overriding
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.batches import read_arrivals, start_job
 from claimlake.streaming.feed import QUALITY_REPORT, start_feed_load, start_quality_report
-from claimlake.streaming.kpis import WATCH_LIST, start_fraud_watch, start_monthly_kpis
+from claimlake.streaming.kpis import (
+    INCIDENTS_BY_ID,
+    STREAMED_SUMMARY,
+    WATCH_LIST,
+    start_fraud_watch,
+    start_monthly_kpis,
+)
+from claimlake.streaming.replay import Pace, replay
 from claimlake.streaming.unclaimed import UNCLAIMED, close_unclaimed_watch, start_unclaimed_watch
 from tests.records import delivered, stored
-from tests.support import rows_of, table, to_arrow, values_of
+from tests.support import (
+    AS_IF_LARGE,
+    final_plan,
+    read_records,
+    rows_of,
+    table,
+    to_arrow,
+    values_of,
+    write_table,
+)
 
 
 class Landing:
@@ -32,8 +50,9 @@ class Landing:
         self.stream = read_arrivals(spark, str(self._folder), layout)
 
     def deliver(self, *records):
-        path = self._folder / f"{len(self.records)}.parquet"
-        pq.write_table(to_arrow(self._layout.types, records), path)
+        draft = self._folder / ".draft"
+        pq.write_table(to_arrow(self._layout.types, records), draft)
+        draft.rename(self._folder / f"{len(self.records)}.parquet")
         self.records.extend(records)
 
 
@@ -102,22 +121,103 @@ def test_duplicates_are_counted_per_file_across_batches(spark, tmp_path, target)
 
 
 def test_a_late_claim_updates_its_old_month_once(spark, tmp_path, target):
-    incidents = table(spark, INCIDENTS, [stored(1), stored(2, incident_date=date(2001, 5, 9))])
-    claims = Landing(spark, tmp_path, CLAIMS)
+    write_table(tmp_path, INCIDENTS, [stored(1), stored(2, incident_date=date(2001, 5, 9))])
+    claims, incidents = Landing(spark, tmp_path, CLAIMS), str(tmp_path)
     claims.deliver(stored(1), stored(2))
     crash_after_publishing(lambda: start_monthly_kpis(claims.stream, incidents, target))
     claims.deliver(stored(3, incident_id=2, fraud_reported=True), stored(4))
     start_monthly_kpis(claims.stream, incidents, target).awaitTermination()
 
-    assert rows_of(Warehouse(spark, target).read(SUMMARY.name)) == [
+    assert rows_of(Warehouse(spark, target).read(STREAMED_SUMMARY.name)) == [
         (date(2001, 5, 1), 2, 1000, 50, 50),
         (date(2015, 1, 1), 1, 1000, 0, 100),
     ]
 
 
+def test_the_stream_and_the_refresh_each_count_their_own_claims_once(spark, tmp_path, target):
+    warehouse, claims = Warehouse(spark, target), Landing(spark, tmp_path, CLAIMS)
+    for layout in (INCIDENTS, CLAIMS):
+        warehouse.append(layout.name, table(spark, layout, [stored(1, claim_status="stale")]))
+    refresh_summary(warehouse)
+
+    def stream_and_refresh(*records):
+        claims.deliver(*records)
+        start_monthly_kpis(claims.stream, target, target).awaitTermination()
+        warehouse = Warehouse(spark, target)
+        repair_statuses(warehouse)
+        refresh_summary(warehouse)
+        summaries = (warehouse.read(layout.name) for layout in (SUMMARY, STREAMED_SUMMARY))
+        return [values_of(summary, "total_claims") for summary in summaries]
+
+    assert stream_and_refresh(stored(1), stored(2, incident_id=1)) == [[1], [2]]
+    assert stream_and_refresh(stored(3, incident_id=1)) == [[1], [3]]
+
+
+def test_a_live_stream_sees_incidents_that_are_stored_while_it_runs(spark, tmp_path, target):
+    source, claims = Warehouse(spark, str(tmp_path / "source")), Landing(spark, tmp_path, CLAIMS)
+    claims.deliver(stored(1))
+    query = start_monthly_kpis(claims.stream, source.root, target, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        source.append(INCIDENTS.name, table(spark, INCIDENTS, [stored(1), stored(2)]))
+        source.publish()
+        claims.deliver(stored(2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(Warehouse(spark, target).read(STREAMED_SUMMARY.name), "total_claims") == [2]
+
+
+def test_a_batch_neither_shuffles_the_incidents_nor_copies_them_twice(spark, target):
+    warehouse = Warehouse(spark, target)
+    batch = table(spark, CLAIMS, [stored(3), stored(900)])
+
+    def store_and_look_up(change, keys):
+        change(INCIDENTS.name, table(spark, INCIDENTS, map(stored, keys)))
+        warehouse.publish()
+        found = INCIDENTS_BY_ID.look_up(warehouse, target, batch)
+        return found, warehouse.paths(INCIDENTS_BY_ID.layout.name)
+
+    with overriding(spark, AS_IF_LARGE):
+        _, first_copy = store_and_look_up(warehouse.append, range(500))
+        found, copies = store_and_look_up(warehouse.append, range(500, 1000))
+        plan = final_plan(found)
+    assert (values_of(found, "incident_id"), copies[:-1]) == ([3, 900], first_copy)
+    assert "GreaterThanOrEqual(incident_id,900)" in plan
+    assert "hashpartitioning" not in plan
+    assert values_of(store_and_look_up(warehouse.replace, [900])[0], "incident_id") == [900]
+
+
+def test_the_claims_of_a_hot_incident_are_added_up_before_they_are_shuffled(spark, target):
+    class Observed(Warehouse):
+        def write_apart(self, name, rows, chosen):
+            self.plan = final_plan(rows)
+            return super().write_apart(name, rows, chosen)
+
+    warehouse, incidents = Observed(spark, target), table(spark, INCIDENTS, [stored(1)])
+    claims = table(spark, CLAIMS, [stored(key, incident_id=1) for key in range(300)])
+    RunningTallies("tallies", ("incident_state",)).add(warehouse, claims, lambda _: incidents)
+    assert "HashAggregate(keys=[incident_id], functions=[partial_sum" in warehouse.plan
+    assert values_of(warehouse.read("tallies"), "total_claims") == [300]
+
+
+def test_a_replay_file_by_file_takes_every_row_in_order_of_arrival(spark, tiny_data, target):
+    batches = []
+
+    def note(warehouse, batch):
+        batches.append(values_of(batch, "feed_position"))
+
+    with overriding(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "4"}):
+        pace = Pace(waves=2, files_per_batch=1)
+        replay(spark, tiny_data, [FEED], target, pace, lambda s: start_job(s, target, "note", note))
+    assert len(batches) == 8
+    assert sum(batches, []) == sorted(row["feed_position"] for row in read_records(tiny_data, FEED))
+
+
 def test_watch_list_entries_are_added_updated_and_withdrawn(spark, tmp_path, target):
     states = ["recovers", "stays", "turns red", "untouched"]
     incidents = [stored(key, incident_state=state) for key, state in enumerate(states)]
+    write_table(tmp_path, INCIDENTS, incidents)
     claims = Landing(spark, tmp_path, CLAIMS)
 
     def on(state, frauds, others):
@@ -125,7 +225,7 @@ def test_watch_list_entries_are_added_updated_and_withdrawn(spark, tmp_path, tar
         return [stored(0, incident_id=states.index(state), fraud_reported=flag) for flag in flags]
 
     def start():
-        return start_fraud_watch(claims.stream, table(spark, INCIDENTS, incidents), target)
+        return start_fraud_watch(claims.stream, str(tmp_path), target)
 
     def watch_list():
         return rows_of(Warehouse(spark, target).read(WATCH_LIST), "incident_state", "total_claims")
@@ -148,7 +248,10 @@ def test_incidents_wait_for_a_slow_claim_stream_and_are_reported_once(spark, tmp
 
     def run():
         with overriding(spark, zone):
-            start_unclaimed_watch(incidents.stream, claims.stream, target).awaitTermination()
+            both = incidents.stream, claims.stream
+            query = start_unclaimed_watch(*both, target, state_partitions=3)
+            query.awaitTermination()
+        assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {3}
         return values_of(Warehouse(spark, target).read(UNCLAIMED), "incident_id")
 
     incidents.deliver(*(stored(key, created_at=loaded) for key in range(1, 5)))

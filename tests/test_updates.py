@@ -5,10 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from claimlake.plans.compaction import compact_tables
-from claimlake.plans.summary import SUMMARY, add_to_summary, ensure_summary, refresh_summary
+from claimlake.plans import compaction
+from claimlake.plans.compaction import compact_tables, merge_small_folders
+from claimlake.plans.summary import SUMMARY, drop_summary, ensure_summary, refresh_summary
 from claimlake.plans.updates import merge_policies, repair_statuses
-from claimlake.schema import CLAIMS, FEED, POLICIES, TABLES
+from claimlake.schema import CLAIMS, FEED, INCIDENTS, POLICIES, TABLES
 from claimlake.sources.tables import open_or_clone
 from tests.records import amounts, delivered, stored
 from tests.support import rows_of, table, values_of, write_table
@@ -110,11 +111,30 @@ def test_a_backdated_load_still_reaches_the_summary(warehouse):
     assert stored_summary(warehouse, "total_claims") == [(JANUARY, 3), (MARCH, 1)]
 
 
-def test_claims_that_stream_in_after_a_repair_are_added_to_the_earlier_ones(spark, warehouse):
+def test_a_claim_is_counted_once_its_incident_has_arrived(spark, warehouse):
+    add_claims(warehouse, stored(7), stored(8, incident_id=7), stored(9))
     refresh_summary(warehouse)
-    repair_statuses(warehouse)
-    add_to_summary(warehouse, warehouse.book.with_claims(table(spark, CLAIMS, [UNCLAIMED])))
-    assert stored_summary(warehouse, "total_claims") == [(JANUARY, 3), (MARCH, 1)]
+    assert stored_summary(warehouse, "total_claims") == [(JANUARY, 3)]
+    for key, months in ((7, [(JANUARY, 3), (MARCH, 2)]), (9, [(JANUARY, 3), (MARCH, 3)])):
+        incident = table(spark, INCIDENTS, [stored(key, incident_date=MARCH)])
+        warehouse.append(INCIDENTS.name, incident)
+        refresh_summary(warehouse)
+        assert stored_summary(warehouse, "total_claims") == months
+    merged = rows_of(warehouse.read(SUMMARY.name))
+    drop_summary(warehouse)
+    assert rows_of(ensure_summary(warehouse)) == merged
+
+
+def test_small_folders_are_merged_and_a_large_one_is_left_alone(warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 4)
+    warehouse.replace(CLAIMS.name, table(warehouse.spark, CLAIMS, map(stored, range(10, 9000))))
+    (large,) = warehouse.paths(CLAIMS.name)
+    for key in range(4):
+        add_claims(warehouse, stored(key))
+        merge_small_folders(warehouse, [CLAIMS.name, "absent"])
+        assert len(warehouse.paths(CLAIMS.name)) == [2, 3, 4, 2][key]
+    assert large in warehouse.paths(CLAIMS.name)
+    assert values_of(warehouse.book.claims, "claim_id") == [*range(4), *range(10, 9000)]
 
 
 def test_a_repair_reaches_the_summary_at_its_next_refresh(warehouse):
