@@ -37,15 +37,23 @@ def _own_scratch() -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def tiny_data() -> str:
+def samples() -> Path:
+    """The folder that holds the sample tables in their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tiny_data(samples: Path) -> str:
     """The sample tables with about a thousand claims."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
+def small_data(samples: Path) -> str:
     """The sample tables with about ten thousand claims."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimlake.schema import FEED, FEED_LINES, STAGING, TABLES, Layout
 from claimlake.sources.book import Book
@@ -73,6 +74,11 @@ def values_of(rows: DataFrame, column: str) -> list[Any]:
     return [value for (value,) in rows_of(rows, column)]
 
 
+def listed(rows: DataFrame, *columns: str) -> list[str]:
+    """Some or all columns as text, in the order in which the DataFrame gives its rows."""
+    return [" ".join(map(str, row)) for row in rows.select(*columns or "*").collect()]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """What DuckDB gives for a statement over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -82,10 +88,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """The DataFrame has the statement's columns and exactly its rows, each as often."""
+    """The DataFrame has the statement's columns, in order and type, and each row as often."""
     expected = run_sql(folder, sql)
-    assert sorted(actual.columns) == sorted(expected.column_names)
-    wanted = Counter(tuple(row.values()) for row in expected.select(actual.columns).to_pylist())
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
+    wanted = Counter(tuple(row.values()) for row in expected.to_pylist())
     found = Counter(map(tuple, actual.collect()))
     assert list(wanted - found)[:3] == list(found - wanted)[:3] == []
 

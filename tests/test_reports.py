@@ -13,7 +13,7 @@ from claimlake.operators.slicing import Between
 from claimlake.operators.tallies import tally_claims, with_rollups
 from claimlake.reports import listings, portfolio, routines, trends
 from tests.records import amounts, stored
-from tests.support import book_of, rows_of, values_of
+from tests.support import book_of, listed, rows_of, values_of
 
 # Incident date, policy state, incident state, amount and fraud flag of claims 1 to 8.
 CLAIMS = [
@@ -45,11 +45,6 @@ def book(spark):
     return book_of(spark, records)
 
 
-def listed(rows, *columns):
-    """The rows as text, in the order in which the report gives them."""
-    return [" ".join(map(str, row)) for row in rows.select(*columns or "*").collect()]
-
-
 def test_headline_kpis_round_a_half_cent_up(spark, book):
     assert listed(portfolio.portfolio_kpis(spark, book)) == ["8 45000.01 37.50 62.50"]
 
