@@ -10,7 +10,6 @@ window a strength of zero or more, and the strongest few add up to the log-odds
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
@@ -39,7 +38,12 @@ _RATIO_SMOOTHING = 4
 _SKETCH_SIZE = 9
 _SKETCH_WORDS = 5
 
-_BATCH_SIZES = (40, 16)
+# The assumed share of harmless texts that are labelled toxic. Allowing for them keeps the network
+# from blaming their ordinary words.
+_MISLABELLED = 0.01
+
+# The clean and the toxic documents of each training step.
+_BATCH_SIZES = (48, 16)
 _NETWORK_RATE = 0.03
 _VECTOR_RATE = 0.3
 
@@ -204,7 +208,9 @@ def _learn(
     run = model.run(inputs, codes)
 
     totals = np.bincount(owner, np.logaddexp(0, run.logits), len(documents))
-    d_totals = (sigmoid(_CLEAN_LOGIT + totals) - labels) / len(documents)
+    scores = sigmoid(_CLEAN_LOGIT + totals)
+    truly_toxic = labels * scores / (scores + _MISLABELLED * (1 - scores))
+    d_totals = (scores - truly_toxic) / len(documents)
     gradients, d_positions = run.backward(d_totals[owner].astype(np.float32) * sigmoid(run.logits))
     optimiser.step(gradients, _NETWORK_RATE * pace)
 

@@ -1,6 +1,5 @@
 """Settings and checks that the tests of the corpus operators share."""
 
-import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -14,9 +13,9 @@ from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
+def medium_data(samples: Path) -> str:
     """The sample tables with about ten thousand documents."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from claimlake.llm.license_scan import UNRECOGNISED, scan_licenses
-from claimlake.llm.license_templates import HEADERS, NAMES, RIGHTS_RESERVED
+from claimlake.llm.license_templates import HEADERS, NAMES
 from claimlake.sources.scratch import materialize
 from tests.llm.support import ODD_DOCUMENTS, prose, table, with_clashing_columns
 from tests.support import rows_of
