@@ -49,17 +49,18 @@ class Tokenization:
     Attributes:
         path: a ``tokenizers`` JSON file. Only the process that starts the job reads it.
         end_id: the id that follows every document.
-        drops_white_space: whether the ids of a text are just those of its words, one after another.
+        word_by_word: whether the tokenizer drops white space and splits off punctuation, so that
+            the ids of a word can be reused wherever it stands.
     """
 
     path: Path
     end_id: int
-    drops_white_space: bool = False
+    word_by_word: bool = False
 
     @classmethod
     def standard(cls, folder: str | None = None) -> Tokenization:
         """The word-level BPE that the corpus is packed with."""
-        return cls(tokenizer_file("word_bpe_49k.json", folder), end_id=1, drops_white_space=True)
+        return cls(tokenizer_file("word_bpe_49k.json", folder), end_id=1, word_by_word=True)
 
 
 def packed_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +125,7 @@ def assemble_sequences(
 def _encoder(
     definition: str, tokenization: Tokenization, id_count: int, id_type: str
 ) -> ChunkFunction:
-    encoder = (WordEncoder if tokenization.drops_white_space else TextEncoder)(definition)
+    encoder = (WordEncoder if tokenization.word_by_word else TextEncoder)(definition)
     # Whole numbers add up exactly, so a document has the same key in whichever chunk it lies.
     projection = np.random.default_rng(0).integers(-127, 128, (_DIMENSIONS, id_count), np.int8)
 

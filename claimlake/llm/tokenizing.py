@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from claimlake.llm.batches import Words, as_lists, bounds_of
+from claimlake.llm.batches import Words, as_lists, bounds_of, spell
 
 # A task forgets the words that it has encoded once they take this much memory.
 _MAX_REMEMBERED_BYTES = 48 * 2**20
@@ -38,38 +38,68 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, which is several times faster on prose.
 
-    The ids are the same as those of ``TextEncoder`` if the tokenizer drops white space.
+    The ids are the same as those of ``TextEncoder`` if the tokenizer drops white space and never
+    joins a letter to a full stop or comma.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         # No word holds a line feed, so as a token of its own it can divide the words of one call.
         self._tokenizer.add_special_tokens(["\n"])
-        self._divider = self._tokenizer.token_to_id("\n")
+        ids = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._divider = ids["\n"]
+        self._word_ends = np.array([ids[name] for name in ids if suffix and name.endswith(suffix)])
         self._forget()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        words = Words.of(texts)
+        words = Words.of(_with_stops_apart(texts))
         # Arrow hashes the value set on every call, so that had better be the smaller side.
         entries = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(words.vocabulary), -1)
         places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
-        unseen = places < 0
-        places[unseen] = len(self._words) + np.arange(unseen.sum())
-        self._remember(words.vocabulary.filter(unseen))
+        is_plain = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)
+        for kind, encode in ((is_plain, self._encode_letters), (~is_plain, self._encode_divided)):
+            unseen = np.flatnonzero(kind & (places < 0))
+            places[unseen] = len(self._words) + np.arange(len(unseen))
+            new_words = words.vocabulary.take(unseen)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, encode(new_words)])
         return words.expand(self._ids.take(places))
 
-    def _remember(self, words: pa.StringArray) -> None:
-        calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
-        divided = pc.binary_join_element_wise(words, "\n", "")
-        ids, _ = super().encode(pc.binary_join(as_lists(calls, divided), ""))
+    def _encode_letters(self, words: pa.StringArray) -> pa.ListArray:
+        """Where tokens mark the ends of words, and mark just these, no costly divider is needed."""
+        if len(self._word_ends):
+            ids = self._encode_joined(words, " ")
+            ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+            if len(ends) == len(words):
+                return as_lists(np.append(0, ends), ids)
+        return self._encode_divided(words)
+
+    def _encode_divided(self, words: pa.StringArray) -> pa.ListArray:
+        ids = self._encode_joined(words, "\n")
         is_divider = ids == self._divider
         sizes = np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, as_lists(bounds_of(sizes), ids[~is_divider])])
+        return as_lists(bounds_of(sizes), ids[~is_divider])
+
+    def _encode_joined(self, words: pa.StringArray, after_each: str) -> np.ndarray:
+        calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        followed = pc.binary_join_element_wise(words, after_each, "")
+        return super().encode(pc.binary_join(as_lists(calls, followed), ""))[0]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+
+
+def _with_stops_apart(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between a to z and a following full stop or comma, so that fewer words differ."""
+    letters, bounds = spell(texts, " ", "")
+    before, after = letters[:-1], letters[1:]
+    is_stop = (after == ord(".")) | (after == ord(","))
+    stops = np.flatnonzero(is_stop & (before >= ord("a")) & (before <= ord("z"))) + 1
+    offsets = (bounds + np.searchsorted(stops, bounds)).astype(np.int32)
+    spaced = np.insert(letters, stops, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))

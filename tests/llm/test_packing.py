@@ -66,13 +66,11 @@ def test_an_encoder_that_forgets_its_words_gives_the_same_ids(tokenizer, word_en
 
 
 @pytest.mark.parametrize(
-    ("file", "end_id", "drops_white_space"),
+    ("file", "end_id", "word_by_word"),
     [("word_bpe_49k.json", 1, True), ("byte_bpe_50k.json", 70_000, False)],
 )
-def test_sequences_are_full_and_hold_every_id_once(
-    spark, as_if_large, file, end_id, drops_white_space
-):
-    tokenization = Tokenization(tokenizer_file(file), end_id, drops_white_space)
+def test_sequences_are_full_and_hold_every_id_once(spark, as_if_large, file, end_id, word_by_word):
+    tokenization = Tokenization(tokenizer_file(file), end_id, word_by_word)
     rows = [(n, prose(n % 70, 3 * (n % 70))) for n in range(100)] + ODD_DOCUMENTS
     packed = pack_documents(documents(spark, rows), tokenization, sequence_length=128)
     position, unpacked, ids = 0, Counter(), []
