@@ -40,10 +40,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     found, question = _hot_keys_found.setdefault(rows, {}), (partitions, *keys)
     if question not in found:
         sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1)
-        counts = sample.groupBy(F.expr(_key_hash(keys))).count()
-        half_partition = counts.select(F.sum("count") / (2 * partitions)).scalar()
-        bar = F.greatest(half_partition, F.lit(_MIN_SAMPLED_ROWS))
-        found[question] = dict(counts.where(F.col("count") >= bar).collect())
+        counts = sample.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
+        # The total comes first, and no more keys than these can reach the bar.
+        hot = (
+            counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
+            .orderBy(F.desc("count"))
+            .limit(2 * partitions + 1)
+            .selectExpr("*", f"max(count) OVER () / {2 * partitions} AS bar")
+            .where("count >= bar AND key_hash IS NOT NULL")
+        )
+        found[question] = dict(hot.drop("bar").collect())
     return found[question]
 
 
