@@ -148,9 +148,12 @@ def stream_unclaimed_incidents(
 ) -> DataFrame:
     """The incidents without a timely claim, after both streams have ended.
 
-    A watch that goes live from this replay keeps its ``state_partitions``.
+    A watch that goes live from this replay keeps its ``state_partitions``. A dry run never goes
+    live, so by default it has just one per core.
     """
-    target = target or scratch_folder(spark)
+    if target is None:
+        target = scratch_folder(spark)
+        state_partitions = state_partitions or spark.sparkContext.defaultParallelism
     start = partial(start_unclaimed_watch, target=target, state_partitions=state_partitions)
     last_run = replay(spark, folder, [INCIDENTS, CLAIMS], target, pace, start)
     landed = open_book(spark, _landing(target))
