@@ -1,12 +1,14 @@
 """Modes, restarts and failures of the feed and staged loads."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from claimlake.errors import DataQualityError
 from claimlake.operators.constraints import count_violations
 from claimlake.operators.modelling import conform, conform_fitting, flatten
+from claimlake.operators.profiling import flagged_rows, quality_report
 from claimlake.operators.screening import ALREADY_STORED, REPEATED, SHARED_CUSTOMER, SHARED_POLICY
 from claimlake.plans.feed_load import DELIVERY_VERDICTS, REFUSED, DeliveryLoad, FeedLoad
 from claimlake.plans.file_load import FileLoad
@@ -56,6 +58,24 @@ def test_appends_continue_each_key_and_never_load_a_policy_twice(spark, filled):
     assert second.warehouse.read(FeedLoad.quarantine_table).count() == 6
 
 
+def test_each_warning_of_a_feed_row_is_listed_and_counted(spark):
+    rows = [
+        delivered(5, 1, umbrella_limit=-1, age=None),
+        delivered(2, 1, total_claim_amount=Decimal("1000.01"), age=100, collision_type="?"),
+        delivered(7, 2, total_claim_amount=Decimal("1000.0101"), age=16),
+        delivered(8, 3, injury_claim=None, age=15),
+    ]
+    feed = table(spark, FEED, rows)
+    assert rows_of(flagged_rows(feed), "feed_position", "warning") == [
+        (5, "age_out_of_range"),
+        (5, "duplicate_policy_number"),
+        (5, "negative_umbrella_limit"),
+        (7, "claim_sum_mismatch"),
+        (8, "age_out_of_range"),
+    ]
+    assert [row.value for row in quality_report(feed).collect()] == [1, 0, 0, 1, 1, 2, 1]
+
+
 def test_reset_wins_over_truncate_and_append_is_the_default():
     assert Mode.from_flags() is Mode.APPEND
     assert Mode.from_flags(truncate=True) is Mode.TRUNCATE
