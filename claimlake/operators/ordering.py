@@ -43,15 +43,18 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return runs.join(F.broadcast(shifts), "_run").select(*rows.columns, number.alias(name))
 
 
-def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, order: Sequence[str], value: str, name: str, size: str | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over each row and all rows before it. Nulls add nothing.
 
     Args:
         rows: a stored table, whose ``order`` and ``value`` columns are read more than once.
         order: ascending columns that together tell the rows apart.
+        size: a column to balance the tasks by, if the rows differ much in size.
     """
     key = F.struct(*order)
-    cuts = Cuts.of(rows, key)
+    cuts = Cuts.of(rows, key, size)
     in_runs = rows.withColumn("_run", cuts.run_of(key))
     carried = (
         in_runs.groupBy("_run")

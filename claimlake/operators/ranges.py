@@ -24,15 +24,16 @@ class Cuts:
     runs: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column) -> Cuts:
-        """Cuts that give each shuffle partition about as many of the stored ``rows``.
+    def of(cls, rows: DataFrame, key: Column, size: str | None = None) -> Cuts:
+        """Cuts that give each shuffle partition about as many stored ``rows``, or as much ``size``.
 
         They come from a sample whose size follows the number of partitions. It only steers the
         balance: any cuts give the same results.
         """
         runs = shuffle_partitions(rows.sparkSession)
-        fraction = min(1.0, _SAMPLED_KEYS_PER_RUN * runs / max(1, rows.count()))
-        sample = rows.select(key.alias("key")).sample(fraction, seed=1)
+        weight = F.col(size) if size else F.lit(1)
+        chance = weight * (_SAMPLED_KEYS_PER_RUN * runs / (rows.agg(F.sum(weight)).first()[0] or 1))
+        sample = rows.where(F.rand(seed=1) < chance).select(key.alias("key"))
         opens_run = f"i * {runs}L div size(keys) > (i - 1) * {runs}L div size(keys)"
         chosen = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).selectExpr(
             f"filter(keys, (key, i) -> i > 0 AND {opens_run}) AS points"
