@@ -100,7 +100,8 @@ def pack_documents(
             "doc_id", *DOCUMENT_KEY, "encoded.*", F.monotonically_increasing_id().alias("copy")
         )
     )
-    placed = running_total(stored, ["curve_key", *DOCUMENT_KEY, "copy"], "doc_tokens", "end")
+    along_curve = ["curve_key", *DOCUMENT_KEY, "copy"]
+    placed = running_total(stored, along_curve, "doc_tokens", "end", size="doc_tokens")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
