@@ -1,8 +1,9 @@
 """Group the vectors of one label that point in nearly the same direction.
 
-Every distinct vector is stored in one inverted list and searches the lists nearest to it. A table
-lookup gives its distance to each stored code, which is off by no more than that code's own error.
-So the lookups discard no true neighbour, and the exact cosine decides on those that remain.
+Every distinct vector goes whole to one inverted list, and only its short code goes to the other
+lists that it probes. There, table lookups give the distance of each code to each resident vector,
+which is off by no more than that code's own error, so they discard no true neighbour. Whole vectors
+are fetched only for the few codes that come close, and the exact cosine decides on those.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ _COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 # Identifies a label and vector, in 128 bits so that no two of billions are confused.
 _DIGEST = ["digest_high", "digest_low"]
 
+_LIST = ["label", "list_id"]
+_FOR_LOOKUPS = ["embedding", "code", "error"]
 _FOREST_COLUMNS = "member bigint, root bigint, n_links bigint"
 
 # Covers the rounding of distances that are looked up in single precision.
@@ -127,18 +130,26 @@ def _search(
                 codes, errors = index.encode(unit, probes[:, 0])
                 yield as_structs(probes=_as_rows(probes), code=_as_rows(codes), error=errors)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, index, min_cosine)
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return _shortlist(tile, index, min_cosine)
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _rerank(tile, index.lists, min_cosine)
 
-    carried = ["label", "member", "copies", "embedding"]
     visits = (
-        vectors.select(*carried, encode("embedding").alias("encoded"))
-        .select(*carried, "encoded.*")
+        vectors.select("label", "member", "embedding", encode("embedding").alias("encoded"))
+        .selectExpr("label", "member", "embedding", "encoded.*", "encoded.probes[0] AS home")
         .withColumn("list_id", F.explode_outer("probes"))
-        .withColumn("resident", F.expr("list_id = probes[0]"))
+        .withColumn("resident", F.expr("list_id = home"))
+    )
+    tiles = split_into_tiles(visits, _LIST, settings.tile_rows).withColumns(
+        {name: F.when(F.col("resident"), F.col(name)) for name in ("embedding", "probes")}
+    )
+    close = tiles.groupBy(*_LIST, "tile").applyInArrow(shortlist, tiles.drop(*_FOR_LOOKUPS).schema)
+    fetched = lookup_join(
+        vectors.select("member", "copies", "embedding"), materialize(close), ["member"]
     )
-    tiles = split_into_tiles(visits, ["label", "list_id"], settings.tile_rows)
-    return tiles.groupBy("label", "list_id", "tile").applyInArrow(compare, _FOREST_COLUMNS)
+    return fetched.groupBy(*_LIST, "tile").applyInArrow(rerank, _FOREST_COLUMNS)
 
 
 def _sample(vectors: DataFrame, rows: int) -> np.ndarray:
@@ -148,42 +159,40 @@ def _sample(vectors: DataFrame, rows: int) -> np.ndarray:
     return unit_vectors(_as_matrix(drawn.limit(rows).select("embedding").toArrow()["embedding"]))
 
 
-def _link_tile(tile: pa.Table, index: InvertedIndex, min_cosine: float) -> pa.Table:
-    member, copies = tile["member"].to_numpy(), tile["copies"].to_numpy()
-    stored, query = _similar_pairs(tile, index, min_cosine)
+def _shortlist(tile: pa.Table, index: InvertedIndex, min_cosine: float) -> pa.Table:
+    """The rows of a tile that may, going by the codes, reach the cosine with another."""
+    residents, visitors = np.flatnonzero(tile["resident"]), np.flatnonzero(tile["visitor"])
+    is_close = np.zeros(len(tile), bool)
+    if len(residents):
+        queries = unit_vectors(_as_matrix(tile["embedding"].take(residents)))
+        homes, errors = (tile[name].to_numpy()[visitors] for name in ("home", "error"))
+        distances = index.squared_distances(homes, _as_matrix(tile["code"])[visitors], queries)
+        reach = (math.sqrt(2 - 2 * min_cosine) + errors[:, None]) ** 2 + _LOOKUP_TOLERANCE
+        close = (distances <= reach) & (visitors[:, None] != residents)
+        is_close[visitors[close.any(axis=1)]] = is_close[residents[close.any(axis=0)]] = True
+    return tile.drop_columns(_FOR_LOOKUPS).filter(is_close)
+
+
+def _rerank(tile: pa.Table, lists: int, min_cosine: float) -> pa.Table:
+    """Link the shortlisted rows of a tile by their exact cosine."""
+    member, copies, home = (tile[name].to_numpy() for name in ("member", "copies", "home"))
+    residents, visitors = np.flatnonzero(tile["resident"]), np.flatnonzero(tile["visitor"])
+    unit = unit_vectors(_as_matrix(tile["embedding"]))
+    down, across = np.nonzero(unit[residents] @ unit[visitors].T >= min_cosine)
+    host, guest = residents[down], visitors[across]
 
     # Where both vectors probe the other's list, the pair counts in the list of the smaller member.
-    probes = _as_matrix(tile["probes"])
-    probed = np.arange(len(tile))[:, None] * index.lists + probes
-    found_twice = np.isin(stored * index.lists + probes[query, 0], probed)
-    counted = ~found_twice | (member[stored] < member[query])
-    stored, query = stored[counted], query[counted]
+    probed = residents[:, None] * lists + _as_matrix(tile["probes"].take(residents))
+    counted = ~np.isin(host * lists + home[guest], probed) | (member[host] < member[guest])
+    host, guest = host[counted], guest[counted]
 
     n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, stored, copies[query])
-    np.add.at(n_links, query, copies[stored])
-    linked, root = spanning_forest(stored, query)
+    np.add.at(n_links, host, copies[guest])
+    np.add.at(n_links, guest, copies[host])
+    linked, root = spanning_forest(host, guest)
     return pa.table({"member": member[linked], "root": member[root], "n_links": n_links[linked]})
 
 
-def _similar_pairs(
-    tile: pa.Table, index: InvertedIndex, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of each resident and visitor whose vectors reach the cosine."""
-    unit = unit_vectors(_as_matrix(tile["embedding"]))
-    residents, visitors = np.flatnonzero(tile["resident"]), np.flatnonzero(tile["visitor"])
-    codes, errors = _as_matrix(tile["code"])[residents], tile["error"].to_numpy()[residents]
-    reach = math.sqrt(2 - 2 * min_cosine) + errors[:, None] + _LOOKUP_TOLERANCE
-    shortlisted = index.distances(tile["list_id"][0].as_py(), codes, unit[visitors]) <= reach
-    shortlisted &= residents[:, None] != visitors
-
-    down, across = shortlisted.any(axis=1), shortlisted.any(axis=0)
-    residents, visitors = residents[down], visitors[across]
-    similar = shortlisted[np.ix_(down, across)] & (unit[residents] @ unit[visitors].T >= min_cosine)
-    resident, visitor = np.nonzero(similar)
-    return residents[resident], visitors[visitor]
-
-
 def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

@@ -29,18 +29,26 @@ class ProductQuantizer:
     def fit(cls, vectors: np.ndarray, groups: int, centroids: int) -> ProductQuantizer:
         return cls([_kmeans(part, centroids) for part in np.array_split(vectors, groups, axis=1)])
 
-    def tables(self, vectors: np.ndarray) -> list[np.ndarray]:
+    def distance_tables(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Per group, the squared distance of every centroid (down) to every vector (across)."""
-        parts = np.array_split(vectors, len(self.codebooks), axis=1)
-        return list(map(_squared_distances, self.codebooks, parts))
+        return list(map(_squared_distances, self.codebooks, self._parts(vectors)))
+
+    def inner_products(self, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Of encoded vectors (down) with exact ones (across), by one table lookup per group."""
+        products = np.zeros((len(codes), len(queries)), np.float32)
+        for book, part, code in zip(self.codebooks, self._parts(queries), codes.T):
+            products += (book @ part.T).astype(np.float32)[code]
+        return products
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        parts = np.array_split(vectors, len(self.codebooks), axis=1)
-        return np.column_stack(list(map(_nearest, self.codebooks, parts)))
+        return np.column_stack(list(map(_nearest, self.codebooks, self._parts(vectors))))
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         return np.hstack([book[code] for book, code in zip(self.codebooks, codes.T)])
 
+    def _parts(self, vectors: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(vectors, len(self.codebooks), axis=1)
+
 
 @dataclass(frozen=True)
 class InvertedIndex:
@@ -83,7 +91,7 @@ class InvertedIndex:
         ranks = np.arange(1, min(self.probes, self._side) + 1)
         first_rank, second_rank = np.nonzero(np.outer(ranks, ranks) <= self.probes)
         lists, distances = 0, 0
-        for table, rank in zip(self.coarse.tables(vectors), (first_rank, second_rank)):
+        for table, rank in zip(self.coarse.distance_tables(vectors), (first_rank, second_rank)):
             centroids = np.argsort(table, axis=0, kind="stable")[rank]
             lists = lists * self._side + centroids
             distances = distances + np.take_along_axis(table, centroids, axis=0)
@@ -92,21 +100,23 @@ class InvertedIndex:
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The code of each vector in its list, and the distance between the two."""
-        residuals = vectors - self._centroids(lists)
+        residuals = vectors - self.coarse.decode(self._coarse_codes(lists))
         codes = self.residual.encode(residuals)
         errors = np.linalg.norm(residuals - self.residual.decode(codes), axis=1)
         return codes.astype(np.int8), errors
 
-    def distances(self, list_id: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """From the codes in a list (down) to exact query vectors (across), by table lookups."""
-        tables = self.residual.tables(queries - self._centroids(np.array([list_id])))
-        squared = np.zeros((len(codes), len(queries)), np.float32)
-        for table, code in zip(tables, codes.T):
-            squared += table.astype(np.float32)[code]
-        return np.sqrt(squared)
-
-    def _centroids(self, lists: np.ndarray) -> np.ndarray:
-        return self.coarse.decode(np.column_stack(np.divmod(lists, self._side)))
+    def squared_distances(
+        self, lists: np.ndarray, codes: np.ndarray, queries: np.ndarray
+    ) -> np.ndarray:
+        """From codes in their lists (down) to exact unit vectors (across), by table lookups."""
+        coarse_codes = self._coarse_codes(lists)
+        decoded = self.coarse.decode(coarse_codes) + self.residual.decode(codes)
+        products = self.coarse.inner_products(coarse_codes, queries)
+        products += self.residual.inner_products(codes, queries)
+        return 1 + (decoded**2).sum(axis=1, keepdims=True) - 2 * products
+
+    def _coarse_codes(self, lists: np.ndarray) -> np.ndarray:
+        return np.column_stack(np.divmod(lists, self._side))
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

@@ -59,9 +59,11 @@ def test_the_index_probes_few_lists_and_its_lookups_are_within_each_codes_error(
     vectors = unit_vectors(np.random.default_rng(3).standard_normal((3000, 32)))
     index = InvertedIndex.fit(vectors, lists=400, min_cosine=0.93, recall=0.99)
     assert 1 < index.probes < index.lists / 10
-    codes, errors = index.encode(vectors[:50], np.full(50, 7))
+    homes = index.nearest_lists(vectors[:50])[:, 0]
+    codes, errors = index.encode(vectors[:50], homes)
+    looked_up = np.sqrt(index.squared_distances(homes, codes, vectors))
     exact = np.linalg.norm(vectors[:50, None] - vectors, axis=2)
-    assert (np.abs(index.distances(7, codes, vectors) - exact) <= errors[:, None] + 1e-4).all()
+    assert (np.abs(looked_up - exact) <= errors[:, None] + 1e-4).all()
 
 
 def test_odd_vectors_link_with_nothing(spark):
