@@ -29,12 +29,13 @@ from claimlake.llm.batches import (
 )
 from claimlake.llm.corpus import DOCUMENT_KEY, boxed, document_key, read_corpus_table
 from claimlake.llm.tiling import MarkedTokens, Tile, greedy_tiles
-from claimlake.operators.joins import lookup_join
+from claimlake.operators.joins import lookup_join, salted_join
 from claimlake.sources.scratch import materialize
 
 # What divides tokens. A Chinese character, which is captured, is a token by itself.
 _TOKEN_BREAK = r"[^\p{L}\p{M}\p{N}]+|(\p{Han})"
 
+_SEEDS_TYPE = "array<struct<seed: bigint, start: int>>"
 _TILES_TYPE = "array<struct<item_start: int, doc_start: int, length: int>>"
 
 
@@ -107,26 +108,12 @@ def _match(
 ) -> tuple[DataFrame, DataFrame]:
     """The id and key of every document, and one row per document and item that it holds."""
     items = materialize(_read_items(benchmark, matching.min_tile))
-    item_seeds = materialize(
-        items.select("item", F.size("tokens").alias("n_tokens"), F.inline("seeds"))
-        .groupBy("seed", "item", "n_tokens")
-        .agg(F.min("start").alias("item_start"))
-    )
+    item_seeds = items.select("item", F.size("tokens").alias("n_tokens"), F.inline("seeds"))
     seed_filter = _seed_filter(item_seeds, matching.filter_bits)
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
-    seeds = map_texts(
-        lambda: partial(_filtered_seeds, shared.value, matching),
-        "array<struct<seed: bigint, start: int>>",
-    )
+    seeds = map_texts(lambda: partial(_filtered_seeds, shared.value, matching), _SEEDS_TYPE)
     scanned = materialize(docs.select("doc_id", *document_key(), seeds.alias("seeds")))
-    # A pair shares at most one seed per token of the document, and tiles cover only shared seeds.
-    most_coverage = F.size("shared") * matching.min_tile / F.col("n_tokens")
-    pairs = (
-        lookup_join(scanned.select(*DOCUMENT_KEY, F.inline("seeds")), item_seeds, ["seed"])
-        .groupBy(*DOCUMENT_KEY, "item", "n_tokens")
-        .agg(F.collect_set(F.struct("start", "item_start")).alias("shared"))
-        .where(most_coverage >= matching.min_coverage)
-    )
+    pairs = _shared_seeds(scanned.select(*DOCUMENT_KEY, F.inline("seeds")), item_seeds, matching)
     tiled = lookup_join(pairs, items.select("item", "item_id", "tokens"), ["item"]).mapInArrow(
         partial(_tile_pairs, matching.min_tile),
         f"{scanned.select(*DOCUMENT_KEY).schema.toDDL()}, {items.select('item_id').schema.toDDL()},"
@@ -135,6 +122,48 @@ def _match(
     return scanned.drop("seeds"), tiled.where(F.col("coverage") >= matching.min_coverage)
 
 
+def _shared_seeds(doc_seeds: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
+    """Each document and ``item`` that may reach the coverage, with all their ``shared`` seeds.
+
+    A pair shares at most one seed per token of the document.
+    """
+    item_seeds = materialize(_mark_telling_seeds(item_seeds, doc_seeds, matching))
+    telling = item_seeds.where("telling").select("seed", "item")
+    candidates = lookup_join(doc_seeds, telling, ["seed"]).select(*DOCUMENT_KEY, "item").distinct()
+    most_coverage = F.size("shared") * matching.min_tile / F.col("n_tokens")
+    return (
+        lookup_join(candidates, item_seeds, ["item"])
+        .join(doc_seeds.distinct(), [*DOCUMENT_KEY, "seed"])
+        .groupBy(*DOCUMENT_KEY, "item", "n_tokens")
+        .agg(F.collect_list(F.struct("start", "item_start")).alias("shared"))
+        .where(most_coverage >= matching.min_coverage)
+    )
+
+
+def _mark_telling_seeds(
+    item_seeds: DataFrame, doc_seeds: DataFrame, matching: Matching
+) -> DataFrame:
+    """Each distinct ``seed`` of each ``item``, its ``item_start``, and whether it is ``telling``.
+
+    The seeds of an item that are commonest in the corpus are not, as long as they together cover
+    too little of it. Every match then has a telling seed, and yet a stock phrase does not pair all
+    documents that hold it with all items that do.
+    """
+    size = matching.min_tile
+    covering = f"slice(seeds, greatest(1, token - {size - 1}), least(token, {size})).uses"
+    per_token = f"transform(sequence(1, n_tokens), token -> array_max({covering}))"
+    needed = f"greatest(1, int(n_tokens * {matching.min_coverage}D))"
+    return (
+        salted_join(item_seeds, doc_seeds.groupBy("seed").count(), ["seed"], "left")
+        .groupBy("item", "n_tokens")
+        .agg(F.expr("sort_array(collect_list(struct(start, seed, ifnull(count, 0) uses))) seeds"))
+        .selectExpr("*", f"get(sort_array({per_token}, false), {needed} - 1) AS most_uses")
+        .select("item", "n_tokens", "most_uses", F.inline("seeds"))
+        .groupBy("item", "n_tokens", "seed", F.expr("uses <= most_uses AS telling"))
+        .agg(F.min("start").alias("item_start"))
+    )
+
+
 def _read_items(benchmark: DataFrame, seed_tokens: int) -> DataFrame:
     """Each distinct item with a number, ``item``, and its ``tokens`` and ``seeds``."""
 
@@ -146,7 +175,7 @@ def _read_items(benchmark: DataFrame, seed_tokens: int) -> DataFrame:
             seeds=_seeds_per_text(seeds, np.arange(len(seeds)), bounds, seed_tokens),
         )
 
-    columns = "tokens array<bigint>, seeds array<struct<seed: bigint, start: int>>"
+    columns = f"tokens array<bigint>, seeds {_SEEDS_TYPE}"
     return (
         benchmark.select("item_id", "text")
         .distinct()

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimlake.llm import decontamination
 from claimlake.llm.decontamination import Matching, drop_contaminated, find_contamination
 from claimlake.llm.tiling import MarkedTokens, greedy_tiles
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, table, with_clashing_columns
@@ -85,6 +86,22 @@ def test_reordered_and_restyled_copies_are_caught_and_quotes_are_not(spark):
     assert rows_of(kept) == rows_of(docs.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 3, 6)"))
 
 
+def test_a_stock_phrase_counts_towards_coverage_but_pairs_nothing_by_itself(spark, monkeypatch):
+    pair_counts = []
+
+    def counting(*arguments, find=decontamination._shared_seeds):
+        pair_counts.append((pairs := find(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_shared_seeds", counting)
+    phrase = "which one of the following statements is true"
+    items = [(n, f"{phrase} {prose(n, 12)}") for n in range(50)]
+    docs = [(0, f"{prose(7, 4)} and {phrase}"), *((n, f"{phrase} {n}") for n in range(1, 80))]
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert rows_of(found.where("contaminated"), "doc_id", "coverage") == [(0, 0.6)]
+    assert pair_counts == [1]
+
+
 def test_either_table_may_be_empty(spark):
     one = [(1, prose(1, 20))]
     found = find_contamination(documents(spark, one), benchmark(spark, []))
