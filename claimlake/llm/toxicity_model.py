@@ -1,8 +1,8 @@
 """The toxicity classifier and its training, in NumPy.
 
 The input for a word is a learnt vector of the word itself, the maximum over the learnt vectors of
-its character n-grams, and for each of the two its log-count ratio between the labels (Wang and
-Manning, 2012). The ratios let the network find a few telling words in long texts from few examples.
+its character n-grams, and the log-count ratios of both between the labels (Wang and Manning, 2012).
+The ratios let the network find a few telling words in long texts from few examples.
 
 Labels belong to documents, though only a few words make one toxic. So the network gives every
 window a strength of zero or more, and the strongest few add up to the log-odds of the document.
@@ -20,7 +20,15 @@ import pyarrow as pa
 
 from claimlake.llm.batches import Words, bounds_of, hash_runs, hash_strings, text_chunks
 from claimlake.llm.recurrent import Adam, NetworkPass, Weights, initial_weights, sigmoid
-from claimlake.llm.word_features import PADDING, SLOT_BITS, Slots, Windows, in_core, plain_words
+from claimlake.llm.word_features import (
+    GRAM_BYTES,
+    PADDING,
+    SLOT_BITS,
+    Slots,
+    Windows,
+    in_core,
+    plain_words,
+)
 
 _HIDDEN_UNITS = 8
 _VECTOR_SIZE = 3
@@ -31,6 +39,10 @@ _WINDOWS_IN_MEMORY = 512
 # The log-odds of a document in which no window has any strength.
 _CLEAN_LOGIT = -6.0
 
+# A longer text has more windows that look suspicious by chance. So the logit of each is lowered by
+# this multiple of the logarithm of their number.
+_LENGTH_DISCOUNT = 0.25
+
 # Log-count ratios are drawn towards zero, as if this many more average documents held each word.
 _RATIO_SMOOTHING = 4
 
@@ -42,6 +54,10 @@ _SKETCH_WORDS = 5
 # from blaming their ordinary words.
 _MISLABELLED = 0.01
 
+# The share of words that a training step sees as new forms of their stem: without the ratios of the
+# word itself and of its longest n-grams.
+_WORD_DROPOUT = 0.3
+
 # The clean and the toxic documents of each training step.
 _BATCH_SIZES = (48, 16)
 _NETWORK_RATE = 0.03
@@ -58,7 +74,7 @@ class ToxicityModel:
 
     @classmethod
     def untrained(cls, ratios: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-        network = initial_weights(2 * (1 + _VECTOR_SIZE), _HIDDEN_UNITS, random)
+        network = initial_weights(2 * _VECTOR_SIZE + 1 + len(GRAM_BYTES), _HIDDEN_UNITS, random)
         vectors = random.normal(0, 0.01, (_VECTOR_SIZE, _VECTOR_SLOTS)).astype(np.float32)
         return cls(network, ratios, vectors)
 
@@ -86,16 +102,21 @@ class ToxicityModel:
         for start in range(0, len(logits), _WINDOWS_IN_MEMORY):
             some = slice(start, start + _WINDOWS_IN_MEMORY)
             logits[some] = self.run(inputs, windows.codes[some]).logits
-        return np.logaddexp(0, logits)
+        return np.logaddexp(0, logits - np.repeat(_discounts(windows.counts), windows.counts))
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """The deciding windows of each training document, as ``codes`` into one ``vocabulary``."""
+    """The deciding windows of each training document, as ``codes`` into one ``vocabulary``.
+
+    Attributes:
+        lengths: how many windows each document has in all.
+    """
 
     vocabulary: pa.StringArray
     word_ratios: np.ndarray
     codes: np.ndarray
+    lengths: np.ndarray
 
 
 def train(clean: pa.StringArray, toxic: pa.StringArray, steps: int) -> ToxicityModel:
@@ -126,7 +147,7 @@ def train(clean: pa.StringArray, toxic: pa.StringArray, steps: int) -> ToxicityM
             for first, shares, size in zip((0, len(clean)), weights, _BATCH_SIZES)
         ]
         pace = min(1, 2 * (1 - step / steps))
-        _learn(model, optimiser, examples, np.concatenate(drawn), labels, pace)
+        _learn(model, optimiser, examples, np.concatenate(drawn), labels, pace, random)
     return model
 
 
@@ -164,9 +185,13 @@ def _log_count_ratios(counts: np.ndarray, without: int | None = None) -> np.ndar
 
 
 def _word_ratios(ratios: np.ndarray, slots: Slots) -> np.ndarray:
-    """The ratio of each word, and below it the highest among its n-grams."""
+    """The ratio of each word, and below it the highest among its n-grams of each length."""
     own, of_grams = (ratios[some].astype(np.float32) for some in (slots.words, slots.grams))
-    return np.stack([own, slots.pool(of_grams)])
+    return np.vstack([own, slots.pool_per_length(of_grams)])
+
+
+def _discounts(window_counts: np.ndarray) -> np.ndarray:
+    return _LENGTH_DISCOUNT * np.log(np.maximum(1, window_counts), dtype=np.float32)
 
 
 def _choose_windows(
@@ -174,7 +199,7 @@ def _choose_windows(
 ) -> _Examples:
     """The windows that the model finds strongest, or without one, those with the highest ratios."""
     vocabularies = [words.vocabulary for words, _ in chunks]
-    word_ratios, codes = [], []
+    word_ratios, codes, lengths = [], [], []
     for (words, ratios), first_code in zip(chunks, bounds_of(list(map(len, vocabularies)))):
         slots, windows = Slots.of(words.vocabulary), Windows.of(words)
         word_ratios.append(_word_ratios(ratios, slots))
@@ -186,7 +211,9 @@ def _choose_windows(
         with_blank = np.pad(windows.codes, [(0, 1), (0, 0)], constant_values=PADDING)
         chosen = with_blank[windows.strongest(strengths, _DECIDING_WINDOWS)]
         codes.append(np.where(chosen == PADDING, PADDING, chosen + first_code))
-    return _Examples(pa.concat_arrays(vocabularies), np.hstack(word_ratios), np.vstack(codes))
+        lengths.append(windows.counts)
+    vocabulary = pa.concat_arrays(vocabularies)
+    return _Examples(vocabulary, np.hstack(word_ratios), np.vstack(codes), np.hstack(lengths))
 
 
 def _learn(
@@ -196,6 +223,7 @@ def _learn(
     documents: np.ndarray,
     labels: np.ndarray,
     pace: float,
+    random: np.random.Generator,
 ) -> None:
     """Take one step down the cross-entropy of some documents."""
     windows = examples.codes[documents]
@@ -204,14 +232,17 @@ def _learn(
     is_word = codes != PADDING
     entries, codes[is_word] = np.unique(codes[is_word], return_inverse=True)
     slots = Slots.of(examples.vocabulary.take(entries))
-    inputs = model.inputs(slots, examples.word_ratios[:, entries])
+    word_ratios = examples.word_ratios[:, entries]
+    word_ratios[:2] *= random.random(len(entries)) >= _WORD_DROPOUT
+    inputs = model.inputs(slots, word_ratios)
     run = model.run(inputs, codes)
 
-    totals = np.bincount(owner, np.logaddexp(0, run.logits), len(documents))
+    logits = run.logits - _discounts(examples.lengths[documents])[owner]
+    totals = np.bincount(owner, np.logaddexp(0, logits), len(documents))
     scores = sigmoid(_CLEAN_LOGIT + totals)
     truly_toxic = labels * scores / (scores + _MISLABELLED * (1 - scores))
     d_totals = (scores - truly_toxic) / len(documents)
-    gradients, d_positions = run.backward(d_totals[owner].astype(np.float32) * sigmoid(run.logits))
+    gradients, d_positions = run.backward(d_totals[owner].astype(np.float32) * sigmoid(logits))
     optimiser.step(gradients, _NETWORK_RATE * pace)
 
     # Plain gradient steps move a vector little unless its word is often to blame for an error.

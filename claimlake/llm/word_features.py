@@ -9,9 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimlake.llm.batches import GOLDEN, Words, bounds_of, hash_strings, ranges, spell
+from claimlake.llm.batches import (
+    GOLDEN,
+    Words,
+    as_lists,
+    bounds_of,
+    hash_strings,
+    ranges,
+    spell,
+    split_words,
+)
 
 SLOT_BITS = 22
+GRAM_BYTES = np.array([8, 6, 4])
 
 # Each word is in the core of one window, and context for the window before or after it.
 CORE_WORDS = 24
@@ -20,15 +30,22 @@ CONTEXT_WORDS = 4
 # The code of the positions of a window that lie outside its text.
 PADDING = -1
 
-_GRAM_BYTES = np.array([4, 6, 8])
+_LONGEST_WORD = 32
 _MASK_OF_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def plain_words(texts: pa.StringArray) -> Words:
-    """The words of the texts in lower case, without punctuation at either end."""
+    """The words of the texts in lower case, without punctuation at either end.
+
+    A long run without spaces, as in Chinese or in a URL, is read as several words.
+    """
     words = Words.of(texts)
-    plain = pc.ascii_trim(pc.utf8_lower(words.vocabulary), punctuation).dictionary_encode()
-    return Words(plain.dictionary, plain.indices.to_numpy()[words.codes], words.bounds)
+    plain = pc.ascii_trim(pc.utf8_lower(words.vocabulary), punctuation)
+    is_long = pc.greater(pc.utf8_length(plain), _LONGEST_WORD)
+    divided = pc.replace_substring_regex(plain.filter(is_long), f".{{{_LONGEST_WORD}}}", r"\0 ")
+    parts = split_words(pc.replace_with_mask(plain, is_long, divided))
+    encoded = parts.flatten().dictionary_encode()
+    return Words(encoded.dictionary, *words.expand(as_lists(parts.offsets, encoded.indices)))
 
 
 @dataclass(frozen=True)
@@ -47,20 +64,25 @@ class Slots:
         letters, bounds = spell(vocabulary, " ", " ")
         padded = np.concatenate([letters, np.zeros(8, np.uint8)])
         eight_bytes = np.ndarray(len(letters), "<u8", padded, strides=1)
-        starts_per_word = np.maximum(1, np.diff(bounds) - _GRAM_BYTES.min() + 1)
+        starts_per_word = np.maximum(1, np.diff(bounds) - GRAM_BYTES.min() + 1)
         starts = ranges(bounds[:-1], starts_per_word)
         room = np.repeat(bounds[1:], starts_per_word) - starts
-        grams = eight_bytes[starts, None] & _MASK_OF_BYTES[np.minimum(room[:, None], _GRAM_BYTES)]
+        grams = eight_bytes[starts, None] & _MASK_OF_BYTES[np.minimum(room[:, None], GRAM_BYTES)]
         return cls(
             _slots(hash_strings(vocabulary)),
             _slots(grams.ravel()),
-            bounds_of(starts_per_word) * len(_GRAM_BYTES),
+            bounds_of(starts_per_word) * len(GRAM_BYTES),
         )
 
     def pool(self, gram_values: np.ndarray) -> np.ndarray:
         """The largest value among each word's n-grams, which lie along the last axis."""
         return np.maximum.reduceat(gram_values, self.bounds[:-1], axis=-1)
 
+    def pool_per_length(self, gram_values: np.ndarray) -> np.ndarray:
+        """The largest value among each word's n-grams of each length, by length and word."""
+        by_start = gram_values.reshape(-1, len(GRAM_BYTES))
+        return np.maximum.reduceat(by_start.T, self.bounds[:-1] // len(GRAM_BYTES), axis=1)
+
     def of_entries(self, entries: np.ndarray) -> np.ndarray:
         """All slots of some of the words."""
         grams = ranges(self.bounds[entries], self.bounds[entries + 1] - self.bounds[entries])

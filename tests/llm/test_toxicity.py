@@ -56,6 +56,11 @@ def test_windows_overlap_and_every_word_is_in_one_core():
     assert (windows.codes[0, -2 * CONTEXT_WORDS :] == windows.codes[1, : 2 * CONTEXT_WORDS]).all()
 
 
+def test_a_long_run_without_spaces_is_read_whole_as_several_words():
+    words = plain_words(pa.array(["(Hi!) -- " + "東" * 70]))
+    assert words.vocabulary.take(words.codes).to_pylist() == ["hi", *["東" * 32] * 2, "東" * 6]
+
+
 def test_unseen_forms_are_found_at_the_very_end_of_a_long_text(model):
     long = prose(999, 40_000)
     scores = model.score(pa.array([long, f"{long} GRUMPHEAD, grumpster! grumpy"]))
