@@ -7,15 +7,20 @@ treated as the operator of each stage documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.llm.corpus import read_corpus_table
 from claimlake.llm.decontamination import drop_contaminated
 from claimlake.llm.line_dedup import drop_common_lines
-from claimlake.llm.packing import Tokenization, pack_documents
+from claimlake.llm.packing import Tokenization, assemble_sequences, pack_documents
 from claimlake.llm.simhash import drop_near_duplicates
 from claimlake.llm.toxicity import corpus_model, drop_toxic
-from claimlake.sources.scratch import materialize
+from claimlake.session import build_session
+from claimlake.sources.filesystem import NewFolder
+from claimlake.sources.scratch import scratch_root, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +58,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents, and return the pieces of the packed sequences.
+
+    Each result is written as Parquet to the shared scratch folder and reread, so a lost executor
+    costs only part of one stage. A stage's input and working tables are released when it ends.
+    """
+    results = NewFolder(spark, scratch_root(spark), "corpus")
+    results.remove_at_exit()
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{name}")
+        if previous:
+            results.remove_child(previous)
+        docs, previous = spark.read.parquet(f"{results.path}/{name}"), name
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from a shell, and write one row per padded sequence."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences")
+    parser.add_argument("corpus", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
