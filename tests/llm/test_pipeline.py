@@ -43,3 +43,9 @@ def test_most_sample_documents_end_up_in_full_sequences(spark, tiny_data):
     assert 130 < pieces.select("doc_id").distinct().count() < 190
     sizes = values_of(pieces.groupBy("sequence_id").agg(F.sum("length").alias("size")), "size")
     assert set(sizes[1:]) == {2048}
+
+
+def test_the_command_line_writes_padded_sequences(spark, tiny_data, target, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([tiny_data, target])
+    assert set(map(len, values_of(spark.read.parquet(target), "ids"))) == {4 * 2048}
