@@ -6,9 +6,10 @@ and scoring is one pass over the texts, without a shuffle.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm.batches import ChunkFunction, map_texts, readable_text
@@ -62,11 +63,8 @@ def fit_toxicity(
         .selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS size")
         .where(F.col("size") <= sample_bytes)
     )
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
-    fitting = drawn.select("toxic", "draw", (so_far <= sample_bytes).alias("fits")).where("fits")
-    sample = drawn.join(fitting, ["toxic", "draw"], "left_semi").toArrow().sort_by("draw")
     clean, toxic = (
-        sample["text"].filter(pc.equal(sample["toxic"], label)).combine_chunks().cast(pa.string())
+        _first_drawn(drawn.where(f"toxic = {label}"), sample_documents, sample_bytes)
         for label in (0, 1)
     )
     return train(clean, toxic, steps) if len(clean) and len(toxic) else None
@@ -93,6 +91,15 @@ def drop_toxic(
     return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
+def _first_drawn(drawn: DataFrame, most_texts: int, most_bytes: int) -> pa.StringArray:
+    """As many whole texts as both bounds allow, in the order of their ``draw``."""
+    sizes = drawn.select("draw", "size").orderBy("draw").take(most_texts)
+    totals = accumulate(row.size for row in sizes)
+    fitting = [row.draw for row, total in zip(sizes, totals) if total <= most_bytes]
+    sample = drawn.where(F.col("draw") <= max(fitting, default=None)).toArrow().sort_by("draw")
+    return sample["text"].combine_chunks().cast(pa.string())
+
+
 def _score(spark: SparkSession, model: ToxicityModel | None) -> Column:
     if model is None:
         return F.lit(0.0)
