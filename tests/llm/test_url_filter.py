@@ -1,4 +1,4 @@
-"""URL rules against a loop over all rules."""
+"""URL rules against a loop over all rules. Every address is made up."""
 
 import random
 import re
