@@ -1,28 +1,19 @@
 """Group the vectors of one label that point in nearly the same direction.
 
-Every distinct vector goes whole to one inverted list, and only its short code goes to the other
-lists that it probes. There, table lookups give the distance of each code to each resident vector,
-which is off by no more than that code's own error, so they discard no true neighbour. Whole vectors
-are fetched only for the few codes that come close, and the exact cosine decides on those.
+Exact copies are merged first, and crowds of near copies are bundled. The rest is an inverted-file
+search over product-quantised codes, with an exact cosine for every link.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm.batches import as_lists, as_structs
+from claimlake.llm.bundles import search_in_bundles
 from claimlake.llm.corpus import read_corpus_table
-from claimlake.llm.linking import spanning_forest, split_into_tiles, with_components
-from claimlake.llm.quantizer import InvertedIndex, unit_vectors
+from claimlake.llm.linking import with_components
+from claimlake.llm.vector_search import FOREST_COLUMNS, IndexSettings
+from claimlake.operators.counting import stack
 from claimlake.operators.joins import lookup_join
 from claimlake.sources.book import no_rows
 from claimlake.sources.scratch import materialize
@@ -33,31 +24,6 @@ _COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 # Identifies a label and vector, in 128 bits so that no two of billions are confused.
 _DIGEST = ["digest_high", "digest_low"]
 
-_LIST = ["label", "list_id"]
-_FOR_LOOKUPS = ["embedding", "code", "error"]
-_FOREST_COLUMNS = "member bigint, root bigint, n_links bigint"
-
-# Covers the rounding of distances that are looked up in single precision.
-_LOOKUP_TOLERANCE = 1e-4
-
-
-@dataclass(frozen=True)
-class IndexSettings:
-    """How the index is built. Every vector is indexed, whatever these are.
-
-    Attributes:
-        recall: the share to find of the pairs that only just reach the cosine. Closer pairs are
-            found more surely.
-        sample_rows: the bound on the vectors that the quantisers are fitted to.
-        list_rows: how many vectors of the largest label a list should hold.
-        tile_rows: lists with more residents or visitors than this are shared among tasks.
-    """
-
-    recall: float = 0.99
-    sample_rows: int = 20_000
-    list_rows: int = 256
-    tile_rows: int = 1024
-
 
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every embedding of a corpus folder."""
@@ -90,14 +56,11 @@ def group_similar_vectors(
         .select("*", *digest, F.size("embedding").alias("width"))
         .withColumn("member", F.monotonically_increasing_id())
     )
-    widths = distinct.groupBy("width", "label").count().groupBy("width").max("count").collect()
     searches = [
-        _search(distinct.where(F.col("width") == width), largest_label, min_cosine, settings)
-        for width, largest_label in widths
+        search_in_bundles(distinct.where(F.col("width") == width), min_cosine, settings)
+        for (width,) in distinct.select("width").distinct().collect()
     ]
-    forests = materialize(
-        reduce(lambda a, b: a.union(b), searches, no_rows(rows.sparkSession, _FOREST_COLUMNS))
-    )
+    forests = materialize(stack([no_rows(rows.sparkSession, FOREST_COLUMNS), *searches]))
     linked = (
         distinct.join(forests.groupBy("member").agg(F.expr("sum(n_links) found")), "member", "left")
         .selectExpr(*_DIGEST, "member", "copies - 1 + coalesce(found, 0) AS n_links")
@@ -110,92 +73,3 @@ def group_similar_vectors(
         "component_id",
         "vec_id <=> component_id AS kept",
     )
-
-
-def _search(
-    vectors: DataFrame, largest_label: int, min_cosine: float, settings: IndexSettings
-) -> DataFrame:
-    """Forests of the links among distinct vectors of one width, with each member's link count."""
-    lists = math.ceil(largest_label / settings.list_rows)
-    index = InvertedIndex.fit(
-        _sample(vectors, settings.sample_rows), lists, min_cosine, settings.recall
-    )
-
-    @F.arrow_udf("probes array<bigint>, code array<tinyint>, error double")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for embeddings in batches:
-            for start in range(0, len(embeddings), settings.tile_rows):
-                unit = unit_vectors(_as_matrix(embeddings.slice(start, settings.tile_rows)))
-                probes = index.nearest_lists(unit)
-                codes, errors = index.encode(unit, probes[:, 0])
-                yield as_structs(probes=_as_rows(probes), code=_as_rows(codes), error=errors)
-
-    def shortlist(tile: pa.Table) -> pa.Table:
-        return _shortlist(tile, index, min_cosine)
-
-    def rerank(tile: pa.Table) -> pa.Table:
-        return _rerank(tile, index.lists, min_cosine)
-
-    visits = (
-        vectors.select("label", "member", "embedding", encode("embedding").alias("encoded"))
-        .selectExpr("label", "member", "embedding", "encoded.*", "encoded.probes[0] AS home")
-        .withColumn("list_id", F.explode_outer("probes"))
-        .withColumn("resident", F.expr("list_id = home"))
-    )
-    tiles = split_into_tiles(visits, _LIST, settings.tile_rows).withColumns(
-        {name: F.when(F.col("resident"), F.col(name)) for name in ("embedding", "probes")}
-    )
-    close = tiles.groupBy(*_LIST, "tile").applyInArrow(shortlist, tiles.drop(*_FOR_LOOKUPS).schema)
-    fetched = lookup_join(
-        vectors.select("member", "copies", "embedding"), materialize(close), ["member"]
-    )
-    return fetched.groupBy(*_LIST, "tile").applyInArrow(rerank, _FOREST_COLUMNS)
-
-
-def _sample(vectors: DataFrame, rows: int) -> np.ndarray:
-    """At most so many unit vectors, drawn by digest so that partitioning plays no part."""
-    share = min(1.0, rows / vectors.count())
-    drawn = vectors.where(F.col("digest_high") / 2.0**64 + 0.5 <= share).orderBy("digest_high")
-    return unit_vectors(_as_matrix(drawn.limit(rows).select("embedding").toArrow()["embedding"]))
-
-
-def _shortlist(tile: pa.Table, index: InvertedIndex, min_cosine: float) -> pa.Table:
-    """The rows of a tile that may, going by the codes, reach the cosine with another."""
-    residents, visitors = np.flatnonzero(tile["resident"]), np.flatnonzero(tile["visitor"])
-    is_close = np.zeros(len(tile), bool)
-    if len(residents):
-        queries = unit_vectors(_as_matrix(tile["embedding"].take(residents)))
-        homes, errors = (tile[name].to_numpy()[visitors] for name in ("home", "error"))
-        distances = index.squared_distances(homes, _as_matrix(tile["code"])[visitors], queries)
-        reach = (math.sqrt(2 - 2 * min_cosine) + errors[:, None]) ** 2 + _LOOKUP_TOLERANCE
-        close = (distances <= reach) & (visitors[:, None] != residents)
-        is_close[visitors[close.any(axis=1)]] = is_close[residents[close.any(axis=0)]] = True
-    return tile.drop_columns(_FOR_LOOKUPS).filter(is_close)
-
-
-def _rerank(tile: pa.Table, lists: int, min_cosine: float) -> pa.Table:
-    """Link the shortlisted rows of a tile by their exact cosine."""
-    member, copies, home = (tile[name].to_numpy() for name in ("member", "copies", "home"))
-    residents, visitors = np.flatnonzero(tile["resident"]), np.flatnonzero(tile["visitor"])
-    unit = unit_vectors(_as_matrix(tile["embedding"]))
-    down, across = np.nonzero(unit[residents] @ unit[visitors].T >= min_cosine)
-    host, guest = residents[down], visitors[across]
-
-    # Where both vectors probe the other's list, the pair counts in the list of the smaller member.
-    probed = residents[:, None] * lists + _as_matrix(tile["probes"].take(residents))
-    counted = ~np.isin(host * lists + home[guest], probed) | (member[host] < member[guest])
-    host, guest = host[counted], guest[counted]
-
-    n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, host, copies[guest])
-    np.add.at(n_links, guest, copies[host])
-    linked, root = spanning_forest(host, guest)
-    return pa.table({"member": member[linked], "root": member[root], "n_links": n_links[linked]})
-
-
-def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _as_rows(matrix: np.ndarray) -> pa.ListArray:
-    return as_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

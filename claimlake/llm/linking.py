@@ -1,8 +1,8 @@
 """What the near-duplicate searches share: cells of bounded size, and groups from links.
 
-Both searches send each distinct item, a bigint ``member``, to some cells. It is a ``resident`` of
-one and only visits the others, and every resident is compared with everything in its cell. A task
-reports a spanning forest of the links that it finds, never the pairs.
+Both searches send each distinct item, a bigint ``member``, to some cells, where it is a
+``resident``, a ``visitor`` or both. Every resident is compared with every visitor of its cell. A
+task reports a spanning forest of the links that it finds, never the pairs.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ _SAMPLED_ROWS_PER_TILE = 64
 
 
 def split_into_tiles(rows: DataFrame, cell: Sequence[str], tile_rows: int) -> DataFrame:
-    """Add ``tile`` and ``visitor``, and narrow ``resident``, so that no task gets a crowded cell.
+    """Add ``tile``, and narrow both roles to it, so that no task gets a crowded cell.
 
     The comparisons of a cell form a grid of residents by visitors, which is cut into tiles of about
-    ``tile_rows`` each way. Any resident meets any member of its cell in exactly one tile. The sizes
-    of the cells are estimated, which affects the size of the tiles and nothing else.
+    ``tile_rows`` each way. Any resident meets any visitor of its cell in exactly one tile. The
+    sizes of the cells are estimated, which affects the size of the tiles and nothing else.
     """
     stands_for = max(1, tile_rows // _SAMPLED_ROWS_PER_TILE)
     grids = (
@@ -33,12 +33,13 @@ def split_into_tiles(rows: DataFrame, cell: Sequence[str], tile_rows: int) -> Da
         .groupBy(*cell)
         .agg(
             F.expr(f"1 + count_if(resident) * {stands_for} div {tile_rows} AS down"),
-            F.expr(f"1 + count(*) * {stands_for} div {tile_rows} AS across"),
+            F.expr(f"1 + count_if(visitor) * {stands_for} div {tile_rows} AS across"),
         )
-        .where("across > 1")
+        .where("down * across > 1")
     )
-    in_column = "sequence(grid_column, down * across - 1, across)"
+    in_column = "IF(visitor, sequence(grid_column, down * across - 1, across), array())"
     in_row = "IF(resident, sequence(grid_row * across, (grid_row + 1) * across - 1), array())"
+    tiles = f"IF(down * across = 1, array(0L), array_union({in_column}, {in_row}))"
     return (
         lookup_join(rows, materialize(grids), cell, "left")
         .fillna(1, ["down", "across"])
@@ -47,11 +48,10 @@ def split_into_tiles(rows: DataFrame, cell: Sequence[str], tile_rows: int) -> Da
             "pmod(xxhash64('row', member), down) AS grid_row",
             "pmod(xxhash64('column', member), across) AS grid_column",
         )
-        .selectExpr(
-            "*", f"explode(IF(across = 1, array(0L), array_union({in_column}, {in_row}))) AS tile"
-        )
+        .withColumn("tile", F.explode(F.expr(tiles)))
         .withColumn("resident", F.expr("resident AND tile div across = grid_row"))
-        .select(*rows.columns, "tile", F.expr("tile % across = grid_column AS visitor"))
+        .withColumn("visitor", F.expr("visitor AND tile % across = grid_column"))
+        .select(*rows.columns, "tile")
     )
 
 

@@ -12,11 +12,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from claimlake.llm.vectors import ROWS_IN_MEMORY
+
 _DIMENSIONS_PER_CODE = 4
 _CENTROIDS_PER_CODE = 64
 _KMEANS_STEPS = 8
 _TRIAL_PAIRS = 2000
-_ROWS_IN_MEMORY = 1024
 
 
 @dataclass(frozen=True)
@@ -119,12 +120,6 @@ class InvertedIndex:
         return np.column_stack(np.divmod(lists, self._side))
 
 
-def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """The directions of non-zero rows in double precision, scaled first so as not to overflow."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
 def _trial_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Sampled vectors, and each turned by the given angle in a direction in which the data vary."""
     random = np.random.default_rng(0)
@@ -148,7 +143,7 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
 
 def _nearest(centroids: np.ndarray, points: np.ndarray) -> np.ndarray:
     half_norms = (centroids**2).sum(axis=1) / 2
-    blocks = np.array_split(points, math.ceil(len(points) / _ROWS_IN_MEMORY))
+    blocks = np.array_split(points, math.ceil(len(points) / ROWS_IN_MEMORY))
     return np.concatenate([(half_norms - block @ centroids.T).argmin(axis=1) for block in blocks])
 
 

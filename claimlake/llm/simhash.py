@@ -156,7 +156,10 @@ def _at_anchors(fingerprints: DataFrame, threshold: int) -> DataFrame:
         fingerprints.selectExpr("member", f"explode({halves}) AS half")
         .selectExpr("*", f"explode(from_json('{flips}', 'array<array<bigint>>')[{syndrome}]) flip")
         .selectExpr(
-            "half ^ flip AS anchor", "member", f"bit_count(flip) <= {_COVERING_RADIUS} AS resident"
+            "half ^ flip AS anchor",
+            "member",
+            f"bit_count(flip) <= {_COVERING_RADIUS} AS resident",
+            "true AS visitor",
         )
     )
 

@@ -5,8 +5,11 @@ from collections import Counter
 
 import numpy as np
 
-from claimlake.llm.embedding_dedup import IndexSettings, group_similar_vectors
-from claimlake.llm.quantizer import InvertedIndex, unit_vectors
+from claimlake.llm import bundles
+from claimlake.llm.embedding_dedup import group_similar_vectors
+from claimlake.llm.quantizer import InvertedIndex
+from claimlake.llm.vector_search import IndexSettings
+from claimlake.llm.vectors import unit_vectors
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
 from tests.support import rows_of
 
@@ -55,6 +58,27 @@ def test_a_crowd_of_copies_and_near_copies_is_counted_exactly(spark, as_if_large
     assert search(spark, vectors, labels, settings) == exact_result(vectors, labels)
 
 
+def test_tight_crowds_are_searched_as_a_few_vectors_and_lose_no_link(spark, monkeypatch):
+    searched = []
+
+    def counting(vectors, *arguments, search=bundles.search):
+        searched.append(vectors.count())
+        return search(vectors, *arguments)
+
+    monkeypatch.setattr(bundles, "search", counting)
+    chance = np.random.default_rng(4)
+    centre = unit_vectors(chance.standard_normal((1, 32)))
+    # One crowd is well within reach of the first, and one and some strays straddle the threshold.
+    centres = turned(centre[[0] * 3], np.array([1, 0.97, 0.93]), chance)
+    crowds = turned(np.repeat(centres, 400, axis=0), chance.uniform(0.9999, 1, 1200), chance)
+    strays = turned(centre[[0] * 40], chance.uniform(0.925, 0.935, 40), chance)
+    vectors = np.vstack([crowds, strays, crowds[::50]])
+    labels = np.zeros(len(vectors), int)
+    settings = IndexSettings(recall=math.inf, list_rows=20, tile_rows=64, bundle_rows=8)
+    assert search(spark, vectors, labels, settings) == exact_result(vectors, labels)
+    assert searched[0] < 150
+
+
 def test_the_index_probes_few_lists_and_its_lookups_are_within_each_codes_error():
     vectors = unit_vectors(np.random.default_rng(3).standard_normal((3000, 32)))
     index = InvertedIndex.fit(vectors, lists=400, min_cosine=0.93, recall=0.99)

@@ -64,12 +64,13 @@ def test_anchors_lose_no_link_and_add_none(spark, as_if_large, max_distance, til
 
 
 def test_a_crowded_cell_is_cut_into_small_tiles_where_each_pair_meets_once(spark):
-    rows = spark.range(300).selectExpr("0 AS cell", "id AS member", "id % 3 = 0 AS resident")
+    roles = ["id % 3 = 0 AS resident", "id < 300 AS visitor"]
+    rows = spark.range(360).selectExpr("0 AS cell", "id AS member", *roles)
     tiles = split_into_tiles(rows, ["cell"], tile_rows=20)
     assert max(values_of(tiles.groupBy("tile").count(), "count")) < 70
     residents = tiles.where("resident").selectExpr("tile", "member AS host")
     meetings = rows_of(residents.join(tiles.where("visitor"), "tile"), "host", "member")
-    assert meetings == [(host, member) for host in range(0, 300, 3) for member in range(300)]
+    assert meetings == [(host, member) for host in range(0, 360, 3) for member in range(300)]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
