@@ -9,6 +9,7 @@ contraction of Bögeholz, Brand and Todor, "In-database connected component anal
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -24,6 +25,9 @@ from claimlake.sources.scratch import materialize
 # How many Arrow batches, of 10,000 rows by default, a task holds in memory at a time.
 _BATCHES_IN_MEMORY = 200
 
+# The more rows a task sees, the more it can merge, so the tasks get fewer as the problem shrinks.
+_ROWS_PER_TASK = 200_000
+
 
 def connected_components(rows: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """One row per bigint ``member`` that shares a ``group`` with another, with its ``component``.
@@ -33,8 +37,16 @@ def connected_components(rows: DataFrame, member: str, group: Sequence[str]) ->
     """
     memberships = rows.select(F.col(member).alias("member"), *group).dropna()
     levels = []
-    while not (leaders := _elect_leaders(memberships, group, seed=len(levels))).isEmpty():
-        followers = lookup_join(memberships, leaders, group).select("member", "leader").distinct()
+    while True:
+        leaders = _elect_leaders(memberships, group, seed=len(levels))
+        if not (shared_rows := leaders.agg(F.sum("rows")).first()[0]):
+            break
+        followers = (
+            lookup_join(memberships, leaders.drop("rows"), group)
+            .select("member", "leader")
+            .distinct()
+            .coalesce(math.ceil(shared_rows / _ROWS_PER_TASK))
+        )
         levels.append(materialize(_merge_nearby_leaders(followers)))
         memberships, group = levels[-1].selectExpr("leader AS member", "member AS link"), ["link"]
 
@@ -45,12 +57,13 @@ def connected_components(rows: DataFrame, member: str, group: Sequence[str]) ->
 
 
 def _elect_leaders(memberships: DataFrame, group: Sequence[str], seed: int) -> DataFrame:
-    """One ``leader`` for each group that has at least two different members."""
+    """One ``leader`` for each group that has at least two different members, and its ``rows``."""
     return materialize(
         memberships.groupBy(*group)
         .agg(
             F.expr(f"min_by(member, xxhash64({seed}, member)) AS leader"),
             F.expr("min(member) < max(member) AS shared"),
+            F.count("*").alias("rows"),
         )
         .where("shared")
         .drop("shared")

@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from claimlake.operators.components import connected_components
 from claimlake.session import overriding
 from tests.support import AS_IF_LARGE, frame
@@ -26,7 +28,9 @@ def brute_force(memberships):
     return {frozenset(component) for component in components if len(component) > 1}
 
 
-def test_chains_hubs_and_odd_rows_across_many_tasks(spark):
+@pytest.mark.parametrize("rows_per_task", [1, 10_000])
+def test_chains_hubs_and_odd_rows_in_many_tasks_or_one(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr("claimlake.operators.components._ROWS_PER_TASK", rows_per_task)
     shuffled = random.Random(3)
     path = shuffled.sample(range(10_000, 20_000), 300)
     memberships = [
