@@ -11,6 +11,7 @@ window a strength of zero or more, and the strongest few add up to the log-odds
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from statistics import median
@@ -18,7 +19,7 @@ from statistics import median
 import numpy as np
 import pyarrow as pa
 
-from claimlake.llm.batches import Words, bounds_of, hash_runs, hash_strings, text_chunks
+from claimlake.llm.batches import Words, hash_runs, hash_strings, text_chunks
 from claimlake.llm.recurrent import Adam, NetworkPass, Weights, initial_weights, sigmoid
 from claimlake.llm.word_features import (
     GRAM_BYTES,
@@ -35,6 +36,7 @@ _VECTOR_SIZE = 3
 _VECTOR_SLOTS = 2**18
 _DECIDING_WINDOWS = 4
 _WINDOWS_IN_MEMORY = 512
+_TRAINING_CHUNK_BYTES = 2**19
 
 # The log-odds of a document in which no window has any strength.
 _CLEAN_LOGIT = -6.0
@@ -126,17 +128,16 @@ def train(clean: pa.StringArray, toxic: pa.StringArray, steps: int) -> ToxicityM
     from those that the network then finds strongest, which include its worst mistakes.
     """
     random = np.random.default_rng(0)
-    sample = [[plain_words(texts[some]) for some in text_chunks(texts)] for texts in (clean, toxic)]
+    sample = [
+        [plain_words(texts[some]) for some in text_chunks(texts, _TRAINING_CHUNK_BYTES)]
+        for texts in (clean, toxic)
+    ]
     weights = [_copy_weights(chunks) for chunks in sample]
-    counts = np.stack(list(map(_count_documents, sample, weights)))
-    model = ToxicityModel.untrained(_log_count_ratios(counts), random)
+    ratios, *without_one = _log_count_ratios(*map(_count_documents, sample, weights))
+    model = ToxicityModel.untrained(ratios, random)
 
     # A document is shown ratios that leave it out, as they will leave out the texts to be scored.
-    chunks = [
-        (words, ratios)
-        for label, ratios in enumerate(_log_count_ratios(counts, without) for without in (0, 1))
-        for words in sample[label]
-    ]
+    chunks = [(words, without_one[label]) for label in (0, 1) for words in sample[label]]
     labels = np.repeat([0, 1], _BATCH_SIZES)
     optimiser = Adam(model.network)
     for step in range(steps):
@@ -174,14 +175,16 @@ def _count_documents(chunks: list[Words], weights: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _log_count_ratios(counts: np.ndarray, without: int | None = None) -> np.ndarray:
-    """How much more toxic than clean each slot is, if at all, ``without`` one text of a label."""
-    shares = (counts.sum(axis=1) + 1) / (counts.sum() + 2)
-    clean, toxic = (
-        np.maximum(0, counts[label] - int(label == without)) / shares[label] + _RATIO_SMOOTHING
-        for label in (0, 1)
-    )
-    return np.maximum(0, np.log(toxic / clean)).astype(np.float16)
+def _log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> Iterator[np.ndarray]:
+    """How much more toxic than clean each slot is: in all, less a clean text, less a toxic one."""
+    used = np.flatnonzero(toxic)
+    toxic_share = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2)
+    for clean_less, toxic_less in ((0, 0), (1, 0), (0, 1)):
+        in_clean = np.maximum(0, clean[used] - clean_less) / (1 - toxic_share) + _RATIO_SMOOTHING
+        in_toxic = np.maximum(0, toxic[used] - toxic_less) / toxic_share + _RATIO_SMOOTHING
+        ratios = np.zeros(len(toxic), np.float16)
+        ratios[used] = np.maximum(0, np.log(in_toxic / in_clean))
+        yield ratios
 
 
 def _word_ratios(ratios: np.ndarray, slots: Slots) -> np.ndarray:
@@ -198,24 +201,34 @@ def _choose_windows(
     chunks: list[tuple[Words, np.ndarray]], model: ToxicityModel | None
 ) -> _Examples:
     """The windows that the model finds strongest, or without one, those with the highest ratios."""
-    vocabularies = [words.vocabulary for words, _ in chunks]
-    word_ratios, codes, lengths = [], [], []
-    for (words, ratios), first_code in zip(chunks, bounds_of(list(map(len, vocabularies)))):
+    vocabularies, word_ratios, codes, lengths = [], [], [], []
+    for words, ratios in chunks:
         slots, windows = Slots.of(words.vocabulary), Windows.of(words)
-        word_ratios.append(_word_ratios(ratios, slots))
+        of_words = _word_ratios(ratios, slots)
         if model:
-            strengths = model.strengths(model.inputs(slots, word_ratios[-1]), windows)
+            strengths = model.strengths(model.inputs(slots, of_words), windows)
         else:
-            per_word = np.append(word_ratios[-1].sum(axis=0), 0)
+            per_word = np.append(of_words.sum(axis=0), 0)
             strengths = (per_word[windows.codes] * in_core(windows.codes)).max(axis=1)
         with_blank = np.pad(windows.codes, [(0, 1), (0, 0)], constant_values=PADDING)
         chosen = with_blank[windows.strongest(strengths, _DECIDING_WINDOWS)]
-        codes.append(np.where(chosen == PADDING, PADDING, chosen + first_code))
+        entries = _renumber(chosen, first=sum(map(len, vocabularies)))
+        vocabularies.append(words.vocabulary.take(entries))
+        word_ratios.append(of_words[:, entries])
+        codes.append(chosen)
         lengths.append(windows.counts)
     vocabulary = pa.concat_arrays(vocabularies)
     return _Examples(vocabulary, np.hstack(word_ratios), np.vstack(codes), np.hstack(lengths))
 
 
+def _renumber(codes: np.ndarray, first: int = 0) -> np.ndarray:
+    """Give the distinct words of some windows consecutive codes, and return their old ones."""
+    is_word = codes != PADDING
+    entries, numbers = np.unique(codes[is_word], return_inverse=True)
+    codes[is_word] = first + numbers
+    return entries
+
+
 def _learn(
     model: ToxicityModel,
     optimiser: Adam,
@@ -229,8 +242,7 @@ def _learn(
     windows = examples.codes[documents]
     owner, place = np.nonzero((windows != PADDING).any(axis=2))
     codes = windows[owner, place]
-    is_word = codes != PADDING
-    entries, codes[is_word] = np.unique(codes[is_word], return_inverse=True)
+    entries = _renumber(codes)
     slots = Slots.of(examples.vocabulary.take(entries))
     word_ratios = examples.word_ratios[:, entries]
     word_ratios[:2] *= random.random(len(entries)) >= _WORD_DROPOUT
