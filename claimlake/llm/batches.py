@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in chunks of about this size. A longer text is never cut; it ends its chunk.
 CHUNK_BYTES = 2 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd multiplier that mixes well: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -26,6 +27,16 @@ def readable_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send tasks two chunks at a time, unless the session sets a size itself.
+
+    By default a batch holds 10,000 documents, which an executor keeps in several copies. The
+    setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * CHUNK_BYTES))
+
+
 def map_texts(prepare: Callable[[], ChunkFunction], result_type: str) -> Column:
     """One value per ``readable_text``. A task calls ``prepare`` once and its result per chunk."""
 
@@ -35,6 +46,7 @@ def map_texts(prepare: Callable[[], ChunkFunction], result_type: str) -> Column:
             for chunk in text_chunks(texts):
                 yield compute(texts[chunk].cast(pa.string()))
 
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(apply, result_type)(readable_text())
 
 

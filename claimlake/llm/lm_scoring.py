@@ -24,6 +24,7 @@ from claimlake.llm.batches import (
     as_lists,
     as_structs,
     bounds_of,
+    limit_batch_bytes,
     map_texts,
     readable_text,
     text_chunks,
@@ -131,6 +132,7 @@ def _count_tokens(docs: DataFrame, is_training: Column) -> DataFrame:
                 }
             )
 
+    limit_batch_bytes(docs.sparkSession)
     return (
         docs.select(readable_text().alias("text"), is_training.eqNullSafe(True).alias("training"))
         .mapInArrow(count, "word string, in_corpus bigint, in_training bigint")
