@@ -97,9 +97,11 @@ def _hand_down(decided: DataFrame, bundles: DataFrame, bundled: DataFrame) -> Da
     totals = bundles.join(outside, "member", "left").selectExpr(
         "member AS bundle", "copies AS inside", "coalesce(outside, 0) AS outside"
     )
-    return lookup_join(bundled, materialize(totals), ["bundle"]).selectExpr(
+    members = lookup_join(bundled, materialize(totals), ["bundle"]).selectExpr(
         "member", "bundle AS root", "inside - copies + outside AS n_links"
     )
+    # As a member of its own tree, a bundle connects that tree with those that the search put it in.
+    return members.union(bundles.selectExpr("member", "member AS root", "0L AS n_links"))
 
 
 def _compare_one_by_one(

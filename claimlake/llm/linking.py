@@ -76,7 +76,8 @@ def with_components(rows: DataFrame, forests: DataFrame, row_id: str) -> DataFra
 
     Args:
         rows: a stored table.
-        forests: stored rows of a ``member`` and its ``root`` in some task's spanning forest.
+        forests: stored rows of a ``member`` and its ``root`` in some task's spanning forest. Two
+            trees are connected if they share a member.
     """
     grouped = materialize(
         rows.where("member IS NOT NULL")

@@ -79,6 +79,14 @@ def test_tight_crowds_are_searched_as_a_few_vectors_and_lose_no_link(spark, monk
     assert searched[0] < 150
 
 
+def test_a_crowd_that_falls_into_several_bundles_is_one_group(spark):
+    chance = np.random.default_rng(5)
+    centre = unit_vectors(chance.standard_normal((1, 32)))
+    vectors, labels = turned(centre[[0] * 600], np.full(600, 0.998), chance), np.zeros(600, int)
+    settings = IndexSettings(recall=math.inf, bundle_rows=2)
+    assert search(spark, vectors, labels, settings) == [(n, 599, 0, n == 0) for n in range(600)]
+
+
 def test_the_index_probes_few_lists_and_its_lookups_are_within_each_codes_error():
     vectors = unit_vectors(np.random.default_rng(3).standard_normal((3000, 32)))
     index = InvertedIndex.fit(vectors, lists=400, min_cosine=0.93, recall=0.99)
