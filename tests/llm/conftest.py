@@ -1,6 +1,5 @@
 """Settings and checks that the tests of the corpus operators share."""
 
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from claimlake.operators import joins
 from claimlake.session import overriding
+from tests.llm.support import costly_steps
 from tests.support import AS_IF_LARGE
 
 
@@ -29,12 +29,12 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
 @pytest.fixture
 def no_python(monkeypatch) -> Iterator[None]:
     """Fail the test if a table that it writes is computed with Python on the executors."""
-    plans, write = [], DataFrameWriter.parquet
+    per_table, write = [], DataFrameWriter.parquet
 
     def record(writer, *arguments):
-        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        per_table.append(costly_steps(writer._df))
         write(writer, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     yield
-    assert plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    assert per_table and not any(per_table)

@@ -39,6 +39,12 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("clash") for name in CLASHING_NAMES})
 
 
+def costly_steps(rows: DataFrame) -> list[str]:
+    """The operators of a plan that run Python or pair all rows. Text in literals does not count."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return re.findall(r"(?m)^\W*(\w*(?:Python|Pandas|Arrow|Cartesian|NestedLoop)\w*)", plan)
+
+
 def prose(seed: int, words: int, syllables: list[str] = _SYLLABLES) -> str:
     """Words of one to three random syllables."""
     chance = random.Random(seed)
