@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,23 @@ def test_a_vocabulary_file_becomes_a_distribution_that_follows_its_scores():
     assert scores[b" the"] > scores[b" theory"] > scores[b"\x00"]
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece, score, kind=1):
+        """A made-up piece in the SentencePiece file format, in which kind 2 is the unknown one."""
+        name = piece.encode()
+        fields = bytes([0x0A, len(name)]) + name + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    given = {"▁": -1.25, "a": -2.5, "▁ab": -4.75, "a▁b": -3.5}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, kind=2) + b"".join(map(entry, given, given.values())))
+    model = PieceModel.load(path)
+    scores = dict(zip(model.pieces, model.scores))
+    assert scores[b"a"] - scores[b" "] == pytest.approx(-1.25)
+    assert scores[b" ab"] - scores[b" "] == pytest.approx(-3.5)
+    assert scores[b"z"] == scores[b" ab"] and b"a b" not in scores
+
+
 @pytest.mark.parametrize("shared_words", [0, 30])
 def test_documents_get_the_sum_over_their_tokens(spark, as_if_large, shared_words):
     rows = [(n, prose(n, n).title()) for n in range(60)] + ODD_DOCUMENTS
