@@ -61,19 +61,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     that repeat a host and path, one that blocks counts. Rules with a null are ignored.
 
     A page that no rule fits gets a null rule and the ``default``. A URL that is null or lacks
-    ``://`` has an empty host and path. Rows that repeat an id, host and path come back once. Null
-    ids are kept, other columns are ignored, and either table may be empty.
+    ``://`` has an empty host and path. Null ids and repeated rows are kept, other columns are
+    ignored, and either table may be empty.
 
     Args:
         rules: rows of a ``rule`` and its ``verdict``, which is ``allow`` or ``block``.
     """
     rules = materialize(_parse_rules(rules))
     ruled_hosts = rules.select("host").distinct()
+    # The number keeps repeated rows apart, and lets the sweeps share them among tasks.
+    numbered = materialize(_parse_urls(pages).withColumn("row", F.monotonically_increasing_id()))
     below_hosts = with_prefix_stack(
-        _parse_urls(pages).withColumn("key", _reversed_host()),
+        numbered.withColumn("key", _reversed_host()),
         ruled_hosts.select(_reversed_host().alias("key"), F.col("host").alias("entry")),
     )
-    page = ["page_id", "host", "path"]
+    page = numbered.columns
     # The empty key of a page without a ruled host starts with no rule's key.
     candidates = below_hosts.select(*page, F.explode_outer("stack").alias("ruled_host")).select(
         *page, F.coalesce(_path_key("ruled_host"), F.lit("")).alias("key")
@@ -83,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     best = below_paths.groupBy(*page).agg(F.expr("max(try_element_at(stack, -1)) AS best"))
     verdict = F.coalesce("best.verdict", F.lit(default))
-    return best.select(*page, "best.rule", verdict.alias("verdict"))
+    return best.select(*page, "best.rule", verdict.alias("verdict")).drop("row")
 
 
 def _parse_urls(pages: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ def test_repeats_nulls_and_empty_tables(spark):
     rules = table(spark, "rule string, verdict string", rules)
     pages = pages_of(spark, [(1, "a://x.org/"), (1, "a://x.org/"), (None, "a://y.org/")])
     judged = judge_urls(pages, rules)
-    assert rows_of(judged, "page_id", "verdict") == [(None, "allow"), (1, "block")]
-    assert values_of(judge_urls(pages, rule_table(spark, {}), "block"), "verdict") == ["block"] * 2
+    assert rows_of(judged, "page_id", "verdict") == [(None, "allow"), (1, "block"), (1, "block")]
+    assert values_of(judge_urls(pages, rule_table(spark, {}), "block"), "verdict") == ["block"] * 3
     assert rows_of(judge_urls(pages_of(spark, []), rules)) == []
 
 
