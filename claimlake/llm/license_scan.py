@@ -6,7 +6,7 @@ their words and word pairs. Most notices are copies, so each distinct one is com
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.license_templates import RIGHTS_RESERVED, standard_templates
@@ -34,10 +34,11 @@ def scan_licenses(
     """The ``license`` of each row, with its ``similarity``, ``origin`` and ``license_path``.
 
     ``doc_id``, ``repository`` and ``path`` come back as they are. A header is a line or a block of
-    lines with legal wording, anywhere in the whole ``text``; a licence file is compared whole as
-    well. Of a file's passages that reach ``min_similarity``, the one that shares the most wording
-    with its template decides, and then the greater licence name. ``origin`` is ``header`` or
-    ``license_file``.
+    lines with legal wording, anywhere in the whole ``text``; a licence file is also compared by
+    paragraph, and last as a whole. The first notice that reaches ``min_similarity`` counts, since
+    the terms of bundled works follow a project's own. Of the passages that overlap there, the one
+    that shares the most wording with its template decides, and then the greater licence name.
+    ``origin`` is ``header`` or ``license_file``.
 
     A file that names no licence has ``inherited`` that of the nearest directory of its repository,
     at or above its own, with a licence file; of several there, the best recognised. A licence file
@@ -55,16 +56,9 @@ def scan_licenses(
     if templates is None:
         templates = standard_templates(files.sparkSession)
     scanned = materialize(_find_passages(files))
-    held = scanned.select("file", F.explode("passages").alias("text")).withColumn(
-        "passage", F.md5("text")
-    )
+    held = scanned.select("file", F.inline("passages")).withColumn("passage", F.md5("text"))
     matches = _match_passages(held.select("passage", "text").distinct(), templates, min_similarity)
-    best = (
-        lookup_join(held.select("file", "passage"), materialize(matches), ["passage"])
-        .withColumn("grants", F.col("license") != RIGHTS_RESERVED)
-        .groupBy("file")
-        .agg(F.max(F.struct("grants", "overlap", "license", "similarity")).alias("best"))
-    )
+    best = _first_notice(lookup_join(held.drop("text"), materialize(matches), ["passage"]))
     declared = materialize(
         scanned.join(best, "file", "left").select(
             "doc_id",
@@ -94,9 +88,16 @@ def scan_licenses(
 def _find_passages(files: DataFrame) -> DataFrame:
     """Each file with a number, its place in its repository and the ``passages`` to compare."""
     legal = F.transform("lines", lambda line, at: F.when(line.rlike(_LEGAL_WORDING), at))
-    firsts = f"filter(legal, (at, i) -> coalesce(at - get(legal, i - 1) > {_MAX_LINE_GAP}, true))"
-    lasts = f"filter(legal, (at, i) -> coalesce(get(legal, i + 1) - at > {_MAX_LINE_GAP}, true))"
-    block = "array_join(slice(lines, first + 1, last - first + 1), ' ')"
+    worded = F.transform("lines", lambda line, at: F.when(line.rlike(r"\p{L}"), at))
+    spans = f"""concat(
+        transform(legal, at -> struct(at AS first, at AS last)),
+        filter({_spans("legal", _MAX_LINE_GAP)}, block -> block.first < block.last),
+        coalesce({_spans("worded", max_gap=1)}, array())
+    )"""
+    text = "array_join(slice(lines, span.first + 1, span.last - span.first + 1), ' ') AS text"
+    passages = f"transform({spans}, span -> struct(span.first AS first, span.last AS last, {text}))"
+    # The whole text is placed after the last line, so that any notice within it comes first.
+    whole = "struct(size(lines) AS first, size(lines) AS last, array_join(lines, ' ') AS text)"
     name = F.substring_index("path", "/", -1)
     return (
         files.select(
@@ -108,6 +109,7 @@ def _find_passages(files: DataFrame) -> DataFrame:
             F.split("path", "/").alias("parts"),
         )
         .withColumn("legal", F.array_compact(legal))
+        .withColumn("worded", F.when(F.col("is_license_file"), F.array_compact(worded)))
         .selectExpr(
             "monotonically_increasing_id() AS file",
             "doc_id",
@@ -118,15 +120,29 @@ def _find_passages(files: DataFrame) -> DataFrame:
             """array_join(
                 filter(parts, (part, i) -> i < size(parts) - 1 AND part NOT IN ('', '.')), '/'
             ) AS directory""",
-            f"""concat(
-                transform(legal, at -> lines[at]),
-                zip_with({firsts}, {lasts}, (first, last) -> {block}),
-                IF(is_license_file, array(array_join(lines, ' ')), array())
-            ) AS passages""",
+            f"{passages} || IF(is_license_file, array({whole}), array()) AS passages",
         )
     )
 
 
+def _spans(numbers: str, max_gap: int) -> str:
+    """The ``first`` and ``last`` of each run of ascending numbers at most ``max_gap`` apart."""
+    firsts = f"filter({numbers}, (at, i) -> coalesce(at - get({numbers}, i - 1) > {max_gap}, true))"
+    lasts = f"filter({numbers}, (at, i) -> coalesce(get({numbers}, i + 1) - at > {max_gap}, true))"
+    return f"zip_with({firsts}, {lasts}, (low, high) -> struct(low AS first, high AS last))"
+
+
+def _first_notice(recognised: DataFrame) -> DataFrame:
+    """Each ``file`` with the ``best`` passage that holds the line where its first notice ends."""
+    first_end = F.min(F.when(F.col("grants"), F.col("last"))).over(Window.partitionBy("file"))
+    return (
+        recognised.withColumn("grants", F.col("license") != RIGHTS_RESERVED)
+        .withColumn("opens", F.col("first") <= first_end)
+        .groupBy("file")
+        .agg(F.max(F.struct("grants", "opens", "overlap", "license", "similarity")).alias("best"))
+    )
+
+
 def _match_passages(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """Each ``passage`` that is similar enough to a template, with the most similar ``license``.
 

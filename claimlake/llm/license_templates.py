@@ -15,12 +15,21 @@ NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "ISC": ["the ISC License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "PSF-2.0": ["the Python Software Foundation License Version 2"],
+    "EPL-1.0": ["the Eclipse Public License v1.0"],
+    "EPL-2.0": ["the Eclipse Public License v2.0"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
@@ -33,6 +42,25 @@ NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 
+# The titles under which the full texts of the longer licences are published.
+TITLES = {
+    "Apache-2.0": "Apache License\nVersion 2.0, January 2004",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License\nVersion 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License\nVersion 1.3, 3 November 2008",
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives 4.0 International",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike 4.0 International",
+}
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
     terms of the GNU {0} Public License as published by the Free Software Foundation, either version
     {1} of the License, or (at your option) any later version. This program is distributed in the
@@ -92,10 +120,11 @@ HEADERS = {
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of a ``license`` and one ``text`` that declares it: a tag, a notice or a header."""
+    """Rows of a ``license`` and one ``text`` that declares it: a tag, notice, title or header."""
     wordings = [
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
         *((spdx, f"Licensed under {name}") for spdx, names in NAMES.items() for name in names),
+        *TITLES.items(),
         *HEADERS.items(),
     ]
     licenses, texts = (F.lit(list(column)) for column in zip(*wordings))

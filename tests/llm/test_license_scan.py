@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from claimlake.llm.license_scan import UNRECOGNISED, scan_licenses
-from claimlake.llm.license_templates import HEADERS, NAMES
+from claimlake.llm.license_templates import HEADERS, NAMES, TITLES
 from claimlake.sources.scratch import materialize
 from tests.llm.support import ODD_DOCUMENTS, prose, table, with_clashing_columns
 from tests.support import rows_of
@@ -37,6 +37,25 @@ def test_every_header_and_tag_is_told_from_the_others(spark, no_python):
     assert found == [(n, spdx) for n, (spdx, _) in enumerate(texts)]
 
 
+def test_a_title_tells_the_version_whichever_licences_the_terms_mention(spark):
+    terms = f"{prose(1, 200)}\n\nyou may apply the GNU General Public License, version 2, instead"
+    rows = [(n, spdx, "COPYING", f"{TITLES[spdx]}\n\n{terms}") for n, spdx in enumerate(TITLES)]
+    found = rows_of(scan_licenses(files(spark, rows)), "repository", "license")
+    assert found == sorted((spdx, spdx) for spdx in TITLES)
+
+
+def test_the_terms_of_bundled_works_do_not_replace_the_first_notice(spark):
+    bundled = "\n" * 6 + f"Bundled with it:\n{header('BSD-3-Clause')}"
+    rows = [
+        (1, "a", "LICENSE", header("ISC") + bundled),
+        (2, "b", "LICENSE", TITLES["Apache-2.0"] + bundled),
+        (3, "c", "main.c", "// SPDX-License-Identifier: MIT" + bundled),
+        (4, "d", "main.c", "Copyright (c). All rights reserved." + bundled),
+    ]
+    found = rows_of(scan_licenses(files(spark, rows)), "doc_id", "license")
+    assert found == [(1, "ISC"), (2, "Apache-2.0"), (3, "MIT"), (4, "BSD-3-Clause")]
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, as_if_large):
     tree = [
         ("a", "LICENSE", header("MIT"), "MIT", "license_file", "LICENSE"),
