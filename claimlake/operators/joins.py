@@ -149,7 +149,7 @@ def _join(
         return f"CASE {cases} ELSE 1 END"
 
     def salted(rows: DataFrame, spread: HotKeys, copied: HotKeys, row_id: str | None) -> DataFrame:
-        content = row_id or ", ".join([*map("`{}`".format, rows.columns), "spark_partition_id()"])
+        content = row_id or ", ".join([*_hashable_columns(rows), "spark_partition_id()"])
         salt = f"pmod(hash({content}), {salts(spread)})" if spread else "0"
         rows = rows.selectExpr("*", f"{salt} AS _salt")
         if copied:
@@ -162,5 +162,13 @@ def _join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """All columns. Spark does not hash maps or variants, so those that hold any become text."""
+    return [
+        f"string(`{name}`)" if "map<" in sql_type or "variant" in sql_type else f"`{name}`"
+        for name, sql_type in rows.dtypes
+    ]
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -33,6 +33,13 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("extra", ["struct(map('tag', fact))", "parse_json(string(fact))"])
+def test_rows_that_differ_only_in_a_map_or_variant_are_spread(facts, labels, extra):
+    joined = salted_join(facts.selectExpr("key", f"{extra} AS extra"), labels, ["key"])
+    assert joined.count() == facts.join(labels, "key").count()
+    assert largest_task_share(joined) < 0.3
+
+
 def test_only_the_frequent_key_is_hot(facts):
     assert len(find_hot_keys(facts, ["key"])) == 1
     assert find_hot_keys(facts, ["fact"]) == {}
