@@ -42,7 +42,8 @@ HEADLINE_KPIS = (
     f"{FRAUD_RATE} AS fraud_rate_pct",
     f"{APPROVAL_RATE} AS approval_rate_pct",
 )
-FRAUD_KPIS = ("total_claims", "fraud_claims", f"{FRAUD_RATE} AS fraud_rate_pct")
+FRAUD_TALLIES = ("total_claims", "fraud_claims")
+FRAUD_KPIS = (*FRAUD_TALLIES, f"{FRAUD_RATE} AS fraud_rate_pct")
 
 # The exports carry no outcome of a claim, so it is assumed from the fraud flag.
 IMPLIED_STATUS = first_label({"Denied": "fraud_reported", "Approved": "NOT fraud_reported"})

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimlake.operators.joins import salted_join
-from claimlake.operators.slicing import Slicers, owner_of, sliced
+from claimlake.operators.joins import find_hot_keys, salted_join, salted_joins
+from claimlake.operators.sizing import is_broadcast_by_default
+from claimlake.operators.slicing import Slicers, apply_slicers, owner_of, sliced
 from claimlake.schema import CLAIMS, CUSTOMERS, INCIDENTS, POLICIES, VEHICLES, Table
 from claimlake.sources.book import Book
+from claimlake.sources.scratch import materialize
 
 
 def describe_claims(
@@ -19,31 +21,63 @@ def describe_claims(
 
     Only the tables that a column or slicer needs are joined, and asking for ``customer_id`` needs
     the customer. A claim is left out if its row in one of them is missing, and appears once for
-    each vehicle on its policy. All that describes a policy is put together first, so the claims of
-    a master policy meet it in a single salted join.
+    each vehicle on its policy. Claims meet their policy and its vehicles in a single salted
+    shuffle. A join that the book has stored is read instead of being run again.
     """
     needed = {owner_of(column) for column in (*columns, *(slicers or ()))}
     if "customer_id" in columns:
         needed.add(CUSTOMERS)
 
     def part(table: Table) -> DataFrame:
-        wanted = [column for column in columns if owner_of(column) is table]
-        keys = [table.key, *table.unique, *(table.parents if table is not INCIDENTS else ())]
-        return sliced(book, table, slicers).select(*dict.fromkeys([*keys, *wanted]))
+        return _part(book, table, columns, slicers)
 
-    claims = part(CLAIMS)
-    if INCIDENTS in needed:
-        claims = join_to_claims(book, claims, part(INCIDENTS), "incident_id")
+    def with_parent(table: Table, parent: Table) -> DataFrame:
+        if parent not in needed:
+            return part(table)
+        if (rows := read_join(book, table, parent, columns, slicers)) is not None:
+            return rows.select(*dict.fromkeys([*part(table).columns, *part(parent).columns]))
+        return _join_to(book, table, part(table), part(parent), parent.key)
+
+    claims = with_parent(CLAIMS, INCIDENTS)
     if needed & {POLICIES, CUSTOMERS, VEHICLES}:
-        policies = part(POLICIES)
-        if CUSTOMERS in needed:
-            policies = with_holders(book, policies, part(CUSTOMERS))
-        if VEHICLES in needed:
-            policies = _join_to(book, VEHICLES, part(VEHICLES), policies, "policy_number")
-        claims = join_to_claims(book, claims, policies, "policy_number")
+        policies = with_parent(POLICIES, CUSTOMERS)
+        if VEHICLES not in needed:
+            details = [policies]
+        elif _has_large_fleet(book):
+            # Adaptive execution can split a fleet among tasks only in a join of two sides.
+            details = [_join_to(book, VEHICLES, part(VEHICLES), policies, "policy_number")]
+        else:
+            details = [policies, part(VEHICLES)]
+        claims = salted_joins(
+            claims, details, ["policy_number"], row_id=CLAIMS.key, sampled=book.claims
+        )
     return claims.select(*columns)
 
 
+def with_stored_join(book: Book, table: Table, parent: Table, attributes: Sequence[str]) -> Book:
+    """The book with a table joined to its parent once, for many reports to share that shuffle.
+
+    The join holds those of the ``attributes`` that belong to either table. Rows without a parent
+    are kept, and the others are marked as ``matched``.
+    """
+    parents = _part(book, parent, attributes).selectExpr("*", "true AS matched")
+    rows = _join_to(book, table, _part(book, table, attributes), parents, parent.key, "left")
+    joins = {**book.joins, (table.name, parent.name): materialize(rows)}
+    return Book(book.__getitem__, book.rollups, book.during, joins)
+
+
+def read_join(
+    book: Book, table: Table, parent: Table, columns: Sequence[str], slicers: Slicers | None = None
+) -> DataFrame | None:
+    """The sliced inner join of a table and its parent, if the book has stored all that it needs."""
+    rows = book.joins.get((table.name, parent.name))
+    needed = {name for name in (*columns, *(slicers or ())) if owner_of(name) in (table, parent)}
+    if rows is None or not needed <= set(rows.columns):
+        return None
+    own = {name: kept for name, kept in (slicers or {}).items() if name in needed}
+    return apply_slicers(rows.where("matched").drop("matched"), own)
+
+
 def sliced_claims(book: Book, slicers: Slicers | None) -> DataFrame:
     """Each claim that passes the slicers, once."""
     if any(owner_of(attribute) is VEHICLES for attribute in slicers or ()):
@@ -65,6 +99,21 @@ def with_holders(
     return _join_to(book, POLICIES, policies, customers.drop("created_at"), "customer_id", how)
 
 
+def _part(
+    book: Book, table: Table, columns: Sequence[str], slicers: Slicers | None = None
+) -> DataFrame:
+    """The sliced rows of one table, with its keys and its share of the ``columns``."""
+    wanted = [column for column in columns if owner_of(column) is table]
+    keys = [table.key, *table.unique, *(table.parents if table is not INCIDENTS else ())]
+    return sliced(book, table, slicers).select(*dict.fromkeys([*keys, *wanted]))
+
+
+def _has_large_fleet(book: Book) -> bool:
+    if is_broadcast_by_default(book.vehicles):
+        return False
+    return bool(find_hot_keys(book.vehicles, ["policy_number"]))
+
+
 def _join_to(
     book: Book, table: Table, rows: DataFrame, details: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -71,13 +72,27 @@ def salted_join(
         row_id: a column that tells the left rows apart. Without one, all columns are hashed.
         sampled: a table that ``left`` is computed from, if hot keys are cheaper to find there.
     """
+    return salted_joins(left, [right], keys, how, row_id=row_id, sampled=sampled)
+
+
+def salted_joins(
+    left: DataFrame,
+    rights: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: str | None = None,
+    sampled: DataFrame | None = None,
+) -> DataFrame:
+    """A ``salted_join`` to each right side in turn. One salt serves all, and so one shuffle."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unmatched right rows would be repeated in a {how} join")
-    _require_same_types(left, right, keys)
+    for right in rights:
+        _require_same_types(left, right, keys)
     hot = {}
-    if not is_broadcast_by_default(right):
+    if not all(map(is_broadcast_by_default, rights)):
         hot = find_hot_keys(left if sampled is None else sampled, keys)
-    return _join(left, right, keys, how, hot, {}, row_id)
+    return _join(left, rights, keys, how, hot, {}, row_id)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,7 +101,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     on_left, on_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
     spread_left = {key: rows for key, rows in on_left.items() if rows >= on_right.get(key, 0)}
     spread_right = {key: rows for key, rows in on_right.items() if key not in spread_left}
-    return _join(left, right, keys, "inner", spread_left, spread_right)
+    return _join(left, [right], keys, "inner", spread_left, spread_right)
 
 
 def lookup_join(
@@ -120,7 +135,7 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 def _join(
     left: DataFrame,
-    right: DataFrame,
+    rights: Sequence[DataFrame],
     keys: Sequence[str],
     how: str,
     spread_left: HotKeys,
@@ -133,7 +148,7 @@ def _join(
     place. Where rows have no identifier, the partition id in it separates exact copies.
     """
     if not spread_left and not spread_right:
-        return left.join(right, list(keys), how)
+        return reduce(lambda rows, right: rows.join(right, list(keys), how), rights, left)
     hot_rows = sum([*spread_left.values(), *spread_right.values()])
     rows_per_salt = hot_rows / (_SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession))
 
@@ -158,8 +173,9 @@ def _join(
         return rows
 
     left = salted(left, spread_left, spread_right, left_id)
-    right = salted(right, spread_right, spread_left, None)
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    for right in rights:
+        left = left.join(salted(right, spread_right, spread_left, None), [*keys, "_salt"], how)
+    return left.drop("_salt")
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:

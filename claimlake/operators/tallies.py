@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.measures import COUNT_TALLIES, MONEY_TALLIES, MONEY_TOTAL
-from claimlake.operators.details import join_to_claims
+from claimlake.operators.details import join_to_claims, read_join
 from claimlake.operators.slicing import Slicers, apply_slicers, owner_of, sliced
 from claimlake.schema import CLAIMS, CUSTOMERS, INCIDENTS, POLICIES, VEHICLES, Table
 from claimlake.sources.book import Book
@@ -23,7 +23,12 @@ TALLY_SUMS = (
 )
 
 
-def tally_claims(book: Book, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
+def tally_claims(
+    book: Book,
+    by: Sequence[str] = (),
+    slicers: Slicers | None = None,
+    tallies: Collection[str] = TALLIES,
+) -> DataFrame:
     """The tallies of the sliced claims for each combination of the ``by`` attributes.
 
     Only the tables that those attributes need are joined, and a claim is left out if its row in
@@ -31,15 +36,25 @@ def tally_claims(book: Book, by: Sequence[str] = (), slicers: Slicers | None = N
     """
     attributes = {*by, *(slicers or ())}
     for grain, rollup in book.rollups.items():
-        if attributes <= grain and _tables_to_join(attributes) == _tables_to_join(grain):
-            return sum_tallies(apply_slicers(rollup, slicers or {}), by)
-    return sum_tallies(_join_tables(book, _tables_to_join(attributes), by, slicers), by)
+        has_all = attributes <= grain and set(tallies) <= set(rollup.columns)
+        if has_all and _tables_to_join(attributes) == _tables_to_join(grain):
+            return sum_tallies(apply_slicers(rollup, slicers or {}), by, tallies=tallies)
+    rows = _join_tables(book, _tables_to_join(attributes), by, slicers)
+    return sum_tallies(rows, by, tallies=tallies)
+
 
+def with_rollups(
+    book: Book, grains: Iterable[Sequence[str]], tallies: Collection[str] = TALLIES
+) -> Book:
+    """The book with its claims tallied once per grain, for many reports to share those joins.
 
-def with_rollups(book: Book, grains: Iterable[Sequence[str]]) -> Book:
-    """The book with its claims tallied once per grain, for many reports to share those joins."""
-    rollups = {frozenset(grain): materialize(tally_claims(book, grain)) for grain in grains}
-    return Book(book.__getitem__, rollups, book.during)
+    Every one of the ``tallies`` is shuffled, used or not. A report that needs others joins anew.
+    """
+    rollups = {
+        frozenset(grain): materialize(tally_claims(book, grain, tallies=tallies))
+        for grain in grains
+    }
+    return Book(book.__getitem__, {**book.rollups, **rollups}, book.during, book.joins)
 
 
 def with_tallies(claims: DataFrame) -> DataFrame:
@@ -48,9 +63,12 @@ def with_tallies(claims: DataFrame) -> DataFrame:
     return claims.selectExpr("*", *shares)
 
 
-def sum_tallies(rows: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+def sum_tallies(
+    rows: DataFrame, by: Sequence[str], *others: Column, tallies: Collection[str] = TALLIES
+) -> DataFrame:
     """Roll tallies up to the grain of ``by``, along with any other aggregates."""
-    return rows.groupBy(*by).agg(*map(F.expr, TALLY_SUMS), *others)
+    sums = dict(zip(TALLIES, TALLY_SUMS, strict=True))
+    return rows.groupBy(*by).agg(*(F.expr(sums[name]) for name in tallies), *others)
 
 
 def _tables_to_join(attributes: Iterable[str]) -> set[Table]:
@@ -79,9 +97,15 @@ def _join_tables(
         per_key = sum_tallies(rows, [*dict.fromkeys([key, *known])])
         return per_key.join(parents(table, key, *onward), key)
 
+    def with_incidents(claims: DataFrame) -> DataFrame:
+        stored = read_join(book, CLAIMS, INCIDENTS, [*CLAIMS.columns, *by], slicers)
+        if stored is not None:
+            return stored
+        return join_to_claims(book, claims, parents(INCIDENTS, "incident_id"), "incident_id")
+
     rows = sliced(book, CLAIMS, slicers)
     if INCIDENTS in tables:
-        rows = join_to_claims(book, rows, parents(INCIDENTS, "incident_id"), "incident_id")
+        rows = with_incidents(rows)
     rows = with_tallies(rows)
     if POLICIES in tables:
         rows = add_up_and_join(rows, POLICIES, "policy_number", "customer_id")

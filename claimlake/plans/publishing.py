@@ -12,14 +12,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.dashboard import cube, details, fraud, overview, selection, timeline, underwriting
+from claimlake.functions.measures import FRAUD_TALLIES
 from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
 from claimlake.insights.inconsistencies import inconsistent_claims
 from claimlake.operators.counting import literal_rows
+from claimlake.operators.details import with_stored_join
 from claimlake.operators.tallies import with_rollups
 from claimlake.plans.summary import SUMMARY, update_summary
 from claimlake.plans.updates import repair_statuses
 from claimlake.reports import listings, portfolio, routines, trends
-from claimlake.session import tuned
+from claimlake.schema import CLAIMS, CUSTOMERS, INCIDENTS, POLICIES
+from claimlake.session import compressed, tuned
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder, scratch_scope
 from claimlake.sources.tables import Source, open_book, open_or_clone
@@ -38,6 +41,9 @@ _BY_INCIDENT = ("claim_month", "incident_state", "incident_severity", "incident_
 _BY_POLICY = ("policy_state", "policy_csl")
 _BY_CUSTOMER = ("age", *fraud.SEGMENT_ATTRIBUTES)
 
+# What the listings, the rollups and the summary read from the joins that they share.
+_SHARED = (*CLAIMS.columns, *listings.DETAIL_COLUMNS, *_BY_INCIDENT)
+
 _CONTENTS = {"section": "string", "table_name": "string", "row_count": "bigint"}
 
 ANALYSIS_SECTIONS: dict[str, Sequence[Report]] = {
@@ -134,12 +140,16 @@ def run_analysis_suite(spark: SparkSession, folder: str, target: str | None = No
     after its report. Returns the ``section``, ``table_name`` and ``row_count`` of each.
     """
     warehouse = open_or_clone(spark, folder, target or scratch_folder(spark))
-    warehouse.replace(REPAIRED_CLAIMS, repair_statuses(warehouse).where("changed").drop("changed"))
-    with scratch_scope():
-        book = with_rollups(warehouse.book, [_BY_INCIDENT, _BY_POLICY])
+    with compressed(spark), scratch_scope():
+        repaired = repair_statuses(warehouse).where("changed").drop("changed")
+        warehouse.replace(REPAIRED_CLAIMS, repaired)
+        book = with_stored_join(warehouse.book, CLAIMS, INCIDENTS, _SHARED)
+        book = with_stored_join(book, POLICIES, CUSTOMERS, _SHARED)
+        book = with_rollups(book, [_BY_INCIDENT])
+        book = with_rollups(book, [_BY_POLICY], FRAUD_TALLIES)
         contents = _write_reports(warehouse, book, ANALYSIS_SECTIONS)
-    update_summary(warehouse)
-    # The SQL functions stay in the session, so they must outlive the rollups.
+        update_summary(warehouse, book=book)
+    # The SQL functions stay in the session, so they must outlive the stored joins and rollups.
     routines.define_functions(spark, warehouse.book)
     for name in (REPAIRED_CLAIMS, SUMMARY.name):
         contents.append(("maintenance", name, warehouse.read(name).count()))
@@ -157,8 +167,9 @@ def refresh_dashboard_datasets(
     Returns the ``section`` (the page), ``table_name`` and ``row_count`` of each.
     """
     warehouse = Warehouse(spark, target or scratch_folder(spark))
-    with scratch_scope():
-        book = with_rollups(open_book(spark, source), [_BY_INCIDENT, _BY_POLICY, _BY_CUSTOMER])
+    with compressed(spark), scratch_scope():
+        book = with_stored_join(open_book(spark, source), CLAIMS, INCIDENTS, _SHARED)
+        book = with_rollups(book, [_BY_INCIDENT, _BY_POLICY, _BY_CUSTOMER])
         contents = _write_reports(warehouse, book, DASHBOARD_PAGES, thresholds=thresholds)
     return _publish_with_contents(warehouse, "dashboard_contents", contents)
 

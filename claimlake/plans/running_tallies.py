@@ -44,13 +44,22 @@ class RunningTallies:
             pending = pending.union(warehouse.read(self.waiting).select(*pending.columns))
         details = incidents(pending).selectExpr("*", f"{INCIDENT_MONTH} AS claim_month")
         known = details.selectExpr("incident_id", *self.by, "true AS matched")
+        joined = sum_tallies(pending, ["incident_id"]).join(known, "incident_id", "left")
+        return self._merge(warehouse, joined)
+
+    def rebuild(self, warehouse: Warehouse, joined: DataFrame) -> Files:
+        """Start anew from claims that carry ``by`` already, where their incident is ``matched``."""
+        self.drop(warehouse)
+        return self._merge(warehouse, with_tallies(joined))
+
+    def drop(self, warehouse: Warehouse) -> None:
+        warehouse.drop(self.name)
+        warehouse.drop(self.waiting)
+
+    def _merge(self, warehouse: Warehouse, joined: DataFrame) -> Files:
         grain = [*self.by, "matched", "incident_id"]
-        tallies = (
-            sum_tallies(pending, ["incident_id"])
-            .join(known, "incident_id", "left")
-            .withColumn("incident_id", F.expr("IF(matched, NULL, incident_id)"))
-            .select(*grain, *TALLIES)
-        )
+        awaited = F.expr("IF(matched, NULL, incident_id)")
+        tallies = joined.withColumn("incident_id", awaited).select(*grain, *TALLIES)
         if warehouse.has(self.name):
             tallies = tallies.union(warehouse.read(self.name).select(*tallies.columns))
         merged = sum_tallies(tallies, grain).selectExpr("* EXCEPT (total_claims)", *HEADLINE_KPIS)
@@ -59,7 +68,3 @@ class RunningTallies:
         warehouse.attach(self.name, matched)
         warehouse.attach(self.waiting, unmatched)
         return matched
-
-    def drop(self, warehouse: Warehouse) -> None:
-        warehouse.drop(self.name)
-        warehouse.drop(self.waiting)

@@ -17,6 +17,7 @@ from claimlake.functions.ratings import DEFAULT_THRESHOLDS, Thresholds
 from claimlake.operators.constraints import repeated_values
 from claimlake.plans.running_tallies import RunningTallies
 from claimlake.schema import CLAIMS, INCIDENTS, Field, Layout
+from claimlake.sources.book import Book
 from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import open_or_clone
 from claimlake.sources.warehouse import Files, Warehouse
@@ -67,17 +68,22 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
         warehouse.publish()
 
 
-def update_summary(warehouse: Warehouse, loaded_before: datetime | None = None) -> bool:
+def update_summary(
+    warehouse: Warehouse, loaded_before: datetime | None = None, book: Book | None = None
+) -> bool:
     """Make the summary equal a full rebuild, by merging in what was loaded since the last time.
 
     It remembers the last load time and the numbers of claims and incidents that it covers. New
     incidents let in the claims that waited for them, and a backdated claim causes a rebuild.
     Returns whether there was anything to do. The caller publishes.
+
+    Args:
+        book: the warehouse's present tables, if they are open already. A rebuild reads their
+            stored join of claims and incidents, where there is one.
     """
-    book, covered = warehouse.book, warehouse.facts(SUMMARY_TALLIES.name)
-    claims = book.claims
-    if loaded_before:
-        claims = claims.where(f"created_at < {timestamp(loaded_before)}")
+    book, covered = book or warehouse.book, warehouse.facts(SUMMARY_TALLIES.name)
+    is_due = f"created_at < {timestamp(loaded_before)}" if loaded_before else "true"
+    claims, joined = book.claims.where(is_due), None
     is_new = "true"
     if covered.get("until"):
         is_new = f"created_at > {timestamp(datetime.fromisoformat(covered['until']))}"
@@ -89,12 +95,16 @@ def update_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
     if covered.get("claims") != total - new or not warehouse.has(SUMMARY_TALLIES.waiting):
         log.info("Building the summary from all %d claims", total)
         drop_summary(warehouse)
+        joined = book.joins.get((CLAIMS.name, INCIDENTS.name))
     elif new or incidents != covered["incidents"]:
         log.info("Merging %d new claims into the summary", new)
         claims = claims.where(is_new)
     else:
         return False
-    tallies = SUMMARY_TALLIES.add(warehouse, claims, lambda _: book.incidents)
+    if joined is not None and {*CLAIMS.columns, *SUMMARY_TALLIES.by} <= set(joined.columns):
+        tallies = SUMMARY_TALLIES.rebuild(warehouse, joined.where(is_due))
+    else:
+        tallies = SUMMARY_TALLIES.add(warehouse, claims, lambda _: book.incidents)
     show_as_summary(warehouse, SUMMARY, tallies)
     warehouse.record_facts(SUMMARY_TALLIES.name, claims=total, until=until, incidents=incidents)
     return True

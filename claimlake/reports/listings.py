@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.measures import AVG_CLAIM
-from claimlake.operators.details import describe_claims
+from claimlake.operators.details import describe_claims, read_join
 from claimlake.operators.joins import lookup_join
 from claimlake.operators.ordering import rank_within, running_total
 from claimlake.operators.quantiles import exact_percentiles, in_cents, with_tiles
-from claimlake.schema import POLICIES
+from claimlake.schema import CLAIMS, INCIDENTS, POLICIES
 from claimlake.sources.book import Book
 from claimlake.sources.scratch import materialize
 from claimlake.sources.tables import Source, open_book
@@ -127,7 +127,7 @@ def rank_claims_in_state(
 
     It gives each state its largest cases, however they compare with those of other states.
     """
-    claims = materialize(_amounts_with(open_book(spark, source), "incident_state"))
+    claims = _stored_amounts(open_book(spark, source), "incident_state")
     ranked = rank_within(claims, "incident_state", "total_claim_amount", "rank_in_state")
     return _head(ranked, limit, "incident_state", "rank_in_state", "claim_id")
 
@@ -138,10 +138,8 @@ def running_claim_total(spark: SparkSession, source: Source, limit: int | None =
     It shows with which claim the losses passed any given budget. Claims of one day go by their id.
     """
     order = ["incident_date", "claim_id"]
-    claims = _head(_amounts_with(open_book(spark, source), "incident_date"), limit, *order)
-    return running_total(
-        materialize(claims), order, "total_claim_amount", "running_total_claim_amount"
-    )
+    claims = _stored_amounts(open_book(spark, source), "incident_date", limit)
+    return running_total(claims, order, "total_claim_amount", "running_total_claim_amount")
 
 
 def with_premium_quartile(policies: DataFrame, tiles: int = 4) -> DataFrame:
@@ -162,8 +160,12 @@ def premium_quartiles(
     return _head(with_premium_quartile(policies, tiles), limit, *dearest_first)
 
 
-def _amounts_with(book: Book, incident_column: str) -> DataFrame:
-    return describe_claims(book, [incident_column, "claim_id", "total_claim_amount"])
+def _stored_amounts(book: Book, incident_column: str, limit: int | None = None) -> DataFrame:
+    """Claim amounts that are cheap to read repeatedly: written down, unless they already are."""
+    columns = [incident_column, "claim_id", "total_claim_amount"]
+    claims = _head(describe_claims(book, columns), limit, incident_column, "claim_id")
+    is_stored = limit is None and read_join(book, CLAIMS, INCIDENTS, columns) is not None
+    return claims if is_stored else materialize(claims)
 
 
 def _head(rows: DataFrame, limit: int | None, *order: Column | str) -> DataFrame:

@@ -12,6 +12,7 @@ from claimlake.functions.measures import (
     AVG_CLAIM,
     FRAUD_KPIS,
     FRAUD_RATE,
+    FRAUD_TALLIES,
     HEADLINE_KPIS,
     MONEY_TOTAL,
     SHARE_OF_CLAIMS,
@@ -63,7 +64,7 @@ def fraud_by_policy_state(spark: SparkSession, source: Source) -> DataFrame:
     It shows where fraud is let in, as opposed to where incidents happen. Every claim of a policy
     counts, whatever its status.
     """
-    states = tally_claims(open_book(spark, source), ["policy_state"])
+    states = tally_claims(open_book(spark, source), ["policy_state"], tallies=FRAUD_TALLIES)
     return states.selectExpr("policy_state", *FRAUD_KPIS).orderBy(F.desc("fraud_rate_pct"))
 
 
@@ -73,7 +74,7 @@ def states_above_overall_fraud(spark: SparkSession, source: Source) -> DataFrame
     These are the states to look into first. Pooling keeps a small state from moving the bar.
     """
     return (
-        tally_claims(open_book(spark, source), ["policy_state"])
+        tally_claims(open_book(spark, source), ["policy_state"], tallies=FRAUD_TALLIES)
         .selectExpr(
             "*", "sum(fraud_claims) OVER () AS all_fraud", "sum(total_claims) OVER () AS all_claims"
         )

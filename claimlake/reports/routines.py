@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.functions.measures import FRAUD_KPIS, HEADLINE_KPIS
+from claimlake.functions.measures import FRAUD_KPIS, FRAUD_TALLIES, HEADLINE_KPIS
 from claimlake.operators.counting import stack
 from claimlake.operators.details import describe_claims
 from claimlake.operators.tallies import TALLY_SUMS, tally_claims, with_tallies
@@ -68,7 +68,8 @@ def kpi_snapshot(
 
 
 def _define_state_fraud_rate(spark: SparkSession, book: Book) -> None:
-    tally_claims(book, ["policy_state"]).createOrReplaceTempView("claim_tallies_by_policy_state")
+    states = tally_claims(book, ["policy_state"], tallies=FRAUD_TALLIES)
+    states.createOrReplaceTempView("claim_tallies_by_policy_state")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION state_fraud_rate(state STRING) RETURNS TABLE
         RETURN SELECT policy_state, {", ".join(FRAUD_KPIS)}

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # 40-column row exceeds. Under this limit Spark splits such a stage up, and it runs twice as fast.
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -66,6 +68,12 @@ def tuned(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, {} if is_set else {METHOD_LIMIT: SETTINGS[METHOD_LIMIT]})
 
 
+def compressed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write smaller Parquet files until the block ends, unless the session chooses a codec."""
+    is_set = spark.conf.get(PARQUET_CODEC, None) is not None
+    return overriding(spark, {} if is_set else {PARQUET_CODEC: "zstd"})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,6 +21,7 @@ class Book:
 
     Attributes:
         rollups: tallies of the claims that are computed already, by the attributes of their grain.
+        joins: joins that are written down already, by the names of a table and of its parent.
     """
 
     def __init__(
@@ -28,10 +29,12 @@ class Book:
         read: Callable[[Table], DataFrame],
         rollups: Mapping[frozenset[str], DataFrame] | None = None,
         read_months: Callable[[Table, date, date], DataFrame] | None = None,
+        joins: Mapping[tuple[str, str], DataFrame] | None = None,
     ) -> None:
         self._read = cache(read)
         self._read_months = read_months
         self.rollups = rollups or {}
+        self.joins = joins or {}
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Book:

@@ -94,6 +94,14 @@ def test_a_hot_incident_is_salted_unless_the_incidents_are_broadcast(spark, smal
     assert rows_of(salted) == rows_of(broadcast)
 
 
+def test_claims_meet_their_policy_and_its_vehicles_in_one_salted_shuffle(spark, small_data):
+    book = open_book(spark, small_data)
+    hot_key = F.expr(f"IF(claim_id % 3 = 0, {book.vehicles.first().policy_number}, policy_number)")
+    skewed = book.with_claims(book.claims.withColumn("policy_number", hot_key))
+    plan = final_plan(listings.claim_details(spark, skewed))
+    assert re.findall(r"Exchange hashpartitioning\(policy_number, (\w+)", plan) == ["_salt"] * 3
+
+
 def test_only_a_middling_input_of_few_row_groups_is_spread(spark, small_data, monkeypatch):
     claims = open_book(spark, small_data).claims
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)

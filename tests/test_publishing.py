@@ -8,11 +8,20 @@ from claimlake.dashboard import duckdb_sql as dashboard_sql
 from claimlake.plans import duckdb_sql as plans_sql
 from claimlake.plans import publishing
 from claimlake.plans.summary import SUMMARY
-from claimlake.reports import portfolio
+from claimlake.reports import listings, portfolio, routines
 from claimlake.schema import CLAIMS, TABLES
+from claimlake.session import overriding
 from claimlake.sources.warehouse import Warehouse
 from tests.records import stored
-from tests.support import assert_matches_sql, book_of, read_records, values_of, write_table
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    book_of,
+    final_plan,
+    read_records,
+    values_of,
+    write_table,
+)
 from tests.test_against_sql import QUERIES
 
 
@@ -44,6 +53,37 @@ def test_the_analysis_suite_reports_on_the_repaired_claims(spark, tiny_data, tmp
     assert spark.sql("SELECT * FROM state_fraud_rate('OH')").count() == 1
 
 
+def test_the_reports_of_the_suite_share_their_joins(spark, tmp_path, target, monkeypatch):
+    folder, plans = tmp_path / "data", []
+    for layout in TABLES:
+        write_table(folder, layout, [stored(1, incident_state="OH"), stored(2)])
+
+    def watched(spark, source):
+        reports = (listings.claim_details, listings.claims_in_incident_state, routines.kpi_snapshot)
+        plans.extend(final_plan(report(spark, source)) for report in reports)
+        return listings.claim_details(spark, source)
+
+    monkeypatch.setattr(publishing, "ANALYSIS_SECTIONS", {"listings": [watched]})
+    with overriding(spark, AS_IF_LARGE):
+        publishing.run_analysis_suite(spark, str(folder), target)
+    assert len(plans) == 3
+    for key in ("incident_id", "customer_id"):
+        assert f"hashpartitioning({key}" not in "".join(plans)
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec"), [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, "gz")]
+)
+def test_a_suite_writes_zstd_unless_the_session_chooses(
+    spark, target, monkeypatch, settings, codec
+):
+    monkeypatch.setattr(publishing, "DASHBOARD_PAGES", {"overview": [portfolio.portfolio_kpis]})
+    with overriding(spark, settings):
+        publishing.refresh_dashboard_datasets(spark, book_of(spark, [stored(1)]), target)
+    (written,) = Warehouse(spark, target).read("portfolio_kpis").inputFiles()
+    assert written.endswith(f".{codec}.parquet")
+
+
 def test_the_dashboard_gets_all_its_datasets_in_one_release(spark, tiny_data, target):
     contents = publishing.refresh_dashboard_datasets(spark, tiny_data, target)
     warehouse = Warehouse(spark, target)
